@@ -14,8 +14,9 @@ def is_json_object(text: Column | str) -> Column:
     The marker comes out second only if nothing is missing from the object and nothing follows it.
     """
     framed = F.concat(F.lit("["), text, F.lit(',{"$end":true}]'))
-    parsed = F.from_json(framed, "array<struct<`$end`: boolean>>", STRICT)
-    return parsed.eqNullSafe(F.expr("array(named_struct('$end', boolean(null)), named_struct('$end', true))"))
+    values = F.from_json(framed, "array<struct<`$end`: string>>", STRICT)
+    in_place = F.transform(values, lambda value, index: value.isNotNull() & ((index == 0) | (value["$end"] == "true")))
+    return in_place.eqNullSafe(F.expr("array(true, true)"))
 
 
 def members(json_object: Column | str, *names: str) -> Column:

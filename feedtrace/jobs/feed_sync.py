@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.conventions import SOURCE_TABLES
-from feedtrace.operators.feeds import newest_documents, route_feeds, rss_items, unreadable_documents
-from feedtrace.runtime import checkpoint, run_together
-from feedtrace.sources.raw import ITEM_FIELDS, RawDataset
+from feedtrace.jobs.result import JobResult
+from feedtrace.operators.feeds import FETCH_ORDER, newest_documents, route_feeds, rss_items, unreadable_documents
+from feedtrace.operators.groups import look_up
+from feedtrace.runtime import checkpoint, run_together, summarize
+from feedtrace.sources.raw import RawDataset
 from feedtrace.sources.rss import parse_documents
 from feedtrace.sources.store import KeyedTable
 
 APPEND = "append"
 OVERWRITE = "overwrite"
 
-_DOCUMENT_SCHEMA = f"feed_name string, fetched_at timestamp, fetch_id bigint, items array<struct<{ITEM_FIELDS}>>"
+_FETCH_SCHEMA = "feed_name string, fetched_at timestamp, fetch_id bigint"
 
 
 def sync_feeds(
@@ -24,7 +26,7 @@ def sync_feeds(
     mode: str = APPEND,
     tables: Sequence[str] | None = None,
     dataset: str | None = None,
-) -> RawDataset:
+) -> JobResult:
     """Sync ``documents`` into the raw dataset at ``output``, which is created if it is absent.
 
     ``append`` adds the items of every fetch that the dataset does not hold yet. ``overwrite`` keeps only the newest
@@ -41,16 +43,20 @@ def sync_feeds(
         documents = route_feeds(documents).where(F.col("table_name").isin(list(tables))).drop("table_name")
 
     # Each table shows by itself which fetches it holds, so a stop between the two writes needs no repair.
-    done = raw.quarantine.read().select("fetch_id").union(raw.read().select("fetch_id")).distinct()
+    done = raw.quarantine.read().select("fetch_id")
+    if mode == APPEND:
+        done = done.union(raw.read().select("fetch_id").distinct())
     parsed = parse_once(documents.join(done, "fetch_id", "left_anti"))
-    run_together(
+    items = F.coalesce(F.sum(F.size("items")), F.lit(0))
+    counts, *_ = run_together(
         raw.spark,
+        lambda: summarize(parsed, documents=F.count("*"), unreadable=F.count("reason"), items=items),
         lambda: raw.quarantine.append(unreadable_documents(parsed)),
         lambda: raw.append(rss_items(parsed)) if mode == APPEND else _refresh(raw, parsed),
     )
     if dataset is not None:
         raw.expose(dataset, SOURCE_TABLES if tables is None else tables)
-    return raw
+    return JobResult(raw.read(), counts)
 
 
 def parse_once(documents: DataFrame) -> DataFrame:
@@ -59,7 +65,19 @@ def parse_once(documents: DataFrame) -> DataFrame:
 
 
 def _refresh(raw: RawDataset, parsed: DataFrame) -> None:
-    """The chosen documents are kept apart from the raw rows, since one without items must still outrank older ones."""
-    chosen = KeyedTable(raw.spark, f"{raw.path}/newest_documents", _DOCUMENT_SCHEMA, newest_documents)
-    chosen.upsert(parsed.where(F.isnull("reason")).select(*chosen.schema.names))
-    raw.replace(rss_items(chosen.read()))
+    """Replace the rows of each feed for which ``parsed`` has a readable document no older than what is loaded."""
+    fetch = ("feed_name", *FETCH_ORDER)
+    # A document without items leaves no rows, yet must still outrank an older one that comes later.
+    emptied = KeyedTable(raw.spark, f"{raw.path}/emptied_feeds", _FETCH_SCHEMA, newest_documents)
+    loaded = newest_documents(raw.read().select(*fetch).union(emptied.read().select(*fetch)))
+    chosen = (
+        newest_documents(parsed.where(F.isnull("reason")).select(*fetch, "items"))
+        .join(loaded.select("feed_name", F.struct(*FETCH_ORDER).alias("loaded")), "feed_name", "left")
+        .where(F.isnull("loaded") | (F.struct(*FETCH_ORDER) >= F.col("loaded")))
+    )
+    others = look_up(raw.read(), chosen, ["feed_name"], "left_anti")
+    run_together(
+        raw.spark,
+        lambda: emptied.upsert(chosen.where(F.size("items") == 0).select(*fetch)),
+        lambda: raw.replace(others.unionByName(rss_items(chosen))),
+    )

@@ -69,5 +69,5 @@ def ingest_model_metadata(
         batches.append(dataset_records.assertion_result_records(artifacts))
     if options.column_lineage:
         built = artifacts.tables.join(described.selectExpr("relation AS table_id"), "table_id", "left_semi")
-        batches.append(dataset_records.column_lineage_records(column_lineage(built, artifacts.tables)))
+        batches.append(dataset_records.column_lineage_records(built, column_lineage(built, artifacts.tables)))
     return JobResult(described, log.publish(merge_changes(*batches), PRODUCER, label))

@@ -73,11 +73,10 @@ def run_feeds_to_articles(
     steps = StepLog(spark, f"{output}/steps", run_id)
 
     def sync(_: str) -> dict[str, Any]:
-        sync_feeds(documents, raw, mode, SOURCE_TABLES)
-        return {"tables": list(SOURCE_TABLES)}
+        return sync_feeds(documents, raw, mode, SOURCE_TABLES).report
 
     def build(_: str) -> dict[str, Any]:
-        RawDataset(spark, raw).expose(target.source_dataset, SOURCE_TABLES)
+        RawDataset(spark, raw).expose(target.source_dataset)
         return build_models(spark, target, models).report
 
     def publish_models(label: str) -> dict[str, Any]:

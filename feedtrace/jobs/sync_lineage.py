@@ -7,7 +7,7 @@ from feedtrace.jobs.result import JobResult
 from feedtrace.operators.bindings import connection_details, validate_bindings
 from feedtrace.operators.manifests import declared_lineage, manifest_records
 from feedtrace.operators.sync_jobs import change_records, flow_entities, job_entities, sync_edges
-from feedtrace.runtime import checkpoint, measure, run_together, union_all
+from feedtrace.runtime import checkpoint, run_together, summarize, union_all
 from feedtrace.sources.change_log import ChangeLog
 from feedtrace.sources.manifests import scan_manifests
 from feedtrace.sources.snapshots import LoaderSnapshot
@@ -46,16 +46,12 @@ def ingest_sync_lineage(
     resolved = F.col("status") == "ok"
     details = connection_details(bindings.where(chosen), loader)
     table = StoredTable(spark, f"{output}/bindings", details.schema)
-    stored, counts = measure(
-        details.unionByName(table.read().where(~chosen)),
-        table.replace,
-        bindings=F.count_if(chosen),
-        failures=F.count_if(chosen & ~resolved),
-    )
+    stored = table.replace(details.unionByName(table.read().where(~chosen)))
 
     jobs = stored.where(resolved)
-    published, *_ = run_together(
+    counts, published, *_ = run_together(
         spark,
+        lambda: summarize(stored.where(chosen), bindings=F.count("*"), failures=F.count_if(~resolved)),
         lambda: log.publish(change_records(jobs.where(chosen)), PRODUCER, label),
         lambda: replace_table(stored.where(~resolved).select("binding_id", "status", "errors"), f"{output}/failures"),
         lambda: replace_table(union_all([flow_entities(jobs), job_entities(jobs)]), f"{output}/entities"),
@@ -70,10 +66,11 @@ def emit_manifest_lineage(manifests: DataFrame, output: str, log: ChangeLog) ->
     Under ``output`` it keeps the table ``declared``, and ``quarantine`` with each invalid manifest and its reason.
     """
     invalid = F.isnotnull("reason")
-    scanned, counts = measure(scan_manifests(manifests), checkpoint, manifests=F.count("*"), invalid=F.count_if(invalid))
+    scanned = checkpoint(scan_manifests(manifests))
     declared = declared_lineage(scanned)
-    stored, published, _ = run_together(
+    counts, stored, published, _ = run_together(
         manifests.sparkSession,
+        lambda: summarize(scanned, manifests=F.count("*"), invalid=F.count_if(invalid)),
         lambda: replace_table(declared, f"{output}/declared"),
         lambda: log.publish(manifest_records(declared), PRODUCER),
         lambda: replace_table(scanned.where(invalid).select("manifest_id", "body", "reason"), f"{output}/quarantine"),

@@ -78,16 +78,18 @@ def _table_records(kept: DataFrame, catalog: DataFrame, scope: CrawlScope, log:
         "dataset_urn",
         info=F.when(F.isnull("authored"), json_object(name="table_name", kind="kind")),
         schema=schema_payload("columns"),
-        lineage=F.when(_declares_lineage(), json_object(upstreams=upstreams)),
+        lineage=F.when(_has_lineage(scope.view_lineage), json_object(upstreams=upstreams)),
     )
     column_edges = column_lineage(kept, catalog)
     if scope.view_column_lineage:
         column_edges = column_edges.unionByName(view_column_lineage(kept, catalog))
-    return merge_changes(described.select(F.inline(records)), column_lineage_records(column_edges))
+    traced = kept.where(_has_lineage(scope.view_column_lineage))
+    return merge_changes(described.select(F.inline(records)), column_lineage_records(traced, column_edges))
 
 
-def _declares_lineage() -> Column:
-    return F.isnotnull("column_map") | F.isnotnull("view_sql")
+def _has_lineage(reads_views: bool) -> Column:
+    """Whether the crawl can tell what a table reads. If not, it leaves the lineage that other tools gave it alone."""
+    return F.isnotnull("column_map") | (F.isnotnull("view_sql") & F.lit(reads_views))
 
 
 def _publish_profiles(kept: DataFrame, open_table: Callable[[str], DataFrame], log: ChangeLog) -> int:

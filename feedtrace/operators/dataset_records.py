@@ -19,6 +19,7 @@ from feedtrace.operators.models import (
     model_relations,
     with_physical_columns,
 )
+from feedtrace.runtime import union_all
 from feedtrace.sources.artifacts import BuildArtifacts
 
 
@@ -80,12 +81,13 @@ def assertion_result_records(artifacts: BuildArtifacts) -> DataFrame:
     )
 
 
-def column_lineage_records(column_edges: DataFrame) -> DataFrame:
-    """One record per table with all the column edges that lead into it."""
-    edges = F.sort_array(F.collect_set(F.struct("dst_column", dataset_urn("src_table").alias("src_urn"), "src_column")))
+def column_lineage_records(tables: DataFrame, column_edges: DataFrame) -> DataFrame:
+    """One record per table with the column edges that lead into it. An empty one withdraws earlier edges."""
+    edge = F.when(F.isnotnull("src_table"), F.struct("dst_column", dataset_urn("src_table").alias("src_urn"), "src_column"))
     return (
-        column_edges.groupBy("dst_table")
-        .agg(edges.alias("edges"))
+        union_all([column_edges, tables.selectExpr("table_id AS dst_table")])
+        .groupBy("dst_table")
+        .agg(F.sort_array(F.collect_set(edge)).alias("edges"))
         .select(F.inline(records_of(dataset_urn("dst_table"), column_lineage=json_object(edges="edges"))))
     )
 

@@ -7,6 +7,8 @@ from feedtrace.functions.arrays import distinct_entries
 from feedtrace.operators.groups import latest_per_key, look_up
 from feedtrace.runtime import checkpoint
 
+FETCH_ORDER = ("fetched_at", "fetch_id")
+
 
 def route_feeds(rows: DataFrame) -> DataFrame:
     """Add the raw table that each row's feed loads into: ``site-rss-newest`` goes to ``newest_items``."""
@@ -25,7 +27,7 @@ def unreadable_documents(parsed: DataFrame) -> DataFrame:
 
 def newest_documents(documents: DataFrame) -> DataFrame:
     """Each feed's most recent fetch."""
-    return latest_per_key(documents, ["feed_name"], ["fetched_at", "fetch_id"])
+    return latest_per_key(documents, ["feed_name"], FETCH_ORDER)
 
 
 def feed_health(parsed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.operators.groups import look_up
-from feedtrace.runtime import checkpoint, checkpoint_table, measure, union_all
+from feedtrace.runtime import checkpoint, checkpoint_table, summarize, union_all
 
 STEPS_PER_PASS = 4
 HUB_EDGES = 10_000
@@ -29,8 +29,8 @@ class Graph:
 
     def __init__(self, edges: DataFrame, hub_edges: int = HUB_EDGES):
         self.hub_edges = hub_edges
-        self.edges, measured = measure(edges, checkpoint_table, size=F.count("*"))
-        self.size = measured["size"]
+        self.edges = checkpoint_table(edges)
+        self.size = self.edges.count()
         self._outgoing = self.edges.withColumnRenamed("src", "vertex")
         self._hubs = None
         if self.size > hub_edges:
@@ -90,10 +90,9 @@ class Graph:
                 layers.append(frontier)
             # Values of earlier steps have been passed on already, so only news of the last step must travel further.
             marked = union_all(layer.withColumn("last_step", F.lit(layer is frontier)) for layer in layers)
-            merged = marked.groupBy(*group).agg(combine(value).alias("value"), is_news.alias("is_news"))
-            merged, measured = measure(merged, checkpoint, news=F.count_if("is_news"))
+            merged = checkpoint(marked.groupBy(*group).agg(combine(value).alias("value"), is_news.alias("is_news")))
             state, frontier = merged.drop("is_news"), merged.where("is_news").drop("is_news")
-            if not measured["news"] or not max_steps:
+            if not max_steps or frontier.isEmpty():
                 return state
 
 
@@ -168,10 +167,9 @@ def longest_paths(edges: DataFrame, weights: DataFrame) -> DataFrame:
             layers.append(frontier)
         merged = union_all(layers).groupBy("vertex").agg(F.max("level").alias("level"), F.max("total").alias("total"))
         is_open = F.col("level") == depth
-        state, measured = measure(
-            merged, checkpoint, open=F.count_if(is_open), just_closed=F.count_if(F.col("level") == depth - 1)
-        )
-        if not measured["open"] or not measured["just_closed"]:
+        state = checkpoint(merged)
+        counts = summarize(state, open=F.count_if(is_open), just_closed=F.count_if(F.col("level") == depth - 1))
+        if not counts["open"] or not counts["just_closed"]:
             return state.withColumns({column: F.when(~is_open, F.col(column)) for column in ("level", "total")})
         frontier = state.where(is_open)
 

@@ -20,7 +20,7 @@ from feedtrace.operators.article_analytics import LOAD_ORDER, items_of
 from feedtrace.operators.dags import dag_tasks
 from feedtrace.operators.groups import earliest_per_key, look_up
 from feedtrace.operators.runs import TASK_KEY, run_instances
-from feedtrace.runtime import checkpoint, measure
+from feedtrace.runtime import checkpoint, summarize
 
 HASHED_FEATURES = 1 << 18
 MAX_ITERATIONS = 30
@@ -77,12 +77,8 @@ def score_later_rows(rows: DataFrame, outcome: str, features: int = HASHED_FEATU
     """
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
     is_past = F.col("is_past")
-    examples, past = measure(
-        hashing.transform(rows).drop("terms"),
-        checkpoint,
-        rows=F.count_if(is_past),
-        positives=F.count_if(is_past & F.col(outcome)),
-    )
+    examples = hashing.transform(checkpoint(rows))
+    past = summarize(examples.where(is_past), rows=F.count("*"), positives=F.count_if(outcome))
     later = examples.where(~is_past)
     kept = [column for column in rows.columns if column not in ("is_past", "terms")]
     if past["positives"] in (0, past["rows"]):

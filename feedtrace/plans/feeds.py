@@ -30,14 +30,14 @@ def feeds_to_articles_run(
 
 def feed_sync_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append every item of every readable document to the raw table of its feed, and return the tables."""
-    raw = sync_feeds(read_table(spark, data_dir, "feed_docs"), output_folder(spark, output), APPEND)
-    return raw.read().select("fetch_id", "item_no", "table_name", *_ITEM)
+    synced = sync_feeds(read_table(spark, data_dir, "feed_docs"), output_folder(spark, output), APPEND)
+    return synced.rows.select("fetch_id", "item_no", "table_name", *_ITEM)
 
 
 def feed_sync_overwrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace each feed's raw rows by the items of its newest readable document, and return the tables."""
-    raw = sync_feeds(read_table(spark, data_dir, "feed_docs"), output_folder(spark, output), OVERWRITE)
-    return raw.read().select("feed_name", "item_no", "table_name", "fetch_id", *_ITEM)
+    synced = sync_feeds(read_table(spark, data_dir, "feed_docs"), output_folder(spark, output), OVERWRITE)
+    return synced.rows.select("feed_name", "item_no", "table_name", "fetch_id", *_ITEM)
 
 
 def rss_items(spark: SparkSession, data_dir: str) -> DataFrame:

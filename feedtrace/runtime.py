@@ -12,7 +12,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,11 +64,9 @@ def checkpoint_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measure[T](rows: DataFrame, action: Callable[[DataFrame], T], /, **metrics: Column) -> tuple[T, dict[str, Any]]:
-    """Run ``action`` on ``rows`` and compute aggregate ``metrics`` over them in the same pass."""
-    observation = Observation()
-    result = action(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return result, observation.get
+def summarize(rows: DataFrame, /, **figures: Column) -> dict[str, Any]:
+    """Compute a few aggregates over all of ``rows``, by name."""
+    return rows.agg(*(figure.alias(name) for name, figure in figures.items())).collect()[0].asDict()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

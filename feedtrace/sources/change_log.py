@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.json import EXACT_TIMESTAMPS, STRICT, json_object
 from feedtrace.functions.urns import URN_PATTERNS, claimed_kind
+from feedtrace.runtime import summarize
 from feedtrace.sources.store import StoredTable
-from feedtrace.sources.tables import SCHEMAS
+from feedtrace.sources.tables import SCHEMAS, stream_files
 
 RECORD_COLUMNS = ("seq", "urn", "aspect", "payload", "emitted_at", "producer")
 
@@ -22,12 +23,12 @@ class ChangeLog(StoredTable):
     def publish(self, records: DataFrame, producer: str, label: str = "") -> dict[str, int]:
         """Append (``urn``, ``aspect``, ``payload``) records as one atomic batch, and count them by entity kind."""
         written = self.append(stamp_records(records, producer, datetime.now(UTC)), label)
-        by_kind = [F.count_if(claimed_kind(F.col("urn")) == kind).alias(f"{kind}_records") for kind in URN_PATTERNS]
-        return written.agg(*by_kind, F.count("*").alias("total_records")).first().asDict()
+        by_kind = {f"{kind}_records": F.count_if(claimed_kind(F.col("urn")) == kind) for kind in URN_PATTERNS}
+        return summarize(written, **by_kind, total_records=F.count("*"))
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The log as a stream. A batch that was stopped and published again may deliver some records twice."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/part=*/*.parquet")
+        return stream_files(self.spark, f"{self.path}/part=*/*.parquet", SCHEMAS["change_log"], files_per_batch)
 
 
 def stamp_records(records: DataFrame, producer: str, now: datetime) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtrace.conventions import SOURCE_TABLES
 from feedtrace.functions.text import sql_name
 from feedtrace.sources.store import StoredTable, list_paths
 from feedtrace.sources.tables import SCHEMAS
@@ -41,7 +42,7 @@ class RawDataset:
             items = items.where(F.col("raw_table") == _folder_name(F.lit(table_name)))
         return items.drop("raw_table")
 
-    def expose(self, dataset: str, table_names: Iterable[str]) -> None:
+    def expose(self, dataset: str, table_names: Iterable[str] = SOURCE_TABLES) -> None:
         """Create ``dataset`` in the catalog if it is absent, and point one view per named table at its current rows."""
         create_dataset(self.spark, dataset, self.path)
         parts = "{" + ",".join(part.folder for part in self._tables.live_parts()) + "}"

@@ -31,7 +31,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     ``reason`` is null for a well-formed document with root ``rss``. Otherwise it is ``empty``, ``malformed`` or
     ``not_rss``, and there are no items. Entities that a document defines for itself are not expanded, which
-    shuts out entity-expansion attacks; using one makes the document malformed.
+    shuts out entity-expansion attacks; using one makes the document malformed. Below the root, element names match
+    as the session matches column names, so by default the common misspelling ``pubdate`` is read too.
     """
     framed = F.concat(F.regexp_replace("xml", _PROLOG, "$0<frame>"), F.lit("<frame_end/></frame>"))
     # A generator keeps later filters from copying the parse into their conditions.
@@ -39,7 +40,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("xml").isNull() | (F.col("xml") == ""), "empty")
         .when(F.expr("malformed IS NOT NULL OR frame_end IS NULL OR stray_text IS NOT NULL"), "malformed")
-        .when(F.col("rss").isNull(), "not_rss")
+        .when(~F.col("xml").rlike(_PROLOG + r"<rss[\s/>]"), "not_rss")
         .when((F.size("rss") > 1) | F.col("other_element").isNotNull(), "malformed")
     )
     elements = F.flatten(F.array_compact(F.col("rss")[0]["channel"]["item"]))

@@ -50,11 +50,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of the files that land in it, at most ``files_per_batch`` in one micro-batch."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only when it is named by a pattern.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return stream_files(spark, table_path(data_dir, "{" + name + "}"), SCHEMAS[name], files_per_batch)
+
+
+def stream_files(spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that match a glob pattern, now or later."""
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def table_path(data_dir: str, name: str) -> str:

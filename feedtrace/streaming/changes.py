@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtrace.functions.json import is_json_object
 from feedtrace.jobs.catalog_tables import metadata_table
 from feedtrace.operators.changes import CHANGE_ORDER, current_aspect, decodable
-from feedtrace.operators.groups import latest_per_key
 from feedtrace.operators.lineage import declared_edges
 from feedtrace.runtime import checkpoint, run_together, union_all
 from feedtrace.sources.change_log import encode_messages

@@ -8,7 +8,6 @@ from feedtrace.functions.dates import utc_day
 from feedtrace.jobs.feed_sync import parse_once
 from feedtrace.operators.articles import ARTICLE_COLUMNS, VERSION_ORDER, VERSION_SCHEMA, article_items, fetched_versions
 from feedtrace.operators.feeds import route_feeds, rss_items, unreadable_documents
-from feedtrace.operators.groups import latest_per_key
 from feedtrace.runtime import run_together, union_all
 from feedtrace.sources.raw import QUARANTINE_SCHEMA
 from feedtrace.sources.store import KeyedTable, StoredTable

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from feedtrace.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from feedtrace.sources.tables import SCHEMAS
+from tests.odd_tables import OddTables
+from tests.support import write_rows
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,26 @@ def tiny_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    OddTables(seed=1).write(folder, SCHEMAS)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        write_rows(f"{folder}/{name}.parquet", name, [])
+    return folder
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

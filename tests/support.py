@@ -2,12 +2,15 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +25,44 @@ def at(**offset):
     return MONDAY + timedelta(**offset)
 
 
+def rss(*guids):
+    """A feed document with one complete item per guid."""
+    items = "".join(f"<item><guid>{guid}</guid><title>t</title><author>a</author></item>" for guid in guids)
+    return f"<rss><channel>{items}</channel></rss>"
+
+
+class Stopped(Exception):
+    """Stands for the death of the application."""
+
+
+@contextmanager
+def stop_at_write(table_name):
+    """Make writes to the stored table of that name die after their data files are in place, before they count."""
+    write = DataFrameWriter.parquet
+
+    def dying_write(writer, path):
+        write(writer, path)
+        if Path(path).parent.name == table_name:
+            Path(path, "_SUCCESS").unlink()
+            raise Stopped(table_name)
+
+    with mock.patch.object(DataFrameWriter, "parquet", dying_write):
+        yield
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def table(spark, name, rows):
     """An input table from dicts; columns left out are null."""
     return literal_rows(spark, rows, SCHEMAS[name])

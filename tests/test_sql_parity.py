@@ -28,13 +28,15 @@ def column_types(result):
     return [(field.name, str(field.type).partition("[")[0]) for field in result.schema]
 
 
-def assert_matches_sql(spark, name, data_dir):
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_plan_matches_sql(spark, data_dir, name):
     actual, expected = PLANS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
+    assert expected.num_rows > 0
     assert column_types(actual) == column_types(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
-    return actual.num_rows
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(spark, name, sample_dir) > 0
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_runs_on_empty_tables(spark, empty_dir, name):
+    expected = run_sql(empty_dir, STATEMENTS[name]).to_pylist() if name in STATEMENTS else []
+    assert_same_rows(PLANS[name](spark, empty_dir).collect(), expected)

@@ -1,0 +1,71 @@
+"""Column lineage from view text, on statements worked out by hand."""
+
+import re
+from collections import defaultdict
+
+import pytest
+
+from feedtrace.operators.views import view_column_lineage
+from feedtrace.plans import warehouse
+from tests.support import dicts, read_rows, table, tuples
+
+TABLES = {"p.d.t": ["id", "a", "b"], "p.d.u": ["id", "C", "day"]}
+
+# Each statement with its edges, written as "view column < table.column". T and U stand for the two tables.
+CASES = {
+    "select a, b as label, id key from T where a is not null": "a<t.a label<t.b key<t.id",
+    "SELECT DISTINCT * FROM T;": "id<t.id a<t.a b<t.b",
+    "select * except (A, b), a + 1 as next from T": "id<t.id next<t.a",
+    "select x.*, y.c from T as x left join U y on x.id = y.id": "id<t.id a<t.a b<t.b c<u.C",
+    "select t.id as l, u.id as r from T, U": "l<t.id r<u.id",
+    "select a, c from T join U using (id)": "a<t.a c<u.C",
+    "select concat(a, '-- b', \"id\") as s, 1 as one, count(*) n from T -- , b\n group by a": "s<t.a",
+    "select /* id, */ case when a > 0 then b end, cast(id as string) from T": "column_1<t.a column_1<t.b column_2<t.id",
+    "select a * b as `my product`, a is distinct from id as differs from T": "my_product<t.a my_product<t.b differs<t.a differs<t.id",
+    "select sum(a) over (partition by b order by id) total from T": "total<t.a total<t.b total<t.id",
+    "select extract(year from day) as y from U": "y<u.day",
+    "select a.x as field, v.b.y from T v": "field<t.a y<t.b",
+    "select a as v, b from T union all select c, id from U": "v<t.a v<u.C b<t.b b<u.id",
+    "select * from T union distinct select * from U": "id<t.id id<u.id a<t.a a<u.C b<t.b b<u.day",
+    "(select a from T) union all (select c from U)": "a<t.a a<u.C",
+    "select z as w from (select y as z from (select a as y, b from T) where b > 0) q": "w<t.a",
+    "with one as (select a as k, b from T), Two as (select k as m from ONE) select m from two": "m<t.a",
+    "with s as (select a as v from T union all select c from U) select l.v, r.v as w from s l join s r on true": (
+        "v<t.a v<u.C w<t.a w<u.C"
+    ),
+    "select (select max(c) from U) as top, a from T where id in (select id from U)": "top<u.C a<t.a",
+    "select a from T union all select (select min(day) from U)": "a<t.a a<u.day",
+    "select q, g.r as s from `p.d.gone` g": "q<gone.q s<gone.r",
+    "select * from `p.d.gone`": "*<gone.*",
+    "select k from (select * from `p.d.gone`)": "k<gone.k",
+    "select 1 as one": "",
+    "select a from (select ((a from T": "",
+    "))) from T select": "",
+    "": "",
+}
+
+
+@pytest.fixture(scope="module")
+def edges_by_statement(spark):
+    rows = [dict(table_id=key, table_columns=[{"name": name} for name in names]) for key, names in TABLES.items()]
+    rows += [dict(table_id=sql, view_sql=re.sub(r"\b[TU]\b", lambda name: f"`p.d.{name[0].lower()}`", sql)) for sql in CASES]
+    catalog, edges = table(spark, "warehouse_tables", rows), defaultdict(list)
+    for row in dicts(view_column_lineage(catalog, catalog)):
+        edges[row["dst_table"]].append(f"{row['dst_column'].replace(' ', '_')}<{row['src_table'][4:]}.{row['src_column']}")
+    return edges
+
+
+@pytest.mark.parametrize("sql", CASES)
+def test_statement(edges_by_statement, sql):
+    assert sorted(edges_by_statement[sql]) == sorted(CASES[sql].split())
+
+
+def test_sample_views_get_lineage_for_their_real_columns(spark, sample_dir):
+    tables = {row["table_id"]: row for row in read_rows(sample_dir, "warehouse_tables")}
+    edges = warehouse.view_column_lineage(spark, sample_dir)
+    named = tuples(warehouse.view_table_lineage(spark, sample_dir), "view_id", "src_table")
+    assert tuples(edges.select("dst_table", "src_table").distinct()) == named
+    for edge in dicts(edges.where("dst_column != '*'")):
+        for side in ("src", "dst"):
+            columns = tables.get(edge[f"{side}_table"], {}).get("table_columns")
+            assert not columns or edge[f"{side}_column"] in [column["name"] for column in columns]
