@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.urns import dag_urn, job_urn
 from feedtrace.operators.dags import task_edges
-from feedtrace.operators.graph import Graph, closure
+from feedtrace.operators.graph import Graph, reach, shared_closure
 from feedtrace.operators.identity import split_urns
-from feedtrace.operators.lineage import lineage_closure
 from feedtrace.operators.models import table_lineage
 from feedtrace.operators.sync_jobs import sync_edges
-from feedtrace.runtime import checkpoint, union_all
+from feedtrace.runtime import union_all
 
 # From a task to a raw table the path leads through the sync job.
 HOPS_TO_RAW_TABLE = 2
@@ -41,7 +40,7 @@ def graph_entities(edges: DataFrame) -> DataFrame:
 def task_dataset_reach(jobs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every raw table and model that each sync task ends up feeding, and in how few ``hops``."""
     raw_tables = jobs.select(F.col("upstream_urn").alias("task_urn"), F.explode("outlets").alias("vertex"))
-    reached = lineage_closure(derives_edges(nodes), checkpoint(raw_tables))
+    reached = shared_closure(Graph(derives_edges(nodes).drop("kind")), raw_tables)
     return reached.selectExpr("task_urn", "vertex AS dataset_urn", f"depth + {HOPS_TO_RAW_TABLE} AS hops")
 
 
@@ -52,9 +51,9 @@ def column_provenance(column_edges: DataFrame) -> DataFrame:
         "struct(dst_table AS table_id, dst_column AS column_name) AS dst",
     )
     graph = Graph(edges.where("src != dst"))
-    roots = graph.vertices().where("in_degree = 0").selectExpr("vertex AS root", "vertex")
+    roots = graph.edges.select("src").join(graph.edges.selectExpr("dst AS src"), "src", "left_anti")
     return (
-        closure(graph, roots)
+        reach(graph, roots)
         .where("depth > 0")
-        .selectExpr("vertex.*", "root.table_id AS root_table", "root.column_name AS root_column", "depth")
+        .selectExpr("vertex.*", "start.table_id AS root_table", "start.column_name AS root_column", "depth")
     )

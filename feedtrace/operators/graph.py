@@ -1,12 +1,12 @@
 """Graph algorithms as loops of joins and aggregations over a table of directed edges.
 
 None has a depth limit and all end on cycles. Each pass takes several steps in one Spark query and ends in a durable
-checkpoint, so the plan stays short and a lost executor costs one pass at most. Only counts leave the cluster.
+checkpoint, so the plan stays short and a lost executor costs one pass at most.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from itertools import count
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,32 +15,56 @@ from feedtrace.operators.groups import look_up
 from feedtrace.runtime import checkpoint, checkpoint_table, summarize, union_all
 
 STEPS_PER_PASS = 4
+BROADCAST_BYTES = 32 << 20
 HUB_EDGES = 10_000
 
 # A sketch is exact up to 2**10 vertices and has a standard error of about 3% beyond.
 REACH_SKETCH_BITS = 10
 
+_ROW_OVERHEAD_BYTES = 48
+
+
+@dataclass(frozen=True)
+class Spread:
+    """How a ``value`` travels along edges.
+
+    ``combine`` aggregates the values that meet at a vertex and must not mind repeats. ``advance`` is what becomes of
+    a value on crossing an edge, and ``gauge`` is what is compared to see whether a value has changed.
+    """
+
+    combine: Callable[[Column], Column]
+    advance: Callable[[Column], Column] = lambda value: value
+    gauge: Callable[[Column], Column] = lambda value: value
+
 
 class Graph:
     """Distinct edges from ``src`` to ``dst``, stored once for repeated joins. Vertices may be of any orderable type.
 
-    The edges of a hub, a vertex with more than ``hub_edges`` of them, are cut into shards that different tasks follow.
+    The edges are measured, and broadcast if they fit in ``BROADCAST_BYTES`` and the session allows broadcasts.
+    Otherwise they are joined by shuffling, and those of a hub, a vertex with more than ``hub_edges`` of them, are cut
+    into shards that different tasks follow.
     """
 
     def __init__(self, edges: DataFrame, hub_edges: int = HUB_EDGES):
-        self.hub_edges = hub_edges
         self.edges = checkpoint_table(edges)
-        self.size = self.edges.count()
+        width = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+        measured = summarize(self.edges, size=F.count("*"), bytes=F.coalesce(F.sum(width), F.lit(0)))
+        may_broadcast = not edges.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        self.size = measured["size"]
+        self.is_broadcast = may_broadcast and measured["bytes"] <= BROADCAST_BYTES
+
         self._outgoing = self.edges.withColumnRenamed("src", "vertex")
         self._hubs = None
-        if self.size > hub_edges:
-            self._shard_hubs()
-
-    def _shard_hubs(self) -> None:
-        shards = self._outgoing.groupBy("vertex").agg(F.ceil(F.count("*") / self.hub_edges).alias("shards"))
-        hubs = shards.where("shards > 1")
+        if self.is_broadcast:
+            self._outgoing = F.broadcast(self._outgoing)
+        elif self.size > hub_edges:
+            self._shard_hubs(hub_edges)
+
+    def _shard_hubs(self, hub_edges: int) -> None:
+        shards = self._outgoing.groupBy("vertex").agg(F.ceil(F.count("*") / hub_edges).alias("shards"))
+        hubs = checkpoint_table(shards.where("shards > 1"))
         if not hubs.isEmpty():
-            self._hubs = checkpoint_table(hubs)
+            self._hubs = hubs
             self._outgoing = checkpoint_table(self._with_shard(self._outgoing, "pmod(xxhash64(dst), shards)"))
 
     def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
@@ -48,9 +72,8 @@ class Graph:
         return sized.withColumn("shard", F.expr(shard)).drop("shards")
 
     def vertices(self) -> DataFrame:
-        """Every ``vertex`` at either end of an edge, with its ``out_degree`` and ``in_degree``."""
-        ends = self.edges.selectExpr("posexplode(array(src, dst)) AS (side, vertex)")
-        return ends.groupBy("vertex").agg(F.expr("sum(1 - side) AS out_degree"), F.expr("sum(side) AS in_degree"))
+        """Every ``vertex`` at either end of an edge."""
+        return self.edges.selectExpr("explode(array(src, dst)) AS vertex").distinct()
 
     def step(self, rows: DataFrame) -> DataFrame:
         """Copy each row along every edge that leaves its ``vertex``, adding any further columns of the edge."""
@@ -62,59 +85,105 @@ class Graph:
         return joined.drop("vertex", "shard").withColumnRenamed("dst", "vertex")
 
     def spread(
-        self,
-        seeds: DataFrame,
-        combine: Callable[[Column], Column],
-        advance: Column | None = None,
-        gauge: Callable[[Column], Column] = lambda value: value,
-        max_steps: float = math.inf,
+        self, seeds: DataFrame, rule: Spread, max_steps: float = math.inf, together: Sequence[str] = ()
     ) -> DataFrame:
         """Pass each seed's ``value`` along the edges until no vertex learns anything new.
 
-        ``seeds`` has ``vertex``, ``value`` and any number of key columns that keep searches apart; so has the result.
-        ``combine`` aggregates the values that meet at a vertex and must not mind repeats. ``advance`` is what becomes
-        of ``value`` on crossing an edge, and ``gauge`` what is compared to see whether a value has changed.
+        ``seeds`` has ``vertex``, ``value`` and any key columns that keep searches apart; so has the result. Where each
+        search has a single seed, name its key in ``together``: over broadcast edges such a search is no larger than
+        they are, so it can stay in one task for a whole pass and its steps need no shuffle.
         """
+        for state in self.passes(seeds, rule, max_steps, together):
+            if state.where("is_news").isEmpty():
+                break
+        return state.drop("is_news")
+
+    def passes(
+        self, seeds: DataFrame, rule: Spread, max_steps: float = math.inf, together: Sequence[str] = ()
+    ) -> Iterator[DataFrame]:
+        """The state of :meth:`spread` after each pass. ``is_news`` marks the values that changed in the last step."""
         group = [column for column in seeds.columns if column != "value"]
         value = F.col("value")
-        crossed = combine(value if advance is None else advance).alias("value")
-        is_news = ~gauge(combine(value)).eqNullSafe(gauge(combine(F.when(~F.col("last_step"), value))))
+        now, before = rule.combine(value), rule.combine(F.when(~F.col("arrives"), value))
+        merge = [now.alias("value"), (~rule.gauge(now).eqNullSafe(rule.gauge(before))).alias("is_news")]
 
-        state = frontier = seeds
-        while True:
+        state = seeds.groupBy(*group).agg(now.alias("value"), F.lit(True).alias("is_news"))
+        if not max_steps:
+            yield state
+        while max_steps:
             steps = min(STEPS_PER_PASS, max_steps)
+            if self.is_broadcast:
+                state = state.repartition(*together) if together else state
+                for _ in range(steps):
+                    state = self._with_arrivals(state, rule).groupBy(*group).agg(*merge)
+            else:
+                state = self._with_waves(state, rule, group, steps).groupBy(*group).agg(*merge)
+            state = checkpoint(state)
             max_steps -= steps
-            layers = [state]
-            for _ in range(steps):
-                frontier = self.step(frontier).groupBy(*group).agg(crossed)
-                layers.append(frontier)
-            # Values of earlier steps have been passed on already, so only news of the last step must travel further.
-            marked = union_all(layer.withColumn("last_step", F.lit(layer is frontier)) for layer in layers)
-            merged = checkpoint(marked.groupBy(*group).agg(combine(value).alias("value"), is_news.alias("is_news")))
-            state, frontier = merged.drop("is_news"), merged.where("is_news").drop("is_news")
-            if not max_steps or frontier.isEmpty():
-                return state
+            yield state
+
+    def _with_arrivals(self, state: DataFrame, rule: Spread) -> DataFrame:
+        """The rows of ``state`` and what ``arrives`` from its news in one step, from a single scan of the state."""
+        edges = self._outgoing.withColumnRenamed("vertex", "src")
+        arrives, value = F.col("arrives"), F.col("value")
+        return (
+            state.join(edges, F.expr("is_news AND vertex = src"), "left")
+            .withColumn("arrives", F.expr("explode(if(dst IS NULL, array(false), array(false, true)))"))
+            .withColumns(
+                {
+                    "vertex": F.expr("if(arrives, dst, vertex)"),
+                    "value": F.when(arrives, rule.advance(value)).otherwise(value),
+                }
+            )
+        )
+
+    def _with_waves(self, state: DataFrame, rule: Spread, group: Sequence[str], steps: int) -> DataFrame:
+        """The rows of ``state`` and where its news gets in ``steps`` steps, for which only the news is shuffled."""
+        crossed = rule.combine(rule.advance(F.col("value"))).alias("value")
+        waves, wave = [state.drop("is_news")], state.where("is_news").drop("is_news")
+        for _ in range(steps):
+            wave = self.step(wave).groupBy(*group).agg(crossed)
+            waves.append(wave)
+        return union_all(rows.withColumn("arrives", F.lit(rows is wave)) for rows in waves)
+
+
+_LEAST_DEPTH = Spread(F.min, lambda depth: depth + 1)
+_FIRST_RANKED = Spread(F.min)
 
 
 def reverse(edges: DataFrame) -> DataFrame:
-    """The edges with their direction turned round."""
+    """The edges, each pointing the other way."""
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
+def reach(graph: Graph, starts: DataFrame, max_depth: float = math.inf) -> DataFrame:
+    """For each ``start`` in the one column of ``starts``, every ``vertex`` that it reaches and the least ``depth``."""
+    seeds = starts.toDF("start").selectExpr("start", "start AS vertex", "0 AS value")
+    return graph.spread(seeds, _LEAST_DEPTH, max_depth, together=["start"]).withColumnRenamed("value", "depth")
+
+
 def closure(graph: Graph, seeds: DataFrame, max_depth: float = math.inf) -> DataFrame:
     """Each ``vertex`` reachable from the seeds with its least ``depth``, 0 for the seeds themselves.
 
-    Columns of ``seeds`` besides ``vertex`` name the search; seeds that agree in them search together.
+    Columns of ``seeds`` besides ``vertex`` name the search; seeds that agree in them search as one.
     """
-    depths = graph.spread(seeds.withColumn("value", F.lit(0)), F.min, F.col("value") + 1, max_steps=max_depth)
-    return depths.withColumnRenamed("value", "depth")
+    return graph.spread(seeds.withColumn("value", F.lit(0)), _LEAST_DEPTH, max_depth).withColumnRenamed("value", "depth")
+
+
+def shared_closure(graph: Graph, seeds: DataFrame) -> DataFrame:
+    """Like :func:`closure`, for many searches with few seeds each: a vertex that several start at is searched once."""
+    keys = [column for column in seeds.columns if column != "vertex"]
+    askers = Graph(seeds.select(F.col("vertex").alias("src"), F.struct(*keys).alias("dst")).distinct())
+    found = reach(graph, askers.edges.select("src")).selectExpr("start AS vertex", "vertex AS found", "depth")
+    answers = askers.step(found).selectExpr("vertex.*", "found AS vertex", "depth")
+    return answers.groupBy(*seeds.columns).agg(F.min("depth").alias("depth"))
 
 
 def nearest_seeds(graph: Graph, seeds: DataFrame) -> DataFrame:
     """Like :func:`closure`, with ``origin``: the least of the seeds that are nearest."""
-    start = F.expr("struct(0 AS depth, vertex AS origin)")
-    further = F.expr("struct(value.depth + 1 AS depth, value.origin AS origin)")
-    return graph.spread(seeds.withColumn("value", start), F.min, further).select(*seeds.columns, "value.*")
+    starts = seeds.withColumn("value", F.expr("struct(0 AS depth, vertex AS origin)"))
+    rule = Spread(F.min, lambda value: F.struct((value["depth"] + 1).alias("depth"), value["origin"].alias("origin")))
+    return graph.spread(starts, rule).select(*seeds.columns, "value.*")
 
 
 def reach_estimates(graph: Graph) -> DataFrame:
@@ -123,26 +192,24 @@ def reach_estimates(graph: Graph) -> DataFrame:
     Vertices pass on fixed-size sketches of who reaches them, as in HyperANF, so no pair is ever listed.
     """
     own = graph.vertices().groupBy("vertex").agg(F.theta_sketch_agg(F.xxhash64("vertex"), REACH_SKETCH_BITS))
-    sketches = graph.spread(
-        own.toDF("vertex", "value"),
-        lambda sketch: F.theta_union_agg(sketch, REACH_SKETCH_BITS),
-        gauge=F.theta_sketch_estimate,
-    )
+    rule = Spread(lambda sketch: F.theta_union_agg(sketch, REACH_SKETCH_BITS), gauge=F.theta_sketch_estimate)
+    sketches = graph.spread(own.toDF("vertex", "value"), rule)
     return sketches.select("vertex", (F.theta_sketch_estimate("value") - 1).alias("reached_by"))
 
 
-def page_rank(graph: Graph, iterations: int = 20, floor: float = 0.15) -> DataFrame:
-    """Unnormalized PageRank: each vertex keeps ``floor`` and passes the rest of its ``score`` evenly along its edges."""
-    vertices = checkpoint(graph.vertices())
-    degrees = [F.max(column).alias(column) for column in ("out_degree", "in_degree")]
-    score = (floor + (1 - floor) * F.sum("share")).alias("score")
-    blank = vertices.withColumn("share", F.lit(0.0))
+def page_rank(edges: DataFrame, iterations: int = 20, floor: float = 0.15) -> DataFrame:
+    """Unnormalized PageRank: each vertex gets ``floor`` and passes the rest of its ``score`` evenly along its edges."""
+    ends = edges.selectExpr("posexplode(array(dst, src)) AS (leaves, src)")
+    degrees = ends.groupBy("src").agg(F.sum("leaves").alias("degree"))
+    # An edge to itself that carries nothing keeps a vertex in the result when no other edge leads to it.
+    shares = look_up(edges, degrees, ["src"]).selectExpr("src", "dst", "1D / degree AS share")
+    graph = Graph(shares.union(degrees.selectExpr("src", "src", "0D")))
 
-    scores = vertices.withColumn("score", F.lit(1.0))
+    score = (floor + (1 - floor) * F.expr("sum(score * share)")).alias("score")
+    scores = graph.edges.where("share = 0").selectExpr("src AS vertex", "1D AS score")
     for iteration in range(1, iterations + 1):
-        shares = graph.step(scores.where("out_degree > 0").selectExpr("vertex", "score / out_degree AS share"))
-        scores = union_all([blank, shares]).groupBy("vertex").agg(*degrees, score)
-        if iteration % STEPS_PER_PASS == 0:
+        scores = graph.step(scores).groupBy("vertex").agg(score)
+        if iteration % (2 * STEPS_PER_PASS) == 0:
             scores = checkpoint(scores)
     return scores
 
@@ -150,28 +217,23 @@ def page_rank(graph: Graph, iterations: int = 20, floor: float = 0.15) -> DataFr
 def longest_paths(edges: DataFrame, weights: DataFrame) -> DataFrame:
     """For each ``vertex`` of ``weights``, the most edges (``level``) and most ``weight`` (``total``) on a path to it.
 
-    Paths start at vertices without incoming edges. Both figures are null on a cycle and behind one. Step k finds the
-    vertices at which a path of k edges ends. That set only shrinks, and what is left when it stops is fed by a cycle.
+    Paths start at vertices without incoming edges. Both figures are null on a cycle and behind one. Levels have no
+    gaps, so once no vertex has stopped at the level before the last step's, those still rising are fed by a cycle.
     """
     graph = Graph(edges.join(weights.withColumnRenamed("vertex", "dst"), "dst"))
     fed = graph.edges.selectExpr("dst AS vertex", "true AS fed").distinct()
-    state = frontier = weights.join(fed, "vertex", "left").selectExpr(
-        "vertex", "0 AS level", "if(fed, NULL, weight) AS total"
+    start = "struct(0 AS level, if(fed, NULL, weight) AS total) AS value"
+    rule = Spread(
+        lambda path: F.struct(F.max(path["level"]).alias("level"), F.max(path["total"]).alias("total")),
+        lambda path: F.struct((path["level"] + 1).alias("level"), (path["total"] + F.col("weight")).alias("total")),
     )
-    extended = [F.expr("max(level) + 1 AS level"), F.expr("max(total + weight) AS total")]
-
-    for depth in count(STEPS_PER_PASS, STEPS_PER_PASS):
-        layers = [state]
-        for _ in range(STEPS_PER_PASS):
-            frontier = graph.step(frontier).groupBy("vertex").agg(*extended)
-            layers.append(frontier)
-        merged = union_all(layers).groupBy("vertex").agg(F.max("level").alias("level"), F.max("total").alias("total"))
-        is_open = F.col("level") == depth
-        state = checkpoint(merged)
-        counts = summarize(state, open=F.count_if(is_open), just_closed=F.count_if(F.col("level") == depth - 1))
-        if not counts["open"] or not counts["just_closed"]:
-            return state.withColumns({column: F.when(~is_open, F.col(column)) for column in ("level", "total")})
-        frontier = state.where(is_open)
+    level = F.col("value.level")
+    for number, state in enumerate(graph.passes(weights.join(fed, "vertex", "left").selectExpr("vertex", start), rule), 1):
+        steps = number * STEPS_PER_PASS
+        counts = summarize(state, rising=F.count_if(level == steps), just_stopped=F.count_if(level == steps - 1))
+        if not all(counts.values()):
+            break
+    return state.select("vertex", F.when(level < steps, F.col("value")).alias("value")).select("vertex", "value.*")
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -180,13 +242,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     Every vertex merges into a randomly ranked leader nearby, and the search repeats on the graph of leaders. The
     graph shrinks by a constant factor each time, so even a long chain takes a logarithmic number of passes.
     """
-    links = edges.select("src", "dst")
-    graph = Graph(links.unionByName(reverse(links)).distinct())
+    graph = Graph(edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))").distinct())
     linked = graph.edges.selectExpr("src AS vertex")
     merges = []
     while graph.size:
-        ranked = graph.edges.select("src").distinct().toDF("vertex").withColumn("value", _rank("vertex", len(merges)))
-        leaders = graph.spread(ranked, F.min, max_steps=STEPS_PER_PASS).selectExpr("vertex", "value.id AS leader")
+        ranked = graph.edges.select(F.col("src").alias("vertex"), _rank("src", len(merges)).alias("value"))
+        leaders = next(graph.passes(ranked, _FIRST_RANKED)).selectExpr("vertex", "value.id AS leader")
         merges.append(leaders)
         moved = graph.edges.join(leaders.toDF("src", "new_src"), "src").join(leaders.toDF("dst", "new_dst"), "dst")
         graph = Graph(moved.selectExpr("new_src AS src", "new_dst AS dst").where("src != dst").distinct())
@@ -212,9 +273,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     graph = _trim(Graph(edges.where("src != dst").selectExpr(both_ways)))
     groups = [graph.edges.selectExpr("src.id AS vertex", "src.id AS leader").where("false")]
     while graph.size:
-        ranked = graph.vertices().select("vertex", _rank("vertex.id", len(groups)).alias("value"))
+        ranked = graph.vertices().withColumn("value", _rank("vertex.id", len(groups)))
         answers = (
-            graph.spread(ranked, F.min)
+            graph.spread(ranked, _FIRST_RANKED)
             .groupBy(F.col("vertex.id").alias("id"))
             .agg(
                 F.expr("min(value.id) FILTER (WHERE vertex.forward) AS ancestor"),
@@ -236,7 +297,7 @@ def _trim(both_ways: Graph) -> Graph:
     if not both_ways.size:
         return both_ways
     far_ends = both_ways.edges.selectExpr("dst AS vertex").distinct()
-    for _ in range(2 * STEPS_PER_PASS):
+    for _ in range(STEPS_PER_PASS):
         far_ends = both_ways.step(far_ends).distinct()
     ways = far_ends.groupBy(F.col("vertex.id").alias("id")).agg(F.count("*").alias("mark"))
     return _between_equals(both_ways, checkpoint(ways.where("mark = 2")))

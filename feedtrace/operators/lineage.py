@@ -10,7 +10,7 @@ from feedtrace.operators import graph
 from feedtrace.operators.changes import current_aspect
 from feedtrace.operators.graph import Graph
 from feedtrace.operators.groups import look_up
-from feedtrace.runtime import checkpoint, union_all
+from feedtrace.runtime import checkpoint, checkpoint_table, union_all
 
 DOWNSTREAM = "downstream"
 UPSTREAM = "upstream"
@@ -53,16 +53,15 @@ def lineage_closure(
 
 def lineage_descendants(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Impact: for each ``urn`` of ``starts``, every entity that it feeds and in how few steps."""
-    reached = lineage_closure(edges, starts.selectExpr("urn AS start_urn", "urn AS vertex"))
-    return reached.withColumnRenamed("vertex", "urn")
+    return graph.reach(Graph(edges), starts.select("urn")).toDF("start_urn", "urn", "depth")
 
 
 def lineage_ancestors(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Provenance: for each ``urn`` of ``starts``, every entity that it is made from. Nothing else feeds a root."""
     upstream = Graph(_feeders(edges))
-    reached = graph.closure(upstream, starts.selectExpr("urn AS start_urn", "urn AS vertex"))
-    fed = upstream.edges.selectExpr("src AS vertex", "false AS is_root").distinct()
-    return look_up(reached, fed, ["vertex"], "left").fillna({"is_root": True}).withColumnRenamed("vertex", "urn")
+    reached = graph.reach(upstream, starts.select("urn")).toDF("start_urn", "urn", "depth")
+    fed = upstream.edges.selectExpr("src AS urn", "false AS is_root").distinct()
+    return look_up(reached, fed, ["urn"], "left").fillna({"is_root": True})
 
 
 def tag_propagation(edges: DataFrame, tags: DataFrame) -> DataFrame:
@@ -95,22 +94,23 @@ def lineage_cycles(edges: DataFrame) -> DataFrame:
 
 def lineage_rank(edges: DataFrame, iterations: int = 20) -> DataFrame:
     """How much of the graph rests on each entity: PageRank against the flow of data, and its direct ``consumers``."""
-    scores = graph.page_rank(Graph(_feeders(edges)), iterations)
-    return scores.selectExpr("vertex AS urn", "score", "in_degree AS consumers")
+    feeders = checkpoint_table(_feeders(edges))
+    return _with_consumers(graph.page_rank(feeders, iterations), feeders)
 
 
 def impact_size_estimates(edges: DataFrame) -> DataFrame:
     """For each entity, the exact number of others that it feeds directly and an estimate of all that it feeds."""
     upstream = Graph(graph.reverse(edges))
-    direct = upstream.edges.where("src != dst").groupBy(F.col("dst").alias("vertex")).count()
-    return (
-        graph.reach_estimates(upstream)
-        .join(direct, "vertex", "left")
-        .fillna({"count": 0})
-        .selectExpr("vertex AS urn", "count AS direct_count", "greatest(reached_by, count) AS descendant_estimate")
+    return _with_consumers(graph.reach_estimates(upstream), upstream.edges.where("src != dst")).selectExpr(
+        "urn", "consumers AS direct_count", "greatest(reached_by, consumers) AS descendant_estimate"
     )
 
 
+def _with_consumers(vertices: DataFrame, feeders: DataFrame) -> DataFrame:
+    counts = feeders.groupBy(F.col("dst").alias("vertex")).agg(F.count("*").alias("consumers"))
+    return vertices.join(counts, "vertex", "left").fillna({"consumers": 0}).withColumnRenamed("vertex", "urn")
+
+
 def _feeders(edges: DataFrame) -> DataFrame:
     """Edges from each entity to the others that feed it."""
     return graph.reverse(edges.where("src != dst"))

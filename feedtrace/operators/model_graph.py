@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import distinct_entries
 from feedtrace.operators.builds import latest_results
-from feedtrace.operators.graph import longest_paths
+from feedtrace.operators.graph import Graph, longest_paths, shared_closure
 from feedtrace.operators.lineage import DOWNSTREAM, UPSTREAM, lineage_closure
 from feedtrace.operators.models import dependency_edges
 from feedtrace.runtime import checkpoint, run_together, union_all
@@ -56,7 +56,7 @@ def failed_test_impact(nodes: DataFrame, results: DataFrame) -> DataFrame:
         .join(failing, "node_id", "left_semi")
         .select(F.col("node_id").alias("test_id"), F.explode(distinct_entries("depends_on")).alias("vertex"))
     )
-    affected = lineage_closure(dependency_edges(buildable), tested)
+    affected = shared_closure(Graph(dependency_edges(buildable)), tested)
     return affected.join(kinds, "vertex").selectExpr("test_id", "vertex AS node_id", "kind", "depth")
 
 

@@ -1,6 +1,7 @@
 """What jobs need from the cluster: a shared working folder, durable intermediate results and parallel actions."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import threading
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedtrace.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
@@ -35,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not is_local(master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="feedtrace-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -47,6 +50,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern, on any file system that Spark can reach."""
+    escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/{pattern}")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or ()]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, so that neither a second use nor a lost executor repeats the work."""
     shared_folder(rows.sparkSession)

@@ -10,18 +10,32 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine tasks are many and small, so allocating memory for each costs more than its work.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def build_session(
     app_name: str = "feedtrace", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a Spark master runs everything in this process."""
+    return master == "local" or master.startswith("local[")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedtrace.conventions import SOURCE_TABLES
 from feedtrace.functions.text import sql_name
-from feedtrace.sources.store import StoredTable, list_paths
+from feedtrace.runtime import list_paths
+from feedtrace.sources.store import StoredTable
 from feedtrace.sources.tables import SCHEMAS
 from feedtrace.sources.warehouse import create_dataset, materialize_view
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtrace.operators.groups import latest_per_key
-from feedtrace.runtime import literal_rows
+from feedtrace.runtime import list_paths, literal_rows
 
 
 class Part(NamedTuple):
@@ -30,14 +30,6 @@ class Part(NamedTuple):
         return f"part={self.number:08d}.{self.mode}.{self.label}"
 
 
-def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob pattern, on any file system that Spark can reach."""
-    escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
-
-
 class StoredTable:
     """A table with atomic appends and replacements."""
 

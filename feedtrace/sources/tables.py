@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtrace.runtime import list_paths
+
 SCHEMAS = {
     "feed_docs": "fetch_id bigint, feed_name string, feed_url string, fetched_at timestamp, xml string",
     "raw_items": """
@@ -50,6 +52,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of the files that land in it, at most ``files_per_batch`` in one micro-batch."""
+    if not list_paths(spark, data_dir, f"{name}.parquet"):
+        raise FileNotFoundError(f"No table at {table_path(data_dir, name)}.")
     # The file source takes a single file only when it is named by a pattern.
     return stream_files(spark, table_path(data_dir, "{" + name + "}"), SCHEMAS[name], files_per_batch)
 

@@ -12,7 +12,7 @@ from feedtrace.operators.lineage import impact_size_estimates, lineage_closure
 from feedtrace.operators.model_graph import model_selection
 from feedtrace.plans import lineage, lineage_sql
 from feedtrace.runtime import literal_rows
-from tests.support import assert_same_rows, dicts, run_sql, table, tuples
+from tests.support import assert_same_rows, dicts, run_sql, settings, table, tuples
 
 
 def chain(start, length):
@@ -28,7 +28,8 @@ def sparse(seed, vertices, edges):
     return sorted({(generator.randrange(vertices), generator.randrange(vertices)) for _ in range(edges)})
 
 
-GRAPHS = {
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SHAPES = {
     "long chain": chain(0, 41),
     "linked rings": [*ring(0, 3), *chain(2, 8), *ring(10, 21), (15, 40), *ring(40, 2), (41, 50), (50, 50), (-1, 0)],
     "diamonds": [(3 * layer + a, 3 * layer + 3 + b) for layer in range(12) for a in range(3) for b in range(3)],
@@ -61,14 +62,29 @@ def distances(edges):
     return result
 
 
-@pytest.fixture(params=GRAPHS)
-def edges(request):
-    return GRAPHS[request.param]
+@pytest.fixture(params=["broadcast", "shuffled"])
+def edges(request, spark):
+    """All shapes side by side, with each way of joining them."""
+    with settings(spark, NO_BROADCASTS if request.param == "shuffled" else {}):
+        yield [(src + 1000 * n, dst + 1000 * n) for n, shape in enumerate(SHAPES.values(), 2) for src, dst in shape]
 
 
-def test_closure(spark, edges):
+def test_only_small_edge_tables_are_broadcast(spark):
+    def wide_edges(count):
+        return spark.range(count).selectExpr("repeat('a', 1000) || id AS src", "repeat('b', 1000) || id AS dst")
+
+    assert Graph(wide_edges(100)).is_broadcast
+    assert not Graph(wide_edges(graph.BROADCAST_BYTES // 2000)).is_broadcast
+
+
+def test_shared_closure_equals_closure(spark, edges):
+    whole, seeds = Graph(frame(spark, edges)), vertex_rows(spark, range(5000, 5040), "explode(array(vertex % 7, 9)) AS key")
+    assert tuples(graph.shared_closure(whole, seeds)) == tuples(graph.closure(whole, seeds))
+
+
+def test_reach(spark, edges):
     expected = distances(edges)
-    result = graph.closure(Graph(frame(spark, edges)), vertex_rows(spark, [*expected, 999], "vertex AS start"))
+    result = graph.reach(Graph(frame(spark, edges)), vertex_rows(spark, [*expected, 999, 999]))
     rows = [(start, *reached) for start, depths in expected.items() for reached in depths.items()]
     assert_same_rows(tuples(result, "start", "vertex", "depth"), [*rows, (999, 999, 0)])
 
@@ -76,7 +92,8 @@ def test_closure(spark, edges):
 def test_hubs_are_followed_in_shards(spark):
     edges = [*((src, 0) for src in range(1, 20)), *((0, dst) for dst in range(20, 90)), (20, 1), (21, 100)]
     expected = distances(edges)
-    sharded = Graph(frame(spark, edges), hub_edges=8)
+    with settings(spark, NO_BROADCASTS):
+        sharded = Graph(frame(spark, edges), hub_edges=8)
     assert "shard" in sharded.step(vertex_rows(spark, [0]))._jdf.queryExecution().analyzed().toString()
     result = graph.closure(sharded, vertex_rows(spark, expected, "vertex AS start"))
     rows = [(start, *reached) for start, depths in expected.items() for reached in depths.items()]
@@ -94,8 +111,7 @@ def test_unknown_direction_is_refused(spark):
         lineage_closure(frame(spark, []), vertex_rows(spark, []), "sideways")
 
 
-def test_nearest_seeds(spark):
-    edges = GRAPHS["random"]
+def test_nearest_seeds(spark, edges):
     reach = distances(edges)
     seeds = sorted(reach)[::9]
     nearest = {}
