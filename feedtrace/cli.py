@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 
 from feedtrace.functions.dates import utc
 from feedtrace.functions.text import sql_name
+from feedtrace.jobs.article_package import BuildTarget
 from feedtrace.jobs.feed_sync import APPEND, OVERWRITE, sync_feeds
-from feedtrace.jobs.model_build import BuildTarget, build_models
+from feedtrace.jobs.model_build import build_models
 from feedtrace.jobs.model_ingest import IngestOptions, ingest_model_metadata, load_artifacts
 from feedtrace.jobs.scheduled_run import run_feeds_to_articles
 from feedtrace.jobs.sync_lineage import emit_manifest_lineage, ingest_sync_lineage
@@ -103,7 +104,9 @@ def build_parser() -> ArgumentParser:
     sub = command("ingest-models", _ingest_models)
     _add_input(sub, "--artifacts", "folder with the subfolders manifest, catalog and run_results")
     sub.add_argument("--one-per-file", action="store_true", help="each artifact file is one document, not one per line")
-    sub.add_argument("--meta-rule", nargs=4, action="append", default=[], metavar=("NAME", "PATTERN", "ACTION", "TARGET"))
+    sub.add_argument(
+        "--meta-rule", nargs=4, action="append", default=[], metavar=("NAME", "PATTERN", "ACTION", "TARGET")
+    )
     sub.add_argument("--code", nargs=3, default=[], metavar=("REPOSITORY", "BRANCH", "FOLDER"))
     _add_switches(sub, IngestOptions)
 

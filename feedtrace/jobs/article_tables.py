@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from feedtrace.operators.articles import (
     ARTICLE_COLUMNS,
     ARTICLE_SCHEMA,
+    CONTENT_COLUMNS,
     VERSION_ORDER,
     VERSION_SCHEMA,
     article_items,
+    keyed_articles,
     latest_versions,
     stage_articles,
 )
@@ -31,7 +33,7 @@ def merge_articles(table: KeyedTable, versions: DataFrame) -> DataFrame:
     Only a later version replaces a stored one, so merging the same versions again leaves every value as it is.
     """
     before = table.read()
-    merged = merge_outcomes(before, table.upsert(versions), ["uid"], VERSION_ORDER, ARTICLE_COLUMNS[1:])
+    merged = merge_outcomes(before, table.upsert(versions), ["uid"], VERSION_ORDER, CONTENT_COLUMNS)
     return merged.select(*ARTICLE_COLUMNS, "action")
 
 
@@ -42,10 +44,10 @@ def incremental_article_table(spark: SparkSession, path: str) -> StoredTable:
 
 def apply_increment(table: StoredTable, raw_items: DataFrame, increment_no: int) -> None:
     """Append the distinct article rows of ``raw_items`` that the table lacks. A finished increment is skipped."""
-    row = F.struct(*ARTICLE_COLUMNS).alias("row")
-    offered = stage_articles(article_items(raw_items)).distinct().select(row)
-    lacking = offered.join(table.read().select(row), "row", "left_anti")
-    table.append(lacking.select("row.*", F.lit(increment_no).alias("increment_no")), f"increment-{increment_no}")
+    row = F.struct(*CONTENT_COLUMNS).alias("row")
+    offered = stage_articles(article_items(raw_items)).select(row).distinct()
+    lacking = keyed_articles(offered.join(table.read().select(row), "row", "left_anti").select("row.*"))
+    table.append(lacking.withColumn("increment_no", F.lit(increment_no)), f"increment-{increment_no}")
 
 
 def backfill_articles(table: StoredTable, raw_items: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.conventions import SOURCE_TABLES
-from feedtrace.jobs.result import JobResult
+from feedtrace.jobs.result import JobResult, finish
 from feedtrace.operators.feeds import FETCH_ORDER, newest_documents, route_feeds, rss_items, unreadable_documents
 from feedtrace.operators.groups import look_up
 from feedtrace.runtime import checkpoint, run_together, summarize
@@ -56,7 +56,7 @@ def sync_feeds(
     )
     if dataset is not None:
         raw.expose(dataset, SOURCE_TABLES if tables is None else tables)
-    return JobResult(raw.read(), counts)
+    return finish("Feed sync", raw.read(), counts)
 
 
 def parse_once(documents: DataFrame) -> DataFrame:
@@ -78,6 +78,6 @@ def _refresh(raw: RawDataset, parsed: DataFrame) -> None:
     others = look_up(raw.read(), chosen, ["feed_name"], "left_anti")
     run_together(
         raw.spark,
-        lambda: emptied.upsert(chosen.where(F.size("items") == 0).select(*fetch)),
+        lambda: emptied.upsert(chosen.where(F.size("items") == 0)),
         lambda: raw.replace(others.unionByName(rss_items(chosen))),
     )

@@ -1,55 +1,20 @@
 """Build the article models in the session's catalog, check them, and document the build."""
 
 import time
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import UTC, datetime
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from feedtrace.conventions import SOURCE_TABLES
 from feedtrace.functions.text import sql_name
+from feedtrace.jobs.article_package import ArticlePackage, BuildTarget
 from feedtrace.jobs.model_ingest import ingest_model_metadata, load_artifacts
-from feedtrace.jobs.result import JobResult
-from feedtrace.operators.articles import DIM_MODEL, RAW_COLUMN_OF, STAGING_SELECT, STAGING_SOURCES, dim_articles
-from feedtrace.operators.models import dataset_nodes
+from feedtrace.jobs.result import JobResult, finish
+from feedtrace.operators.articles import DIM_MODEL, STAGING_SELECT, STAGING_SOURCES, dim_articles
 from feedtrace.operators.quality import ARTICLE_CHECKS, Check, quality_report
-from feedtrace.runtime import literal_rows
-from feedtrace.sources.artifacts import BuildArtifacts, write_build_artifacts
+from feedtrace.sources.artifacts import write_build_artifacts
 from feedtrace.sources.change_log import ChangeLog
 from feedtrace.sources.store import replace_table
-from feedtrace.sources.tables import SCHEMAS
-from feedtrace.sources.warehouse import create_dataset, materialize_table, materialize_view, scan_source, table_entry
-
-PACKAGE = "articles"
-
-MODEL_DESCRIPTIONS = {
-    "stg_hot_articles": "Every loaded item of the front-page feeds, keyed and renamed.",
-    "stg_newest_articles": "Every loaded item of the newest-article feeds, keyed and renamed.",
-    DIM_MODEL: "Each distinct article row of either feed.",
-}
-COLUMN_DESCRIPTIONS = {
-    "uid": "Hash of the item's guid.",
-    "title": "Headline as the feed gave it.",
-    "username": "Who submitted the article.",
-    "url": "The item's own page.",
-    "redirect_url": "The page that the item links to.",
-    "published_at": "When the article was published, as text in the feed's format.",
-}
-
-
-@dataclass(frozen=True)
-class BuildTarget:
-    """Where a build reads and writes. Any ``target`` but ``prod`` builds into datasets prefixed with ``tmp_``."""
-
-    source_dataset: str
-    target_dataset: str
-    target: str = "dev"
-    staging_dataset: str | None = None
-    project: str = "spark_catalog"
+from feedtrace.sources.warehouse import create_dataset, materialize_table, materialize_view, scan_source
 
 
 def build_models(
@@ -64,101 +29,33 @@ def build_models(
     Under ``output`` it keeps the tables ``dim_articles`` and ``checks`` and one folder of ``artifacts`` per build. The
     table is replaced even if checks fail, but metadata goes to ``log`` only if all pass.
     """
-    invocation_id = str(uuid.uuid4())
-    nodes = literal_rows(spark, _manifest(target, checks), SCHEMAS["build_nodes"])
-    dataset_of = dict(dataset_nodes(nodes).select("name", "schema_name").collect())
-    results: list[dict[str, Any]] = []
-
-    def record(node_id: str, **outcome: Any) -> None:
-        results.append({"invocation_id": invocation_id, "node_id": node_id, "finished_at": datetime.now(UTC), **outcome})
-
-    @contextmanager
-    def building(model: str) -> Iterator[str]:
-        started = time.monotonic()
-        create_dataset(spark, dataset_of[model], f"{output}/datasets/{dataset_of[model]}")
-        yield dataset_of[model]
-        record(_node_id("model", model), status="success", execution_ms=int((time.monotonic() - started) * 1000))
-
+    package = ArticlePackage(spark, target, checks)
     relations = {table: scan_source(spark, target.source_dataset, table) for table in STAGING_SOURCES.values()}
-    for model, table in STAGING_SOURCES.items():
-        with building(model) as dataset:
-            query = f"SELECT {', '.join(STAGING_SELECT)} FROM {sql_name(target.source_dataset, table)}"
+    for model in (*STAGING_SOURCES, DIM_MODEL):
+        started, dataset = time.monotonic(), package.dataset_of[model]
+        create_dataset(spark, dataset, f"{output}/datasets/{dataset}")
+        if model in STAGING_SOURCES:
+            query = f"SELECT {', '.join(STAGING_SELECT)} FROM {sql_name(target.source_dataset, STAGING_SOURCES[model])}"
             materialize_view(spark, dataset, model, query)
             relations[model] = scan_source(spark, dataset, model)
-    with building(DIM_MODEL) as dataset:
-        articles = dim_articles(*(relations[model] for model in STAGING_SOURCES))
-        relations[DIM_MODEL] = materialize_table(articles, dataset, DIM_MODEL, f"{output}/{DIM_MODEL}")
+        else:
+            articles = dim_articles(*(relations[staged] for staged in STAGING_SOURCES))
+            relations[model] = materialize_table(articles, dataset, model, f"{output}/{model}")
+        package.record_model(model, time.monotonic() - started)
 
     outcomes = replace_table(quality_report(relations, checks), f"{output}/checks").collect()
-    for row in outcomes:
-        check = Check(row.model, row.column_name, row.test)
-        record(_node_id("test", _test_name(check)), status=row.status, failures=row.failures)
-    artifacts = f"{output}/artifacts/{invocation_id}"
-    tables = literal_rows(spark, _catalog(target.project, dataset_of, relations), SCHEMAS["warehouse_tables"])
-    write_build_artifacts(BuildArtifacts(nodes, tables, literal_rows(spark, results, SCHEMAS["build_results"])), artifacts)
+    for outcome in outcomes:
+        package.record_check(Check(outcome.model, outcome.column_name, outcome.test), outcome.status, outcome.failures)
+    artifacts = f"{output}/artifacts/{package.invocation_id}"
+    write_build_artifacts(package.artifacts(relations), artifacts)
 
-    report = {"artifacts": artifacts, "failed_checks": sum(row.status != "pass" for row in outcomes)}
+    report = {"artifacts": artifacts, "failed_checks": sum(outcome.status != "pass" for outcome in outcomes)}
     if log is not None and not report["failed_checks"]:
         report |= publish_build(spark, artifacts, output, log)
-    return JobResult(relations[DIM_MODEL], report)
+    return finish("Model build", relations[DIM_MODEL], report)
 
 
 def publish_build(spark: SparkSession, artifacts: str, output: str, log: ChangeLog, label: str = "") -> dict[str, int]:
     """Publish the build whose artifacts lie in the folder ``artifacts``, and return the counts of records."""
     content = load_artifacts(spark, artifacts, f"{output}/unreadable_artifacts")
     return ingest_model_metadata(content, output, log, label=label).report
-
-
-def _node_id(kind: str, name: str) -> str:
-    return f"{kind}.{PACKAGE}.{name}"
-
-
-def _test_name(check: Check) -> str:
-    return f"{check.test}_{check.model}_{check.column}"
-
-
-def _manifest(target: BuildTarget, checks: Sequence[Check]) -> list[dict[str, Any]]:
-    def node(kind: str, name: str, **fields: Any) -> dict[str, Any]:
-        dataset = target.source_dataset if kind == "source" else target.target_dataset
-        identity = {"node_id": _node_id(kind, name), "kind": kind, "name": name, "package": PACKAGE}
-        return identity | {"project": target.project, "dataset": dataset, "target_name": target.target} | fields
-
-    def model(name: str, layer: str, materialization: str, depends_on: list[str]) -> dict[str, Any]:
-        columns = [{"name": key, "data_type": "STRING", "description": text} for key, text in COLUMN_DESCRIPTIONS.items()]
-        return node(
-            "model",
-            name,
-            layer=layer,
-            staging_dataset=target.staging_dataset,
-            materialization=materialization,
-            description=MODEL_DESCRIPTIONS[name],
-            depends_on=depends_on,
-            declared_columns=columns,
-        )
-
-    def test(check: Check) -> dict[str, Any]:
-        tested = [_node_id("model", check.model)]
-        return node("test", _test_name(check), depends_on=tested, test_type=check.test, test_column=check.column)
-
-    return [
-        *(node("source", table) for table in SOURCE_TABLES),
-        *(model(name, "staging", "view", [_node_id("source", table)]) for name, table in STAGING_SOURCES.items()),
-        model(DIM_MODEL, "core", "table", [_node_id("model", name) for name in STAGING_SOURCES]),
-        *map(test, dict.fromkeys(checks)),
-    ]
-
-
-def _catalog(project: str, dataset_of: dict[str, str], relations: dict[str, DataFrame]) -> list[dict[str, Any]]:
-    entries = {
-        name: table_entry(project, dataset_of[name], name, "view" if name in STAGING_SOURCES else "table", rows)
-        for name, rows in relations.items()
-    }
-
-    def reads(name: str, sources: dict[str, str]) -> list[dict[str, str]]:
-        table_id = entries[name]["table_id"]
-        return [{"dst_column": dst, "src_table": table_id, "src_column": src} for dst, src in sources.items()]
-
-    for model, table in STAGING_SOURCES.items():
-        entries[model]["column_map"] = reads(table, RAW_COLUMN_OF)
-    entries[DIM_MODEL]["column_map"] = [entry for model in STAGING_SOURCES for entry in reads(model, {"*": "*"})]
-    return list(entries.values())

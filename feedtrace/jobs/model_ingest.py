@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from feedtrace.jobs.result import JobResult
+from feedtrace.jobs.result import JobResult, finish
 from feedtrace.operators import dataset_records
 from feedtrace.operators.changes import merge_changes
 from feedtrace.operators.models import CodeLocation, MetaRule, filter_entity_kinds
@@ -62,7 +62,9 @@ def ingest_model_metadata(
     enabled = filter_entity_kinds(dataset_records.describe_nodes(artifacts, options.code), options.kinds)
     described = replace_table(enabled, f"{output}/nodes")
 
-    batches = [dataset_records.model_records(described, options.meta_rules), dataset_records.assertion_records(described)]
+    batches = [dataset_records.model_records(described, options.meta_rules)]
+    if options.test_definitions:
+        batches.append(dataset_records.assertion_records(described))
     if options.model_performance:
         batches.append(dataset_records.performance_records(described))
     if options.test_results:
@@ -70,4 +72,4 @@ def ingest_model_metadata(
     if options.column_lineage:
         built = artifacts.tables.join(described.selectExpr("relation AS table_id"), "table_id", "left_semi")
         batches.append(dataset_records.column_lineage_records(built, column_lineage(built, artifacts.tables)))
-    return JobResult(described, log.publish(merge_changes(*batches), PRODUCER, label))
+    return finish("Model ingest", described, log.publish(merge_changes(*batches), PRODUCER, label))

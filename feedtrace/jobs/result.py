@@ -1,10 +1,13 @@
 """What a batch job hands back."""
 
+import logging
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+logger = logging.getLogger("feedtrace")
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -12,3 +15,9 @@ class JobResult:
 
     rows: DataFrame
     report: dict[str, Any]
+
+
+def finish(job: str, rows: DataFrame, report: dict[str, Any]) -> JobResult:
+    """Log a job's report and return it with its rows."""
+    logger.info("%s finished: %s", job, report)
+    return JobResult(rows, report)

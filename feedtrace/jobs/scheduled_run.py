@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtrace.conventions import SOURCE_TABLES
+from feedtrace.jobs.article_package import BuildTarget
 from feedtrace.jobs.feed_sync import APPEND, sync_feeds
-from feedtrace.jobs.model_build import BuildTarget, build_models, publish_build
-from feedtrace.jobs.result import JobResult
+from feedtrace.jobs.model_build import build_models, publish_build
+from feedtrace.jobs.result import JobResult, finish
 from feedtrace.jobs.sync_lineage import ingest_sync_lineage
 from feedtrace.operators.articles import ARTICLE_SCHEMA, DIM_MODEL
 from feedtrace.runtime import literal_rows
@@ -48,8 +49,9 @@ class StepLog:
 
     def record(self, steps: list[str], status: str, detail: dict[str, Any], label: str = "") -> None:
         """Note the same outcome for the given steps."""
-        outcome = {"run_id": self.run_id, "status": status, "detail": json.dumps(detail), "finished_at": datetime.now(UTC)}
-        self.table.append(literal_rows(self.table.spark, [outcome | {"step": step} for step in steps], self.SCHEMA), label)
+        outcome = {"run_id": self.run_id, "status": status, "detail": json.dumps(detail)}
+        rows = [outcome | {"step": step, "finished_at": datetime.now(UTC)} for step in steps]
+        self.table.append(literal_rows(self.table.spark, rows, self.SCHEMA), label)
 
 
 def run_feeds_to_articles(
@@ -94,4 +96,5 @@ def run_feeds_to_articles(
         steps.record(list(publishing), "skipped", {"reason": "checks failed"})
 
     articles = StoredTable(spark, f"{models}/{DIM_MODEL}", ARTICLE_SCHEMA).read()
-    return JobResult(articles.withColumn("checks_passed", F.lit(passed)), report | {"checks_passed": passed})
+    report["checks_passed"] = passed
+    return finish(f"Run {run_id}", articles.withColumn("checks_passed", F.lit(passed)), report)

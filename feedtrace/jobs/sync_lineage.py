@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.jobs.result import JobResult
+from feedtrace.jobs.result import JobResult, finish
 from feedtrace.operators.bindings import connection_details, validate_bindings
 from feedtrace.operators.manifests import declared_lineage, manifest_records
 from feedtrace.operators.sync_jobs import change_records, flow_entities, job_entities, sync_edges
@@ -57,7 +57,7 @@ def ingest_sync_lineage(
         lambda: replace_table(union_all([flow_entities(jobs), job_entities(jobs)]), f"{output}/entities"),
         lambda: replace_table(sync_edges(jobs), f"{output}/edges"),
     )
-    return JobResult(stored.where(chosen), {**counts, **published})
+    return finish("Sync lineage ingest", stored.where(chosen), counts | published)
 
 
 def emit_manifest_lineage(manifests: DataFrame, output: str, log: ChangeLog) -> JobResult:
@@ -75,4 +75,4 @@ def emit_manifest_lineage(manifests: DataFrame, output: str, log: ChangeLog) ->
         lambda: log.publish(manifest_records(declared), PRODUCER),
         lambda: replace_table(scanned.where(invalid).select("manifest_id", "body", "reason"), f"{output}/quarantine"),
     )
-    return JobResult(stored, {**counts, **published})
+    return finish("Manifest ingest", stored, counts | published)

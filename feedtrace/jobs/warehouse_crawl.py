@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.json import json_object
 from feedtrace.functions.urns import dataset_urn
-from feedtrace.jobs.result import JobResult
+from feedtrace.jobs.result import JobResult, finish
 from feedtrace.operators.changes import merge_changes, records_of
 from feedtrace.operators.dataset_records import column_lineage_records, schema_payload
 from feedtrace.operators.models import filter_entity_kinds
@@ -63,7 +63,7 @@ def crawl_warehouse(
     report = {"kept_tables": kept_count, "filtered_tables": total - kept_count, **published}
     if profile_with is not None:
         report["profiled_tables"] = _publish_profiles(kept, profile_with, log)
-    return JobResult(columns, report)
+    return finish("Warehouse crawl", columns, report)
 
 
 def _table_records(kept: DataFrame, catalog: DataFrame, scope: CrawlScope, log: ChangeLog) -> DataFrame:
@@ -95,8 +95,9 @@ def _has_lineage(reads_views: bool) -> Column:
 def _publish_profiles(kept: DataFrame, open_table: Callable[[str], DataFrame], log: ChangeLog) -> int:
     def profile(table_id: str) -> DataFrame:
         rows = open_table(table_id)
-        columns = profile_table_approx(rows, rows.columns).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("columns"))
-        return columns.select(F.inline(records_of(dataset_urn(F.lit(table_id)), profile=json_object(columns="columns"))))
+        columns = profile_table_approx(rows, rows.columns).agg(F.collect_list(F.struct("*")).alias("columns"))
+        payload = json_object(columns=F.sort_array("columns"))
+        return columns.select(F.inline(records_of(dataset_urn(F.lit(table_id)), profile=payload)))
 
     table_ids = (row.table_id for row in kept.where("kind = 'table'").select("table_id").toLocalIterator())
     return sum(

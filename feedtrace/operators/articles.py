@@ -19,6 +19,7 @@ RAW_COLUMN_OF = {
     "published_at": "published",
 }
 ARTICLE_COLUMNS = tuple(RAW_COLUMN_OF)
+CONTENT_COLUMNS = ARTICLE_COLUMNS[1:]
 ARTICLE_SCHEMA = ", ".join(f"{column} string" for column in ARTICLE_COLUMNS)
 STAGING_SELECT = tuple(
     f"{surrogate_key_sql([raw]) if column == 'uid' else raw} AS {column}" for column, raw in RAW_COLUMN_OF.items()
@@ -55,7 +56,12 @@ def dim_articles(hot: DataFrame, newest: DataFrame) -> DataFrame:
 
     Whole rows are compared, so an edited article keeps one row per version and the uniqueness check reports it.
     """
-    return hot.union(newest).distinct()
+    return keyed_articles(hot.union(newest).select(*CONTENT_COLUMNS).distinct())
+
+
+def keyed_articles(content: DataFrame) -> DataFrame:
+    """Put the uid in front of article rows. It follows from the url, so it need not travel through a shuffle."""
+    return with_surrogate_key(content, ["url"]).select("uid", *content.columns)
 
 
 def article_models(raw_items: DataFrame) -> dict[str, DataFrame]:
@@ -69,7 +75,7 @@ def article_models(raw_items: DataFrame) -> dict[str, DataFrame]:
 def landed_versions(raw_items: DataFrame) -> DataFrame:
     """Raw article rows that have a guid, as versions to order by ``VERSION_ORDER``."""
     return stage_articles(
-        article_items(raw_items).dropna(subset=["guid"]),
+        article_items(raw_items).where("guid IS NOT NULL"),
         "extracted_at AS seen_at",
         "true AS landed",
         "raw_id AS record_id",
@@ -80,7 +86,7 @@ def landed_versions(raw_items: DataFrame) -> DataFrame:
 def fetched_versions(feed_items: DataFrame, *extra: str) -> DataFrame:
     """Fetched article items that have a guid, as versions to order by ``VERSION_ORDER``."""
     return stage_articles(
-        article_items(feed_items).dropna(subset=["guid"]),
+        article_items(feed_items).where("guid IS NOT NULL"),
         "fetched_at AS seen_at",
         "false AS landed",
         "fetch_id AS record_id",

@@ -113,9 +113,8 @@ def raw_table_freshness(jobs: DataFrame, events: DataFrame, stale_after_seconds:
     task = ["dag_id", "task_id"]
     successes = events.where("state = 'success'").groupBy(*task).agg(F.max("event_ts").alias("succeeded_at"))
     age = micros_between("last_success_at", events.agg(F.max("event_ts")).scalar())
-    status = (
-        F.when(F.isnull("last_success_at"), "never").when(age > stale_after_seconds * MICROS, "stale").otherwise("fresh")
-    )
+    is_stale = age > stale_after_seconds * MICROS
+    status = F.when(F.isnull("last_success_at"), "never").when(is_stale, "stale").otherwise("fresh")
     feeding = jobs.select(*task, F.explode("outlets").alias("dataset_urn")).distinct()
     return (
         look_up(feeding, successes, task, "left")

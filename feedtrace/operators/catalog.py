@@ -55,9 +55,8 @@ def schema_drift(changes: DataFrame) -> DataFrame:
             .when(new.isNull(), "dropped")
             .when(~old["type"].eqNullSafe(new["type"]), "retyped")
         )
-        return F.struct(
-            name.alias("field_name"), change.alias("change"), old["type"].alias("old_type"), new["type"].alias("new_type")
-        )
+        types = old["type"].alias("old_type"), new["type"].alias("new_type")
+        return F.struct(name.alias("field_name"), change.alias("change"), *types)
 
     fields = F.map_zip_with(first_by_name(fields_of("previous")), first_by_name(fields_of("payload")), compare)
     return (

@@ -30,7 +30,10 @@ def describe_nodes(artifacts: BuildArtifacts, code: CodeLocation) -> DataFrame:
         nodes.select("node_id", F.explode(distinct_entries("depends_on")).alias("parent"))
         .join(nodes.selectExpr("node_id AS parent", "dataset_urn AS parent_urn"), "parent")
         .groupBy("node_id")
-        .agg(F.count("*").cast("int").alias("upstream_count"), F.sort_array(F.collect_set("parent_urn")).alias("upstreams"))
+        .agg(
+            F.count("*").cast("int").alias("upstream_count"),
+            F.sort_array(F.collect_set("parent_urn")).alias("upstreams"),
+        )
     )
     return (
         with_physical_columns(nodes, artifacts.tables)
@@ -56,20 +59,23 @@ def model_records(described: DataFrame, rules: Sequence[MetaRule]) -> DataFrame:
         column_docs=json_object(columns=documented_columns()),
         lineage=json_object(upstreams="upstreams"),
     )
-    return described.where("dataset_urn IS NOT NULL").withColumn("actions", meta_actions(rules)).select(F.inline(records))
+    tables = described.where("dataset_urn IS NOT NULL")
+    return tables.withColumn("actions", meta_actions(rules)).select(F.inline(records))
 
 
 def performance_records(described: DataFrame) -> DataFrame:
     """The run times of every described model that has run."""
     figures = ("runs", "successes", "errors", "skips", "total_ms", "mean_ms", "max_ms", "last_status")
     payload = json_object(**{name: name for name in figures})
-    return described.where("kind = 'model' AND runs > 0").select(F.inline(records_of("dataset_urn", performance=payload)))
+    built = described.where("kind = 'model' AND runs > 0")
+    return built.select(F.inline(records_of("dataset_urn", performance=payload)))
 
 
 def assertion_records(described: DataFrame) -> DataFrame:
     """The definition of every described test: what it checks, in which column of which datasets."""
     payload = json_object(name="name", type="test_type", column="test_column", datasets="upstreams", url="code_url")
-    return described.where("kind = 'test'").select(F.inline(records_of(assertion_urn("node_id"), test_definition=payload)))
+    tests = described.where("kind = 'test'")
+    return tests.select(F.inline(records_of(assertion_urn("node_id"), test_definition=payload)))
 
 
 def assertion_result_records(artifacts: BuildArtifacts) -> DataFrame:
@@ -83,16 +89,19 @@ def assertion_result_records(artifacts: BuildArtifacts) -> DataFrame:
 
 def column_lineage_records(tables: DataFrame, column_edges: DataFrame) -> DataFrame:
     """One record per table with the column edges that lead into it. An empty one withdraws earlier edges."""
-    edge = F.when(F.isnotnull("src_table"), F.struct("dst_column", dataset_urn("src_table").alias("src_urn"), "src_column"))
+    edge = F.struct("dst_column", dataset_urn("src_table").alias("src_urn"), "src_column")
     return (
         union_all([column_edges, tables.selectExpr("table_id AS dst_table")])
         .groupBy("dst_table")
-        .agg(F.sort_array(F.collect_set(edge)).alias("edges"))
+        .agg(F.sort_array(F.collect_set(F.when(F.isnotnull("src_table"), edge))).alias("edges"))
         .select(F.inline(records_of(dataset_urn("dst_table"), column_lineage=json_object(edges="edges"))))
     )
 
 
 def schema_payload(columns: Column | str) -> Column:
     """The ``schema`` payload for a list of (``name``, ``data_type``) columns."""
-    fields = F.transform(columns, lambda column: F.struct(column["name"].alias("name"), column["data_type"].alias("type")))
-    return json_object(fields=fields)
+
+    def field(column: Column) -> Column:
+        return F.struct(column["name"].alias("name"), column["data_type"].alias("type"))
+
+    return json_object(fields=F.transform(columns, field))

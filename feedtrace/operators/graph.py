@@ -167,7 +167,8 @@ def closure(graph: Graph, seeds: DataFrame, max_depth: float = math.inf) -> Data
 
     Columns of ``seeds`` besides ``vertex`` name the search; seeds that agree in them search as one.
     """
-    return graph.spread(seeds.withColumn("value", F.lit(0)), _LEAST_DEPTH, max_depth).withColumnRenamed("value", "depth")
+    depths = graph.spread(seeds.withColumn("value", F.lit(0)), _LEAST_DEPTH, max_depth)
+    return depths.withColumnRenamed("value", "depth")
 
 
 def shared_closure(graph: Graph, seeds: DataFrame) -> DataFrame:
@@ -228,7 +229,8 @@ def longest_paths(edges: DataFrame, weights: DataFrame) -> DataFrame:
         lambda path: F.struct((path["level"] + 1).alias("level"), (path["total"] + F.col("weight")).alias("total")),
     )
     level = F.col("value.level")
-    for number, state in enumerate(graph.passes(weights.join(fed, "vertex", "left").selectExpr("vertex", start), rule), 1):
+    seeds = weights.join(fed, "vertex", "left").selectExpr("vertex", start)
+    for number, state in enumerate(graph.passes(seeds, rule), 1):
         steps = number * STEPS_PER_PASS
         counts = summarize(state, rising=F.count_if(level == steps), just_stopped=F.count_if(level == steps - 1))
         if not all(counts.values()):

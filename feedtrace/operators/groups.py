@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtrace.functions.dates import HOUR, floor_time
+from feedtrace.functions.dates import HOUR
 
 SKETCH_ACCURACY = 10_000
 
@@ -55,7 +55,7 @@ def with_previous(
     of time. Only the first and last row of each slice then meet, to bridge the gaps between slices.
     """
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    sliced = rows.withColumn("_slice", floor_time(order[0], slice_seconds)).withColumns(
+    sliced = rows.withColumn("_slice", _slice_no(order[0], slice_seconds)).withColumns(
         {
             "_inside": F.lag(column).over(in_slice),
             "_opens": F.lag("_slice").over(in_slice).isNull(),
@@ -78,42 +78,50 @@ def number_streaks(
     """Add ``streak_no``, which counts each key's streaks from 1, and ``opens_streak`` on a streak's first row.
 
     A streak ends where ``breaks(previous, current)`` holds for the values of ``column`` in two consecutive rows.
-    ``order`` starts with a timestamp and has no ties within a key. Breaks are counted within slices of time, and
-    one row per slice carries the count from each slice to the next.
+    Keys are not null; ``order`` starts with a timestamp and has no ties within a key. Breaks are counted within
+    slices of time, and one row per slice carries the count from each slice to the next.
     """
     slice_keys = [*keys, "_slice"]
     in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     breaks_inside = F.when(F.row_number().over(in_slice) > 1, breaks(F.lag(column).over(in_slice), F.col(column)))
     sliced = (
-        rows.withColumn("_slice", floor_time(order[0], slice_seconds))
+        rows.withColumn("_slice", _slice_no(order[0], slice_seconds))
         .withColumn("_breaks", breaks_inside)
-        .withColumn("_count", F.count_if("_breaks").over(in_slice))
+        .withColumn("_count", F.count_if("_breaks").over(so_far))
     )
 
-    slices = sliced.groupBy(*slice_keys).agg(
-        F.min_by(column, F.struct(*order)).alias("_head"),
-        F.max_by(column, F.struct(*order)).alias("_tail"),
-        F.max("_count").alias("_count"),
-    )
+    slices = sliced.select(
+        *slice_keys,
+        "_count",
+        F.first(column).over(so_far).alias("_head"),
+        F.col(column).alias("_tail"),
+        F.lead("_slice").over(in_slice).isNull().alias("_closes"),
+    ).where("_closes")
     in_key = Window.partitionBy(*keys).orderBy("_slice")
     head_breaks = (F.row_number().over(in_key) == 1) | breaks(F.lag("_tail").over(in_key), F.col("_head"))
     head_no = F.sum(F.col("_head_breaks").cast("int") + F.col("_count")).over(in_key) - F.col("_count")
-    heads = slices.withColumn("_head_breaks", head_breaks).select(*slice_keys, "_head_breaks", head_no.alias("_head_no"))
+    heads = slices.withColumn("_head_breaks", head_breaks).withColumn("_head_no", head_no)
 
-    return sliced.join(heads, slice_keys).select(
+    return sliced.join(heads.select(*slice_keys, "_head_breaks", "_head_no"), slice_keys).select(
         *rows.columns,
         (F.col("_head_no") + F.col("_count")).alias("streak_no"),
         F.coalesce("_breaks", "_head_breaks").alias("opens_streak"),
     )
 
 
+def _slice_no(instant: str, seconds: int) -> Column:
+    # Never null, or a join on it would add a filter to one side and keep Spark from reusing the shuffle of the other.
+    return F.coalesce(F.floor(F.unix_seconds(instant) / seconds), F.lit(0))
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The exact ``median`` of ``column`` and the number of ``samples`` for each key.
 
     Spark's median holds every distinct value of a group in one task. A quantile sketch first finds a narrow
     bracket that is sure to hold the middle values. Clamping to it leaves the median as it is and few distinct values.
     """
-    rows = rows.select(*keys, column).dropna(subset=[column])
+    rows = rows.select(*keys, column).where(F.isnotnull(column))
     margin = 4 / SKETCH_ACCURACY
     brackets = rows.groupBy(*keys).agg(
         F.percentile_approx(column, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY).alias("_bracket")

@@ -17,7 +17,7 @@ UPSTREAM = "upstream"
 
 
 def declared_edges(records: DataFrame) -> DataFrame:
-    """The ``consumes`` and ``produces`` edges in decodable lineage records, with the ``owner_urn`` that declares them."""
+    """The ``consumes`` and ``produces`` edges in decodable lineage records, each with its ``owner_urn``."""
 
     def edge(src: Column, dst: Column, kind: str) -> Column:
         return F.struct(src.alias("src"), dst.alias("dst"), F.lit(kind).alias("kind"))

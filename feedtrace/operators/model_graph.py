@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import distinct_entries
 from feedtrace.operators.builds import latest_results
-from feedtrace.operators.graph import Graph, longest_paths, shared_closure
+from feedtrace.operators.graph import Graph, Spread, longest_paths, shared_closure
 from feedtrace.operators.lineage import DOWNSTREAM, UPSTREAM, lineage_closure
 from feedtrace.operators.models import dependency_edges
 from feedtrace.runtime import checkpoint, run_together, union_all
 
+STORED_MATERIALIZATIONS = ("table", "incremental", "seed", "snapshot")
+
 
 def model_selection(nodes: DataFrame, selectors: Sequence[str]) -> DataFrame:
     """The nodes that each build selector picks, with their distance from the models that it names.
@@ -75,3 +77,21 @@ def build_critical_path(nodes: DataFrame, results: DataFrame) -> DataFrame:
         .join(weights, "vertex")
         .selectExpr("vertex AS node_id", "weight AS own_ms", "level", "total AS chain_ms")
     )
+
+
+def outdated_models(nodes: DataFrame, results: DataFrame) -> DataFrame:
+    """Stored models that were last built before a stored node that they depend on, at any distance, was.
+
+    A view is never outdated and rebuilding one changes no data, so views only pass the news on.
+    """
+    successes = results.where("status = 'success'").groupBy("node_id").agg(F.max("finished_at").alias("built_at"))
+    stored = nodes.where(F.col("materialization").isin(*STORED_MATERIALIZATIONS))
+    built = checkpoint(stored.join(successes, "node_id").selectExpr("node_id AS vertex", "kind", "built_at"))
+    builds = built.selectExpr("vertex", "struct(built_at AS upstream_built_at, vertex AS upstream_node) AS value")
+    return (
+        Graph(dependency_edges(nodes.where("kind != 'test'")))
+        .spread(builds, Spread(F.max))
+        .join(built, "vertex")
+        .where("kind = 'model' AND value.upstream_built_at > built_at")
+        .selectExpr("vertex AS node_id", "built_at", "value.upstream_node", "value.upstream_built_at")
+    )

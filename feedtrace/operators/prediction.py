@@ -6,6 +6,7 @@ after it, so the returned outcomes can be used to judge the scores.
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -22,7 +23,9 @@ from feedtrace.operators.groups import earliest_per_key, look_up
 from feedtrace.operators.runs import TASK_KEY, run_instances
 from feedtrace.runtime import checkpoint, summarize
 
-HASHED_FEATURES = 1 << 18
+# Terms are hashed into about as many features as there are training rows, within these bounds.
+MIN_FEATURES = 1 << 14
+MAX_FEATURES = 1 << 18
 MAX_ITERATIONS = 30
 
 # The precision of the normal prior on each weight. Rare features stay near zero until there is evidence for them.
@@ -70,24 +73,24 @@ def task_failure_prediction(events: DataFrame, dags: DataFrame, train_before: da
     return score_later_rows(attempts, "failed")
 
 
-def score_later_rows(rows: DataFrame, outcome: str, features: int = HASHED_FEATURES) -> DataFrame:
+def score_later_rows(rows: DataFrame, outcome: str) -> DataFrame:
     """Learn ``outcome`` from the ``terms`` of the rows marked ``is_past``, and return the other rows with a ``score``.
 
     Without past examples of both outcomes there is nothing to learn, and all rows get the smoothed base rate.
     """
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
-    is_past = F.col("is_past")
-    examples = hashing.transform(checkpoint(rows))
-    past = summarize(examples.where(is_past), rows=F.count("*"), positives=F.count_if(outcome))
-    later = examples.where(~is_past)
+    rows = checkpoint(rows)
+    earlier, later = rows.where("is_past"), rows.where("NOT is_past")
+    past = summarize(earlier, rows=F.count("*"), positives=F.count_if(outcome))
     kept = [column for column in rows.columns if column not in ("is_past", "terms")]
     if past["positives"] in (0, past["rows"]):
         return later.select(*kept, F.lit((past["positives"] + 1) / (past["rows"] + 2)).alias("score"))
 
+    features = min(max(1 << past["rows"].bit_length(), MIN_FEATURES), MAX_FEATURES)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
     regression = LogisticRegression(
         regParam=PRIOR_PRECISION / past["rows"], standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    model = regression.fit(examples.where(is_past).select("features", F.col(outcome).cast("double").alias("label")))
+    model = Pipeline(stages=[hashing, regression]).fit(earlier.withColumn("label", F.col(outcome).cast("double")))
     return model.transform(later).select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
 
 

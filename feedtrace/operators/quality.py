@@ -40,28 +40,41 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null value of ``column`` that occurs more than once, with its ``n_records``."""
-    return rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("n_records")).where("n_records > 1")
+    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_records")).where("n_records > 1")
 
 
 def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``failures`` and ``status``. All null checks of a model share one pass over it."""
+    """One row per check with its ``failures`` and ``status``.
 
-    def outcomes(rows: DataFrame, model: str, test: str, failures: Mapping[str, Column]) -> DataFrame:
-        counts = [F.struct(F.lit(name).alias("column_name"), n.alias("failures")) for name, n in failures.items()]
-        counted = rows.agg(F.array(*counts).alias("counts"))
-        return counted.select(F.lit(model).alias("model"), F.lit(test).alias("test"), F.inline("counts"))
-
-    nulls = [
-        outcomes(models[model], model, NOT_NULL, {column: F.count_if(F.isnull(column)) for column in columns})
-        for model, columns in _columns_by_model(checks, NOT_NULL).items()
-    ]
-    repeats = [
-        outcomes(check_unique(models[model], column), model, UNIQUE, {column: F.count("*")})
-        for model, columns in _columns_by_model(checks, UNIQUE).items()
-        for column in columns
+    A model is read once per uniqueness check, and its null checks are counted along with the first of those.
+    """
+    if not checks:
+        raise ValueError("There are no checks to run.")
+    not_null, unique = _columns_by_model(checks, NOT_NULL), _columns_by_model(checks, UNIQUE)
+    passes = [
+        _count_failures(models[model], key, [] if later else not_null.get(model, [])).withColumn("model", F.lit(model))
+        for model in not_null | unique
+        for later, key in enumerate(unique.get(model, [None]))
     ]
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return union_all(nulls + repeats).select("model", "column_name", "test", "failures", status.alias("status"))
+    return union_all(passes).select("model", "column_name", "test", "failures", status.alias("status"))
+
+
+def _count_failures(rows: DataFrame, key: str | None, not_null: Sequence[str]) -> DataFrame:
+    """The repeated values of ``key``, if there is one, and the nulls of each ``not_null`` column, in one pass."""
+
+    def outcome(column: str, test: str, failures: Column) -> Column:
+        counted = F.coalesce(failures, F.lit(0)).alias("failures")
+        return F.struct(F.lit(column).alias("column_name"), F.lit(test).alias("test"), counted)
+
+    nulls = {f"nulls_{number}": column for number, column in enumerate(not_null)}
+    values = rows.groupBy((F.lit(None) if key is None else F.col(key)).alias("value")).agg(
+        F.count("*").alias("n_records"), *(F.count_if(F.isnull(column)).alias(name) for name, column in nulls.items())
+    )
+    outcomes = [outcome(column, NOT_NULL, F.sum(name)) for name, column in nulls.items()]
+    if key is not None:
+        outcomes.append(outcome(key, UNIQUE, F.expr("count(value) FILTER (WHERE n_records > 1)")))
+    return values.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def not_null_failures(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import distinct_entries
+from feedtrace.operators.graph import Graph
 from feedtrace.operators.groups import look_up
 from feedtrace.runtime import checkpoint
 
 # The longest key (second figure) where a set may lack at most so many names (first); beyond that, single names.
 # This holds the keys of one length to about 150 per set. It affects the work done, never the result.
-KEY_LENGTHS = ((2, 10), (6, 3), (16, 2))
+KEY_LENGTHS = ((1, 10), (2, 5), (6, 3), (16, 2))
 
 # Sets that share a key are compared in blocks of about this many.
 SETS_PER_BLOCK = 1000
@@ -79,16 +80,13 @@ def _candidates(sets: DataFrame, ratio: Fraction, sets_per_block: int) -> DataFr
     lengths = F.array_distinct(F.transform(F.sequence(narrowest_partner, size), key_length))
     wide_keys = F.flatten(F.transform(lengths, lambda length: _keys(length, size - narrowest_partner)))
     narrow_keys = _keys(key_length(size), size - overlap_with_wider(size))
-    wide = sets.select(F.col("table_id").alias("wide"), size.alias("wide_size"), F.explode(wide_keys).alias("key"))
-    narrow = sets.select(
-        F.col("table_id").alias("narrow"), size.alias("narrow_size"), F.explode(narrow_keys).alias("key")
-    )
-
-    blocks = narrow.groupBy("key").agg(F.ceil(F.count("*") / sets_per_block).alias("blocks"))
-    narrow = look_up(narrow, blocks, ["key"]).withColumn("block", F.expr("pmod(xxhash64(narrow), blocks)"))
-    wide = look_up(wide, blocks, ["key"]).withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    # As a graph from keys to the sets that hold them, a crowded key is a hub and is split over several tasks.
+    holders = sets.select(F.explode(narrow_keys), "table_id", size).toDF("src", "dst", "narrow_size")
+    seekers = sets.select(F.explode(wide_keys), "table_id", size).toDF("vertex", "wide", "wide_size")
     return (
-        wide.join(narrow, ["key", "block"])
+        Graph(holders, hub_edges=sets_per_block)
+        .step(seekers)
+        .withColumnRenamed("vertex", "narrow")
         .where(f"(narrow_size, narrow) < (wide_size, wide) AND narrow_size * {whole} >= wide_size * {share}")
         .select("wide", "narrow")
         .distinct()

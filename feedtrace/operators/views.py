@@ -124,7 +124,7 @@ def _scoped_tokens(views: DataFrame) -> DataFrame:
 
 
 def _selects(tokens: DataFrame) -> DataFrame:
-    """One row per view with its ``selects``, each after those that it reads, as lists of ``outputs`` and ``sources``."""
+    """One row per view with its ``selects``, each after those it reads, as lists of ``outputs`` and ``sources``."""
     word, before = F.col("word"), F.col("before")
     in_scope = Window.partitionBy("view_id", "scope").orderBy("position")
     modifies = ((word == "except") & before.endswith("*")) | ((word == "from") & (before == "distinct"))
@@ -203,7 +203,8 @@ def _add_select(relations: Column, select: Column) -> Column:
     own = with_value(F.flatten(F.transform(select["sources"], columns_in)), outputs)
     earlier = _columns_of(relations, "scope", select["scope"])
     pairs = F.zip_with(earlier, own, lambda left, right: F.struct(left.alias("earlier"), right.alias("own")))
-    return F.concat(F.array(_relation(select["scope"], select["scope_name"], F.transform(pairs, by_position))), relations)
+    added = _relation(select["scope"], select["scope_name"], F.transform(pairs, by_position))
+    return F.concat(F.array(added), relations)
 
 
 def _resolve(output: Column, visible: Column, relations: Column) -> Column:
@@ -219,7 +220,8 @@ def _resolve(output: Column, visible: Column, relations: Column) -> Column:
         def may_hold_it(column: Column) -> Column:
             return (column["name"] == "*") & ((path == name) | dotted.startswith(F.concat(column["alias"], F.lit("."))))
 
-        known = F.flatten(F.concat(F.filter(visible, is_meant)["origins"], _columns_of(relations, "name", path)["origins"]))
+        subquery = F.when(path.startswith("("), _columns_of(relations, "name", path)["origins"])
+        known = F.flatten(F.coalesce(subquery, F.filter(visible, is_meant)["origins"]))
         assumed = F.transform(
             F.flatten(F.filter(visible, may_hold_it)["origins"]), lambda origin: origin.withField("src_column", name)
         )

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.functions.arrays import distinct_entries, named, numbered
+from feedtrace.functions.arrays import distinct_entries, named, numbered, or_empty
 from feedtrace.functions.text import starts_like
 from feedtrace.functions.urns import dataset_urn
 from feedtrace.operators.connections import connection_targets
-from feedtrace.operators.models import model_relations
+from feedtrace.operators.models import dataset_nodes, model_relations
+from feedtrace.operators.views import tables_read
 from feedtrace.runtime import union_all
 from feedtrace.sources.snapshots import LoaderSnapshot
 
@@ -70,7 +71,7 @@ def match_siblings(loader: LoaderSnapshot, nodes: DataFrame, tables: DataFrame)
 
     A table that is not ``matched`` by all three is a place where the lineage between the tools breaks.
     """
-    written = connection_targets(loader).select(F.explode("outlets").alias("dataset_urn"), F.lit("loader").alias("tool"))
+    written = connection_targets(loader).selectExpr("explode(outlets) AS dataset_urn", "'loader' AS tool")
     read = model_relations(nodes.where("kind = 'source'")).select("dataset_urn", F.lit("builder").alias("tool"))
     held = tables.select(dataset_urn("table_id").alias("dataset_urn"), F.lit("warehouse").alias("tool"))
     return (
@@ -83,3 +84,37 @@ def match_siblings(loader: LoaderSnapshot, nodes: DataFrame, tables: DataFrame)
         )
         .withColumn("matched", F.expr("connections > 0 AND source_nodes > 0 AND in_warehouse"))
     )
+
+
+def broken_column_lineage(column_edges: DataFrame, tables: DataFrame) -> DataFrame:
+    """The column edges with an end that the warehouse lacks, so that the next build will fail or the mapping is stale.
+
+    ``fault`` is the first of ``no_source_table``, ``no_source_column`` and ``no_target_column`` that applies. Column
+    names match in any case, as they do in the warehouse.
+    """
+    names = distinct_entries(F.transform("table_columns.name", lambda name: F.lower(name)))
+    known = tables.select("table_id", names)
+    fault = (
+        F.when(F.isnull("src_names"), "no_source_table")
+        .when(~F.array_contains("src_names", F.lower("src_column")), "no_source_column")
+        .when(~F.array_contains(or_empty("dst_names"), F.lower("dst_column")), "no_target_column")
+    )
+    return (
+        column_edges.join(known.toDF("src_table", "src_names"), "src_table", "left")
+        .join(known.toDF("dst_table", "dst_names"), "dst_table", "left")
+        .select(*COLUMN_EDGE, fault.alias("fault"))
+        .where("fault IS NOT NULL")
+    )
+
+
+def unused_raw_tables(loader: LoaderSnapshot, nodes: DataFrame, tables: DataFrame) -> DataFrame:
+    """Tables that active connections keep loading although no model, built table or view reads them.
+
+    A data test is no reader, since nothing is made from it.
+    """
+    loaded = connection_targets(loader).where("status = 'active'").selectExpr("explode(outlets) AS dataset_urn")
+    parents = nodes.where("kind != 'test'").selectExpr("explode(depends_on) AS node_id").distinct()
+    read_by_nodes = dataset_nodes(nodes).join(parents, "node_id", "left_semi").select("dataset_urn")
+    read_by_tables = describe_tables(tables).select(F.explode(F.array_union("upstream_tables", tables_read())))
+    read = read_by_nodes.union(read_by_tables.select(dataset_urn("col"))).distinct()
+    return loaded.groupBy("dataset_urn").agg(F.count("*").alias("connections")).join(read, "dataset_urn", "left_anti")

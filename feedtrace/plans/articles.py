@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from feedtrace.conventions import ARTICLE_TABLES
 from feedtrace.functions.dates import utc
 from feedtrace.jobs import article_tables
-from feedtrace.jobs.model_build import BuildTarget, build_models
+from feedtrace.jobs.article_package import BuildTarget
+from feedtrace.jobs.model_build import build_models
 from feedtrace.operators import article_analytics, articles, prediction
 from feedtrace.operators.feeds import route_feeds, rss_items
 from feedtrace.plans.folders import dataset_name, open_log, output_folder

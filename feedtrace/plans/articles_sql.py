@@ -35,7 +35,8 @@ WITH {_ARTICLES},
 seen AS (FROM known QUALIFY row_number() OVER (PARTITION BY guid, extracted_at ORDER BY raw_id DESC) = 1),
 starts AS (
     FROM seen
-    QUALIFY [title, author, link] IS DISTINCT FROM lag([title, author, link]) OVER (PARTITION BY guid ORDER BY extracted_at))
+    QUALIFY [title, author, link]
+        IS DISTINCT FROM lag([title, author, link]) OVER (PARTITION BY guid ORDER BY extracted_at))
 SELECT guid AS url, (row_number() OVER history)::INT AS version_no, title, author AS username, link AS redirect_url,
        extracted_at AS valid_from, lead(extracted_at) OVER history AS valid_to
 FROM starts WINDOW history AS (PARTITION BY guid ORDER BY extracted_at)"""
@@ -61,7 +62,8 @@ gaps AS (
     SELECT *, epoch_us(extracted_at) - epoch_us(lag(extracted_at) OVER (PARTITION BY guid ORDER BY extracted_at)) AS gap
     FROM sightings),
 numbered AS (
-    SELECT *, (sum(if(gap <= 86400000000, 0, 1)) OVER (PARTITION BY guid ORDER BY extracted_at))::INT AS stay_no FROM gaps),
+    SELECT *, (sum(if(gap <= 86400000000, 0, 1)) OVER (PARTITION BY guid ORDER BY extracted_at))::INT AS stay_no
+    FROM gaps),
 listed AS (SELECT guid, min(extracted_at) AS listed_at FROM raw_items WHERE table_name = 'newest_items' GROUP BY guid)
 SELECT guid AS url, stay_no, min(extracted_at) AS first_seen_at, max(extracted_at) AS last_seen_at,
        count(*) AS sightings, (epoch_us(first_seen_at) - epoch_us(min(listed_at))) / 1e6 AS wait_seconds
@@ -74,17 +76,18 @@ authors AS (
            count(*) FILTER (on_frontpage) AS frontpage_articles
     FROM earliest WHERE author <> '' GROUP BY ALL)
 SELECT week_start,
-       (row_number() OVER (PARTITION BY week_start ORDER BY frontpage_articles DESC, articles DESC, username))::INT AS place,
+       (row_number() OVER (
+           PARTITION BY week_start ORDER BY frontpage_articles DESC, articles DESC, username))::INT AS place,
        username, articles, frontpage_articles
 FROM authors QUALIFY place <= 10"""
 
 LINK_HOSTS = rf"""
-WITH {_ARTICLES}
-SELECT coalesce(nullif(regexp_replace(regexp_extract(lower(link), '^https?://([^/:?#]*)', 1), '^www\.', ''), ''), '(none)')
-           AS host,
+WITH {_ARTICLES},
+links AS (SELECT *, regexp_extract(lower(link), '^https?://([^/:?#]*)', 1) AS authority FROM newest)
+SELECT coalesce(nullif(regexp_replace(authority, '^www\.', ''), ''), '(none)') AS host,
        count(*) AS articles, count(DISTINCT author) AS authors, count(*) FILTER (on_frontpage) AS frontpage_articles,
        frontpage_articles / articles AS frontpage_share
-FROM newest GROUP BY host"""
+FROM links GROUP BY host"""
 
 ARTICLE_COMMENT_COUNTS = f"""
 WITH {_ARTICLES},

@@ -21,11 +21,13 @@ identities AS (
     FROM pieces)"""
 
 _SCHEMA_FIELDS = f"""{CURRENT_RECORDS},
-field_lists AS (SELECT urn, version_no, json_extract(payload, '$.fields[*]') AS entries FROM versions WHERE aspect = 'schema'),
+field_lists AS (
+    SELECT urn, version_no, json_extract(payload, '$.fields[*]') AS entries FROM versions WHERE aspect = 'schema'),
 schema_fields AS (
     SELECT urn, version_no, {text_at("entry", "$.name")} AS field_name, {text_at("entry", "$.type")} AS field_type
     FROM (SELECT urn, version_no, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM field_lists)
-    WHERE field_name IS NOT NULL QUALIFY row_number() OVER (PARTITION BY urn, version_no, field_name ORDER BY place) = 1)"""
+    WHERE field_name IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY urn, version_no, field_name ORDER BY place) = 1)"""
 
 CHANGE_STREAM_PUBLISH = "SELECT urn AS message_key, seq, urn, aspect, payload, emitted_at, producer FROM change_log"
 
@@ -49,7 +51,8 @@ SELECT urn, aspect, version_no, seq, emitted_at, payload FROM versions WHERE ver
 
 INGESTION_REPORT = f"""
 WITH records AS (
-    SELECT *, CASE WHEN starts_with(urn, 'urn:li:dataFlow:') THEN 'flow' WHEN starts_with(urn, 'urn:li:dataJob:') THEN 'job'
+    SELECT *, CASE WHEN starts_with(urn, 'urn:li:dataFlow:') THEN 'flow'
+                   WHEN starts_with(urn, 'urn:li:dataJob:') THEN 'job'
                    WHEN starts_with(urn, 'urn:li:dataset:') THEN 'dataset' ELSE 'other' END AS kind
     FROM change_log)
 SELECT producer, coalesce(kind, 'total') AS entity_kind, count(*) AS records, count(DISTINCT seq) AS distinct_records,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtrace.jobs.article_package import BuildTarget
 from feedtrace.jobs.feed_sync import APPEND, OVERWRITE, sync_feeds
-from feedtrace.jobs.model_build import BuildTarget
 from feedtrace.jobs.scheduled_run import run_feeds_to_articles
 from feedtrace.operators import feeds
 from feedtrace.plans.folders import dataset_name, open_log, output_folder

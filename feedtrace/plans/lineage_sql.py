@@ -4,10 +4,12 @@ from feedtrace.plans.shared_sql import CURRENT_RECORDS, REGISTRATIONS, RELATIONS
 
 _GRAPH = f"""{CURRENT_RECORDS},
 declared AS (
-    SELECT urn AS owner_urn, unnest({texts_at("payload", "$.upstreams")}) AS src, urn AS dst, 'consumes' AS kind, version_no
+    SELECT urn AS owner_urn, unnest({texts_at("payload", "$.upstreams")}) AS src, urn AS dst, 'consumes' AS kind,
+           version_no
     FROM versions WHERE aspect = 'lineage'
     UNION ALL
-    SELECT urn, urn, unnest({texts_at("payload", "$.outlets")}), 'produces', version_no FROM versions WHERE aspect = 'lineage'),
+    SELECT urn, urn, unnest({texts_at("payload", "$.outlets")}), 'produces', version_no FROM versions
+    WHERE aspect = 'lineage'),
 edges AS MATERIALIZED (SELECT DISTINCT src, dst FROM declared WHERE version_no = 1),
 tagged AS (SELECT urn, unnest({texts_at("payload", "$.tags")}) AS tag FROM current_records WHERE aspect = 'tags'),
 vertices AS (SELECT urn FROM change_log UNION SELECT src FROM edges UNION SELECT dst FROM edges)"""
@@ -35,7 +37,8 @@ FROM task_pairs"""
 
 TASK_DATASET_REACH = f"""
 WITH RECURSIVE {_TOOL_EDGES}, vertices AS (SELECT DISTINCT src AS urn FROM edges WHERE kind = 'consumes'), {_DISTANCES}
-SELECT origin AS task_urn, target AS dataset_urn, depth AS hops FROM distances WHERE starts_with(target, 'urn:li:dataset:')"""
+SELECT origin AS task_urn, target AS dataset_urn, depth AS hops FROM distances
+WHERE starts_with(target, 'urn:li:dataset:')"""
 
 LINEAGE_GRAPH_STREAM = f"WITH {_GRAPH} SELECT owner_urn, src, dst, kind FROM declared WHERE version_no = 1"
 
@@ -51,7 +54,8 @@ UNION ALL SELECT *, 'kept' FROM (FROM old_edges INTERSECT FROM edges)"""
 
 LINEAGE_DESCENDANTS = f"""
 WITH RECURSIVE {_GRAPH}, {_DISTANCES}
-SELECT origin AS start_urn, target AS urn, depth FROM distances JOIN tagged ON tagged.urn = origin WHERE tag = 'deprecated'"""
+SELECT origin AS start_urn, target AS urn, depth FROM distances JOIN tagged ON tagged.urn = origin
+WHERE tag = 'deprecated'"""
 
 LINEAGE_ANCESTORS = f"""
 WITH RECURSIVE {_GRAPH}, {_DISTANCES}
@@ -69,7 +73,8 @@ links AS (FROM edges UNION SELECT dst, src FROM edges),
 islands (urn, component) USING KEY (urn) AS (
     SELECT urn, urn FROM vertices
     UNION ALL
-    SELECT dst, min(i.component) FROM islands i JOIN links ON src = i.urn JOIN recurring.islands known ON known.urn = dst
+    SELECT dst, min(i.component) FROM islands i JOIN links ON src = i.urn
+    JOIN recurring.islands known ON known.urn = dst
     WHERE i.component < known.component GROUP BY dst)
 SELECT *, count(*) OVER (PARTITION BY component) AS component_size FROM islands"""
 

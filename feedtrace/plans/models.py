@@ -24,7 +24,8 @@ def model_metadata_ingest(
 ) -> DataFrame:
     """Publish nodes, lineage, code links, tests and run times to the catalog; one row per published node."""
     output = output_folder(spark, output)
-    result = ingest_model_metadata(BuildArtifacts.from_tables(spark, data_dir), output, open_log(spark, output, change_log))
+    artifacts = BuildArtifacts.from_tables(spark, data_dir)
+    result = ingest_model_metadata(artifacts, output, open_log(spark, output, change_log))
     return result.rows.selectExpr(
         "node_id",
         "kind",
@@ -101,3 +102,8 @@ def build_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_test_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the models and reports put at risk by each test that is failing now."""
     return model_graph.failed_test_impact(*_nodes_and_results(spark, data_dir))
+
+
+def outdated_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored models that need a rebuild because something upstream was built after them."""
+    return model_graph.outdated_models(*_nodes_and_results(spark, data_dir))

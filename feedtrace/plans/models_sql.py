@@ -28,7 +28,8 @@ DOCUMENT_COLUMNS = f"""
 WITH {RELATIONS},
 declared AS (
     SELECT node_id, lower(c.name) AS column_name, c.description, c.data_type AS declared_type
-    FROM (SELECT node_id, unnest(declared_columns) AS c, generate_subscripts(declared_columns, 1) AS place FROM relations)
+    FROM (SELECT node_id, unnest(declared_columns) AS c, generate_subscripts(declared_columns, 1) AS place
+        FROM relations)
     WHERE c.name IS NOT NULL QUALIFY row_number() OVER (PARTITION BY node_id, column_name ORDER BY place) = 1),
 actual AS (
     SELECT node_id, lower(c.name) AS column_name, c.data_type AS actual_type
@@ -108,9 +109,11 @@ selectors (selector, folder, upward) AS (
 moves AS (
     SELECT true AS upward, child AS src, parent AS dst FROM known UNION ALL SELECT false, parent, child FROM known),
 selected (selector, node_id, upward, depth) USING KEY (selector, node_id) AS (
-    SELECT selector, node_id, upward, 0 FROM build_nodes JOIN selectors ON starts_with(path, folder) WHERE kind = 'model'
+    SELECT selector, node_id, upward, 0 FROM build_nodes JOIN selectors ON starts_with(path, folder)
+    WHERE kind = 'model'
     UNION ALL
-    SELECT DISTINCT s.selector, dst, s.upward, s.depth + 1 FROM selected s JOIN moves m ON src = s.node_id AND m.upward = s.upward
+    SELECT DISTINCT s.selector, dst, s.upward, s.depth + 1 FROM selected s
+    JOIN moves m ON src = s.node_id AND m.upward = s.upward
     ANTI JOIN recurring.selected seen ON seen.selector = s.selector AND seen.node_id = dst)
 SELECT selector, node_id, depth FROM selected"""
 
@@ -143,3 +146,16 @@ affected (test_id, node_id, depth) USING KEY (test_id, node_id) AS (
     JOIN others ON others.node_id = child
     ANTI JOIN recurring.affected seen ON seen.test_id = a.test_id AND seen.node_id = child)
 SELECT test_id, node_id, kind, depth FROM affected JOIN others USING (node_id)"""
+
+OUTDATED_MODELS = f"""
+WITH RECURSIVE {_KNOWN},
+built AS (
+    SELECT node_id, kind, max(finished_at) AS built_at FROM build_results JOIN build_nodes USING (node_id)
+    WHERE status = 'success' AND materialization IN ('table', 'incremental', 'seed', 'snapshot') GROUP BY ALL),
+tests AS (SELECT node_id FROM build_nodes WHERE kind = 'test'),
+feeds AS (FROM known WHERE parent NOT IN (FROM tests) AND child NOT IN (FROM tests)),
+reach AS (FROM feeds UNION SELECT reach.parent, feeds.child FROM reach JOIN feeds ON feeds.parent = reach.child)
+SELECT own.node_id, own.built_at, up.node_id AS upstream_node, up.built_at AS upstream_built_at
+FROM built own JOIN reach ON child = own.node_id JOIN built up ON up.node_id = parent
+WHERE own.kind = 'model' AND up.built_at > own.built_at
+QUALIFY row_number() OVER (PARTITION BY own.node_id ORDER BY up.built_at DESC, up.node_id DESC) = 1"""

@@ -36,8 +36,10 @@ load_models AS (
            (count(title) < n)::INT + (count(author) < n)::INT + (count(guid) < n)::INT
                + (count(DISTINCT [guid]) < n)::INT AS failed
     FROM load_rows GROUP BY load_id, model)
-SELECT load_id, max(if(model = 'frontpage_items', n, 0)) AS hot_rows, max(if(model = 'newest_items', n, 0)) AS newest_rows,
-       max(if(model = 'dim', n, 0)) AS dim_rows, coalesce(sum(failed), 0)::INT AS failed_checks, failed_checks = 0 AS passed
+SELECT load_id, max(if(model = 'frontpage_items', n, 0)) AS hot_rows,
+       max(if(model = 'newest_items', n, 0)) AS newest_rows,
+       max(if(model = 'dim', n, 0)) AS dim_rows, coalesce(sum(failed), 0)::INT AS failed_checks,
+       failed_checks = 0 AS passed
 FROM (SELECT DISTINCT load_id FROM raw_items) LEFT JOIN load_models USING (load_id) GROUP BY load_id"""
 
 QUALITY_MONITOR_STREAM = """

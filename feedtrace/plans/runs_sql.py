@@ -59,7 +59,8 @@ WITH run_ends AS (
     QUALIFY row_number() OVER (PARTITION BY dag_id, run_id ORDER BY event_ts DESC, event_id DESC) = 1),
 task_ends AS (
     FROM run_events WHERE task_id IS NOT NULL AND state IN ('success', 'failed', 'upstream_failed')
-    QUALIFY row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY try_number DESC, event_ts DESC, event_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY dag_id, run_id, task_id ORDER BY try_number DESC, event_ts DESC, event_id DESC) = 1)
 SELECT dag_id, run_id, r.event_ts AS failed_at, count(*) FILTER (t.state = 'failed') AS failed_tasks,
        count(*) FILTER (t.state = 'upstream_failed') AS blocked_tasks,
        first(t.task_id ORDER BY t.event_ts, t.task_id) FILTER (t.state = 'failed') AS cause_task,
@@ -75,5 +76,6 @@ usual AS (
     SELECT dag_id, task_id, median(duration_ms::DOUBLE) AS median_ms, mad(duration_ms::DOUBLE) AS deviation
     FROM attempts WHERE is_past GROUP BY dag_id, task_id HAVING count(*) >= 5)
 SELECT dag_id, run_id, task_id, try_number, duration_ms, median_ms,
-       (duration_ms - median_ms) / (1.4826 * nullif(deviation, 0)) AS score, coalesce(abs(score) > 3.5, false) AS is_anomaly
+       (duration_ms - median_ms) / (1.4826 * nullif(deviation, 0)) AS score,
+       coalesce(abs(score) > 3.5, false) AS is_anomaly
 FROM attempts JOIN usual USING (dag_id, task_id) WHERE NOT is_past"""

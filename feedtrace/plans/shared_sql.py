@@ -109,7 +109,8 @@ defaulted AS (
     FROM sync_bindings),
 faults AS (
     SELECT binding_id, if(value IS NULL, 'missing:', 'bad:') || key AS fault
-    FROM defaulted UNPIVOT INCLUDE NULLS (value FOR key IN (airflow_dag, airflow_task, airbyte_connection_id, environment))
+    FROM defaulted
+    UNPIVOT INCLUDE NULLS (value FOR key IN (airflow_dag, airflow_task, airbyte_connection_id, environment))
     WHERE value IS NULL OR value = '' OR regexp_matches(value, '[,()]')
     UNION SELECT binding_id, 'bad:airbyte_server_url' FROM defaulted WHERE NOT regexp_matches(server_url, '^https?://')
     UNION SELECT binding_id, 'unknown:' || unnest(extra_keys) FROM defaulted),
@@ -125,7 +126,8 @@ resolved AS (
     FROM checked b LEFT JOIN sync_connections c ON c.connection_id = airbyte_connection_id
     LEFT JOIN destinations USING (destination_id) LEFT JOIN slugs USING (workspace_id)),
 jobs AS (
-    SELECT *, {flow_urn("airbyte", "slug", "environment")} AS flow_urn, {job_urn("flow_urn", "connection_id")} AS job_urn,
+    SELECT *, {flow_urn("airbyte", "slug", "environment")} AS flow_urn,
+           {job_urn("flow_urn", "connection_id")} AS job_urn,
            airflow_task AS job_name,
            regexp_replace(regexp_extract(server_url, '^https?://[^/?#]*'), '//.*@', '//')
                || '/workspaces/' || workspace_id || '/connections/' || connection_id AS url,

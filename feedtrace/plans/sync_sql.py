@@ -6,15 +6,19 @@ _FIELD = "[^,()]+"
 _MANIFESTS = rf"""
 documents AS (SELECT manifest_id, if({is_object("body")}, body, NULL) AS body FROM sync_manifests),
 heads AS (
-    SELECT manifest_id, {text_at("body", "$.workspace.id")} AS workspace_id, {text_at("body", "$.workspace.name")} AS flow_id,
+    SELECT manifest_id, {text_at("body", "$.workspace.id")} AS workspace_id,
+           {text_at("body", "$.workspace.name")} AS flow_id,
            {text_at("body", "$.workspace.base_url")} AS base_url, {text_at("body", "$.environment")} AS environment,
            coalesce(json_type(body, '$.connections'), 'ARRAY') = 'ARRAY' AS is_list,
            json_extract(body, '$.connections[*]') AS entries
     FROM documents),
 declarations AS (
-    SELECT manifest_id, connection_no, {text_at("entry", "$.id")} AS connection_id, {text_at("entry", "$.name")} AS job_name,
-           {text_at("entry", "$.upstream_datajob")} AS upstream_urn, {text_at("entry", "$.downstream_dataset")} AS outlet_urn
-    FROM (SELECT manifest_id, unnest(entries) AS entry, generate_subscripts(entries, 1)::INT AS connection_no FROM heads)),
+    SELECT manifest_id, connection_no, {text_at("entry", "$.id")} AS connection_id,
+           {text_at("entry", "$.name")} AS job_name,
+           {text_at("entry", "$.upstream_datajob")} AS upstream_urn,
+           {text_at("entry", "$.downstream_dataset")} AS outlet_urn
+    FROM (SELECT manifest_id, unnest(entries) AS entry, generate_subscripts(entries, 1)::INT AS connection_no
+        FROM heads)),
 valid AS (
     FROM heads
     WHERE is_list AND workspace_id IS NOT NULL AND base_url IS NOT NULL
@@ -109,12 +113,14 @@ named AS (
     SELECT airflow_dag AS dag_id, airflow_task AS task_id, binding_id, airbyte_connection_id
     FROM sync_bindings WHERE airflow_dag IS NOT NULL AND airflow_task IS NOT NULL)
 SELECT dag_id, task_id, count(binding_id) AS bindings, count(DISTINCT airbyte_connection_id) AS connections,
-       CASE WHEN bindings = 0 THEN 'unbound' WHEN count(sync_tasks.task_id) = 0 THEN 'dangling' ELSE 'linked' END AS status
+       CASE WHEN bindings = 0 THEN 'unbound' WHEN count(sync_tasks.task_id) = 0 THEN 'dangling'
+           ELSE 'linked' END AS status
 FROM sync_tasks FULL JOIN named USING (dag_id, task_id) GROUP BY 1, 2"""
 
 RAW_TABLE_FRESHNESS = f"""
 WITH {REGISTRATIONS}
-SELECT outlet_urn AS dataset_urn, count(DISTINCT [airflow_dag, airflow_task]) AS tasks, max(event_ts) AS last_success_at,
+SELECT outlet_urn AS dataset_urn, count(DISTINCT [airflow_dag, airflow_task]) AS tasks,
+       max(event_ts) AS last_success_at,
        CASE WHEN last_success_at IS NULL THEN 'never'
             WHEN (SELECT epoch_us(max(event_ts)) FROM run_events) - epoch_us(last_success_at) > 72 * 3600e6 THEN 'stale'
             ELSE 'fresh' END AS status

@@ -54,3 +54,14 @@ def match_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_schemas(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Suggest duplicate or sibling tables whose names don't give them away, by their nearly equal columns."""
     return similarity.similar_schemas(_tables(spark, data_dir), threshold)
+
+
+def broken_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find declared column mappings that name a table or column which no longer exists."""
+    return warehouse.broken_column_lineage(column_lineage(spark, data_dir), _tables(spark, data_dir))
+
+
+def unused_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find raw tables that are still being loaded although nothing reads them."""
+    loader, nodes = LoaderSnapshot.from_tables(spark, data_dir), read_table(spark, data_dir, "build_nodes")
+    return warehouse.unused_raw_tables(loader, nodes, _tables(spark, data_dir))

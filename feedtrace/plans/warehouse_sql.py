@@ -1,6 +1,6 @@
 """The results of :mod:`feedtrace.plans.warehouse` in DuckDB's SQL."""
 
-from feedtrace.plans.shared_sql import STREAM_TARGETS, dataset_urn
+from feedtrace.plans.shared_sql import RELATIONS, STREAM_TARGETS, dataset_urn
 
 _COLUMNS = """
 columns AS (
@@ -19,7 +19,8 @@ column_edges AS (
 
 WAREHOUSE_CATALOG_CRAWL = f"""
 WITH {_COLUMNS}
-SELECT {dataset_urn("table_id")} AS dataset_urn, coalesce(column_no, 0) AS column_no, kind, name AS column_name, data_type,
+SELECT {dataset_urn("table_id")} AS dataset_urn, coalesce(column_no, 0) AS column_no, kind, name AS column_name,
+       data_type,
        (SELECT count(DISTINCT src_table) FROM mappings WHERE dst_table = t.table_id AND src_table <> dst_table)::INT
            AS upstream_tables
 FROM warehouse_tables t LEFT JOIN columns USING (table_id)
@@ -36,14 +37,16 @@ reached (root, vertex, depth) USING KEY (root, vertex) AS (
     UNION ALL
     SELECT DISTINCT r.root, dst, r.depth + 1 FROM reached r JOIN edges ON src = r.vertex
     ANTI JOIN recurring.reached seen ON seen.root = r.root AND seen.vertex = dst)
-SELECT vertex[1] AS table_id, vertex[2] AS column_name, root[1] AS root_table, root[2] AS root_column, depth FROM reached"""
+SELECT vertex[1] AS table_id, vertex[2] AS column_name, root[1] AS root_table, root[2] AS root_column, depth
+FROM reached"""
 
 VIEW_TABLE_LINEAGE = r"""
 WITH pieces AS (
     SELECT table_id AS view_id, unnest(regexp_extract_all(
         view_sql, '(?s)--[^\n]*|/\*.*?(\*/|$)|''(\\.|[^''])*(''|$)|"(\\.|[^"])*("|$)|`[^`]*(`|$)')) AS piece
     FROM warehouse_tables)
-SELECT DISTINCT view_id, trim(piece, '`') AS src_table, src_table IN (SELECT table_id FROM warehouse_tables) AS src_exists
+SELECT DISTINCT view_id, trim(piece, '`') AS src_table,
+       src_table IN (SELECT table_id FROM warehouse_tables) AS src_exists
 FROM pieces WHERE regexp_full_match(piece, '`[^.]+\.[^.]+\.[^.]+`')"""
 
 MATCH_SIBLINGS = f"""
@@ -61,8 +64,29 @@ SIMILAR_SCHEMAS = f"""
 WITH {_COLUMNS},
 sets AS (SELECT table_id, list_sort(list(DISTINCT lower(name))) AS names FROM columns GROUP BY table_id),
 members AS (
-    SELECT min(table_id) AS table_id, count(*) AS copies, len(names) AS width, unnest(names) AS name FROM sets GROUP BY names)
+    SELECT min(table_id) AS table_id, count(*) AS copies, len(names) AS width, unnest(names) AS name FROM sets
+    GROUP BY names)
 SELECT a.table_id AS left_table, b.table_id AS right_table, count(*) / (a.width + b.width - count(*)) AS similarity,
        a.copies AS left_tables, b.copies AS right_tables
 FROM members a JOIN members b ON a.name = b.name AND a.table_id < b.table_id
 GROUP BY a.table_id, b.table_id, a.width, b.width, a.copies, b.copies HAVING similarity >= 0.8"""
+
+BROKEN_COLUMN_LINEAGE = f"""
+WITH {_COLUMNS}
+SELECT *, CASE
+    WHEN src_table NOT IN (SELECT table_id FROM warehouse_tables) THEN 'no_source_table'
+    WHEN NOT EXISTS (FROM columns WHERE table_id = src_table AND lower(name) = lower(src_column))
+        THEN 'no_source_column'
+    WHEN NOT EXISTS (FROM columns WHERE table_id = dst_table AND lower(name) = lower(dst_column))
+        THEN 'no_target_column' END AS fault
+FROM column_edges WHERE fault IS NOT NULL"""
+
+UNUSED_RAW_TABLES = f"""
+WITH {STREAM_TARGETS}, {RELATIONS}, {_COLUMNS},
+used AS (
+    SELECT relation AS table_id FROM relations r JOIN dependencies ON parent = r.node_id
+    JOIN build_nodes reader ON reader.node_id = child WHERE reader.kind <> 'test'
+    UNION SELECT src_table FROM mappings WHERE src_table <> dst_table
+    UNION SELECT src_table FROM ({VIEW_TABLE_LINEAGE}))
+SELECT {dataset_urn("table_id")} AS dataset_urn, count(DISTINCT connection_id) AS connections
+FROM stream_targets ANTI JOIN used USING (table_id) WHERE status = 'active' AND error IS NULL GROUP BY table_id"""

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from feedtrace.functions.arrays import named, numbered, or_empty
-from feedtrace.functions.json import EXACT_TIMESTAMPS, STRICT, is_json_object, json_object
+from feedtrace.functions.json import STRICT, json_object
 from feedtrace.operators.groups import look_up
-from feedtrace.runtime import run_together, union_all
+from feedtrace.runtime import checkpoint, run_together, union_all
 from feedtrace.sources.tables import SCHEMAS, read_tables
 
 ENTRIES_PER_DOCUMENT = 5000
@@ -57,8 +57,9 @@ class BuildArtifacts:
         columns = self.tables.select("*", F.inline(named(numbered("table_columns", "position")))).select(
             F.lit("column"), "dataset", "table_id", "name", "data_type", "position"
         )
-        results = self.results.select(F.lit("result"), "invocation_id", "node_id", F.lit(None), "status", "execution_ms")
-        return nodes.union(columns).union(results).toDF("row_type", "document_id", "object_id", "name", "detail", "amount")
+        results = self.results.selectExpr("'result'", "invocation_id", "node_id", "NULL", "status", "execution_ms")
+        rows = nodes.union(columns).union(results)
+        return rows.toDF("row_type", "document_id", "object_id", "name", "detail", "amount")
 
 
 def write_build_artifacts(
@@ -72,17 +73,15 @@ def write_build_artifacts(
 
     def write(layout: _Layout) -> None:
         rows, key = getattr(artifacts, layout.member), layout.document_key
-        if layout.entry_key is None:
-            rows = rows.distinct()
+        large = rows.groupBy(key).agg(F.ceil(F.count("*") / entries_per_document).alias("pages")).where("pages > 1")
+        page = F.pmod(F.xxhash64(layout.entry_key or "node_id"), F.col("pages"))
         entry = F.struct(*_entry_schema(layout).names)
         if layout.entry_key is None:
-            entries = F.collect_list(entry)
+            entries = F.collect_set(entry)
         else:
             entries = F.map_from_entries(F.collect_list(F.struct(layout.entry_key, entry)))
-        large = rows.groupBy(key).agg(F.ceil(F.count("*") / entries_per_document).alias("pages")).where("pages > 1")
-        page = F.pmod(F.xxhash64(layout.entry_key or "node_id"), F.col("pages"))
-        documents = look_up(rows, large, [key], "left").groupBy(key, page).agg(entries.alias(layout.member))
-        documents.select(json_object(**{key: key, layout.member: layout.member})).write.text(f"{folder}/{layout.folder}")
+        documents = look_up(rows, large, [key], "left").groupBy(key, page).agg(entries.alias("entries"))
+        documents.select(json_object(**{key: key, layout.member: "entries"})).write.text(f"{folder}/{layout.folder}")
 
     run_together(artifacts.nodes.sparkSession, *(partial(write, layout) for layout in _LAYOUTS))
 
@@ -90,32 +89,42 @@ def write_build_artifacts(
 def scan_build_artifacts(
     spark: SparkSession, folder: str, one_per_file: bool = False
 ) -> tuple[BuildArtifacts, DataFrame]:
-    """Read a folder of documents, one per line or ``one_per_file``. Unknown keys are ignored.
+    """Parse a folder of documents, one per line or ``one_per_file``. Unknown keys are ignored.
 
     Returns their content, and the ``artifact`` kind, ``file`` and ``text`` of each document that could not be read.
     """
-    options = {**STRICT, "timeZone": EXACT_TIMESTAMPS["timeZone"], "columnNameOfCorruptRecord": "damaged"}
-    content, unreadable = [], []
-    for layout in _LAYOUTS:
-        entry = _entry_schema(layout)
-        entries = ArrayType(entry) if layout.entry_key is None else MapType(StringType(), entry)
-        schema = StructType().add(layout.document_key, "string").add(layout.member, entries).add("damaged", "string")
-        documents = (
-            spark.read.text(f"{folder}/{layout.folder}", wholetext=one_per_file)
-            .selectExpr("_metadata.file_path AS file", "value AS text")
-            .select("*", F.inline_outer(F.array(F.from_json("text", schema, options))))
-        )
-        readable = F.expr(
-            f"damaged IS NULL AND {layout.document_key} IS NOT NULL AND {layout.member} IS NOT NULL"
-        ) & is_json_object("text")
+
+    def scan(layout: _Layout) -> tuple[DataFrame, DataFrame]:
+        documents = checkpoint(_parse(spark.read.text(f"{folder}/{layout.folder}", wholetext=one_per_file), layout))
         names = ["entry"] if layout.entry_key is None else [layout.entry_key, "entry"]
-        rows = documents.where(readable).select(layout.document_key, F.explode(layout.member).alias(*names))
-        columns = StructType.fromDDL(SCHEMAS[layout.table]).names
-        content.append(rows.where("entry IS NOT NULL").select("*", "entry.*").select(*columns))
-        unreadable.append(documents.where(~readable).select(F.lit(layout.folder).alias("artifact"), "file", "text"))
+        rows = (
+            documents.where("text IS NULL")
+            .select(layout.document_key, F.explode(layout.member).alias(*names))
+            .where("entry IS NOT NULL")
+            .select("*", "entry.*")
+            .select(*StructType.fromDDL(SCHEMAS[layout.table]).names)
+        )
+        return rows, documents.where("text IS NOT NULL").select(F.lit(layout.folder).alias("artifact"), "file", "text")
+
+    content, unreadable = zip(*run_together(spark, *(partial(scan, layout) for layout in _LAYOUTS)))
     return BuildArtifacts(*content), union_all(unreadable)
 
 
+def _parse(lines: DataFrame, layout: _Layout) -> DataFrame:
+    """Each document's ``file`` and members, and its ``text`` if it is unreadable."""
+    entry = _entry_schema(layout)
+    entries = ArrayType(entry) if layout.entry_key is None else MapType(StringType(), entry)
+    document = StructType().add(layout.document_key, "string").add(layout.member, entries)
+    # Spark stops reading after the first value; inside a frame, text that follows the document is noticed.
+    framed = F.concat(F.lit('{"document":'), "value", F.lit(',"complete":true}'))
+    frame = StructType().add("document", document).add("complete", "boolean").add("damaged", "string")
+    options = {**STRICT, "timeZone": "UTC", "columnNameOfCorruptRecord": "damaged"}
+    has_members = " AND ".join(f"document.{name} IS NOT NULL" for name in document.names)
+    readable = f"complete AND damaged IS NULL AND {has_members}"
+    parsed = lines.select("_metadata.file_path", "value", F.inline_outer(F.array(F.from_json(framed, frame, options))))
+    return parsed.selectExpr("file_path AS file", "document.*", f"if({readable}, NULL, value) AS text")
+
+
 def _entry_schema(layout: _Layout) -> StructType:
     fields = StructType.fromDDL(SCHEMAS[layout.table]).fields
     return StructType([field for field in fields if field.name not in (layout.document_key, layout.entry_key)])

@@ -1,14 +1,15 @@
 """Parquet tables that a stopped job cannot leave half-written.
 
-Every write goes to a new folder, ``<table>/part=<number>.<mode>.<label>``, and counts only once Spark has put
-its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a reader keeps the state it started with
-and a job can read the table that it replaces. A table has one writer at a time.
+Every write goes to a new subfolder, a *part*, and counts only once Spark has put its ``_SUCCESS`` marker there.
+Nothing is overwritten or deleted, so a reader keeps the state it started with and a job can read the table that it
+replaces. Several jobs may append at once; a job that replaces or folds a table must be its only writer.
 """
 
 import hashlib
 import re
+import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +18,21 @@ from pyspark.sql.types import StructType
 from feedtrace.operators.groups import latest_per_key
 from feedtrace.runtime import list_paths, literal_rows
 
+PARTS_PER_FOLD = 16
+
+Transformation = Callable[[DataFrame], DataFrame]
+
 
 class Part(NamedTuple):
-    """One write to a table. A ``replace`` part supersedes all parts before it; an ``append`` part adds to them."""
+    """One write to a table. It takes the place of the earlier parts numbered ``since`` or above."""
 
     number: int
-    mode: str
+    since: int
     label: str
 
     @property
     def folder(self) -> str:
-        return f"part={self.number:08d}.{self.mode}.{self.label}"
+        return f"part={self.number:08d}.{self.since:08d}.{self.label}"
 
 
 class StoredTable:
@@ -41,7 +46,12 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the result. A table never written is empty."""
-        return self.read_parts(self.live_parts())
+        return self._read(self.live_parts())
+
+    def read_labelled(self, label: str) -> DataFrame | None:
+        """The rows of the finished append with this label, if there is one."""
+        parts = self._parts(f"part=*.{_folder_safe(label)}/_SUCCESS")
+        return self._read(parts) if parts else None
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` and return them as stored.
@@ -50,89 +60,91 @@ class StoredTable:
         written and the rows of that append are returned.
         """
         earlier = self.read_labelled(label) if label else None
-        return self.read_parts([self._write(rows, "append", label)]) if earlier is None else earlier
+        return self._write(rows, label=label) if earlier is None else earlier
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored."""
-        return self.read_parts([self._write(rows, "replace", "")])
+        return self._write(rows, since=0)
 
-    def read_labelled(self, label: str) -> DataFrame | None:
-        """The rows of the finished append with this label, if there is one."""
-        parts = self._parts(f"part=*.append.{_folder_safe(label)}/_SUCCESS")
-        return self.read_parts(parts) if parts else None
+    def fold(self, combine: Transformation = lambda rows: rows) -> None:
+        """Keep the parts few, by rewriting ``PARTS_PER_FOLD`` parts of like age as one whenever there are as many.
+
+        Older, larger parts are left alone, so a row is rewritten a logarithmic number of times in the table's life.
+        """
+        parts = self.live_parts()
+        for index, part in enumerate(parts):
+            if parts[-1].number - part.since + 1 >= PARTS_PER_FOLD * (part.number - part.since + 1):
+                self._write(combine(self._read(parts[index:])), since=part.since)
+                return
 
     def live_parts(self) -> list[Part]:
         """The finished parts that make up the table, oldest first."""
-        parts = self._parts("part=*/_SUCCESS")
-        start = max((index for index, part in enumerate(parts) if part.mode == "replace"), default=0)
-        return parts[start:]
-
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows of the given parts."""
+        live: list[Part] = []
+        for part in reversed(self._parts("part=*/_SUCCESS")):
+            # Appends that ran at the same time share a number, and none of them supersedes another.
+            if not live or part.number < live[-1].since or part.since == live[-1].number:
+                live.append(part)
+        return live[::-1]
+
+    def superseded_paths(self) -> list[str]:
+        """The folders of replaced and abandoned writes, for a retention rule to remove once no job still uses them."""
+        live = self.live_parts()
+        older = (part for part in self._parts("part=*") if live and part.number < live[-1].number)
+        return [f"{self.path}/{part.folder}" for part in older if part not in live]
+
+    def _read(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
-            return literal_rows(self.spark, [], self.schema.toDDL())
+            return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts)).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> Part:
+    def _write(self, rows: DataFrame, since: int | None = None, label: str = "") -> DataFrame:
         number = max((part.number for part in self._parts("part=*")), default=0) + 1
-        part = Part(number, mode, _folder_safe(label))
+        part = Part(number, number if since is None else since, _folder_safe(label or uuid.uuid4().hex))
         typed = rows.select(*self.schema.names).to(self.schema)
         typed.write.partitionBy(self.partition_by).parquet(f"{self.path}/{part.folder}")
         if not self._parts(f"{part.folder}/_SUCCESS"):
             raise RuntimeError(f"No _SUCCESS marker under {self.path}: the output committer must write one.")
-        return part
+        return self._read([part])
 
     def _parts(self, pattern: str) -> list[Part]:
         paths = list_paths(self.spark, self.path, pattern)
         names = (path.removesuffix("/_SUCCESS").rpartition("/part=")[2].split(".") for path in paths)
-        return sorted(Part(int(number), mode, label) for number, mode, label in names)
+        return sorted(Part(int(number), int(since), label) for number, since, label in names)
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key that takes upserts at a cost in proportion to the upsert.
 
-    ``combine`` reduces any rows to one per key, and must give the same answer however they were split up. An
-    upsert is stored as an append and reading combines the parts. Beyond ``max_parts`` they are folded into one.
+    ``combine`` reduces any rows to one per key, and must give the same answer however they were split up. An upsert
+    is stored as an append, and reading combines the parts.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 32,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Transformation):
         super().__init__(spark, path, schema)
         self.combine = combine
-        self.max_parts = max_parts
 
     @classmethod
-    def latest(
-        cls, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]
-    ) -> "KeyedTable":
+    def latest(cls, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]) -> Self:
         """A table in which each key keeps the row that comes last in ``order``."""
         return cls(spark, path, schema, lambda rows: latest_per_key(rows, keys, order))
 
     @classmethod
-    def totals(cls, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> "KeyedTable":
+    def totals(cls, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> Self:
         """A table in which every column but the keys is a sum. Upserts need labels, as a repeat would count twice."""
         sums = [F.sum(name).alias(name) for name in StructType.fromDDL(schema).names if name not in keys]
         return cls(spark, path, schema, lambda rows: rows.groupBy(*keys).agg(*sums))
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """One row per key. ``narrow`` picks the wanted keys first, so that only their rows are shuffled."""
+    def read(self, narrow: Transformation = lambda rows: rows) -> DataFrame:
+        """One row per key. ``narrow`` picks the wanted keys first, so that only their rows are combined."""
         parts = self.live_parts()
-        rows = self.read_parts(parts)
-        rows = narrow(rows) if narrow else rows
-        return self.combine(rows).select(*self.schema.names) if len(parts) > 1 else rows
+        rows = narrow(self._read(parts))
+        return (self.combine(rows) if len(parts) > 1 else rows).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Merge ``rows`` into the table and return them as stored, one per key."""
-        stored = self.append(self.combine(rows), label)
-        if len(self.live_parts()) > self.max_parts:
-            self.replace(self.read())
+        stored = self.append(self.combine(rows.select(*self.schema.names)), label)
+        self.fold(self.combine)
         return stored
 
 
@@ -142,7 +154,7 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows of an unpartitioned stored table that has been written, with the schema found in its files."""
+    """The rows of an unpartitioned stored table, with the schema found in its files. Upserts are not combined."""
     parts = StoredTable(spark, path, StructType()).live_parts()
     if not parts:
         raise FileNotFoundError(f"No finished write under {path}.")
@@ -150,6 +162,4 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _folder_safe(label: str) -> str:
-    if re.fullmatch(r"[A-Za-z0-9_-]{0,100}", label):
-        return label
-    return hashlib.sha256(label.encode()).hexdigest()
+    return label if re.fullmatch(r"[A-Za-z0-9_-]{1,100}", label) else hashlib.sha256(label.encode()).hexdigest()

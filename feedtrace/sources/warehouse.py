@@ -30,9 +30,11 @@ def materialize_table(rows: DataFrame, dataset: str, name: str, location: str) -
     """Rebuild a table and return it as stored.
 
     The rows go to a new folder under ``location`` and the catalog entry moves there afterwards, so readers see
-    the old table until the new one is complete.
+    the old table until the new one is complete. A table of that name with other columns is left alone.
     """
     spark, qualified = rows.sparkSession, sql_name(dataset, name)
+    if spark.catalog.tableExists(qualified) and spark.table(qualified).dtypes != rows.dtypes:
+        raise ValueError(f"Table {qualified} exists with other columns; migrate or drop it first.")
     table = StoredTable(spark, location, rows.schema)
     stored = table.replace(rows)
     folder = sql_text(f"{location}/{table.live_parts()[0].folder}")

@@ -83,16 +83,16 @@ class LineageGraphKeeper(StreamJob):
         )
         owners = newer.selectExpr("urn AS owner_urn", *CHANGE_ORDER)
         stored = self.edges.read(lambda rows: rows.join(owners, "owner_urn", "left_semi")).where("NOT withdrawn")
-        sides = [stored.withColumn("withdrawn", F.lit(True)), declared_edges(newer).withColumn("withdrawn", F.lit(False))]
+        declared = declared_edges(newer)
         changed = (
-            union_all(sides)
+            union_all([stored.withColumn("withdrawn", F.lit(True)), declared.withColumn("withdrawn", F.lit(False))])
             .groupBy(*self.EDGE)
             .agg(F.max("withdrawn").alias("withdrawn"), F.count("*").alias("sides"))
             .where("sides = 1")
         )
         # The versions go last: until they are written, a replay still sees the batch's records as newer.
         self.edges.upsert(changed.join(owners, "owner_urn"), label)
-        self.versions.upsert(newer.select(*self.versions.schema.names), label)
+        self.versions.upsert(newer, label)
 
     def read(self) -> DataFrame:
         return self.edges.read().where("NOT withdrawn").select(*self.EDGE)

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from feedtrace.conventions import FRONTPAGE_TABLE
 from feedtrace.functions.dates import utc_day
 from feedtrace.jobs.feed_sync import parse_once
-from feedtrace.operators.articles import ARTICLE_COLUMNS, VERSION_ORDER, VERSION_SCHEMA, article_items, fetched_versions
+from feedtrace.operators.articles import (
+    ARTICLE_COLUMNS,
+    CONTENT_COLUMNS,
+    VERSION_ORDER,
+    VERSION_SCHEMA,
+    article_items,
+    fetched_versions,
+)
 from feedtrace.operators.feeds import route_feeds, rss_items, unreadable_documents
 from feedtrace.runtime import run_together, union_all
 from feedtrace.sources.raw import QUARANTINE_SCHEMA
@@ -38,11 +45,12 @@ class LiveArticles(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self.articles.read().selectExpr(*ARTICLE_COLUMNS, "first_seen_at", "seen_at AS last_seen_at", "on_frontpage")
+        sightings = ("first_seen_at", "seen_at AS last_seen_at", "on_frontpage")
+        return self.articles.read().selectExpr(*ARTICLE_COLUMNS, *sightings)
 
 
 def _combine_sightings(sightings: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*ARTICLE_COLUMNS[1:], *VERSION_ORDER), F.struct(*VERSION_ORDER))
+    latest = F.max_by(F.struct(*CONTENT_COLUMNS, *VERSION_ORDER), F.struct(*VERSION_ORDER))
     combined = sightings.groupBy("uid").agg(
         latest.alias("latest"),
         F.min("first_seen_at").alias("first_seen_at"),
@@ -61,7 +69,8 @@ class QualityMonitor(StreamJob):
         super().__init__(spark, output)
         self.seen = StoredTable(spark, f"{output}/seen", "raw_id bigint, table_name string, load_day date")
         counts = ", ".join(f"{name} bigint" for name in ("row_count", "distinct_rows", *self.NULL_COUNTS))
-        self.days = KeyedTable.totals(spark, f"{output}/days", f"table_name string, load_day date, {counts}", self.DAY_KEY)
+        schema = f"table_name string, load_day date, {counts}"
+        self.days = KeyedTable.totals(spark, f"{output}/days", schema, self.DAY_KEY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         rows = batch.withColumn("load_day", utc_day("extracted_at"))

@@ -60,4 +60,6 @@ def append_unseen(table: StoredTable, rows: DataFrame, id_column: str, label: st
     if table.live_parts():
         least, greatest = rows.agg(F.min(id_column), F.max(id_column)).first()
         unseen = unseen.join(table.read().where(F.col(id_column).between(least, greatest)), id_column, "left_anti")
-    return table.append(unseen, label)
+    appended = table.append(unseen, label)
+    table.fold()
+    return appended

@@ -12,6 +12,7 @@ from feedtrace.runtime import run_together
 from feedtrace.sources.store import KeyedTable, StoredTable
 from feedtrace.streaming.job import StreamJob, append_unseen
 
+_RECORD = "event_id bigint, flow_urn string, run_id string, record_type string, result string, event_ts timestamp"
 _EXECUTION = "dag_id string, run_id string, task_id string, try_number int, started_at timestamp"
 _FACTS = f"{_EXECUTION}, ending struct<event_ts: timestamp, event_id: bigint, state: string>"
 
@@ -22,8 +23,7 @@ class RunListener(StreamJob):
     def __init__(self, spark: SparkSession, output: str, capture: Capture = Capture()):
         super().__init__(spark, output)
         self.capture = capture
-        schema = "event_id bigint, flow_urn string, run_id string, record_type string, result string, event_ts timestamp"
-        self.records = StoredTable(spark, f"{output}/records", schema)
+        self.records = StoredTable(spark, f"{output}/records", _RECORD)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         append_unseen(self.records, runs.run_records(runs.filter_run_events(batch, self.capture)), "event_id", label)
@@ -98,7 +98,8 @@ class FailureWindows(StreamJob):
     def __init__(self, spark: SparkSession, output: str, hours: int = 6):
         super().__init__(spark, output)
         self.hours = hours
-        self.seen = StoredTable(spark, f"{output}/seen", "event_id bigint, hour timestamp, level string, failed boolean")
+        ends = "event_id bigint, hour timestamp, level string, failed boolean"
+        self.seen = StoredTable(spark, f"{output}/seen", ends)
         counts = "window_start timestamp, level string, finished bigint, failed bigint"
         self.windows = KeyedTable.totals(spark, f"{output}/windows", counts, ["window_start", "level"])
 

@@ -8,6 +8,9 @@ from feedtrace.sources.tables import SCHEMAS
 from tests.odd_tables import OddTables
 from tests.support import write_rows
 
+# Thousands of tiny queries never repay the optimizing compiler.
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             # Far from UTC and off the full hour, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

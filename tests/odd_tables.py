@@ -103,15 +103,29 @@ class OddTables:
         def item():
             words = ("", " \n", "a", "\ta &amp; b ", "<![CDATA[ <item>&amp;</item> ]]>", "x<!-- y -->z", " &#233;")
             children = [child(tag, *words) for tag in ("title", "link", "pubDate", "author", "dc:creator", "category")]
-            children.append(child("guid", "", "g1", " g1 ", "g2", "g3", "G3", "g8", "g9").replace("<guid>", '<guid a="1">'))
+            children.append(
+                child("guid", "", "g1", " g1 ", "g2", "g3", "G3", "g8", "g9").replace("<guid>", '<guid a="1">')
+            )
             self.random.shuffle(children)
             return self.mostly(f"<item>{''.join(children)}</item>", "<item/>")
 
         def xml():
             items = "\n".join(item() for _ in range(self.pick(0, 1, 2, 5)))
             body = f'<rss version="2.0" xmlns:dc="urn:dc"><channel><title>t</title>{items}</channel></rss>'
-            text = self.pick("", '<?xml version="1.0"?>\n', "<!-- <html> -->") + body + self.pick("", "\n", "<!-- x -->")
-            damaged = (None, "", " ", text[:-3], text + "x", body + body, text + "<a/>", f"<html>{body}</html>", "<rss/>")
+            text = self.pick("", '<?xml version="1.0"?>\n', "<!-- <html> -->") + body + self.pick(
+                "", "\n", "<!-- x -->"
+            )
+            damaged = (
+                None,
+                "",
+                " ",
+                text[:-3],
+                text + "x",
+                body + body,
+                text + "<a/>",
+                f"<html>{body}</html>",
+                "<rss/>",
+            )
             return text if self.random.random() < 0.7 else self.pick(*damaged, text.replace("<title>t", "<title>a & b"))
 
         return [
@@ -120,7 +134,14 @@ class OddTables:
         ]
 
     def raw_items(self):
-        tables = ("frontpage_items", "frontpage_items", "newest_items", "newest_items", "newcomments_items", "Newest_items")
+        tables = (
+            "frontpage_items",
+            "frontpage_items",
+            "newest_items",
+            "newest_items",
+            "newcomments_items",
+            "Newest_items",
+        )
         rows = [
             dict(
                 raw_id=number,
@@ -204,7 +225,9 @@ class OddTables:
             return self.mostly(members, spoilt, spoilt, None, "text")
 
         def body():
-            workspace = dict(id=self.mostly("w", 1, ""), name=self.mostly("My Team", None, "", "a,b"), base_url="http://h/")
+            workspace = dict(
+                id=self.mostly("w", 1, ""), name=self.mostly("My Team", None, "", "a,b"), base_url="http://h/"
+            )
             entries = self.mostly([entry() for _ in range(self.pick(0, 1, 3))], {}, "[]")
             return self.document(dict(workspace=workspace, environment="prod", connections=entries, notes=[1]))
 
@@ -234,7 +257,9 @@ class OddTables:
                 try_number=self.mostly(int(task_id is not None), 1, 2),
             )
             for _ in range(self.pick(1, 2, 2, 3, 4)):
-                state = self.pick("running", "running", "running", "success", "success", "failed", "upstream_failed", "queued")
+                state = self.pick(
+                    "running", "running", "running", "success", "success", "failed", "upstream_failed", "queued"
+                )
                 micros = self.pick(0, 1, -1, 999, 5_000_000, 7_001_000, 3_600_000_000, 3_600_000_001)
                 moment = start + timedelta(microseconds=micros * (state != "running"))
                 rows.append(dict(execution, event_id=len(rows), state=state, event_ts=moment, received_at=moment))
@@ -255,7 +280,9 @@ class OddTables:
             return dict(name=self.pick(None, "has_pii", "tier", "owner", "Owner"), value=self.pick(*values))
 
         def parent(number):
-            return self.mostly(self.pick(*ids[: number or 1]), "model.p.gone", "model.p.gone", self.pick(*ids), ids[number])
+            return self.mostly(
+                self.pick(*ids[: number or 1]), "model.p.gone", "model.p.gone", self.pick(*ids), ids[number]
+            )
 
         return [
             dict(
@@ -269,8 +296,10 @@ class OddTables:
                 staging_dataset=self.mostly(None, "", " Stg_News "),
                 layer=self.pick(None, "core", "core", "Core", "staging", ""),
                 custom_schema=self.pick(None, "", "\t news\r\n", " news"),
-                materialization=self.pick(None, "view", "table", f"rare{number}"),
-                path=self.pick(None, "models/staging/a.sql", "models/core/x/a.sql", "models/core_x/a.sql", "Models/core/a"),
+                materialization=self.pick(None, "view", "table", "table", "incremental", "seed", f"rare{number}"),
+                path=self.pick(
+                    None, "models/staging/a.sql", "models/core/x/a.sql", "models/core_x/a.sql", "Models/core/a"
+                ),
                 description=self.pick(*TEXTS),
                 depends_on=self.some(partial(parent, number), 3),
                 declared_columns=self.some(declared),
@@ -286,7 +315,7 @@ class OddTables:
             dict(
                 invocation_id=f"i{invocation}",
                 node_id=node_id,
-                status=self.pick("pass", "pass", "fail", "fail", "warn", "error", "skipped", "success"),
+                status=self.pick("pass", "pass", "fail", "fail", "warn", "error", "skipped", "success", "success"),
                 failures=self.pick(None, 0, 3),
                 execution_ms=self.pick(None, 0, -4, 10, 250, 4000),
                 bytes_processed=self.pick(None, 0, 1000, 1000, 10**9),
@@ -340,7 +369,9 @@ class OddTables:
 
         payloads = {
             "info": lambda: dict(name=self.pick(*TEXTS), description=self.pick(*TEXTS), owner=self.pick(*TEXTS)),
-            "tags": lambda: dict(tags=self.some(lambda: self.pick("deprecated", "certified", "Certified", "", 1, *urns[-2:]))),
+            "tags": lambda: dict(
+                tags=self.some(lambda: self.pick("deprecated", "certified", "Certified", "", 1, *urns[-2:]))
+            ),
             "schema": lambda: dict(fields=self.some(field)),
             "lineage": lambda: dict(upstreams=self.some(urn, 3), outlets=self.some(urn, 1)),
             "Info": lambda: dict(name="n"),

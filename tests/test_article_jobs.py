@@ -3,7 +3,8 @@
 import pytest
 
 from feedtrace.jobs import article_tables
-from feedtrace.jobs.model_build import BuildTarget, build_models
+from feedtrace.jobs.article_package import BuildTarget
+from feedtrace.jobs.model_build import build_models
 from feedtrace.jobs.scheduled_run import run_feeds_to_articles
 from feedtrace.operators.articles import ARTICLE_COLUMNS, article_models, landed_versions
 from feedtrace.operators.lineage import lineage_descendants, lineage_edges
@@ -21,7 +22,13 @@ from tests.odd_tables import dataset, job
 from tests.small_loader import binding, loader_writing
 from tests.support import Stopped, at, rss, stop_at_write, table, tuples
 
-GOOD_FETCHES = {"s-frontpage": rss("a"), "s-newest": rss("a", "b"), "s-newcomments": rss("c"), "s-jobs": rss("j"), "x-newest": ""}
+GOOD_FETCHES = {
+    "s-frontpage": rss("a"),
+    "s-newest": rss("a", "b"),
+    "s-newcomments": rss("c"),
+    "s-jobs": rss("j"),
+    "x-newest": "",
+}
 
 
 @pytest.fixture
@@ -29,7 +36,9 @@ def run(spark, folder):
     """Run everything over one fetch per feed; the loader's connection writes the front-page table."""
 
     def start(fetches, run_id="2026-03-02T00:00"):
-        rows = [dict(fetch_id=n, feed_name=feed, fetched_at=at(), xml=xml) for n, (feed, xml) in enumerate(fetches.items())]
+        rows = [
+            dict(fetch_id=n, feed_name=feed, fetched_at=at(), xml=xml) for n, (feed, xml) in enumerate(fetches.items())
+        ]
         return run_feeds_to_articles(
             table(spark, "feed_docs", rows),
             table(spark, "sync_bindings", [binding(1)]),
@@ -52,10 +61,19 @@ def test_a_clean_run_publishes_lineage_from_the_task_to_the_article_table(spark,
 
     assert tuples(result.rows, "url", "checks_passed") == [("a", True), ("b", True)]
     raw = RawDataset(spark, f"{folder}/raw")
-    assert tuples(raw.read().select("table_name").distinct()) == [("frontpage_items",), ("newcomments_items",), ("newest_items",)]
+    assert tuples(raw.read().select("table_name").distinct()) == [
+        ("frontpage_items",),
+        ("newcomments_items",),
+        ("newest_items",),
+    ]
     assert tuples(raw.quarantine.read(), "feed_name") == [("x-newest",)]
     assert tuples(read_stored(spark, f"{folder}/models/checks"), "status") == [("pass",)] * 15
-    assert [step for step, _ in steps(spark, folder)] == ["sync_feeds", "build_models", "publish_models", "publish_sync_lineage"]
+    assert [step for step, _ in steps(spark, folder)] == [
+        "sync_feeds",
+        "build_models",
+        "publish_models",
+        "publish_sync_lineage",
+    ]
 
     task = literal_rows(spark, [{"urn": job("dag", "task")}], "urn string")
     reached = lineage_descendants(lineage_edges(ChangeLog(spark, f"{folder}/log").read()), task)
@@ -116,7 +134,11 @@ def test_build_fills_the_catalog_and_writes_artifacts(spark, folder, target, sta
     report = build_models(spark, target, folder).report
     assert tuples(spark.table(f"{core}.dim_articles"), "url") == [("new",)]
 
-    built = [(core, "dim_articles", "table"), (staging, "stg_hot_articles", "view"), (staging, "stg_newest_articles", "view")]
+    built = [
+        (core, "dim_articles", "table"),
+        (staging, "stg_hot_articles", "view"),
+        (staging, "stg_newest_articles", "view"),
+    ]
     assert tuples(snapshot_catalog(spark, [staging, core]), "dataset", "table_name", "kind") == built
     artifacts, unreadable = scan_build_artifacts(spark, report["artifacts"])
     assert unreadable.isEmpty()
@@ -174,3 +196,11 @@ def test_checks_on_any_model(spark):
     ]
     with pytest.raises(ValueError, match="Unknown test"):
         Check("m", "a", "positive")
+
+
+def test_a_table_with_other_columns_is_not_replaced(spark, folder):
+    create_dataset(spark, "occupied", folder)
+    materialize_table(spark.range(1), "occupied", "numbers", f"{folder}/numbers")
+    with pytest.raises(ValueError, match="other columns"):
+        materialize_table(spark.range(2).toDF("renamed"), "occupied", "numbers", f"{folder}/numbers")
+    assert tuples(spark.table("occupied.numbers")) == [(0,)]

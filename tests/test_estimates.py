@@ -29,7 +29,9 @@ def assert_quantile(value, ordered, share):
 
 def area_under_curve(rows, outcome):
     negatives = sorted(row["score"] for row in rows if not row[outcome])
-    wins = [bisect_left(negatives, row["score"]) + bisect_right(negatives, row["score"]) for row in rows if row[outcome]]
+    wins = [
+        bisect_left(negatives, row["score"]) + bisect_right(negatives, row["score"]) for row in rows if row[outcome]
+    ]
     return sum(wins) / (2 * len(wins) * len(negatives))
 
 
@@ -60,7 +62,9 @@ def test_rolling_distinct_counts(spark, data_dir):
     result = dicts(quality.rolling_distinct_approx(spark, data_dir))
     assert sorted((row["table_name"], row["load_day"]) for row in result) == sorted(by_day)
     for row in result:
-        window = [item for age in range(7) for item in by_day.get((row["table_name"], row["load_day"] - timedelta(age)), [])]
+        window = [
+            item for age in range(7) for item in by_day.get((row["table_name"], row["load_day"] - timedelta(age)), [])
+        ]
         assert row["row_count"] == len(window)
         for column in ("guid", "author"):
             assert_near(row[f"{column}_estimate"], len({item[column] for item in window} - {None}))
@@ -99,7 +103,7 @@ def test_noisy_entities(spark, data_dir):
 
 
 def test_noisy_entities_among_more_than_the_sketch_tracks(spark):
-    urn = "CASE WHEN id % 3 = 0 THEN 'flood' WHEN id >= 295500 THEN 'burst' WHEN id < 2200 THEN 'calm' ELSE string(id) END"
+    urn = "if(id % 3 = 0, 'flood', if(id >= 295500, 'burst', if(id < 2200, 'calm', string(id))))"
     records = spark.range(0, 300_000, 1, 4).selectExpr("'info' AS aspect", f"{urn} AS urn")
     result = dicts(changes.noisy_entities(records))
     assert {row["urn"] for row in result} == {"flood", "burst"}
@@ -118,13 +122,17 @@ def test_frontpage_forecast_covers_the_later_articles(spark, data_dir):
 def test_failure_forecast_covers_the_later_attempts(spark, data_dir):
     later = f"""
         SELECT dag_id, run_id, task_id, status = 'failed' FROM ({runs_sql.RUN_INSTANCES})
-        WHERE task_id IS NOT NULL AND try_number = 1 AND ended_at IS NOT NULL AND started_at >= '2026-03-21 00:00:00+00'"""
+        WHERE task_id IS NOT NULL AND try_number = 1 AND ended_at IS NOT NULL
+          AND started_at >= '2026-03-21 00:00:00+00'"""
     result = runs.task_failure_prediction(spark, data_dir)
     assert_same_rows(dicts(result.where("score BETWEEN 0 AND 1").drop("score")), run_sql(data_dir, later).to_pylist())
 
 
 @pytest.mark.parametrize(
-    ("plan", "outcome"), [(articles.frontpage_prediction, "reached_frontpage"), (runs.task_failure_prediction, "failed")]
+    ("plan", "outcome"), [
+        (articles.frontpage_prediction, "reached_frontpage"),
+        (runs.task_failure_prediction, "failed"),
+    ]
 )
 def test_forecasts_rank_held_out_rows_and_are_calibrated(spark, sample_dir, plan, outcome):
     rows = dicts(plan(spark, sample_dir))

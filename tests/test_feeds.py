@@ -104,7 +104,12 @@ def test_live_articles(spark, data_dir):
     for item in article_items_of(data_dir):
         by_guid[item["guid"]].append(item)
     expected = [
-        (*article(seen[-1]), seen[0]["fetched_at"], seen[-1]["fetched_at"], ("frontpage_items",) in pick(seen, "table_name"))
+        (
+            *article(seen[-1]),
+            seen[0]["fetched_at"],
+            seen[-1]["fetched_at"],
+            ("frontpage_items",) in pick(seen, "table_name"),
+        )
         for guid, seen in by_guid.items()
         if guid is not None
     ]
@@ -187,8 +192,14 @@ def test_overwrite_replaces_one_feed_in_any_order(spark, folder):
     def sync(*documents):
         return tuples(sync_feeds(table(spark, "feed_docs", documents), folder, "overwrite").rows, "feed_name", "guid")
 
-    assert sync(fetch(1, rss("a"), "x-newest", 1), fetch(2, rss("b"), "y-newest", 1)) == [("x-newest", "a"), ("y-newest", "b")]
-    assert sync(fetch(3, rss("c"), "x-newest", 2), fetch(4, "", "y-newest", 2)) == [("x-newest", "c"), ("y-newest", "b")]
+    assert sync(fetch(1, rss("a"), "x-newest", 1), fetch(2, rss("b"), "y-newest", 1)) == [
+        ("x-newest", "a"),
+        ("y-newest", "b"),
+    ]
+    assert sync(fetch(3, rss("c"), "x-newest", 2), fetch(4, "", "y-newest", 2)) == [
+        ("x-newest", "c"),
+        ("y-newest", "b"),
+    ]
     with stop_at_write("tables"), pytest.raises(Stopped):
         sync(fetch(5, rss(), "x-newest", 9))
     assert RawDataset(spark, folder).read().count() == 2

@@ -64,7 +64,14 @@ def test_only_a_whole_json_object_is_one(assert_maps):
 
 
 def test_json_members_are_not_coerced(assert_maps):
-    cases = {'{"a": "1"}': "1", '{"a": ""}': "", '{"a": 1}': None, '{"a": ["x"]}': None, '{"A": "x"}': None, '{"a": "x"': None}
+    cases = {
+        '{"a": "1"}': "1",
+        '{"a": ""}': "",
+        '{"a": 1}': None,
+        '{"a": ["x"]}': None,
+        '{"A": "x"}': None,
+        '{"a": "x"': None,
+    }
     assert_maps(lambda document: json.as_text(json.try_members(document, "a")["a"]), cases)
     cases = {'{"a": ["x", 1, null]}': ["x", None, None], '{"a": "[\\"x\\"]"}': None, '{"a": {}}': None}
     assert_maps(lambda document: json.as_texts(json.members(document, "a")["a"]), cases)
@@ -79,7 +86,12 @@ def test_feed_times(assert_maps):
         "2026-03-03T10:15:00+23:00": "2026-03-02T11:15:00",
     }
     unreadable = [None, "", "Sun, 29 Feb 2026 10:15:00 GMT", "Xyz, 03 Mar 2026 10:15:00 GMT", "2026-03-03T10:15:60Z"]
-    unreadable += ["2026-03-03T24:00:00Z", "2026-03-03T10:15:00+0530", " 2026-03-03T10:15:00Z", "2026-03-03T10:15:00.5Z"]
+    unreadable += [
+        "2026-03-03T24:00:00Z",
+        "2026-03-03T10:15:00+0530",
+        " 2026-03-03T10:15:00Z",
+        "2026-03-03T10:15:00.5Z",
+    ]
     cases = {given: dates.utc(instant) for given, instant in readable.items()} | dict.fromkeys(unreadable)
     assert_maps(dates.parse_feed_time, cases)
 

@@ -42,7 +42,9 @@ def frame(spark, edges):
 
 
 def vertex_rows(spark, vertices, *expressions):
-    return literal_rows(spark, [{"vertex": vertex} for vertex in vertices], "vertex int").selectExpr("vertex", *expressions)
+    return literal_rows(spark, [{"vertex": vertex} for vertex in vertices], "vertex int").selectExpr(
+        "vertex", *expressions
+    )
 
 
 def distances(edges):
@@ -78,7 +80,9 @@ def test_only_small_edge_tables_are_broadcast(spark):
 
 
 def test_shared_closure_equals_closure(spark, edges):
-    whole, seeds = Graph(frame(spark, edges)), vertex_rows(spark, range(5000, 5040), "explode(array(vertex % 7, 9)) AS key")
+    whole, seeds = Graph(frame(spark, edges)), vertex_rows(
+        spark, range(5000, 5040), "explode(array(vertex % 7, 9)) AS key"
+    )
     assert tuples(graph.shared_closure(whole, seeds)) == tuples(graph.closure(whole, seeds))
 
 
@@ -117,7 +121,9 @@ def test_nearest_seeds(spark, edges):
     nearest = {}
     for depth, seed, vertex in sorted((depth, seed, vertex) for seed in seeds for vertex, depth in reach[seed].items()):
         nearest.setdefault(vertex, (vertex, depth, seed))
-    assert_same_rows(tuples(graph.nearest_seeds(Graph(frame(spark, edges)), vertex_rows(spark, seeds))), nearest.values())
+    assert_same_rows(
+        tuples(graph.nearest_seeds(Graph(frame(spark, edges)), vertex_rows(spark, seeds))), nearest.values()
+    )
 
 
 def test_connected_components(spark, edges):
@@ -169,5 +175,12 @@ def test_selectors_by_name_and_in_both_directions(spark):
     def model(name, *parents):
         return dict(node_id=name, kind="model", name=name, path=f"models/{name}.sql", depends_on=list(parents))
 
-    nodes = table(spark, "build_nodes", [model("a"), model("b", "a"), model("c", "b", "d"), model("d"), model("e", "a")])
-    assert tuples(model_selection(nodes, ["+b+", "d"])) == [("+b+", "a", 1), ("+b+", "b", 0), ("+b+", "c", 1), ("d", "d", 0)]
+    nodes = table(
+        spark, "build_nodes", [model("a"), model("b", "a"), model("c", "b", "d"), model("d"), model("e", "a")]
+    )
+    assert tuples(model_selection(nodes, ["+b+", "d"])) == [
+        ("+b+", "a", 1),
+        ("+b+", "b", 0),
+        ("+b+", "c", 1),
+        ("d", "d", 0),
+    ]

@@ -20,7 +20,12 @@ def history():
     choose = random.Random(3).choice
     minutes = [0, 0, 0, 1, 59, 60, 61, *range(100, 4000, 37)]
     rows = [
-        dict(key=choose(["hot"] * 9 + [f"k{number % 9}"]), at=at(minutes=choose(minutes)), id=number, value=choose([None, 1, 1, 2]))
+        dict(
+            key=choose(["hot"] * 9 + [f"k{number % 9}"]),
+            at=at(minutes=choose(minutes)),
+            id=number,
+            value=choose([None, 1, 1, 2]),
+        )
         for number in range(600)
     ]
     return sorted(rows, key=lambda row: (row["key"], row["at"], row["id"]))
@@ -48,7 +53,9 @@ def test_streaks(spark, history, seconds):
         for streak_no, (_, streak) in enumerate(groupby(rows, lambda row: row["value"]), 1)
         for place, row in enumerate(streak)
     ]
-    result = number_streaks(frame(spark, history), ["key"], ["at", "id"], "value", lambda a, b: ~a.eqNullSafe(b), seconds)
+    result = number_streaks(
+        frame(spark, history), ["key"], ["at", "id"], "value", lambda a, b: ~a.eqNullSafe(b), seconds
+    )
     assert_same_rows(tuples(result, "id", "streak_no", "opens_streak"), expected)
 
 

@@ -49,13 +49,21 @@ def test_sync_ingest_writes_each_entity_and_edge_once(spark, folder, log):
     report = ingest_sync_lineage(bindings, loader_writing(spark, "raw", c="items"), folder, log).report
 
     assert report == dict(bindings=4, failures=2, flow_records=4, job_records=6, dataset_records=0, total_records=10)
-    assert tuples(read_stored(spark, f"{folder}/failures")) == [(3, "no_connection", ""), (4, "invalid", "missing:airflow_task")]
-    assert tuples(read_stored(spark, f"{folder}/entities"), "urn", "parent_urn") == [(FLOW, None), (sync_job("c"), FLOW)]
+    assert tuples(read_stored(spark, f"{folder}/failures")) == [
+        (3, "no_connection", ""),
+        (4, "invalid", "missing:airflow_task"),
+    ]
+    assert tuples(read_stored(spark, f"{folder}/entities"), "urn", "parent_urn") == [
+        (FLOW, None),
+        (sync_job("c"), FLOW),
+    ]
     assert tuples(read_stored(spark, f"{folder}/edges"), "kind", "src", "dst") == [
         ("consumes", job("dag", "task"), sync_job("c")),
         ("produces", sync_job("c"), dataset("p.raw.items")),
     ]
-    assert catalog_of(log)[sync_job("c")]["lineage"] == dict(upstreams=[job("dag", "task")], outlets=[dataset("p.raw.items")])
+    assert catalog_of(log)[sync_job("c")]["lineage"] == dict(
+        upstreams=[job("dag", "task")], outlets=[dataset("p.raw.items")]
+    )
 
 
 def test_sync_ingest_of_one_binding_leaves_the_others(spark, folder, log):
@@ -65,7 +73,9 @@ def test_sync_ingest_of_one_binding_leaves_the_others(spark, folder, log):
 
     assert tuples(result.rows, "binding_id") == [(2,)] and result.report["total_records"] == 5
     outlets = [dataset("p.new.b"), dataset("p.old.a")]
-    assert tuples(read_stored(spark, f"{folder}/edges").where("kind = 'produces'"), "dst") == [(urn,) for urn in outlets]
+    assert tuples(read_stored(spark, f"{folder}/edges").where("kind = 'produces'"), "dst") == [
+        (urn,) for urn in outlets
+    ]
     consumed = ChangeConsumer(spark, f"{folder}/catalog").catch_up(log.read_stream()).where("aspect = 'lineage'")
     assert sorted(json.loads(payload)["outlets"][0] for (payload,) in tuples(consumed, "payload")) == outlets
 
@@ -88,7 +98,11 @@ def test_loader_snapshots_are_read_from_json(spark, odd_dir, folder):
 def test_manifest_files_are_published_or_quarantined_whole(spark, folder, log):
     entry = dict(id="c", name="n", upstream_datajob=job("dag", "task"), downstream_dataset=dataset("p.d.t"))
     head = dict(workspace=dict(id="w", name="My Team", base_url="http://h/ui"), environment="prod")
-    bodies = [head, head | {"connections": [entry, entry | {"id": "e"}]}, head | {"connections": [entry, entry | {"id": ""}]}]
+    bodies = [
+        head,
+        head | {"connections": [entry, entry | {"id": "e"}]},
+        head | {"connections": [entry, entry | {"id": ""}]},
+    ]
     Path(folder, "in").mkdir()
     for number, body in enumerate(bodies):
         Path(folder, "in", f"{number}.json").write_text(json.dumps(body, indent=2))
@@ -104,10 +118,14 @@ def test_manifest_files_are_published_or_quarantined_whole(spark, folder, log):
 def small_build(spark, description="first", depends_on=("source.s",)):
     def node(node_id, **fields):
         kind, name = node_id.split(".")
-        return dict(node_id=node_id, kind=kind, name=name, package="k", project="p", dataset="d", target_name="prod", **fields)
+        return dict(
+            node_id=node_id, kind=kind, name=name, package="k", project="p", dataset="d", target_name="prod", **fields
+        )
 
     def result(node_id, invocation, status, hour):
-        return dict(node_id=node_id, invocation_id=invocation, status=status, execution_ms=10, finished_at=at(hours=hour))
+        return dict(
+            node_id=node_id, invocation_id=invocation, status=status, execution_ms=10, finished_at=at(hours=hour)
+        )
 
     meta = [dict(name="owner", value="ana"), dict(name="tier", value="1")]
     nodes = [
@@ -116,10 +134,14 @@ def small_build(spark, description="first", depends_on=("source.s",)):
         node("test.t", depends_on=["model.m"], test_type="unique", test_column="id"),
     ]
     column_map = [dict(dst_column="id", src_table="p.d.s", src_column="key")]
-    tables = [dict(table_id="p.d.m", dataset="d", table_columns=[dict(name="id", data_type="INT64")], column_map=column_map)]
+    tables = [
+        dict(table_id="p.d.m", dataset="d", table_columns=[dict(name="id", data_type="INT64")], column_map=column_map)
+    ]
     results = [result("model.m", "b", "success", 1), result("test.t", "a", "fail", 2), result("test.t", "b", "pass", 1)]
     return BuildArtifacts(
-        table(spark, "build_nodes", nodes), table(spark, "warehouse_tables", tables), table(spark, "build_results", results)
+        table(spark, "build_nodes", nodes), table(spark, "warehouse_tables", tables), table(
+            spark, "build_results", results
+        )
     )
 
 
@@ -128,7 +150,9 @@ def test_model_ingest_publishes_everything_and_a_later_one_overrides(spark, fold
     ingest_model_metadata(small_build(spark), folder, log, options)
     entities = catalog_of(log)
     model = entities[dataset("p.d.m")]
-    assert model["info"] == dict(name="m", description="first", owner="ana", url="https://git.example/r/blob/main/models/m.sql")
+    assert model["info"] == dict(
+        name="m", description="first", owner="ana", url="https://git.example/r/blob/main/models/m.sql"
+    )
     assert model["tags"] == {"tags": ["tier_1"]}
     assert model["schema"] == {"fields": [dict(name="id", type="INT64")]}
     assert model["lineage"] == {"upstreams": [dataset("p.d.s")]}
@@ -139,7 +163,9 @@ def test_model_ingest_publishes_everything_and_a_later_one_overrides(spark, fold
     assert check["test_result"] == dict(invocation_id="a", status="fail")
 
     later = small_build(spark, "second", ())
-    bare = BuildArtifacts(later.nodes, later.tables.withColumn("column_map", F.slice("column_map", 1, 0)), later.results)
+    bare = BuildArtifacts(
+        later.nodes, later.tables.withColumn("column_map", F.slice("column_map", 1, 0)), later.results
+    )
     ingest_model_metadata(bare, folder, log)
     model = catalog_of(log)[dataset("p.d.m")]
     assert (model["info"]["description"], model["tags"]) == ("second", {"tags": []})
@@ -160,7 +186,9 @@ def test_artifacts_survive_a_round_trip(spark, odd_dir, folder, entries_per_docu
     write_build_artifacts(original, folder, entries_per_document)
     restored = load_artifacts(spark, folder, f"{folder}/quarantine")
     for part in ("nodes", "tables", "results"):
-        assert sorted(map(repr, dicts(getattr(restored, part)))) == sorted(map(repr, dicts(getattr(original, part).distinct())))
+        assert sorted(map(repr, dicts(getattr(restored, part)))) == sorted(
+            map(repr, dicts(getattr(original, part).distinct()))
+        )
     assert (spark.read.text(f"{folder}/manifest").count() == 3) == (entries_per_document == 5000)
     assert read_stored(spark, f"{folder}/quarantine").isEmpty()
 
@@ -180,9 +208,14 @@ def test_artifact_files_may_have_unknown_keys_or_be_damaged(spark, folder):
         Path(folder, name).parent.mkdir(exist_ok=True)
         Path(folder, name).write_text(text)
     artifacts = load_artifacts(spark, folder, f"{folder}/quarantine", one_per_file=True)
-    assert tuples(artifacts.listing()) == [("node", "k", "model.m", "m", "model", 2), ("result", "i", "model.m", None, "success", 5)]
+    assert tuples(artifacts.listing()) == [
+        ("node", "k", "model.m", "m", "model", 2),
+        ("result", "i", "model.m", None, "success", 5),
+    ]
     assert tuples(artifacts.results, "finished_at") == [(at(),)]
-    assert {text for (text,) in tuples(read_stored(spark, f"{folder}/quarantine"), "text")} == set(list(files.values())[2:])
+    assert {text for (text,) in tuples(read_stored(spark, f"{folder}/quarantine"), "text")} == set(
+        list(files.values())[2:]
+    )
 
 
 @pytest.fixture
@@ -228,7 +261,9 @@ def test_a_rerun_replaces_the_stored_graph(spark, odd_dir, tiny_dir, folder):
     lineage.end_to_end_lineage(spark, odd_dir, folder)
     edges = tuples(lineage.end_to_end_lineage(spark, tiny_dir, folder))
     assert tuples(read_stored(spark, f"{folder}/edges")) == edges
-    assert tuples(read_stored(spark, f"{folder}/entities"), "urn") == sorted({(urn,) for edge in edges for urn in edge[:2]})
+    assert tuples(read_stored(spark, f"{folder}/entities"), "urn") == sorted(
+        {(urn,) for edge in edges for urn in edge[:2]}
+    )
 
 
 def test_merging_metadata_is_safe_to_stop_and_repeat(spark, odd_dir, folder):

@@ -35,7 +35,9 @@ def test_all_similar_pairs_are_found(spark, schemas, threshold, sets_per_block):
     ]
     rows = [dict(table_id=key, table_columns=[{"name": name} for name in names]) for key, names in schemas.items()]
     assert expected
-    assert_same_rows(dicts(similar_schemas(table(spark, "warehouse_tables", rows), threshold, sets_per_block)), expected)
+    assert_same_rows(
+        dicts(similar_schemas(table(spark, "warehouse_tables", rows), threshold, sets_per_block)), expected
+    )
 
 
 def test_threshold_must_be_a_share(spark):

@@ -1,5 +1,7 @@
 """Every plan that has a DuckDB statement returns exactly its rows, columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedtrace.plans import (
@@ -24,19 +26,36 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Look up a plan's result. The selected plans run a few at a time, since each leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+
+    def run(name, tables):
+        return PLANS[name](spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    futures = {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    yield lambda name, tables: futures[name, tables].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def column_types(result):
     return [(field.name, str(field.type).partition("[")[0]) for field in result.schema]
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_sql(spark, data_dir, name):
-    actual, expected = PLANS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
+def test_plan_matches_sql(request, result_of, name, tables):
+    actual, expected = result_of(name, tables), run_sql(request.getfixturevalue(tables), STATEMENTS[name])
     assert expected.num_rows > 0
     assert column_types(actual) == column_types(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_runs_on_empty_tables(spark, empty_dir, name):
+def test_plan_runs_on_empty_tables(result_of, empty_dir, name, tables):
     expected = run_sql(empty_dir, STATEMENTS[name]).to_pylist() if name in STATEMENTS else []
-    assert_same_rows(PLANS[name](spark, empty_dir).collect(), expected)
+    assert_same_rows(result_of(name, tables).to_pylist(), expected)

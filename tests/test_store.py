@@ -1,5 +1,6 @@
 """Stored tables, and the helpers that jobs use to keep intermediate results safe."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
@@ -8,6 +9,7 @@ import pytest
 
 from feedtrace import runtime
 from feedtrace.runtime import literal_rows
+from feedtrace.sources import store
 from feedtrace.sources.store import KeyedTable, StoredTable, read_stored
 from tests.support import Stopped, stop_at_write, tuples
 
@@ -58,14 +60,26 @@ def test_files_in_the_folder_are_never_removed(spark, folder, rows):
     assert files < set(Path(folder).rglob("*"))
 
 
-def test_upserts_are_folded_and_labels_outlive_that(spark, folder, rows):
+def test_upserts_are_folded_in_tiers_and_labels_outlive_that(spark, folder, rows, monkeypatch):
+    monkeypatch.setattr(store, "PARTS_PER_FOLD", 3)
     totals = KeyedTable.totals(spark, folder, SCHEMA, ["key"])
-    totals.max_parts = 2
-    for label in ("1", "2", "3", "3", "4"):
-        totals.upsert(rows(a=1, **{label: 5}), label)
-    assert [part.mode for part in totals.live_parts()] == ["replace", "append"]
-    assert tuples(totals.read()) == [("1", 5), ("2", 5), ("3", 5), ("4", 5), ("a", 4)]
-    assert tuples(totals.read(lambda stored: stored.where("key = 'a'"))) == [("a", 4)]
+    live = []
+    for label in "12334567891":
+        totals.upsert(rows(all=1, **{label: 5}), label)
+        live.append(len(totals.live_parts()))
+    assert live == [1, 2, 1, 1, 2, 3, 2, 3, 4, 3, 1]
+    assert tuples(totals.read()) == [*((label, 5) for label in "123456789"), ("all", 9)]
+    assert tuples(totals.read(lambda stored: stored.where("key = 'all'"))) == [("all", 9)]
+
+    in_use = {str(Path(path).parent.name) for path in totals.read().inputFiles()}
+    superseded = {Path(path).name for path in totals.superseded_paths()}
+    assert superseded == {path.name for path in Path(folder).iterdir()} - in_use
+
+
+def test_jobs_may_append_at_the_same_time(spark, folder, rows):
+    stored = StoredTable(spark, folder, SCHEMA)
+    runtime.run_together(spark, *(partial(stored.append, rows(a=value)) for value in range(4)))
+    assert tuples(stored.read()) == [("a", value) for value in range(4)]
 
 
 def test_reading_a_table_that_was_never_written_by_path_raises(spark, folder):

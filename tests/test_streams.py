@@ -29,7 +29,9 @@ STREAMS = {
 
 def event(event_id, state, minute, dag_id="d", run_id="r", task_id=None):
     return dict(
-        event_id=event_id, dag_id=dag_id, run_id=run_id, task_id=task_id, try_number=1, state=state, event_ts=at(minutes=minute)
+        event_id=event_id, dag_id=dag_id, run_id=run_id, task_id=task_id, try_number=1, state=state, event_ts=at(
+            minutes=minute
+        )
     )
 
 

@@ -21,7 +21,8 @@ CASES = {
     "select a, c from T join U using (id)": "a<t.a c<u.C",
     "select concat(a, '-- b', \"id\") as s, 1 as one, count(*) n from T -- , b\n group by a": "s<t.a",
     "select /* id, */ case when a > 0 then b end, cast(id as string) from T": "column_1<t.a column_1<t.b column_2<t.id",
-    "select a * b as `my product`, a is distinct from id as differs from T": "my_product<t.a my_product<t.b differs<t.a differs<t.id",
+    "select a * b as `my product` from T": "my_product<t.a my_product<t.b",
+    "select a is distinct from id as differs from T": "differs<t.a differs<t.id",
     "select sum(a) over (partition by b order by id) total from T": "total<t.a total<t.b total<t.id",
     "select extract(year from day) as y from U": "y<u.day",
     "select a.x as field, v.b.y from T v": "field<t.a y<t.b",
@@ -48,10 +49,14 @@ CASES = {
 @pytest.fixture(scope="module")
 def edges_by_statement(spark):
     rows = [dict(table_id=key, table_columns=[{"name": name} for name in names]) for key, names in TABLES.items()]
-    rows += [dict(table_id=sql, view_sql=re.sub(r"\b[TU]\b", lambda name: f"`p.d.{name[0].lower()}`", sql)) for sql in CASES]
+    rows += [
+        dict(table_id=sql, view_sql=re.sub(r"\b[TU]\b", lambda name: f"`p.d.{name[0].lower()}`", sql)) for sql in CASES
+    ]
     catalog, edges = table(spark, "warehouse_tables", rows), defaultdict(list)
     for row in dicts(view_column_lineage(catalog, catalog)):
-        edges[row["dst_table"]].append(f"{row['dst_column'].replace(' ', '_')}<{row['src_table'][4:]}.{row['src_column']}")
+        edges[row["dst_table"]].append(
+            f"{row['dst_column'].replace(' ', '_')}<{row['src_table'][4:]}.{row['src_column']}"
+        )
     return edges
 
 
