@@ -9,13 +9,15 @@ columns AS (
           FROM warehouse_tables)
     WHERE c.name IS NOT NULL),
 mappings AS (SELECT table_id AS dst_table, unnest(column_map, recursive := true) FROM warehouse_tables),
+starred AS (
+    SELECT src_table, unnest(s.table_columns) AS source, dst_table, unnest(d.table_columns) AS target FROM mappings
+    JOIN warehouse_tables s ON s.table_id = src_table JOIN warehouse_tables d ON d.table_id = dst_table
+    WHERE src_column = '*' AND dst_column = '*'),
 column_edges AS (
     SELECT src_table, src_column, dst_table, dst_column FROM mappings
     WHERE src_table || src_column || dst_column IS NOT NULL AND (src_column <> '*' OR dst_column <> '*')
     UNION
-    SELECT src_table, s.name, dst_table, d.name FROM mappings
-    JOIN columns s ON s.table_id = src_table JOIN columns d ON d.table_id = dst_table AND d.column_no = s.column_no
-    WHERE src_column = '*' AND dst_column = '*')"""
+    SELECT src_table, source.name, dst_table, target.name FROM starred WHERE source.name || target.name IS NOT NULL)"""
 
 WAREHOUSE_CATALOG_CRAWL = f"""
 WITH {_COLUMNS}
@@ -63,13 +65,13 @@ FROM written FULL JOIN sourced USING (table_id) FULL JOIN warehouse_tables USING
 SIMILAR_SCHEMAS = f"""
 WITH {_COLUMNS},
 sets AS (SELECT table_id, list_sort(list(DISTINCT lower(name))) AS names FROM columns GROUP BY table_id),
-members AS (
-    SELECT min(table_id) AS table_id, count(*) AS copies, len(names) AS width, unnest(names) AS name FROM sets
-    GROUP BY names)
-SELECT a.table_id AS left_table, b.table_id AS right_table, count(*) / (a.width + b.width - count(*)) AS similarity,
+schemas AS (SELECT min(table_id) AS table_id, count(*) AS copies, names FROM sets GROUP BY names),
+members AS (SELECT *, count(*) OVER (PARTITION BY name) AS holders FROM (SELECT *, unnest(names) AS name FROM schemas)),
+rarest AS (FROM members QUALIFY row_number() OVER (PARTITION BY table_id ORDER BY holders, name) <= len(names) / 5 + 1)
+SELECT DISTINCT a.table_id AS left_table, b.table_id AS right_table,
+       len(list_intersect(a.names, b.names)) / len(list_distinct(a.names || b.names)) AS similarity,
        a.copies AS left_tables, b.copies AS right_tables
-FROM members a JOIN members b ON a.name = b.name AND a.table_id < b.table_id
-GROUP BY a.table_id, b.table_id, a.width, b.width, a.copies, b.copies HAVING similarity >= 0.8"""
+FROM rarest a JOIN rarest b ON a.name = b.name AND a.table_id < b.table_id WHERE similarity >= 0.8"""
 
 BROKEN_COLUMN_LINEAGE = f"""
 WITH {_COLUMNS}
