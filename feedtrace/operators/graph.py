@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.operators.groups import look_up
-from feedtrace.runtime import checkpoint, checkpoint_table, summarize, union_all
+from feedtrace.runtime import across_cores, checkpoint, checkpoint_table, summarize, union_all
 
 STEPS_PER_PASS = 4
 BROADCAST_BYTES = 32 << 20
@@ -113,7 +113,7 @@ class Graph:
         while max_steps:
             steps = min(STEPS_PER_PASS, max_steps)
             if self.is_broadcast:
-                state = state.repartition(*together) if together else state
+                state = across_cores(state, *together) if together else state
                 for _ in range(steps):
                     state = self._with_arrivals(state, rule).groupBy(*group).agg(*merge)
             else:
@@ -176,7 +176,9 @@ def shared_closure(graph: Graph, seeds: DataFrame) -> DataFrame:
     keys = [column for column in seeds.columns if column != "vertex"]
     askers = Graph(seeds.select(F.col("vertex").alias("src"), F.struct(*keys).alias("dst")).distinct())
     found = reach(graph, askers.edges.select("src")).selectExpr("start AS vertex", "vertex AS found", "depth")
-    answers = askers.step(found).selectExpr("vertex.*", "found AS vertex", "depth")
+    # One start may have both a long list of finds and many askers, so the list is spread out before it is copied.
+    partitions = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    answers = askers.step(found.repartition(partitions, "found")).selectExpr("vertex.*", "found AS vertex", "depth")
     return answers.groupBy(*seeds.columns).agg(F.min("depth").alias("depth"))
 
 

@@ -75,6 +75,11 @@ def checkpoint_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores, for rows that are few now but will multiply."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def summarize(rows: DataFrame, /, **figures: Column) -> dict[str, Any]:
     """Compute a few aggregates over all of ``rows``, by name."""
     return rows.agg(*(figure.alias(name) for name, figure in figures.items())).collect()[0].asDict()
