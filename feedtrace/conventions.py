@@ -7,9 +7,17 @@ WAREHOUSE_PLATFORM = "bigquery"
 DEFAULT_ENVIRONMENT = "prod"
 DATASET_ENVIRONMENT = "PROD"
 
-# The loader API that a binding means when it names none.
+# The keys that a binding must have, with the names they go by in this library; then the optional key for the
+# loader's API, and the API that is meant without it.
+BINDING_KEYS = {"airflow_dag": "dag_id", "airflow_task": "task_id", "airbyte_connection_id": "connection_id"}
+SERVER_KEY = "airbyte_server_url"
 DEFAULT_SERVER_URL = "https://api.airbyte.com/v1"
 
+# Where the models' source files are browsed, unless an ingest is told otherwise.
+CODE_REPOSITORY = "https://git.example/data/models"
+CODE_BRANCH = "master"
+CODE_FOLDER = "dbt/"
+
 # The text that stands for a null inside a surrogate key.
 NULL_KEY_TEXT = "_dbt_utils_surrogate_key_null_"
 

@@ -9,7 +9,7 @@ from feedtrace.conventions import SOURCE_TABLES
 from feedtrace.jobs.result import JobResult, finish
 from feedtrace.operators.feeds import FETCH_ORDER, newest_documents, route_feeds, rss_items, unreadable_documents
 from feedtrace.operators.groups import look_up
-from feedtrace.runtime import checkpoint, run_together, summarize
+from feedtrace.runtime import cached, run_together, summarize
 from feedtrace.sources.raw import RawDataset
 from feedtrace.sources.rss import parse_documents
 from feedtrace.sources.store import KeyedTable
@@ -46,22 +46,18 @@ def sync_feeds(
     done = raw.quarantine.read().select("fetch_id")
     if mode == APPEND:
         done = done.union(raw.read().select("fetch_id").distinct())
-    parsed = parse_once(documents.join(done, "fetch_id", "left_anti"))
-    items = F.coalesce(F.sum(F.size("items")), F.lit(0))
-    counts, *_ = run_together(
-        raw.spark,
-        lambda: summarize(parsed, documents=F.count("*"), unreadable=F.count("reason"), items=items),
-        lambda: raw.quarantine.append(unreadable_documents(parsed)),
-        lambda: raw.append(rss_items(parsed)) if mode == APPEND else _refresh(raw, parsed),
-    )
+    load = _append if mode == APPEND else _refresh
+    with cached(parse_documents(documents.join(done, "fetch_id", "left_anti"))) as parsed:
+        items = F.coalesce(F.sum(F.size("items")), F.lit(0))
+        counts = summarize(parsed, documents=F.count("*"), unreadable=F.count("reason"), items=items)
+        run_together(raw.spark, lambda: load(raw, parsed), lambda: raw.quarantine.append(unreadable_documents(parsed)))
     if dataset is not None:
         raw.expose(dataset, SOURCE_TABLES if tables is None else tables)
     return finish("Feed sync", raw.read(), counts)
 
 
-def parse_once(documents: DataFrame) -> DataFrame:
-    """Parse documents for several consumers. Only unreadable ones keep their text, which the quarantine needs."""
-    return checkpoint(parse_documents(documents).withColumn("xml", F.when(F.isnotnull("reason"), F.col("xml"))))
+def _append(raw: RawDataset, parsed: DataFrame) -> None:
+    raw.append(rss_items(parsed))
 
 
 def _refresh(raw: RawDataset, parsed: DataFrame) -> None:

@@ -14,7 +14,8 @@ from feedtrace.operators.changes import merge_changes, records_of
 from feedtrace.operators.dataset_records import column_lineage_records, schema_payload
 from feedtrace.operators.models import filter_entity_kinds
 from feedtrace.operators.profiling import profile_table_approx
-from feedtrace.operators.views import tables_read, view_column_lineage
+from feedtrace.operators.view_text import tables_read
+from feedtrace.operators.views import view_column_lineage
 from feedtrace.operators.warehouse import column_lineage, describe_tables, filter_datasets, scan_warehouse_catalog
 from feedtrace.runtime import run_together, union_all
 from feedtrace.sources.change_log import ChangeLog

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedtrace.conventions import ARTICLE_TABLES, FRONTPAGE_TABLE, NEWEST_TABLE, NULL_KEY_TEXT
 from feedtrace.functions.text import surrogate_key_sql
 from feedtrace.operators.groups import latest_per_key
+from feedtrace.runtime import union_all
 
 # Each article column and the raw column it comes from. The models and their column lineage both follow from it.
 RAW_COLUMN_OF = {
@@ -51,12 +52,12 @@ def stage_articles(items: DataFrame, *extra: str) -> DataFrame:
     return items.selectExpr(*STAGING_SELECT, *extra)
 
 
-def dim_articles(hot: DataFrame, newest: DataFrame) -> DataFrame:
-    """The distinct rows of both staging models.
+def dim_articles(*staged: DataFrame) -> DataFrame:
+    """The distinct rows of the staging models.
 
     Whole rows are compared, so an edited article keeps one row per version and the uniqueness check reports it.
     """
-    return keyed_articles(hot.union(newest).select(*CONTENT_COLUMNS).distinct())
+    return keyed_articles(union_all(staged).select(*CONTENT_COLUMNS).distinct())
 
 
 def keyed_articles(content: DataFrame) -> DataFrame:
@@ -65,11 +66,11 @@ def keyed_articles(content: DataFrame) -> DataFrame:
 
 
 def article_models(raw_items: DataFrame) -> dict[str, DataFrame]:
-    """The three article models by name, over stacked raw tables."""
+    """The three article models by name, each over one scan of the stacked raw tables."""
     staged = {
         model: stage_articles(raw_items.where(F.col("table_name") == table)) for model, table in STAGING_SOURCES.items()
     }
-    return {**staged, DIM_MODEL: dim_articles(*staged.values())}
+    return {**staged, DIM_MODEL: dim_articles(stage_articles(article_items(raw_items)))}
 
 
 def landed_versions(raw_items: DataFrame) -> DataFrame:

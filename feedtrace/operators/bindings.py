@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.conventions import DEFAULT_ENVIRONMENT, DEFAULT_SERVER_URL, LOADER_PLATFORM, SCHEDULER_PLATFORM
+from feedtrace.conventions import (
+    BINDING_KEYS,
+    DEFAULT_ENVIRONMENT,
+    DEFAULT_SERVER_URL,
+    LOADER_PLATFORM,
+    SCHEDULER_PLATFORM,
+    SERVER_KEY,
+)
 from feedtrace.functions.arrays import distinct_entries
 from feedtrace.functions.dates import HOUR, MICROS, micros_between
 from feedtrace.functions.text import slug
@@ -14,10 +21,6 @@ from feedtrace.operators.dags import sync_tasks
 from feedtrace.operators.groups import look_up
 from feedtrace.sources.snapshots import LoaderSnapshot
 
-# The keys that a binding must have, with the names they go by from here on, and its optional server key.
-REQUIRED_KEYS = {"airflow_dag": "dag_id", "airflow_task": "task_id", "airbyte_connection_id": "connection_id"}
-SERVER_KEY = "airbyte_server_url"
-
 
 def validate_bindings(bindings: DataFrame) -> DataFrame:
     """Fill in each binding's defaults and list its faults in ``errors``. Only a null gets a default."""
@@ -28,16 +31,16 @@ def validate_bindings(bindings: DataFrame) -> DataFrame:
         }
     )
     faults = F.array(
-        *(F.when(F.isnull(key), f"missing:{key}") for key in REQUIRED_KEYS),
-        *(F.when(~is_urn_field(F.col(key)), f"bad:{key}") for key in (*REQUIRED_KEYS, "environment")),
+        *(F.when(F.isnull(key), f"missing:{key}") for key in BINDING_KEYS),
+        *(F.when(~is_urn_field(F.col(key)), f"bad:{key}") for key in (*BINDING_KEYS, "environment")),
         F.when(~F.col("server_url").rlike(r"\Ahttps?://"), f"bad:{SERVER_KEY}"),
     )
     unknown = F.transform(distinct_entries("extra_keys"), lambda key: F.concat(F.lit("unknown:"), key))
     errors = F.array_join(F.sort_array(F.concat(faults, unknown)), ";")
     return (
-        filled.select("binding_id", *REQUIRED_KEYS, "server_url", "environment", errors.alias("errors"))
+        filled.select("binding_id", *BINDING_KEYS, "server_url", "environment", errors.alias("errors"))
         .withColumn("is_valid", F.col("errors") == "")
-        .withColumnsRenamed(REQUIRED_KEYS)
+        .withColumnsRenamed(BINDING_KEYS)
     )
 
 
@@ -75,7 +78,7 @@ def connection_details(bindings: DataFrame, loader: LoaderSnapshot) -> DataFrame
             "binding_id",
             "status",
             "errors",
-            *REQUIRED_KEYS.values(),
+            *BINDING_KEYS.values(),
             *(F.when(F.col("status") == "ok", value).alias(name) for name, value in job.items()),
         )
     )
@@ -90,7 +93,7 @@ def sync_task_coverage(dags: DataFrame, bindings: DataFrame) -> DataFrame:
     """Gaps between the two tools: ``unbound`` sync tasks, and ``dangling`` bindings that name no sync task."""
     task = ["dag_id", "task_id"]
     bound = (
-        bindings.withColumnsRenamed(REQUIRED_KEYS)
+        bindings.withColumnsRenamed(BINDING_KEYS)
         .dropna(subset=task)
         .groupBy(*task)
         .agg(F.count("*").alias("bindings"), F.count_distinct("connection_id").alias("connections"))

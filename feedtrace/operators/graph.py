@@ -36,6 +36,12 @@ class Spread:
     advance: Callable[[Column], Column] = lambda value: value
     gauge: Callable[[Column], Column] = lambda value: value
 
+    def merge_arrivals(self) -> list[Column]:
+        """Aggregates for a vertex's new ``value``, and ``is_news``: whether the rows marked ``arrives`` changed it."""
+        value = F.col("value")
+        now, before = self.combine(value), self.combine(F.when(~F.col("arrives"), value))
+        return [now.alias("value"), (~self.gauge(now).eqNullSafe(self.gauge(before))).alias("is_news")]
+
 
 class Graph:
     """Distinct edges from ``src`` to ``dst``, stored once for repeated joins. Vertices may be of any orderable type.
@@ -103,48 +109,43 @@ class Graph:
     ) -> Iterator[DataFrame]:
         """The state of :meth:`spread` after each pass. ``is_news`` marks the values that changed in the last step."""
         group = [column for column in seeds.columns if column != "value"]
-        value = F.col("value")
-        now, before = rule.combine(value), rule.combine(F.when(~F.col("arrives"), value))
-        merge = [now.alias("value"), (~rule.gauge(now).eqNullSafe(rule.gauge(before))).alias("is_news")]
-
-        state = seeds.groupBy(*group).agg(now.alias("value"), F.lit(True).alias("is_news"))
+        state = seeds.groupBy(*group).agg(rule.combine(F.col("value")).alias("value"), F.lit(True).alias("is_news"))
         if not max_steps:
             yield state
         while max_steps:
             steps = min(STEPS_PER_PASS, max_steps)
             if self.is_broadcast:
-                state = across_cores(state, *together) if together else state
-                for _ in range(steps):
-                    state = self._with_arrivals(state, rule).groupBy(*group).agg(*merge)
+                state = self._step_state(across_cores(state, *together) if together else state, rule, group, steps)
             else:
-                state = self._with_waves(state, rule, group, steps).groupBy(*group).agg(*merge)
+                state = self._step_news(state, rule, group, steps)
             state = checkpoint(state)
             max_steps -= steps
             yield state
 
-    def _with_arrivals(self, state: DataFrame, rule: Spread) -> DataFrame:
-        """The rows of ``state`` and what ``arrives`` from its news in one step, from a single scan of the state."""
-        edges = self._outgoing.withColumnRenamed("vertex", "src")
-        arrives, value = F.col("arrives"), F.col("value")
-        return (
-            state.join(edges, F.expr("is_news AND vertex = src"), "left")
-            .withColumn("arrives", F.expr("explode(if(dst IS NULL, array(false), array(false, true)))"))
-            .withColumns(
-                {
-                    "vertex": F.expr("if(arrives, dst, vertex)"),
-                    "value": F.when(arrives, rule.advance(value)).otherwise(value),
-                }
-            )
-        )
+    def _step_state(self, state: DataFrame, rule: Spread, group: Sequence[str], steps: int) -> DataFrame:
+        """Take the whole state through each step. The plan is one straight line, and cheap if no join shuffles."""
+        edges, leaves = self._outgoing.withColumnRenamed("vertex", "src"), F.expr("is_news AND vertex = src")
+        copies = F.expr("explode(if(dst IS NULL, array(false), array(false, true)))")
+        moved = {
+            "vertex": F.expr("if(arrives, dst, vertex)"),
+            "value": F.when(F.col("arrives"), rule.advance(F.col("value"))).otherwise(F.col("value")),
+        }
+        merge = rule.merge_arrivals()
+        for _ in range(steps):
+            arrivals = state.join(edges, leaves, "left").withColumn("arrives", copies).withColumns(moved)
+            state = arrivals.groupBy(*group).agg(*merge)
+        return state
 
-    def _with_waves(self, state: DataFrame, rule: Spread, group: Sequence[str], steps: int) -> DataFrame:
-        """The rows of ``state`` and where its news gets in ``steps`` steps, for which only the news is shuffled."""
+    def _step_news(self, state: DataFrame, rule: Spread, group: Sequence[str], steps: int) -> DataFrame:
+        """Take only the news through each step, so that the whole state is shuffled just once, at the end."""
         crossed = rule.combine(rule.advance(F.col("value"))).alias("value")
-        waves, wave = [state.drop("is_news")], state.where("is_news").drop("is_news")
+        waves = [state.drop("is_news")]
+        wave = state.where("is_news").drop("is_news")
         for _ in range(steps):
             wave = self.step(wave).groupBy(*group).agg(crossed)
             waves.append(wave)
-        return union_all(rows.withColumn("arrives", F.lit(rows is wave)) for rows in waves)
+        marked = union_all(rows.withColumn("arrives", F.lit(number == steps)) for number, rows in enumerate(waves))
+        return marked.groupBy(*group).agg(*rule.merge_arrivals())
 
 
 _LEAST_DEPTH = Spread(F.min, lambda depth: depth + 1)
@@ -301,7 +302,7 @@ def _trim(both_ways: Graph) -> Graph:
     if not both_ways.size:
         return both_ways
     far_ends = both_ways.edges.selectExpr("dst AS vertex").distinct()
-    for _ in range(STEPS_PER_PASS):
+    for _ in range(2 * STEPS_PER_PASS):
         far_ends = both_ways.step(far_ends).distinct()
     ways = far_ends.groupBy(F.col("vertex.id").alias("id")).agg(F.count("*").alias("mark"))
     return _between_equals(both_ways, checkpoint(ways.where("mark = 2")))

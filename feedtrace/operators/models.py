@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtrace.conventions import CODE_BRANCH, CODE_FOLDER, CODE_REPOSITORY
 from feedtrace.functions.arrays import distinct_entries, first_by_name, named
 from feedtrace.functions.text import strip
 from feedtrace.functions.urns import dataset_urn
@@ -19,9 +20,9 @@ DATASET_KINDS = ("model", "source", "seed", "snapshot")
 class CodeLocation:
     """Where the models' source files can be browsed."""
 
-    repository: str = "https://git.example/data/models"
-    branch: str = "master"
-    folder: str = "dbt/"
+    repository: str = CODE_REPOSITORY
+    branch: str = CODE_BRANCH
+    folder: str = CODE_FOLDER
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Forecasts learned from the past: which articles reach the front page, and which task attempts fail.
 
 Each is a logistic regression over hashed features. It is trained on everything before a cut-off and scores everything
-after it, so the returned outcomes can be used to judge the scores.
+after it, so the returned outcomes can be used to check the scores.
 """
 
 from datetime import datetime

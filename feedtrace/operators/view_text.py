@@ -1,0 +1,159 @@
+"""What a view's SQL text says, found with patterns and windows: the tables it names and the entries of its selects.
+
+Nothing here checks that the text is valid SQL. Text that makes no sense gives fewer entries, never an error.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedtrace.functions.arrays import distinct_entries
+
+# A comment, literal or backquote that is never closed runs to the end of the text.
+_COMMENT = r"--[^\n]*+|/\*.*?(?:\*/|\z)"
+_LITERAL = r"""'(?:[^'\\]++|\\.?)*+'?|"(?:[^"\\]++|\\.?)*+"?"""
+_BACKQUOTED = rf"(?s){_COMMENT}|{_LITERAL}|`([^`]*+)`|`.*"
+_TABLE_ID = r"\A[^.]+\.[^.]+\.[^.]+\z"
+
+_NAME = r"(?:`[^`]*+`|[\p{L}_][\p{L}\p{N}_]*+)"
+_TOKEN = rf"(?s){_COMMENT}|({_LITERAL}|{_NAME}(?:\.(?:{_NAME}|\*))*+|\d[\w.]*+|`.*|[^\s;])"
+
+# The SQL keywords that open a clause, and others that must not be taken for column names.
+_SET_OPERATIONS = ["union", "intersect", "except"]
+_CLAUSES = "select from join on using where group having qualify window order limit".split() + _SET_OPERATIONS
+_OPERATORS = """all and as asc between by case cross desc distinct else from full in inner interval is left like
+    natural not or order outer over partition right then when""".split()
+_CONSTANTS = "end null true false current_date current_datetime current_time current_timestamp".split()
+
+_WHOLE_PARTITION = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def tables_read() -> Column:
+    """The distinct backquoted ``project.dataset.table`` names in a row's ``view_sql``."""
+    quoted = F.regexp_extract_all("view_sql", F.lit(_BACKQUOTED), 1)
+    return F.filter(distinct_entries(quoted), lambda name: name.rlike(_TABLE_ID))
+
+
+def view_selects(views: DataFrame) -> DataFrame:
+    """One row per ``view_id`` with the list of its ``selects``, each placed after those that it reads.
+
+    A select has the ``outputs`` of its select list and the ``sources`` of its FROM clause. Its ``scope`` is 0 in the
+    outermost query, and is shared by the operands of a set operation. Other selects know it by its ``scope_name``: the
+    name of a common table expression, or ``(`` and a number for a subquery.
+    """
+    return _selects(_scoped_tokens(views))
+
+
+def _scoped_tokens(views: DataFrame) -> DataFrame:
+    """One row per token with its ``scope``: the position at which its subquery starts, or 0 in the outermost query.
+
+    ``bare`` tokens stand directly in that query rather than within the parentheses of an expression. The opening
+    parenthesis of a subquery stays outside as a stand-in, with the subquery's ``scope_name`` as its text.
+    """
+    in_view = Window.partitionBy("view_id").orderBy("position")
+    word, before = F.col("word"), F.col("before")
+
+    def last(value: Column, level: str) -> Column:
+        return F.last(value, True).over(Window.partitionBy("view_id", level).orderBy("position"))
+
+    def nesting(opens: Column, closes: Column) -> Column:
+        return F.sum(opens.cast("int") - closes.cast("int")).over(in_view) + closes.cast("int")
+
+    # Parentheses around an operand of a set operation open no scope: its columns belong to the query around it.
+    is_operand = F.col("second_before").isin("", ")", *_SET_OPERATIONS) | (
+        F.col("second_before").isin("all", "distinct") & F.col("third_before").isin(_SET_OPERATIONS)
+    )
+    holds = F.when(~word.isin("select", "with"), "expression").when(is_operand, "operand").otherwise("subquery")
+    opens_scope = (before == "(") & (F.col("holds") == "subquery")
+    own_name = F.when(F.col("second_before") == "as", F.translate("third_before", "`", "")).otherwise(
+        F.concat(F.lit("("), "position")
+    )
+    is_stand_in = (word == "(") & F.col("after").isin("select", "with")
+    tokens = F.array_remove(F.regexp_extract_all("view_sql", F.lit(_TOKEN), 1), "")
+    return (
+        views.where("view_sql IS NOT NULL")
+        .repartition("table_id")
+        .select(F.col("table_id").alias("view_id"), F.posexplode(tokens).alias("position", "text"))
+        .withColumn("word", F.lower("text"))
+        .withColumns(
+            {
+                "after": F.lead(word, 1, "").over(in_view),
+                "before": F.lag(word, 1, "").over(in_view),
+                "second_before": F.lag(word, 2, "").over(in_view),
+                "third_before": F.lag(word, 3, "").over(in_view),
+            }
+        )
+        .withColumn("depth", nesting(before == "(", word == ")"))
+        .withColumn("holds", F.coalesce(last(F.when(before == "(", holds), "depth"), F.lit("operand")))
+        .withColumn("query_depth", nesting(opens_scope, (word == ")") & (F.col("holds") == "subquery")))
+        .withColumns(
+            {
+                "scope": F.coalesce(last(F.when(opens_scope, F.col("position")), "query_depth"), F.lit(0)),
+                "scope_name": last(F.when(opens_scope, own_name), "query_depth"),
+                "bare": F.col("holds") != "expression",
+                "text": F.when(is_stand_in, F.concat("text", F.col("position") + 1)).otherwise(F.col("text")),
+            }
+        )
+    )
+
+
+def _selects(tokens: DataFrame) -> DataFrame:
+    """Group tokens into the comma-separated entries of clauses, entries into selects, and selects into views."""
+    word, before = F.col("word"), F.col("before")
+    in_scope = Window.partitionBy("view_id", "scope").orderBy("position")
+    modifies = ((word == "except") & before.endswith("*")) | ((word == "from") & (before == "distinct"))
+    opens_clause = F.col("bare") & word.isin(_CLAUSES) & ~modifies
+    opens_entry = opens_clause | (F.col("bare") & (word == ","))
+    is_filler = word.isin("all", "distinct") | (F.col("bare") & (word == ")"))
+    select_key = ["view_id", "scope", "scope_name", "scope_ends_at", "select_at"]
+    is_name = F.col("text").rlike(rf"\A{_NAME}") & ~word.isin(_OPERATORS + _CONSTANTS) & (F.col("after") != "(")
+    follows_value = before.rlike(r"""[\p{L}\p{N}_`'")]\z""") & ~before.isin(_CLAUSES + _OPERATORS)
+    token = F.struct(
+        "position",
+        F.translate("text", "`", "").alias("text"),
+        (is_name & ((before == "as") | follows_value)).alias("is_alias"),
+        is_name.alias("is_name"),
+    )
+    entries = (
+        tokens.withColumns(
+            {
+                "select_at": F.last(F.when(opens_clause & (word == "select"), F.col("position")), True).over(in_scope),
+                "clause": F.last(F.when(opens_clause, word), True).over(in_scope),
+                "entry_at": F.last(F.when(opens_entry, F.col("position")), True).over(in_scope),
+                "scope_ends_at": F.max("position").over(in_scope.rowsBetween(*_WHOLE_PARTITION)),
+            }
+        )
+        .where(F.col("clause").isin("select", "from", "join") & ~opens_entry & ~is_filler)
+        .groupBy(*select_key, "clause", "entry_at")
+        .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
+    )
+    is_output = F.col("clause") == "select"
+    selects = entries.groupBy(*select_key).agg(
+        F.sort_array(F.collect_list(F.when(is_output, _output()))).alias("outputs"),
+        F.sort_array(F.collect_list(F.when(~is_output, _source()))).alias("sources"),
+    )
+    select = F.expr("struct(scope = 0 AS outermost, scope_ends_at, select_at, scope, scope_name, outputs, sources)")
+    return selects.groupBy("view_id").agg(F.sort_array(F.collect_list(select)).alias("selects"))
+
+
+def _output() -> Column:
+    """An entry of a select list: its ``name``, the names and subqueries it ``reads``, or whose ``star`` it is."""
+    first, final = F.col("tokens")[0], F.element_at("tokens", -1)
+    is_read = F.filter("tokens", lambda token: (token["is_name"] & ~token["is_alias"]) | token["text"].rlike(r"\A\(\d"))
+    name = (
+        F.when(final["is_alias"], final["text"])
+        .when(first["is_name"] & (F.size("tokens") == 1), F.substring_index(first["text"], ".", -1))
+        .alias("name")
+    )
+    star = F.when(first["text"].endswith("*"), F.lower(first["text"])).alias("star")
+    return F.struct("entry_at", name, star, is_read["text"].alias("reads"))
+
+
+def _source() -> Column:
+    """An entry of a FROM clause: the ``relation`` it reads and the ``alias`` it goes by."""
+    target = F.col("tokens")[0]["text"]
+    alias = F.get(F.filter("tokens", lambda token: token["is_alias"]), 0)["text"]
+    return F.struct(
+        "entry_at",
+        F.when(target.rlike(_TABLE_ID), target).otherwise(F.lower(target)).alias("relation"),
+        F.lower(F.coalesce(alias, F.substring_index(target, ".", -1))).alias("alias"),
+    )

@@ -10,7 +10,7 @@ from feedtrace.functions.text import starts_like
 from feedtrace.functions.urns import dataset_urn
 from feedtrace.operators.connections import connection_targets
 from feedtrace.operators.models import dataset_nodes, model_relations
-from feedtrace.operators.views import tables_read
+from feedtrace.operators.view_text import tables_read
 from feedtrace.runtime import union_all
 from feedtrace.sources.snapshots import LoaderSnapshot
 

@@ -6,8 +6,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -53,7 +54,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, on any file system that Spark can reach."""
     escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/{pattern}")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{escaped}/{pattern}")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [status.getPath().toString() for status in found or ()]
 
@@ -75,6 +76,15 @@ def checkpoint_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, for rows that are few now but will multiply."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -1,6 +1,7 @@
 """The raw dataset: one table of items per kind of feed, and a quarantine for documents that could not be read."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ ITEM_FIELDS = """
     categories array<string>"""
 QUARANTINE_SCHEMA = f"{SCHEMAS['feed_docs']}, reason string"
 
+_PLAIN_NAME = "[a-z0-9_]{1,100}"
+
 
 class RawDataset:
     """The raw tables under ``path``. They are partitions of one stored table, so a sync commits to all at once."""
@@ -43,21 +46,22 @@ class RawDataset:
             items = items.where(F.col("raw_table") == _folder_name(F.lit(table_name)))
         return items.drop("raw_table")
 
-    def expose(self, dataset: str, table_names: Iterable[str] = SOURCE_TABLES) -> None:
+    def expose(self, dataset: str, table_names: Sequence[str] = SOURCE_TABLES) -> None:
         """Create ``dataset`` in the catalog if it is absent, and point one view per named table at its current rows."""
+        if odd_names := [name for name in table_names if not re.fullmatch(_PLAIN_NAME, name)]:
+            raise ValueError(f"Only lowercase letters, digits and _ can name a view, unlike in {odd_names}.")
         create_dataset(self.spark, dataset, self.path)
         parts = "{" + ",".join(part.folder for part in self._tables.live_parts()) + "}"
         fields = self._tables.schema.fields[:-1]
         no_rows = ", ".join(f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
         for name in table_names:
-            folders = f"{parts}/raw_table={name}"
-            if list_paths(self.spark, self._tables.path, folders):
-                query = f"SELECT * FROM parquet.{sql_name(f'{self._tables.path}/{folders}')}"
-            else:
-                query = f"SELECT {no_rows} WHERE false"
+            pattern = f"{parts}/raw_table={name}"
+            folders = list_paths(self.spark, self._tables.path, pattern)
+            source = folders[0] if len(folders) == 1 else f"{self._tables.path}/{pattern}"
+            query = f"SELECT * FROM parquet.{sql_name(source)}" if folders else f"SELECT {no_rows} WHERE false"
             materialize_view(self.spark, dataset, name, query)
 
 
 def _folder_name(table_name: Column) -> Column:
     """Table names come from the data; one that a file system might refuse is stored under its hash."""
-    return F.when(table_name.rlike(r"\A[a-z0-9_]{1,100}\z"), table_name).otherwise(F.md5(table_name))
+    return F.when(table_name.rlike(rf"\A{_PLAIN_NAME}\z"), table_name).otherwise(F.md5(table_name))

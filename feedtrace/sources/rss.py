@@ -27,12 +27,14 @@ _PROLOG = r"(?s)\A\x{FEFF}?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*+(?:\[.*
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add ``items`` and ``reason`` to fetched documents, parsing each ``xml`` once.
+    """Replace each fetched document's ``xml`` by its ``items``, or else keep it and give the ``reason``.
 
-    ``reason`` is null for a well-formed document with root ``rss``. Otherwise it is ``empty``, ``malformed`` or
-    ``not_rss``, and there are no items. Entities that a document defines for itself are not expanded, which
-    shuts out entity-expansion attacks; using one makes the document malformed. Below the root, element names match
-    as the session matches column names, so by default the common misspelling ``pubdate`` is read too.
+    A document is readable if it is well-formed with root ``rss``. For any other the reason is ``empty``,
+    ``malformed`` or ``not_rss``, and there are no items.
+
+    Entities that a document defines for itself are not expanded, which shuts out entity-expansion attacks; using one
+    makes the document malformed. Below the root, element names match as the session matches column names, so by
+    default the common misspelling ``pubdate`` is read too.
     """
     framed = F.concat(F.regexp_replace("xml", _PROLOG, "$0<frame>"), F.lit("<frame_end/></frame>"))
     # A generator keeps later filters from copying the parse into their conditions.
@@ -45,7 +47,11 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
     elements = F.flatten(F.array_compact(F.col("rss")[0]["channel"]["item"]))
     items = or_empty(F.when(F.col("reason").isNull(), F.transform(elements, _item)))
-    return parsed.withColumn("reason", reason).select(*documents.columns, "reason", items.alias("items"))
+    return (
+        parsed.withColumn("reason", reason)
+        .withColumn("xml", F.when(F.isnotnull("reason"), F.col("xml")))
+        .select(*documents.columns, "reason", items.alias("items"))
+    )
 
 
 def _item(element: Column, index: Column) -> Column:

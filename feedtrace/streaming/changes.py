@@ -10,7 +10,7 @@ from feedtrace.functions.json import is_json_object
 from feedtrace.jobs.catalog_tables import metadata_table
 from feedtrace.operators.changes import CHANGE_ORDER, current_aspect, decodable
 from feedtrace.operators.lineage import declared_edges
-from feedtrace.runtime import checkpoint, run_together, union_all
+from feedtrace.runtime import run_together, union_all
 from feedtrace.sources.change_log import encode_messages
 from feedtrace.sources.store import KeyedTable, StoredTable
 from feedtrace.sources.tables import SCHEMAS
@@ -61,7 +61,7 @@ class ChangeConsumer(StreamJob):
 class LineageGraphKeeper(StreamJob):
     """Keeps the table ``edges`` equal to what each entity's newest lineage record declares.
 
-    A batch writes only the edges that changed, a withdrawn one as a tombstone. The table ``versions`` remembers each
+    A batch writes only the edges that changed, a withdrawn one as a tombstone. The table ``versions`` holds each
     entity's newest record, so that an older one arriving late is ignored.
     """
 
@@ -69,30 +69,35 @@ class LineageGraphKeeper(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        version = "emitted_at timestamp, seq bigint"
-        self.versions = KeyedTable.latest(spark, f"{output}/versions", f"urn string, {version}", ["urn"], CHANGE_ORDER)
-        edge = f"owner_urn string, src string, dst string, kind string, withdrawn boolean, {version}"
+        order = "emitted_at timestamp, seq bigint"
+        version = f"urn string, payload string, {order}"
+        self.versions = KeyedTable.latest(spark, f"{output}/versions", version, ["urn"], CHANGE_ORDER)
+        edge = f"owner_urn string, src string, dst string, kind string, withdrawn boolean, {order}"
         self.edges = KeyedTable.latest(spark, f"{output}/edges", edge, self.EDGE, CHANGE_ORDER)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        known = self.versions.read(lambda rows: rows.join(batch.where("aspect = 'lineage'"), "urn", "left_semi"))
-        newer = checkpoint(
+        self.edges.upsert(self._changed_edges(self.versions.upsert(self._newer_records(batch), label)), label)
+
+    def read(self) -> DataFrame:
+        return self.edges.read().where("NOT withdrawn").select(*self.EDGE)
+
+    def _newer_records(self, batch: DataFrame) -> DataFrame:
+        urns = batch.where("aspect = 'lineage'").select("urn").distinct()
+        known = self.versions.read(lambda rows: rows.join(urns, "urn", "left_semi"))
+        return (
             current_aspect(batch, "lineage")
             .join(known.select("urn", F.struct(*CHANGE_ORDER).alias("known")), "urn", "left")
             .where(F.isnull("known") | (F.struct(*CHANGE_ORDER) > F.col("known")))
         )
-        owners = newer.selectExpr("urn AS owner_urn", *CHANGE_ORDER)
+
+    def _changed_edges(self, records: DataFrame) -> DataFrame:
+        owners = records.selectExpr("urn AS owner_urn", *CHANGE_ORDER)
         stored = self.edges.read(lambda rows: rows.join(owners, "owner_urn", "left_semi")).where("NOT withdrawn")
-        declared = declared_edges(newer)
-        changed = (
+        declared = declared_edges(records)
+        return (
             union_all([stored.withColumn("withdrawn", F.lit(True)), declared.withColumn("withdrawn", F.lit(False))])
             .groupBy(*self.EDGE)
             .agg(F.max("withdrawn").alias("withdrawn"), F.count("*").alias("sides"))
             .where("sides = 1")
+            .join(owners, "owner_urn")
         )
-        # The versions go last: until they are written, a replay still sees the batch's records as newer.
-        self.edges.upsert(changed.join(owners, "owner_urn"), label)
-        self.versions.upsert(newer, label)
-
-    def read(self) -> DataFrame:
-        return self.edges.read().where("NOT withdrawn").select(*self.EDGE)

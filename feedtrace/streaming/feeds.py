@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from feedtrace.conventions import FRONTPAGE_TABLE
 from feedtrace.functions.dates import utc_day
-from feedtrace.jobs.feed_sync import parse_once
 from feedtrace.operators.articles import (
     ARTICLE_COLUMNS,
     CONTENT_COLUMNS,
@@ -15,8 +14,9 @@ from feedtrace.operators.articles import (
     fetched_versions,
 )
 from feedtrace.operators.feeds import route_feeds, rss_items, unreadable_documents
-from feedtrace.runtime import run_together, union_all
+from feedtrace.runtime import cached, union_all
 from feedtrace.sources.raw import QUARANTINE_SCHEMA
+from feedtrace.sources.rss import parse_documents
 from feedtrace.sources.store import KeyedTable, StoredTable
 from feedtrace.streaming.job import StreamJob, append_unseen
 
@@ -34,15 +34,12 @@ class LiveArticles(StreamJob):
         self.quarantine = StoredTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        parsed = parse_once(article_items(route_feeds(batch)))
-        sightings = fetched_versions(
-            rss_items(parsed), "fetched_at AS first_seen_at", f"table_name = '{FRONTPAGE_TABLE}' AS on_frontpage"
-        )
-        run_together(
-            self.spark,
-            lambda: self.articles.upsert(sightings, label),
-            lambda: self.quarantine.append(unreadable_documents(parsed), label),
-        )
+        with cached(parse_documents(article_items(route_feeds(batch)))) as parsed:
+            sightings = fetched_versions(
+                rss_items(parsed), "fetched_at AS first_seen_at", f"table_name = '{FRONTPAGE_TABLE}' AS on_frontpage"
+            )
+            self.articles.upsert(sightings, label)
+            self.quarantine.append(unreadable_documents(parsed), label)
 
     def read(self) -> DataFrame:
         sightings = ("first_seen_at", "seen_at AS last_seen_at", "on_frontpage")

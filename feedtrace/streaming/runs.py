@@ -49,7 +49,7 @@ class ExecutionTracker(StreamJob):
 class TimeoutAlerts(StreamJob):
     """Keeps the table ``alerts``: attempts of sync tasks that ended after their timeout, or are past it without an end.
 
-    The time is that of the latest event seen, so a replay raises the same alerts. A batch judges only the attempts it
+    The time is that of the latest event seen, so a replay raises the same alerts. A batch checks only the attempts it
     has news of and those whose timeout has just passed; a late end thus withdraws or corrects an alert.
     """
 
@@ -74,11 +74,11 @@ class TimeoutAlerts(StreamJob):
             return look_up(stored, touched.union(just_due).select(*EXECUTION_KEY).distinct(), EXECUTION_KEY)
 
         reason = runs.timeout_reason(F.timestamp_micros(F.lit(clock.now)), self.timeout_seconds)
-        judged = runs.describe_executions(self.executions.read(in_question)).withColumns(
+        checked = runs.describe_executions(self.executions.read(in_question)).withColumns(
             {"reason": reason, "tick": F.lit(clock.tick)}
         )
         standing = self.alerts.read().where("reason IS NOT NULL").select(*EXECUTION_KEY, F.lit(True).alias("standing"))
-        news = look_up(judged, standing, EXECUTION_KEY, "left").where("reason IS NOT NULL OR standing")
+        news = look_up(checked, standing, EXECUTION_KEY, "left").where("reason IS NOT NULL OR standing")
         self.alerts.upsert(news, label)
 
     def _advance_clock(self, batch: DataFrame, label: str) -> Row:
