@@ -31,11 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder that lasts as long as the process. On a
     cluster the setting is required, since a folder on one machine would vanish with that machine.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
-    return context.getCheckpointDir()
+        current = context.getCheckpointDir()
+        if current is None or (configured and not current.startswith(full_path(spark, configured))):
+            context.setCheckpointDir(configured or _local_folder(context.master))
+        return context.getCheckpointDir()
 
 
 def _local_folder(master: str) -> str:
@@ -54,9 +55,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, on any file system that Spark can reach."""
     escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{escaped}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    file_system, path = _locate(spark, f"{escaped}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute and given its scheme, so that it means the same to the catalog and to other sessions."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.conventions import SOURCE_TABLES
 from feedtrace.functions.text import sql_name
-from feedtrace.runtime import list_paths
+from feedtrace.runtime import full_path, list_paths
 from feedtrace.sources.store import StoredTable
 from feedtrace.sources.tables import SCHEMAS
 from feedtrace.sources.warehouse import create_dataset, materialize_view
@@ -57,7 +57,7 @@ class RawDataset:
         for name in table_names:
             pattern = f"{parts}/raw_table={name}"
             folders = list_paths(self.spark, self._tables.path, pattern)
-            source = folders[0] if len(folders) == 1 else f"{self._tables.path}/{pattern}"
+            source = folders[0] if len(folders) == 1 else full_path(self.spark, f"{self._tables.path}/{pattern}")
             query = f"SELECT * FROM parquet.{sql_name(source)}" if folders else f"SELECT {no_rows} WHERE false"
             materialize_view(self.spark, dataset, name, query)
 

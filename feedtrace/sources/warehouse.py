@@ -6,14 +6,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtrace.functions.text import sql_name, sql_text
-from feedtrace.runtime import literal_rows
+from feedtrace.runtime import full_path, literal_rows
 from feedtrace.sources.store import StoredTable
 from feedtrace.sources.tables import SCHEMAS
 
 
 def create_dataset(spark: SparkSession, dataset: str, location: str) -> None:
     """Create the dataset (a Spark database) unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(dataset)} LOCATION {sql_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(dataset)} LOCATION {sql_text(full_path(spark, location))}")
 
 
 def scan_source(spark: SparkSession, dataset: str, table: str) -> DataFrame:
@@ -37,7 +37,7 @@ def materialize_table(rows: DataFrame, dataset: str, name: str, location: str) -
         raise ValueError(f"Table {qualified} exists with other columns; migrate or drop it first.")
     table = StoredTable(spark, location, rows.schema)
     stored = table.replace(rows)
-    folder = sql_text(f"{location}/{table.live_parts()[0].folder}")
+    folder = sql_text(full_path(spark, f"{location}/{table.live_parts()[0].folder}"))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({stored.schema.toDDL()}) USING parquet LOCATION {folder}")
     spark.sql(f"ALTER TABLE {qualified} SET LOCATION {folder}")
     return stored
@@ -45,8 +45,9 @@ def materialize_table(rows: DataFrame, dataset: str, name: str, location: str) -
 
 def expose_stacked_tables(spark: SparkSession, path: str, dataset: str, names: Iterable[str]) -> None:
     """Publish one view per raw table over Parquet data that stacks them with a ``table_name`` column."""
+    stacked = sql_name(full_path(spark, path))
     for name in names:
-        query = f"SELECT * EXCEPT (table_name) FROM parquet.{sql_name(path)} WHERE table_name = {sql_text(name)}"
+        query = f"SELECT * EXCEPT (table_name) FROM parquet.{stacked} WHERE table_name = {sql_text(name)}"
         materialize_view(spark, dataset, name, query)
 
 

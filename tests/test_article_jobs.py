@@ -1,5 +1,7 @@
 """The scheduled run, the model build and the jobs that maintain article tables."""
 
+import os
+
 import pytest
 
 from feedtrace.jobs import article_tables
@@ -204,3 +206,11 @@ def test_a_table_with_other_columns_is_not_replaced(spark, folder):
     with pytest.raises(ValueError, match="other columns"):
         materialize_table(spark.range(2).toDF("renamed"), "occupied", "numbers", f"{folder}/numbers")
     assert tuples(spark.table("occupied.numbers")) == [(0,)]
+
+
+def test_the_catalog_finds_a_table_stored_under_a_relative_path(spark, folder):
+    relative = os.path.relpath(f"{folder}/with space")
+    create_dataset(spark, "nearby", f"{relative}/dataset")
+    materialize_table(spark.range(1), "nearby", "numbers", f"{relative}/numbers")
+    assert tuples(spark.table("nearby.numbers")) == [(0,)]
+    assert sorted(os.listdir(relative)) == ["dataset", "numbers"]

@@ -1,11 +1,13 @@
 """Each command reaches its job with the options it was given."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 
 from feedtrace.cli import STREAM_INPUTS, main
+from feedtrace.plans.registry import all_plans
 from feedtrace.sources.store import read_stored
 from tests.support import rss, tuples
 
@@ -63,3 +65,8 @@ def test_a_query_takes_its_parameters_as_options(spark, run, tiny_dir, folder):
     assert set(tuples(spark.read.parquet(f"{folder}/top"), "place")) == {(1,)}
     run(f"query dim_articles_incremental --data {tiny_dir} --cutoffs 2026-03-12 --save {folder}/articles")
     assert set(tuples(spark.read.parquet(f"{folder}/articles"), "increment_no")) == {(1,), (2,)}
+
+
+def test_every_plan_is_documented():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs" / "plans.md").read_text(), re.MULTILINE)
+    assert listed == list(all_plans())

@@ -93,6 +93,12 @@ def test_intermediate_results_go_to_the_configured_folder(spark, rows):
     assert all(configured in path for path in runtime.checkpoint_table(rows(a=1)).inputFiles())
 
 
+def test_the_setting_outranks_a_folder_chosen_earlier(spark, folder):
+    spark.sparkContext.setCheckpointDir(folder)
+    assert spark.conf.get(runtime.CHECKPOINT_SETTING) in runtime.shared_folder(spark)
+    assert runtime.shared_folder(spark) == runtime.shared_folder(spark)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
