@@ -45,7 +45,8 @@ def test_no_needless_shuffles(explain, name, shuffles):
 
 def test_filters_and_columns_reach_the_scan(explain):
     plan = explain("dim_articles")
-    assert "EqualTo(table_name,frontpage_items)" in plan and "description" not in plan
+    assert "PushedFilters: [In(table_name, [frontpage_items,newest_items])]" in plan
+    assert count_nodes(plan, "Scan parquet") == 1 and "description" not in plan
     assert "EqualTo(aspect,schema)" in explain("schema_drift")
     assert "ReadSchema: struct<urn:string>" in explain("browse_counts")
 
