@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtrace.functions.arrays import with_value
 from feedtrace.llm.batches import offsets_of, slice_bounds
 from feedtrace.llm.components import with_components
 from feedtrace.llm.frames import id_of, ids_and_texts, salted_join, settle, text_of
@@ -77,9 +78,7 @@ def shingle_hashes(text: Column, shingle_words: int) -> Column:
         return F.when(F.size(words) > 0, each).otherwise(F.array())
 
     lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    # Bound to a lambda's argument, the words are split once and not again for every shingle.
-    return F.transform(F.array(words), hashes)[0]
+    return with_value(F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), 0), hashes)
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
