@@ -1,16 +1,21 @@
 """Arrow and NumPy steps that tasks share. They keep a task's working memory small, whatever the batch size."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 ROWS_PER_BATCH = 256
 
+Row = dict[str, Any]
+
 
 def slice_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a list of sizes into consecutive ranges, each of which exceeds ``limit`` by at most its last member."""
@@ -44,14 +49,18 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - offsets_of(counts)[owners]
 
 
-def read_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-    """A stream of batches as a stream of rows."""
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_PER_BATCH):
-            yield from batch.slice(start, ROWS_PER_BATCH).to_pylist()
+def map_rows(
+    rows: DataFrame,
+    convert: Callable[[Iterator[Row]], Iterable[tuple]],
+    schema: str,
+    prepare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+) -> DataFrame:
+    """Stream each partition's rows through ``convert``, a few at a time. ``prepare`` sees their batches first."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        few = (part for batch in prepare(batches) for part in pa.table(batch).to_batches(ROWS_PER_BATCH))
+        for some in batched(convert(row for part in few for row in part.to_pylist()), ROWS_PER_BATCH):
+            yield pa.record_batch([list(values) for values in zip(*some)], schema=layout)
 
-def write_rows(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A stream of tuples as a stream of batches."""
-    for some in batched(rows, ROWS_PER_BATCH):
-        yield pa.record_batch([list(values) for values in zip(*some)], schema=schema)
+    return rows.mapInArrow(run, schema)
