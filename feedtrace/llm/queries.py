@@ -1,13 +1,25 @@
 """Each corpus operator over a whole table with its production settings, as a report with digests of large outputs."""
 
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtrace.llm.batches import Row, map_rows
 from feedtrace.llm.bpe import encode_texts
+from feedtrace.llm.chat import chat_windows, loss_text, new_turns
+from feedtrace.llm.embedding_dedup import embedding_duplicates
 from feedtrace.llm.exact_dedup import exact_duplicates
 from feedtrace.llm.frames import text_of
+from feedtrace.llm.html_extraction import extract_main_text
+from feedtrace.llm.licences import scan_licences
 from feedtrace.llm.packing import pack_documents, sequence_pieces
+from feedtrace.llm.quality import score_quality, train_quality_model
 from feedtrace.llm.simhash import simhash_duplicates
+from feedtrace.llm.suffix_dedup import repeated_spans
 from feedtrace.llm.tables import read_corpus_table
 from feedtrace.llm.tokenizing import tokenizer_file
 
@@ -15,6 +27,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+MIN_COSINE = 0.95
+REPEAT_BYTES = 100
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 
@@ -32,6 +46,23 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"), keep="largest", carry=digest)
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding, how many others point nearly its way, and the smallest id in its group of those."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=MIN_COSINE)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat an earlier passage, in how many spans, and a digest of the rest."""
+    found = repeated_spans(read_corpus_table(spark, data_dir, "documents"), window=REPEAT_BYTES)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of the ids found there."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -41,6 +72,51 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations into windows, and read back from those each one's turns and the text under its loss mask."""
+    windows = chat_windows(turns, tokenizer_file(BYTE_TOKENIZER)).select(
+        "conv_id",
+        "segment",
+        "part",
+        new_turns(F.col("text"), F.col("repeated_turns")).alias("turns"),
+        loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
+        F.length("text").alias("chars"),
+    )
+    schema = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+        formatted_chars long, n_windows long"""
+    return map_rows(windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "part"), _digest, schema)
+
+
+def _digest(windows: Iterable[Row]) -> Iterator[tuple]:
+    """SHA-256 cannot be computed in parts, so a conversation streams through it one window at a time."""
+    for conv_id, group in groupby(windows, itemgetter("conv_id")):
+        turns, loss, n_turns, loss_chars, chars, n_windows = sha256(), sha256(), 0, 0, 0, 0
+        for window in group:
+            turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in window["turns"]).encode())
+            loss.update(window["loss"].encode())
+            n_turns, loss_chars = n_turns + len(window["turns"]), loss_chars + len(window["loss"])
+            chars, n_windows = chars + window["chars"], n_windows + 1
+        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, n_windows
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being prose rather than junk, by a model trained on the same documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_quality(docs, train_quality_model(docs))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that governs each document, with all that it states and the sentences found, joined by ';'."""
+    found = scan_licences(read_corpus_table(spark, data_dir, "documents"))
+    return found.withColumns({name: F.array_join(name, ";") for name in ("licenses", "sentence_ids")})
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page and its length."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id in its group of near copies."""
     docs = read_corpus_table(spark, data_dir, "documents")
