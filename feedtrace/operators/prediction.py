@@ -1,9 +1,10 @@
 """Forecasts learned from the past: which articles reach the front page, and which task attempts fail.
 
 Each is a logistic regression over hashed features. It is trained on everything before a cut-off and scores everything
-after it, so the returned outcomes can be used to check the scores.
+after it, so the returned outcomes can be used to check the scores. ``fitting`` goes to :func:`score_later_rows`.
 """
 
+import warnings
 from datetime import datetime
 
 from pyspark.ml import Pipeline
@@ -23,16 +24,15 @@ from feedtrace.operators.groups import earliest_per_key, look_up
 from feedtrace.operators.runs import TASK_KEY, run_instances
 from feedtrace.runtime import checkpoint, summarize
 
-# Terms are hashed into about as many features as there are training rows, within these bounds.
-MIN_FEATURES = 1 << 14
-MAX_FEATURES = 1 << 18
-MAX_ITERATIONS = 30
+# The width of the hashed feature space. Raise it where the distinct terms far outnumber it.
+NUM_FEATURES = 1 << 16
+MAX_ITERATIONS = 300
 
 # The precision of the normal prior on each weight. Rare features stay near zero until there is evidence for them.
 PRIOR_PRECISION = 2.0
 
 
-def frontpage_prediction(raw_items: DataFrame, train_before: datetime) -> DataFrame:
+def frontpage_prediction(raw_items: DataFrame, train_before: datetime, **fitting: int) -> DataFrame:
     """The chance that each later article reaches the front page, from its title, author, link and time of day."""
     listed = items_of(raw_items, NEWEST_TABLE).select("guid", *LOAD_ORDER, "title", "author", "link")
     featured = items_of(raw_items, FRONTPAGE_TABLE).selectExpr("guid", "true AS featured").distinct()
@@ -48,10 +48,10 @@ def frontpage_prediction(raw_items: DataFrame, train_before: datetime) -> DataFr
             F.concat(or_empty(words), traits).alias("terms"),
         )
     )
-    return score_later_rows(articles, "reached_frontpage")
+    return score_later_rows(articles, "reached_frontpage", **fitting)
 
 
-def task_failure_prediction(events: DataFrame, dags: DataFrame, train_before: datetime) -> DataFrame:
+def task_failure_prediction(events: DataFrame, dags: DataFrame, train_before: datetime, **fitting: int) -> DataFrame:
     """The chance that each later first attempt fails, from its DAG, its task, the task's type and the time of day."""
     task_types = dag_tasks(dags).groupBy(*TASK_KEY).agg(F.min("task_type").alias("task_type"))
     finished = run_instances(events.where("task_id IS NOT NULL AND try_number = 1")).dropna(subset=["duration_ms"])
@@ -70,13 +70,17 @@ def task_failure_prediction(events: DataFrame, dags: DataFrame, train_before: da
         (F.col("started_at") < F.lit(train_before)).alias("is_past"),
         traits.alias("terms"),
     )
-    return score_later_rows(attempts, "failed")
+    return score_later_rows(attempts, "failed", **fitting)
 
 
-def score_later_rows(rows: DataFrame, outcome: str) -> DataFrame:
+def score_later_rows(
+    rows: DataFrame, outcome: str, num_features: int = NUM_FEATURES, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Learn ``outcome`` from the ``terms`` of the rows marked ``is_past``, and return the other rows with a ``score``.
 
-    Without past examples of both outcomes there is nothing to learn, and all rows get the smoothed base rate.
+    Terms are hashed into ``num_features`` features, however many rows there are. A fit that has not converged after
+    ``max_iterations`` gives a warning. Without past examples of both outcomes there is nothing to learn, and all rows
+    get the smoothed base rate.
     """
     rows = checkpoint(rows)
     earlier, later = rows.where("is_past"), rows.where("NOT is_past")
@@ -85,12 +89,13 @@ def score_later_rows(rows: DataFrame, outcome: str) -> DataFrame:
     if past["positives"] in (0, past["rows"]):
         return later.select(*kept, F.lit((past["positives"] + 1) / (past["rows"] + 2)).alias("score"))
 
-    features = min(max(1 << past["rows"].bit_length(), MIN_FEATURES), MAX_FEATURES)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features, binary=True)
     regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / past["rows"], standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        regParam=PRIOR_PRECISION / past["rows"], standardization=False, maxIter=max_iterations, tol=1e-4
     )
     model = Pipeline(stages=[hashing, regression]).fit(earlier.withColumn("label", F.col(outcome).cast("double")))
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        warnings.warn(f"The model of {outcome} had not converged after {max_iterations} iterations.", stacklevel=2)
     return model.transform(later).select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
 
 

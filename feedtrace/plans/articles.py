@@ -102,6 +102,13 @@ def article_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_analytics.article_comment_counts(_raw_items(spark, data_dir))
 
 
-def frontpage_prediction(spark: SparkSession, data_dir: str, train_before: datetime = utc("2026-03-19")) -> DataFrame:
+def frontpage_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    train_before: datetime = utc("2026-03-19"),
+    num_features: int = prediction.NUM_FEATURES,
+    max_iterations: int = prediction.MAX_ITERATIONS,
+) -> DataFrame:
     """Learn which new articles reach the front page, and score those listed from ``train_before`` on."""
-    return prediction.frontpage_prediction(_raw_items(spark, data_dir), train_before)
+    fitting = {"num_features": num_features, "max_iterations": max_iterations}
+    return prediction.frontpage_prediction(_raw_items(spark, data_dir), train_before, **fitting)

@@ -153,3 +153,10 @@ def test_one_sided_history_gives_the_base_rate(spark):
     rows = [dict(id=number, won=False, is_past=number < 8, terms=["a"]) for number in range(9)]
     examples = literal_rows(spark, rows, "id int, won boolean, is_past boolean, terms array<string>")
     assert tuples(prediction.score_later_rows(examples, "won")) == [(8, False, 0.1)]
+
+
+def test_the_feature_width_is_as_given_and_a_fit_cut_short_is_reported(spark):
+    rows = spark.range(200).selectExpr("id % 3 = 0 AS hit", "id < 150 AS is_past", "array(string(id % 3)) AS terms")
+    assert prediction.score_later_rows(rows, "hit", num_features=1).select("score").distinct().count() == 1
+    with pytest.warns(UserWarning, match="not converged"):
+        prediction.score_later_rows(rows, "hit", max_iterations=1)
