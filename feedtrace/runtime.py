@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import reduce
 from typing import Any
 
@@ -65,6 +65,21 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def move_path(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, located = _locate(spark, path)
+    destination = _locate(spark, target)[1]
+    if file_system.exists(destination) or not file_system.rename(located, destination):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Save a small text as a new file, on any file system that Spark can reach."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -1,5 +1,6 @@
 """The sink that every ingest shares: a log of change records, and their encoding as keyed messages."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,28 +8,59 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.json import EXACT_TIMESTAMPS, STRICT, json_object
 from feedtrace.functions.urns import URN_PATTERNS, claimed_kind
-from feedtrace.runtime import summarize
-from feedtrace.sources.store import StoredTable
+from feedtrace.runtime import literal_rows, move_path, summarize
+from feedtrace.sources.store import KeyedTable, StoredTable, Transformation
 from feedtrace.sources.tables import SCHEMAS, stream_files
 
 RECORD_COLUMNS = ("seq", "urn", "aspect", "payload", "emitted_at", "producer")
 
 
 class ChangeLog(StoredTable):
-    """An append-only table in the layout of ``change_log``."""
+    """An append-only table in the layout of ``change_log``.
+
+    Streams find files by name and cannot wait for a marker, so a batch is written under another name and renamed when
+    it is complete. The log therefore needs a file system on which renaming a folder is atomic.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SCHEMAS["change_log"])
 
+    def append_records(self, records: DataFrame, producer: str, label: str = "") -> DataFrame:
+        """Append (``urn``, ``aspect``, ``payload``) records as one atomic batch, and return them as stored."""
+        return self.append(stamp_records(records, producer, datetime.now(UTC)), label)
+
     def publish(self, records: DataFrame, producer: str, label: str = "") -> dict[str, int]:
-        """Append (``urn``, ``aspect``, ``payload``) records as one atomic batch, and count them by entity kind."""
-        written = self.append(stamp_records(records, producer, datetime.now(UTC)), label)
+        """Like :meth:`append_records`, but return the numbers of records by entity kind."""
+        written = self.append_records(records, producer, label)
         by_kind = {f"{kind}_records": F.count_if(claimed_kind(F.col("urn")) == kind) for kind in URN_PATTERNS}
         return summarize(written, **by_kind, total_records=F.count("*"))
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The log as a stream. A batch that was stopped and published again may deliver some records twice."""
-        return stream_files(self.spark, f"{self.path}/part=*/*.parquet", SCHEMAS["change_log"], files_per_batch)
+        """The records of all finished batches as a stream."""
+        pattern = f"{self.path}/{{part=*,shelf-*/part=*}}/*.parquet"
+        records = stream_files(self.spark, pattern, SCHEMAS["change_log"], files_per_batch)
+        # Such parts come only from outside, as from a copy of the log that broke off.
+        for unmarked in set(self._all_parts()) - set(self.live_parts()):
+            records = records.where(~F.col("_metadata.file_path").contains(f"/{unmarked.folder}/"))
+        return records
+
+    def update(self, table: KeyedTable, select: Transformation) -> DataFrame:
+        """Upsert what ``select`` takes from the finished batches that ``table`` has not had yet, and return the table.
+
+        A batch may be applied again after a stop, so the table's way of combining must not mind repeats.
+        """
+        applied = StoredTable(self.spark, f"{table.path}_batches", "batch string")
+        known = {row.batch for row in applied.read().collect()} if applied.live_parts() else set()
+        if new := [part for part in self.live_parts() if part.folder not in known]:
+            table.upsert(select(self.read_parts(new)))
+            applied.append(literal_rows(self.spark, [{"batch": part.folder} for part in new], applied.schema))
+            applied.fold()
+        return table.read()
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        pending = f"{folder.rpartition('/')[0]}/pending-{uuid.uuid4().hex}"
+        super()._save(rows, pending)
+        move_path(self.spark, pending, folder)
 
 
 def stamp_records(records: DataFrame, producer: str, now: datetime) -> DataFrame:

@@ -3,22 +3,30 @@
 Every write goes to a new subfolder, a *part*, and counts only once Spark has put its ``_SUCCESS`` marker there.
 Nothing is overwritten or deleted, so a reader keeps the state it started with and a job can read the table that it
 replaces. Several jobs may append at once; a job that replaces or folds a table must be its only writer.
+
+Parts lie on numbered *shelves*, the first of which is the table's own folder. Only shelves with live parts are ever
+listed, so finding the state of a folded table does not get slower as its history grows.
 """
 
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import groupby
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedtrace.operators.groups import latest_per_key
-from feedtrace.runtime import list_paths, literal_rows
+from feedtrace.operators.groups import latest_per_key, look_up
+from feedtrace.runtime import list_paths, literal_rows, union_all
 
 PARTS_PER_FOLD = 16
+PARTS_PER_SHELF = 256
+# Keys are hashed into slots. Each bucket of slots has a folder, in whose files the rows are sorted by slot.
+KEY_SLOTS = 4096
+KEY_BUCKETS = 16
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -30,9 +38,13 @@ class Part(NamedTuple):
     since: int
     label: str
 
+    @property
+    def shelf(self) -> int:
+        return self.number // PARTS_PER_SHELF
+
     @property
     def folder(self) -> str:
-        return f"part={self.number:08d}.{self.since:08d}.{self.label}"
+        return f"{_shelf_prefix(self.shelf)}part={self.number:08d}.{self.since:08d}.{self.label}"
 
 
 class StoredTable:
@@ -43,15 +55,22 @@ class StoredTable:
         self.path = path
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.partition_by = list(partition_by)
+        self._file_schema = self.schema
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the result. A table never written is empty."""
-        return self._read(self.live_parts())
+        return self.read_parts(self.live_parts())
 
     def read_labelled(self, label: str) -> DataFrame | None:
-        """The rows of the finished append with this label, if there is one."""
-        parts = self._parts(f"part=*.{_folder_safe(label)}/_SUCCESS")
-        return self._read(parts) if parts else None
+        """The rows of the finished append with this label, if it is live or among the last ``PARTS_PER_SHELF``."""
+        last, safe = self._last_shelf(), _folder_safe(label)
+        shelves = {part.shelf for part in self.live_parts()} | {last - 1, last} if last else {0}
+        parts = [part for shelf in sorted(shelves) for part in self._parts(shelf, f"part=*.{safe}/_SUCCESS")]
+        return self.read_parts(parts) if parts else None
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some finished parts."""
+        return self._scan(parts, F.lit(True))
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` and return them as stored.
@@ -62,6 +81,12 @@ class StoredTable:
         earlier = self.read_labelled(label) if label else None
         return self._write(rows, label=label) if earlier is None else earlier
 
+    def append_if_any(self, rows: DataFrame, label: str = "") -> None:
+        """Append rows that are usually absent, such as rejected ones, without piling up parts."""
+        if not rows.isEmpty():
+            self.append(rows, label)
+            self.fold()
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored."""
         return self._write(rows, since=0)
@@ -74,41 +99,66 @@ class StoredTable:
         parts = self.live_parts()
         for index, part in enumerate(parts):
             if parts[-1].number - part.since + 1 >= PARTS_PER_FOLD * (part.number - part.since + 1):
-                self._write(combine(self._read(parts[index:])), since=part.since)
+                self._write(combine(self.read_parts(parts[index:])), since=part.since)
                 return
 
     def live_parts(self) -> list[Part]:
         """The finished parts that make up the table, oldest first."""
-        live: list[Part] = []
-        for part in reversed(self._parts("part=*/_SUCCESS")):
-            # Appends that ran at the same time share a number, and none of them supersedes another.
-            if not live or part.number < live[-1].since or part.since == live[-1].number:
-                live.append(part)
+        live, shelf = [], self._last_shelf()
+        while shelf >= 0:
+            for part in reversed(self._parts(shelf, "part=*/_SUCCESS")):
+                # Appends that ran at the same time share a number, and none of them supersedes another.
+                if not live or part.number < live[-1].since or part.since == live[-1].number:
+                    live.append(part)
+            shelf = min(shelf - 1, (live[-1].since - 1) // PARTS_PER_SHELF) if live else shelf - 1
         return live[::-1]
 
     def superseded_paths(self) -> list[str]:
-        """The folders of replaced and abandoned writes, for a retention rule to remove once no job still uses them."""
+        """The folders of replaced and abandoned writes, for a retention rule to remove once no job still uses them.
+
+        The folders of the shelves must stay, even when they become empty.
+        """
         live = self.live_parts()
-        older = (part for part in self._parts("part=*") if live and part.number < live[-1].number)
+        older = (part for part in self._all_parts() if live and part.number < live[-1].number)
         return [f"{self.path}/{part.folder}" for part in older if part not in live]
 
-    def _read(self, parts: Sequence[Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[Part], wanted: Column) -> DataFrame:
+        def scan(shelf: int, shelved: Iterable[Part]) -> DataFrame:
+            reader = self.spark.read.schema(self._file_schema).option("basePath", f"{self.path}/{_shelf_prefix(shelf)}")
+            rows = reader.parquet(*(f"{self.path}/{part.folder}" for part in shelved))
+            return rows.where(wanted).select(*self.schema.names)
+
         if not parts:
             return literal_rows(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts)).select(*self.schema.names)
+        return union_all(scan(*group) for group in groupby(parts, lambda part: part.shelf))
 
     def _write(self, rows: DataFrame, since: int | None = None, label: str = "") -> DataFrame:
-        number = max((part.number for part in self._parts("part=*")), default=0) + 1
+        shelf = self._last_shelf()
+        number = max((part.number for part in self._parts(shelf, "part=*")), default=shelf * PARTS_PER_SHELF) + 1
         part = Part(number, number if since is None else since, _folder_safe(label or uuid.uuid4().hex))
-        typed = rows.select(*self.schema.names).to(self.schema)
-        typed.write.partitionBy(self.partition_by).parquet(f"{self.path}/{part.folder}")
-        if not self._parts(f"{part.folder}/_SUCCESS"):
+        self._save(rows.select(*self.schema.names).to(self.schema), f"{self.path}/{part.folder}")
+        if not list_paths(self.spark, self.path, f"{part.folder}/_SUCCESS"):
             raise RuntimeError(f"No _SUCCESS marker under {self.path}: the output committer must write one.")
-        return self._read([part])
-
-    def _parts(self, pattern: str) -> list[Part]:
-        paths = list_paths(self.spark, self.path, pattern)
+        return self.read_parts([part])
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(self.partition_by).parquet(folder)
+
+    def _last_shelf(self) -> int:
+        """Shelves have no gaps, so a few probes find the last."""
+        last, stride = 0, 1
+        while stride:
+            if list_paths(self.spark, self.path, _shelf_prefix(last + stride)):
+                last, stride = last + stride, 2 * stride
+            else:
+                stride //= 2
+        return last
+
+    def _all_parts(self) -> list[Part]:
+        return [part for shelf in range(self._last_shelf() + 1) for part in self._parts(shelf, "part=*")]
+
+    def _parts(self, shelf: int, pattern: str) -> list[Part]:
+        paths = list_paths(self.spark, self.path, _shelf_prefix(shelf) + pattern)
         names = (path.removesuffix("/_SUCCESS").rpartition("/part=")[2].split(".") for path in paths)
         return sorted(Part(int(number), int(since), label) for number, since, label in names)
 
@@ -135,11 +185,10 @@ class KeyedTable(StoredTable):
         sums = [F.sum(name).alias(name) for name in StructType.fromDDL(schema).names if name not in keys]
         return cls(spark, path, schema, lambda rows: rows.groupBy(*keys).agg(*sums))
 
-    def read(self, narrow: Transformation = lambda rows: rows) -> DataFrame:
-        """One row per key. ``narrow`` picks the wanted keys first, so that only their rows are combined."""
+    def read(self) -> DataFrame:
+        """One row per key."""
         parts = self.live_parts()
-        rows = narrow(self._read(parts))
-        return (self.combine(rows) if len(parts) > 1 else rows).select(*self.schema.names)
+        return self._combined(self.read_parts(parts), parts)
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Merge ``rows`` into the table and return them as stored, one per key."""
@@ -147,6 +196,36 @@ class KeyedTable(StoredTable):
         self.fold(self.combine)
         return stored
 
+    def _combined(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        return (self.combine(rows) if len(parts) > 1 else rows).select(*self.schema.names)
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table laid out by a hash of the columns ``lookup``, so that a few of their values are cheap to find."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Transformation, lookup: Sequence[str]):
+        super().__init__(spark, path, schema, combine)
+        self.lookup = list(lookup)
+        self._file_schema = StructType(list(self.schema)).add("slot", "long").add("bucket", "long")
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``lookup`` values occur in ``wanted``. Only the buckets and pages of their slots are read."""
+        if not (parts := self.live_parts()):
+            return self.read()
+        values = wanted.select(*self.lookup)
+        slots = [slot for (slot,) in values.select(self._slot()).distinct().collect()] or [-1]
+        in_buckets = F.col("bucket").isin(sorted({slot % KEY_BUCKETS for slot in slots}))
+        rows = self._scan(parts, in_buckets & F.expr(f"slot IN ({', '.join(f'{slot}L' for slot in slots)})"))
+        return self._combined(look_up(rows, values.distinct(), self.lookup, "left_semi"), parts)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        placed = rows.withColumn("slot", self._slot()).withColumn("bucket", F.col("slot") % KEY_BUCKETS)
+        ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "slot")
+        ordered.write.partitionBy("bucket").parquet(folder)
+
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self.lookup), F.lit(KEY_SLOTS))
+
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole stored table at ``path`` and return it as stored."""
@@ -161,5 +240,9 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*(f"{path}/{part.folder}" for part in parts))
 
 
+def _shelf_prefix(shelf: int) -> str:
+    return f"shelf-{shelf}/" if shelf else ""
+
+
 def _folder_safe(label: str) -> str:
     return label if re.fullmatch(r"[A-Za-z0-9_-]{1,100}", label) else hashlib.sha256(label.encode()).hexdigest()

@@ -1,6 +1,7 @@
 """Streams of metadata change records: publishing them, and keeping the catalog and its graph in step with them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtrace.functions.json import is_json_object
 from feedtrace.jobs.catalog_tables import metadata_table
 from feedtrace.operators.changes import CHANGE_ORDER, current_aspect, decodable
+from feedtrace.operators.groups import latest_per_key
 from feedtrace.operators.lineage import declared_edges
 from feedtrace.runtime import run_together, union_all
 from feedtrace.sources.change_log import encode_messages
-from feedtrace.sources.store import KeyedTable, StoredTable
+from feedtrace.sources.store import BucketedTable, StoredTable
 from feedtrace.sources.tables import SCHEMAS
 from feedtrace.streaming.job import StreamJob, start_writer
 
@@ -49,7 +51,7 @@ class ChangeConsumer(StreamJob):
         undecodable = batch.where(~is_json_object("payload"))
         writes = [lambda: self.current.upsert(decodable(batch), label)]
         if not self.stop_on_undecodable:
-            writes.append(lambda: self.quarantine.append(undecodable, label))
+            writes.append(lambda: self.quarantine.append_if_any(undecodable, label))
         elif record := undecodable.select("seq", "urn", "aspect").first():
             raise UndecodableRecordError(f"Record {record.seq} ({record.aspect} of {record.urn}) cannot be decoded.")
         run_together(self.spark, *writes)
@@ -62,18 +64,17 @@ class LineageGraphKeeper(StreamJob):
     """Keeps the table ``edges`` equal to what each entity's newest lineage record declares.
 
     A batch writes only the edges that changed, a withdrawn one as a tombstone. The table ``versions`` holds each
-    entity's newest record, so that an older one arriving late is ignored.
+    entity's newest record, so that an older one arriving late is ignored. Both are read only where the batch's
+    entities lie.
     """
 
     EDGE = ("owner_urn", "src", "dst", "kind")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        order = "emitted_at timestamp, seq bigint"
-        version = f"urn string, payload string, {order}"
-        self.versions = KeyedTable.latest(spark, f"{output}/versions", version, ["urn"], CHANGE_ORDER)
-        edge = f"owner_urn string, src string, dst string, kind string, withdrawn boolean, {order}"
-        self.edges = KeyedTable.latest(spark, f"{output}/edges", edge, self.EDGE, CHANGE_ORDER)
+        self.versions = self._newest("versions", "urn string, payload string", ["urn"])
+        edge = "owner_urn string, src string, dst string, kind string, withdrawn boolean"
+        self.edges = self._newest("edges", edge, self.EDGE)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.edges.upsert(self._changed_edges(self.versions.upsert(self._newer_records(batch), label)), label)
@@ -81,9 +82,13 @@ class LineageGraphKeeper(StreamJob):
     def read(self) -> DataFrame:
         return self.edges.read().where("NOT withdrawn").select(*self.EDGE)
 
+    def _newest(self, name: str, columns: str, keys: Sequence[str]) -> BucketedTable:
+        schema = f"{columns}, emitted_at timestamp, seq bigint"
+        newest = partial(latest_per_key, keys=keys, order=CHANGE_ORDER)
+        return BucketedTable(self.spark, f"{self.output}/{name}", schema, newest, lookup=keys[:1])
+
     def _newer_records(self, batch: DataFrame) -> DataFrame:
-        urns = batch.where("aspect = 'lineage'").select("urn").distinct()
-        known = self.versions.read(lambda rows: rows.join(urns, "urn", "left_semi"))
+        known = self.versions.read_matching(batch.where("aspect = 'lineage'"))
         return (
             current_aspect(batch, "lineage")
             .join(known.select("urn", F.struct(*CHANGE_ORDER).alias("known")), "urn", "left")
@@ -92,7 +97,7 @@ class LineageGraphKeeper(StreamJob):
 
     def _changed_edges(self, records: DataFrame) -> DataFrame:
         owners = records.selectExpr("urn AS owner_urn", *CHANGE_ORDER)
-        stored = self.edges.read(lambda rows: rows.join(owners, "owner_urn", "left_semi")).where("NOT withdrawn")
+        stored = self.edges.read_matching(owners).where("NOT withdrawn")
         declared = declared_edges(records)
         return (
             union_all([stored.withColumn("withdrawn", F.lit(True)), declared.withColumn("withdrawn", F.lit(False))])

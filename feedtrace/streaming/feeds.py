@@ -39,7 +39,7 @@ class LiveArticles(StreamJob):
                 rss_items(parsed), "fetched_at AS first_seen_at", f"table_name = '{FRONTPAGE_TABLE}' AS on_frontpage"
             )
             self.articles.upsert(sightings, label)
-            self.quarantine.append(unreadable_documents(parsed), label)
+            self.quarantine.append_if_any(unreadable_documents(parsed), label)
 
     def read(self) -> DataFrame:
         sightings = ("first_seen_at", "seen_at AS last_seen_at", "on_frontpage")

@@ -6,8 +6,10 @@ which makes the replay of a batch after a stop harmless.
 """
 
 from abc import ABC, abstractmethod
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -54,12 +56,21 @@ def start_writer(writer: DataStreamWriter, checkpoint: str, every: str | None) -
 def append_unseen(table: StoredTable, rows: DataFrame, id_column: str, label: str) -> DataFrame:
     """Append each row whose id the table lacks, once, and return those rows. Rows with one id must be copies.
 
-    Ids grow over time, so Parquet statistics on the batch's range of ids skip nearly all of the table.
+    Ids grow over time, so Parquet statistics on the batch's ranges of ids skip nearly all of the table.
     """
     unseen = rows.distinct()
     if table.live_parts():
-        least, greatest = rows.agg(F.min(id_column), F.max(id_column)).first()
-        unseen = unseen.join(table.read().where(F.col(id_column).between(least, greatest)), id_column, "left_anti")
+        unseen = unseen.join(table.read().where(_near_ids(rows, id_column)), id_column, "left_anti")
     appended = table.append(unseen, label)
     table.fold()
     return appended
+
+
+def _near_ids(rows: DataFrame, id_column: str) -> Column:
+    """Ranges that cover the ids of ``rows``, one for each power of two by which an id lags behind the greatest.
+
+    A late row thus gets a short range of its own and does not stretch that of the others.
+    """
+    ids, (greatest,) = F.col(id_column), rows.agg(F.max(id_column)).first()
+    ranges = rows.groupBy(F.floor(F.log2(F.lit(greatest).cast("double") - ids + 1))).agg(F.min(ids), F.max(ids))
+    return reduce(or_, (ids.between(low, high) for _, low, high in ranges.collect()), F.lit(False))

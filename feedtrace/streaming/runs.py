@@ -1,15 +1,17 @@
 """Streams of the scheduler's run events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedtrace.functions.dates import HOUR, MICROS, floor_time
 from feedtrace.operators import runs
 from feedtrace.operators.dags import sync_tasks
-from feedtrace.operators.groups import look_up
+from feedtrace.operators.groups import latest_per_key, look_up
 from feedtrace.operators.runs import END_STATES, EXECUTION_KEY, SYNC_TIMEOUT_SECONDS, TASK_KEY, Capture
-from feedtrace.runtime import run_together
-from feedtrace.sources.store import KeyedTable, StoredTable
+from feedtrace.runtime import cached, run_together
+from feedtrace.sources.store import BucketedTable, KeyedTable, StoredTable
 from feedtrace.streaming.job import StreamJob, append_unseen
 
 _RECORD = "event_id bigint, flow_urn string, run_id string, record_type string, result string, event_ts timestamp"
@@ -50,36 +52,38 @@ class TimeoutAlerts(StreamJob):
     """Keeps the table ``alerts``: attempts of sync tasks that ended after their timeout, or are past it without an end.
 
     The time is that of the latest event seen, so a replay raises the same alerts. A batch checks only the attempts it
-    has news of and those whose timeout has just passed; a late end thus withdraws or corrects an alert.
+    has news of and those whose timeout has just passed; a late end thus withdraws or corrects an alert. The small
+    table ``running`` lists the attempts that are still within their timeout, so no batch searches the history for them.
     """
 
     def __init__(self, spark: SparkSession, output: str, dags: DataFrame, timeout_seconds: int = SYNC_TIMEOUT_SECONDS):
         super().__init__(spark, output)
         self.dags = dags
         self.timeout_seconds = timeout_seconds
-        self.executions = KeyedTable(spark, f"{output}/executions", _FACTS, runs.combine_facts)
+        self.executions = BucketedTable(spark, f"{output}/executions", _FACTS, runs.combine_facts, EXECUTION_KEY)
+        self.running = StoredTable(spark, f"{output}/running", _EXECUTION)
         self.clock = KeyedTable.latest(spark, f"{output}/clock", "tick bigint, was bigint, now bigint", [], ["tick"])
         alert = f"{_EXECUTION}, ended_at timestamp, reason string, tick bigint"
-        self.alerts = KeyedTable.latest(spark, f"{output}/alerts", alert, EXECUTION_KEY, ["tick"])
+        latest = partial(latest_per_key, keys=EXECUTION_KEY, order=["tick"])
+        self.alerts = BucketedTable(spark, f"{output}/alerts", alert, latest, EXECUTION_KEY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         facts = look_up(runs.execution_facts(batch), sync_tasks(self.dags), TASK_KEY)
         touched, clock = run_together(
             self.spark, lambda: self.executions.upsert(facts, label), lambda: self._advance_clock(batch, label)
         )
-        deadline = F.unix_micros("started_at") + self.timeout_seconds * MICROS
-
-        def in_question(stored: DataFrame) -> DataFrame:
-            just_due = stored.where(deadline.between(clock.was, clock.now))
-            return look_up(stored, touched.union(just_due).select(*EXECUTION_KEY).distinct(), EXECUTION_KEY)
-
-        reason = runs.timeout_reason(F.timestamp_micros(F.lit(clock.now)), self.timeout_seconds)
-        checked = runs.describe_executions(self.executions.read(in_question)).withColumns(
-            {"reason": reason, "tick": F.lit(clock.tick)}
-        )
-        standing = self.alerts.read().where("reason IS NOT NULL").select(*EXECUTION_KEY, F.lit(True).alias("standing"))
-        news = look_up(checked, standing, EXECUTION_KEY, "left").where("reason IS NOT NULL OR standing")
-        self.alerts.upsert(news, label)
+        running, now = self.running.read(), F.lit(clock.now).cast("bigint")
+        due = running.where(F.unix_micros("started_at") + self.timeout_seconds * MICROS < now)
+        in_question = touched.select(*EXECUTION_KEY).union(due.select(*EXECUTION_KEY))
+        reason = runs.timeout_reason(F.timestamp_micros(now), self.timeout_seconds)
+        attempts = runs.describe_executions(self.executions.read_matching(in_question))
+        standing = self.alerts.read_matching(touched).select(*EXECUTION_KEY, F.isnotnull("reason").alias("standing"))
+        with cached(attempts.withColumns({"reason": reason, "tick": F.lit(clock.tick)})) as checked:
+            news = look_up(checked, standing, EXECUTION_KEY, "left").where("reason IS NOT NULL OR standing")
+            self.alerts.upsert(news, label)
+            # Last, so that a replay after a stop still finds the attempts whose alerts were not written.
+            in_time = checked.where("ended_at IS NULL AND reason IS NULL").select(*running.columns)
+            self.running.replace(look_up(running, checked, EXECUTION_KEY, "left_anti").unionByName(in_time))
 
     def _advance_clock(self, batch: DataFrame, label: str) -> Row:
         """The batch's number, and the latest event time before and after it in microseconds."""

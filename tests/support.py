@@ -89,6 +89,21 @@ def tuples(frame, *columns):
     return sorted((tuple(row.values()) for row in dicts(frame.select(*columns or "*"))), key=_sort_key)
 
 
+def scanned_rows(frame):
+    """How many rows Spark reads from files to compute a DataFrame."""
+
+    def total(node):
+        for wrapper, inner in (("AdaptiveSparkPlan", "executedPlan"), ("QueryStage", "plan")):
+            if node.nodeName().endswith(wrapper):
+                return total(getattr(node, inner)())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(total(node.children().apply(number)) for number in range(node.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def run_sql(data_dir, sql):
     """The result of a DuckDB statement over the input tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:

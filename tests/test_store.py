@@ -10,8 +10,8 @@ import pytest
 from feedtrace import runtime
 from feedtrace.runtime import literal_rows
 from feedtrace.sources import store
-from feedtrace.sources.store import KeyedTable, StoredTable, read_stored
-from tests.support import Stopped, stop_at_write, tuples
+from feedtrace.sources.store import BucketedTable, KeyedTable, StoredTable, read_stored
+from tests.support import Stopped, scanned_rows, stop_at_write, tuples
 
 SCHEMA = "key string, value bigint"
 
@@ -69,13 +69,39 @@ def test_upserts_are_folded_in_tiers_and_labels_outlive_that(spark, folder, rows
         live.append(len(totals.live_parts()))
     assert live == [1, 2, 1, 1, 2, 3, 2, 3, 4, 3, 1]
     assert tuples(totals.read()) == [*((label, 5) for label in "123456789"), ("all", 9)]
-    assert tuples(totals.read(lambda stored: stored.where("key = 'all'"))) == [("all", 9)]
 
     in_use = {str(Path(path).parent.name) for path in totals.read().inputFiles()}
     superseded = {Path(path).name for path in totals.superseded_paths()}
     assert superseded == {path.name for path in Path(folder).iterdir()} - in_use
 
 
+def test_listing_does_not_grow_with_the_history(spark, folder, rows, monkeypatch):
+    monkeypatch.setattr(store, "PARTS_PER_FOLD", 3)
+    monkeypatch.setattr(store, "PARTS_PER_SHELF", 3)
+    totals, listed = KeyedTable.totals(spark, folder, SCHEMA, ["key"]), []
+    for number in range(10):
+        totals.upsert(rows(all=1), f"batch-{number}")
+        assert totals.read_labelled(f"batch-{number}") is not None
+
+    def list_and_note(*place):
+        listed.extend(paths := runtime.list_paths(*place))
+        return paths
+
+    with mock.patch.object(store, "list_paths", list_and_note):
+        assert tuples(totals.read()) == [("all", 10)]
+    assert sum("part=" in path for path in listed) <= 3 and len(totals.superseded_paths()) == 13
+
+
+def test_a_lookup_reads_a_small_share_of_a_bucketed_table(spark, folder, rows):
+    table = BucketedTable(spark, folder, SCHEMA, lambda rows: rows.groupBy("key").max().toDF("key", "value"), ["key"])
+    table.upsert(spark.range(20_000).selectExpr("'k' || id AS key", "id AS value"))
+    table.upsert(rows(k7=100))
+    found = table.read_matching(rows(k7=0))
+    assert tuples(found) == [("k7", 100)]
+    assert 0 < scanned_rows(found) < 20_000 / 12
+    assert tuples(table.read_matching(rows())) == []
+
+
 def test_jobs_may_append_at_the_same_time(spark, folder, rows):
     stored = StoredTable(spark, folder, SCHEMA)
     runtime.run_together(spark, *(partial(stored.append, rows(a=value)) for value in range(4)))

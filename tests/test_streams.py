@@ -8,16 +8,18 @@ from pyspark.errors import StreamingQueryException
 
 from feedtrace.operators.runs import Capture
 from feedtrace.plans.registry import all_plans
+from feedtrace.sources import store
+from feedtrace.sources.change_log import ChangeLog
 from feedtrace.sources.tables import stream_table
 from feedtrace.streaming.changes import ChangeConsumer, LineageGraphKeeper, stream_changes
 from feedtrace.streaming.runs import FailureWindows, RunListener, TimeoutAlerts
-from tests.support import assert_same_rows, at, dicts, read_rows, stop_at_write, table, tuples, write_rows
+from tests.support import Stopped, assert_same_rows, at, dicts, read_rows, stop_at_write, table, tuples, write_rows
 
 # Each stream plan with its input and the tables it writes.
 STREAMS = {
     "dag_run_listener": ("run_events", ["records"]),
     "run_instances_stream": ("run_events", ["executions"]),
-    "sync_timeout_alerts": ("run_events", ["executions", "clock", "alerts"]),
+    "sync_timeout_alerts": ("run_events", ["executions", "clock", "alerts", "running"]),
     "run_failure_windows": ("run_events", ["seen", "windows"]),
     "change_stream_publish": ("change_log", []),
     "change_stream_consume": ("change_log", ["current", "quarantine"]),
@@ -98,6 +100,25 @@ def test_consumer_stops_at_an_undecodable_record_until_told_otherwise(spark, fol
     assert tuples(tolerant.quarantine.read(), "seq", "payload") == [(2, '{"a')]
 
 
+def test_the_stream_of_a_log_has_only_finished_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr(store, "PARTS_PER_SHELF", 3)
+    log, consumer = ChangeLog(spark, f"{folder}/log"), ChangeConsumer(spark, f"{folder}/out", stop_on_undecodable=False)
+
+    def publish(aspect):
+        log.publish(table(spark, "change_log", [change(1, "{}", aspect=aspect)]), "p")
+
+    publish("first")
+    running = log.read_stream()
+    with stop_at_write("log"), pytest.raises(Stopped):
+        publish("stopped")
+    assert tuples(consumer.catch_up(running), "aspect") == [("first",)]
+    publish("unmarked")
+    Path(log.path, log.live_parts()[-1].folder, "_SUCCESS").unlink()
+    publish("last")
+    assert tuples(consumer.catch_up(log.read_stream()), "aspect") == [("first",), ("last",)]
+    assert consumer.quarantine.live_parts() == []
+
+
 def test_sink_errors_are_raised(spark, odd_dir, folder):
     records = stream_table(spark, odd_dir, "change_log")
     with pytest.raises(StreamingQueryException, match="no_such_codec"):
