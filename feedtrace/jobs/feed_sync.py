@@ -10,14 +10,13 @@ from feedtrace.jobs.result import JobResult, finish
 from feedtrace.operators.feeds import FETCH_ORDER, newest_documents, route_feeds, rss_items, unreadable_documents
 from feedtrace.operators.groups import look_up
 from feedtrace.runtime import cached, run_together, summarize
-from feedtrace.sources.raw import RawDataset
+from feedtrace.sources.raw import FETCH_COLUMNS, RawDataset
 from feedtrace.sources.rss import parse_documents
-from feedtrace.sources.store import KeyedTable
 
 APPEND = "append"
 OVERWRITE = "overwrite"
 
-_FETCH_SCHEMA = "feed_name string, fetched_at timestamp, fetch_id bigint"
+_POSITION = f"struct({', '.join(FETCH_ORDER)})"
 
 
 def sync_feeds(
@@ -31,7 +30,8 @@ def sync_feeds(
 
     ``append`` adds the items of every fetch that the dataset does not hold yet. ``overwrite`` keeps only the newest
     readable document of each feed, in whatever order documents come, and leaves feeds without a new one alone. Either
-    way unreadable documents are quarantined with a reason, and running again changes nothing.
+    way only documents that could change the dataset are parsed, and only their items are written. Those that are
+    unreadable are quarantined with a reason. Running again changes nothing.
 
     ``tables`` limits the sync to the feeds of those raw tables. With a ``dataset`` name, they (or else the article
     models' sources) can afterwards be queried through the session's catalog.
@@ -42,38 +42,33 @@ def sync_feeds(
     if tables is not None:
         documents = route_feeds(documents).where(F.col("table_name").isin(list(tables))).drop("table_name")
 
-    # Each table shows by itself which fetches it holds, so a stop between the two writes needs no repair.
-    done = raw.quarantine.read().select("fetch_id")
+    # The ledger and the quarantine each show which fetches they hold, so a stop between the writes needs no repair.
+    pending = documents.join(raw.quarantine.read(), "fetch_id", "left_anti")
     if mode == APPEND:
-        done = done.union(raw.read().select("fetch_id").distinct())
-    load = _append if mode == APPEND else _refresh
-    with cached(parse_documents(documents.join(done, "fetch_id", "left_anti"))) as parsed:
+        pending = pending.join(raw.fetches(with_retired=True), "fetch_id", "left_anti")
+    else:
+        pending = _beside_newest(pending, raw.fetches(), "left").where(f"newest IS NULL OR {_POSITION} > newest")
+    with cached(parse_documents(pending)) as parsed:
         items = F.coalesce(F.sum(F.size("items")), F.lit(0))
         counts = summarize(parsed, documents=F.count("*"), unreadable=F.count("reason"), items=items)
-        run_together(raw.spark, lambda: load(raw, parsed), lambda: raw.quarantine.append(unreadable_documents(parsed)))
+        loaded, retired = parsed.where(F.isnull("reason")), None
+        if mode == OVERWRITE:
+            loaded = newest_documents(loaded.select(*FETCH_COLUMNS, "items"))
+            retired = _replaced_fetches(raw.fetches(), loaded, documents)
+        writes = [lambda: raw.quarantine.append_if_any(unreadable_documents(parsed))] if counts["unreadable"] else []
+        if counts["documents"] > counts["unreadable"] or (retired is not None and not retired.isEmpty()):
+            writes.append(lambda: raw.commit(rss_items(loaded), loaded, retired))
+        run_together(raw.spark, *writes)
     if dataset is not None:
         raw.expose(dataset, SOURCE_TABLES if tables is None else tables)
     return finish("Feed sync", raw.read(), counts)
 
 
-def _append(raw: RawDataset, parsed: DataFrame) -> None:
-    raw.append(rss_items(parsed))
+def _replaced_fetches(held: DataFrame, loaded: DataFrame, documents: DataFrame) -> DataFrame:
+    """The held fetches older than a readable one of their feed among ``documents``, loaded now or before."""
+    readable = loaded.select(*FETCH_COLUMNS).unionByName(held.join(documents, "fetch_id", "left_semi"))
+    return _beside_newest(held, readable, "inner").where(f"{_POSITION} < newest")
 
 
-def _refresh(raw: RawDataset, parsed: DataFrame) -> None:
-    """Replace the rows of each feed for which ``parsed`` has a readable document no older than what is loaded."""
-    fetch = ("feed_name", *FETCH_ORDER)
-    # A document without items leaves no rows, yet must still outrank an older one that comes later.
-    emptied = KeyedTable(raw.spark, f"{raw.path}/emptied_feeds", _FETCH_SCHEMA, newest_documents)
-    loaded = newest_documents(raw.read().select(*fetch).union(emptied.read().select(*fetch)))
-    chosen = (
-        newest_documents(parsed.where(F.isnull("reason")).select(*fetch, "items"))
-        .join(loaded.select("feed_name", F.struct(*FETCH_ORDER).alias("loaded")), "feed_name", "left")
-        .where(F.isnull("loaded") | (F.struct(*FETCH_ORDER) >= F.col("loaded")))
-    )
-    others = look_up(raw.read(), chosen, ["feed_name"], "left_anti")
-    run_together(
-        raw.spark,
-        lambda: emptied.upsert(chosen.where(F.size("items") == 0)),
-        lambda: raw.replace(others.unionByName(rss_items(chosen))),
-    )
+def _beside_newest(rows: DataFrame, fetches: DataFrame, how: str) -> DataFrame:
+    return look_up(rows, fetches.groupBy("feed_name").agg(F.expr(f"max({_POSITION}) AS newest")), ["feed_name"], how)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from feedtrace.conventions import SOURCE_TABLES
 from feedtrace.functions.text import sql_name
-from feedtrace.runtime import full_path, list_paths
-from feedtrace.sources.store import StoredTable
+from feedtrace.runtime import full_path, list_paths, union_all
+from feedtrace.sources.store import Part, StoredTable
 from feedtrace.sources.tables import SCHEMAS
 from feedtrace.sources.warehouse import create_dataset, materialize_view
 
@@ -17,12 +17,19 @@ ITEM_FIELDS = """
     item_no int, guid string, title string, author string, link string, published string, description string,
     categories array<string>"""
 QUARANTINE_SCHEMA = f"{SCHEMAS['feed_docs']}, reason string"
+FETCH_COLUMNS = ("fetch_id", "feed_name", "fetched_at")
 
 _PLAIN_NAME = "[a-z0-9_]{1,100}"
+# Partitions with one row per fetch. No table's folder can have such a name.
+_LOADED, _RETIRED = "loaded-fetches", "retired-fetches"
 
 
 class RawDataset:
-    """The raw tables under ``path``. They are partitions of one stored table, so a sync commits to all at once."""
+    """The raw tables under ``path``.
+
+    They are partitions of one stored table, as is a ledger of the fetches loaded and retired, so a sync commits to
+    all at once. The items of a retired fetch are left out on reading, and dropped when their part is next folded.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -31,19 +38,28 @@ class RawDataset:
         columns = f"fetch_id bigint, feed_name string, fetched_at timestamp, table_name string, {ITEM_FIELDS}"
         self._tables = StoredTable(spark, f"{path}/tables", f"{columns}, raw_table string", ["raw_table"])
 
-    def append(self, items: DataFrame) -> None:
-        """Add each item to the table that its ``table_name`` names, creating tables as needed."""
-        self._tables.append(items.withColumn("raw_table", _folder_name(F.col("table_name"))))
+    def commit(self, items: DataFrame, loaded: DataFrame, retired: DataFrame | None = None) -> None:
+        """Add the ``items`` of the ``loaded`` fetches to the tables they name, and withdraw the ``retired`` fetches."""
+        rows = [items.withColumn("raw_table", _folder_name(F.col("table_name")))]
+        for name, fetches in {_LOADED: loaded, _RETIRED: retired}.items():
+            if fetches is not None:
+                rows.append(fetches.select(*FETCH_COLUMNS, F.lit(name).alias("raw_table")))
+        self._tables.append(union_all(rows))
+        self._tables.fold(_compacted)
 
-    def replace(self, items: DataFrame) -> None:
-        """Make ``items`` the whole content of the dataset."""
-        self._tables.replace(items.withColumn("raw_table", _folder_name(F.col("table_name"))))
+    def fetches(self, with_retired: bool = False) -> DataFrame:
+        """The ``FETCH_COLUMNS`` of each fetch that the dataset holds, or has ever held, even one without items."""
+        stored = self._tables.read()
+        loaded = _partition(stored, _LOADED).select(*FETCH_COLUMNS)
+        return loaded if with_retired else loaded.join(_partition(stored, _RETIRED), "fetch_id", "left_anti")
 
     def read(self, table_name: str | None = None) -> DataFrame:
         """One raw table, or all of them stacked."""
-        items = self._tables.read()
-        if table_name is not None:
-            items = items.where(F.col("raw_table") == _folder_name(F.lit(table_name)))
+        parts = self._tables.live_parts()
+        stored = self._tables.read_parts(parts)
+        items = _items(stored) if table_name is None else _partition(stored, _folder_name(F.lit(table_name)))
+        if self._source(parts, _RETIRED):
+            items = items.join(_partition(stored, _RETIRED), "fetch_id", "left_anti")
         return items.drop("raw_table")
 
     def expose(self, dataset: str, table_names: Sequence[str] = SOURCE_TABLES) -> None:
@@ -51,16 +67,37 @@ class RawDataset:
         if odd_names := [name for name in table_names if not re.fullmatch(_PLAIN_NAME, name)]:
             raise ValueError(f"Only lowercase letters, digits and _ can name a view, unlike in {odd_names}.")
         create_dataset(self.spark, dataset, self.path)
-        parts = "{" + ",".join(part.folder for part in self._tables.live_parts()) + "}"
-        fields = self._tables.schema.fields[:-1]
+        parts, fields = self._tables.live_parts(), self._tables.schema.fields[:-1]
         no_rows = ", ".join(f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+        not_retired = f" ANTI JOIN {retired} USING (fetch_id)" if (retired := self._source(parts, _RETIRED)) else ""
         for name in table_names:
-            pattern = f"{parts}/raw_table={name}"
-            folders = list_paths(self.spark, self._tables.path, pattern)
-            source = folders[0] if len(folders) == 1 else full_path(self.spark, f"{self._tables.path}/{pattern}")
-            query = f"SELECT * FROM parquet.{sql_name(source)}" if folders else f"SELECT {no_rows} WHERE false"
+            source = self._source(parts, name)
+            query = f"SELECT * FROM {source}{not_retired}" if source else f"SELECT {no_rows} WHERE false"
             materialize_view(self.spark, dataset, name, query)
 
+    def _source(self, parts: Sequence[Part], partition: str) -> str | None:
+        """How SQL names the files of one partition in the given parts, if there are any."""
+        pattern = "{" + ",".join(part.folder for part in parts) + "}/raw_table=" + partition
+        if not (folders := list_paths(self.spark, self._tables.path, pattern)):
+            return None
+        source = folders[0] if len(folders) == 1 else full_path(self.spark, f"{self._tables.path}/{pattern}")
+        return f"parquet.{sql_name(source)}"
+
+
+def _partition(stored: DataFrame, name: Column | str) -> DataFrame:
+    return stored.where(F.col("raw_table") == name)
+
+
+def _items(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("raw_table").isin(_LOADED, _RETIRED))
+
+
+def _compacted(stored: DataFrame) -> DataFrame:
+    """Some parts without their retired items. A fetch from an older part must stay marked as retired."""
+    loaded, retired = _partition(stored, _LOADED), _partition(stored, _RETIRED)
+    live_items = _items(stored).join(retired, "fetch_id", "left_anti")
+    return union_all([live_items, loaded, retired.join(loaded, "fetch_id", "left_anti")])
+
 
 def _folder_name(table_name: Column) -> Column:
     """Table names come from the data; one that a file system might refuse is stored under its hash."""

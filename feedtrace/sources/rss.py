@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import or_empty
 from feedtrace.functions.text import empty_to_null, strip
+from feedtrace.functions.xml import PROLOG, TAG_MARK, expand_entities, mark_tags, without_marked_tags
 
-# Every child is declared as a list, so that a repeated child is seen and the first can be taken.
-ITEM_SCHEMA = """struct<
-    guid: array<string>, title: array<string>, link: array<string>, pubDate: array<string>,
-    author: array<string>, `dc:creator`: array<string>, description: array<string>, category: array<string>>"""
+ITEM_CHILDREN = ("guid", "title", "link", "pubDate", "author", "dc:creator", "description", "category")
+
+# Every element is declared as a list, so that a repeated one is seen and the first can be taken.
+_ITEM_SCHEMA = "struct<" + ", ".join(f"`{TAG_MARK}{name}`: array<string>" for name in ITEM_CHILDREN) + ">"
+_ROOT, _CHANNEL, _ITEM = (TAG_MARK + name for name in ("rss", "channel", "item"))
 
 # Spark neither checks the name of the root element nor reads past its end. The document is therefore put inside
 # a frame element, where a foreign or second root, stray text and a missing end marker all show up as fields.
 _FRAME_SCHEMA = f"""
-    rss array<struct<channel: array<struct<item: array<{ITEM_SCHEMA}>>>>>,
+    {_ROOT} array<struct<{_CHANNEL}: array<struct<{_ITEM}: array<{_ITEM_SCHEMA}>>>>>,
     frame_end string, other_element string, stray_text string, malformed string"""
 _OPTIONS = {
     "excludeAttribute": "true",
@@ -23,29 +25,31 @@ _OPTIONS = {
     "valueTag": "stray_text",
     "columnNameOfCorruptRecord": "malformed",
 }
-_PROLOG = r"(?s)\A\x{FEFF}?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+"
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Replace each fetched document's ``xml`` by its ``items``, or else keep it and give the ``reason``.
 
     A document is readable if it is well-formed with root ``rss``. For any other the reason is ``empty``,
-    ``malformed`` or ``not_rss``, and there are no items.
+    ``malformed`` or ``not_rss``, and there are no items. Element names match exactly, whatever the session's settings,
+    and a child's text includes that of the elements nested in it.
 
-    Entities that a document defines for itself are not expanded, which shuts out entity-expansion attacks; using one
-    makes the document malformed. Below the root, element names match as the session matches column names, so by
-    default the common misspelling ``pubdate`` is read too.
+    Entities that a document defines for itself are expanded. One that needs an external entity, or whose entities
+    would blow it up, is refused with the reason ``unsafe_entity``.
     """
-    framed = F.concat(F.regexp_replace("xml", _PROLOG, "$0<frame>"), F.lit("<frame_end/></frame>"))
-    # A generator keeps later filters from copying the parse into their conditions.
-    parsed = documents.select("*", F.inline(F.array(F.from_xml(framed, _FRAME_SCHEMA, _OPTIONS))))
+    # Generators keep later filters and columns from copying these steps into their own expressions.
+    expanded = documents.select("*", F.explode(F.array(expand_entities(F.col("xml")))).alias("expanded"))
+    marked = mark_tags(F.col("expanded"), ("rss", "channel", "item", *ITEM_CHILDREN))
+    framed = F.concat(F.regexp_replace(marked, PROLOG, "$0<frame>"), F.lit("<frame_end/></frame>"))
+    parsed = expanded.select("*", F.inline(F.array(F.from_xml(framed, _FRAME_SCHEMA, _OPTIONS))))
     reason = (
         F.when(F.col("xml").isNull() | (F.col("xml") == ""), "empty")
+        .when(F.isnull("expanded"), "unsafe_entity")
         .when(F.expr("malformed IS NOT NULL OR frame_end IS NULL OR stray_text IS NOT NULL"), "malformed")
-        .when(~F.col("xml").rlike(_PROLOG + r"<rss[\s/>]"), "not_rss")
-        .when((F.size("rss") > 1) | F.col("other_element").isNotNull(), "malformed")
+        .when(~F.col("xml").rlike(PROLOG + r"<rss[\s/>]"), "not_rss")
+        .when((F.size(_ROOT) > 1) | F.col("other_element").isNotNull(), "malformed")
     )
-    elements = F.flatten(F.array_compact(F.col("rss")[0]["channel"]["item"]))
+    elements = F.flatten(F.array_compact(F.col(_ROOT)[0][_CHANNEL][_ITEM]))
     items = or_empty(F.when(F.col("reason").isNull(), F.transform(elements, _item)))
     return (
         parsed.withColumn("reason", reason)
@@ -56,7 +60,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 def _item(element: Column, index: Column) -> Column:
     def child(name: str) -> Column:
-        return empty_to_null(strip(F.get(element[name], 0)))
+        return empty_to_null(_text(F.get(element[TAG_MARK + name], 0)))
 
     return F.struct(
         (index + 1).alias("item_no"),
@@ -66,10 +70,14 @@ def _item(element: Column, index: Column) -> Column:
         child("link").alias("link"),
         child("pubDate").alias("published"),
         child("description").alias("description"),
-        F.array_remove(F.transform(or_empty(element["category"]), strip), "").alias("categories"),
+        F.array_remove(F.transform(or_empty(element[TAG_MARK + "category"]), _text), "").alias("categories"),
     )
 
 
+def _text(content: Column) -> Column:
+    return strip(without_marked_tags(content))
+
+
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """UTF-8 documents saved as ``<path>/<feed name>/<any name>``, in the layout of ``feed_docs``.
 

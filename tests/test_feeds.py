@@ -10,9 +10,10 @@ import pytest
 from feedtrace.conventions import ARTICLE_TABLES, NULL_KEY_TEXT
 from feedtrace.jobs.feed_sync import sync_feeds
 from feedtrace.plans import articles, feeds
+from feedtrace.sources import store
 from feedtrace.sources.raw import RawDataset
 from feedtrace.sources.rss import parse_documents, read_feed_files
-from tests.support import Stopped, assert_same_rows, at, dicts, read_rows, rss, stop_at_write, table, tuples
+from tests.support import Stopped, assert_same_rows, at, dicts, read_rows, rss, settings, stop_at_write, table, tuples
 
 ITEM = ("guid", "title", "author", "link", "published")
 
@@ -24,12 +25,15 @@ def items_in(xml):
     except ElementTree.ParseError:
         return None
 
+    def text_in(element):
+        return "".join(element.itertext()).strip(" \t\r\n")
+
     def child(item, tag):
-        return (item.findtext(tag) or "").strip(" \t\r\n") or None
+        return next(map(text_in, item.findall(tag)), None) or None
 
     def read(item):
         texts = {name: child(item, name) for name in ("guid", "title", "link", "description")}
-        categories = [(element.text or "").strip(" \t\r\n") for element in item.findall("category")]
+        categories = map(text_in, item.findall("category"))
         return texts | {
             "author": child(item, "author") or child(item, "{*}creator"),
             "published": child(item, "pubDate"),
@@ -140,6 +144,7 @@ def test_article_upsert(spark, data_dir):
 
 def test_reasons_for_unreadable_documents(spark):
     good = rss("g")
+    tenfold = "".join(f'<!ENTITY e{number + 1} "{f"&e{number};" * 10}">' for number in range(9))
     cases = [
         (None, "empty"),
         ("", "empty"),
@@ -147,7 +152,15 @@ def test_reasons_for_unreadable_documents(spark):
         (good + good, "malformed"),
         (good + "</frame>", "malformed"),
         (' <?xml version="1.0"?>' + good, "malformed"),
-        ('<!DOCTYPE rss [<!ENTITY e "expanded">]>' + rss("&e;"), "malformed"),
+        ('<!DOCTYPE rss [<!ENTITY e "expanded">]>' + rss("&e;"), None),
+        ('<!DOCTYPE rss [<!ENTITY e "expanded">]>' + rss("&other;"), "malformed"),
+        ('<!DOCTYPE rss [<!ENTITY e SYSTEM "file:///made/up">]>' + rss("&e;"), "unsafe_entity"),
+        ('<!DOCTYPE rss [<!ENTITY e SYSTEM "file:///made/up">]>' + good, None),
+        ('<!DOCTYPE rss [<!ENTITY e "x&e;">]>' + rss("&e;"), "unsafe_entity"),
+        (f'<!DOCTYPE rss [<!ENTITY e0 "{"ha" * 500}">{tenfold}]>' + rss("&e9;"), "unsafe_entity"),
+        (rss("<b>unclosed"), "malformed"),
+        (rss("<1>digit</1>"), "malformed"),
+        (good.replace("</title>", "</Title>"), "malformed"),
         ("Service unavailable", "malformed"),
         ("<html><body>Busy</body></html>", "not_rss"),
         (f"<feed>{good}</feed>", "not_rss"),
@@ -159,6 +172,25 @@ def test_reasons_for_unreadable_documents(spark):
     assert tuples(parsed, "fetch_id", "reason") == [(number, reason) for number, (_, reason) in enumerate(cases)]
 
 
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_names_match_exactly_and_text_is_decoded_in_full(spark, case_sensitive):
+    entities = """<!DOCTYPE rss [<!-- <!ENTITY a "no"> ] --><!ENTITY a "first"><!ENTITY a "second">
+        <!ENTITY b '&a; &amp; "&#38;#60;]>'><!ENTITY t "<title>whole</title>">]>"""
+    cases = {
+        "<item><Title>wrong</Title><title>right</title></item>": ["right"],
+        "<Item><title>wrong</title></Item><item><TITLE>wrong</TITLE></item>": [None],
+        "<item><title>a <b k='>'>b<br/><title>&lt;i&gt;</title></b> c</title></item>": ["a b<i> c"],
+        "<item><title><b>a</b> <i>b</i></title><link>l</link></item><item><title><b/></title></item>": ["a b", None],
+        "<item><title>a<!-- <b> --><![CDATA[<Title>&a;</b>]]><?p <q>?>z</title></item>": ["a<Title>&a;</b>z"],
+        '<item><title k="&b;">&b;</title></item><item>&t;</item>': ['first & "<]>', "whole"],
+    }
+    texts = [f"{entities}<rss><channel>{items}</channel></rss>" for items in cases]
+    with settings(spark, {"spark.sql.caseSensitive": case_sensitive}):
+        parsed = dicts(parse_documents(table(spark, "feed_docs", [fetch(*row) for row in enumerate(texts)])))
+    assert [[item["title"] for item in row["items"]] for row in parsed] == list(cases.values())
+    assert [[item["title"] for item in items_in(text)] for text in texts] == list(cases.values())
+
+
 def test_a_long_archive_is_read_whole(spark):
     guids = [f"g{number}" for number in range(20_000)]
     (row,) = dicts(parse_documents(table(spark, "feed_docs", [fetch(1, rss(*guids))])))
@@ -215,6 +247,28 @@ def test_overwrite_after_append_leaves_other_feeds_alone(spark, folder):
     assert tuples(result.rows, "guid") == [("b",), ("c",), ("d",), ("e",)]
 
 
+def test_a_refresh_parses_and_writes_only_what_is_new(spark, folder, monkeypatch):
+    monkeypatch.setattr(store, "PARTS_PER_FOLD", 3)
+    documents = [fetch(1, rss("a"), "x-newest"), fetch(2, rss("b"), "x-frontpage"), fetch(3, rss("c"), "y-newest")]
+
+    def sync(*more):
+        documents.extend(more)
+        before = set(Path(folder).rglob("*.parquet"))
+        result = sync_feeds(table(spark, "feed_docs", documents), folder, "overwrite", dataset="refreshed_raw")
+        return result, [str(path) for path in set(Path(folder).rglob("*.parquet")) - before]
+
+    sync()
+    result, written = sync()
+    assert (result.report["documents"], written) == (0, [])
+    result, written = sync(fetch(4, rss("d"), "x-newest", 1))
+    assert result.report["documents"] == 1
+    assert tuples(spark.read.parquet(*written).where("item_no > 0"), "guid") == [("d",)]
+    assert tuples(spark.table("refreshed_raw.newest_items"), "guid") == [("c",), ("d",)]
+    for number, feed in enumerate(("x-newest", "x-newest", "y-newest", "x-newest"), 5):
+        result, _ = sync(fetch(number, rss(number), feed, number))
+    assert tuples(result.rows, "guid") == [("7",), ("8",), ("b",)]
+
+
 def test_unknown_mode_is_refused(spark, folder):
     with pytest.raises(ValueError, match="sync mode"):
         sync_feeds(table(spark, "feed_docs", []), folder, "merge")
