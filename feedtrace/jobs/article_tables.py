@@ -1,6 +1,6 @@
 """Keep article tables up to date without rebuilding them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -19,6 +19,7 @@ from feedtrace.operators.articles import (
     stage_articles,
 )
 from feedtrace.operators.groups import merge_outcomes
+from feedtrace.runtime import cached, union_all
 from feedtrace.sources.store import KeyedTable, StoredTable
 
 
@@ -43,17 +44,49 @@ def incremental_article_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def apply_increment(table: StoredTable, raw_items: DataFrame, increment_no: int) -> None:
-    """Append the distinct article rows of ``raw_items`` that the table lacks. A finished increment is skipped."""
-    row = F.struct(*CONTENT_COLUMNS).alias("row")
-    offered = stage_articles(article_items(raw_items)).select(row).distinct()
-    lacking = keyed_articles(offered.join(table.read().select(row), "row", "left_anti").select("row.*"))
-    table.append(lacking.withColumn("increment_no", F.lit(increment_no)), f"increment-{increment_no}")
+    """Append the distinct article rows of ``raw_items`` that the table lacks. Applying them again adds nothing."""
+    if table.read_labelled(_label(increment_no)) is None:
+        table.append(_lacking(table, {increment_no: raw_items}), _label(increment_no))
+    else:
+        _catch_up(table, {increment_no: raw_items})
 
 
 def backfill_articles(table: StoredTable, raw_items: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    """Apply the raw rows in increments that end at each cut-off and after the last, resuming where a run stopped."""
-    extracted_at = F.col("extracted_at")
-    for increment_no, (start, end) in enumerate(pairwise([None, *sorted(cutoffs), None]), 1):
-        increment = raw_items.where(extracted_at >= F.lit(start)) if start else raw_items
-        apply_increment(table, increment.where(extracted_at < F.lit(end)) if end else increment, increment_no)
+    """Apply the raw rows in increments that end at each cut-off and after the last, and return the table.
+
+    A stopped run resumes at its first unfinished increment. The finished ones are gone over once more, together, so
+    that rows which have landed in them since are added too, however late.
+    """
+    extracted_at, bounds = F.col("extracted_at"), [None, *sorted(cutoffs), None]
+
+    def between(start: datetime | None, end: datetime | None) -> DataFrame:
+        rows = raw_items.where(extracted_at >= F.lit(start)) if start else raw_items
+        return rows.where(extracted_at < F.lit(end)) if end else rows
+
+    increments = {number: between(*period) for number, period in enumerate(pairwise(bounds), 1)}
+    finished = {number: rows for number, rows in increments.items() if table.read_labelled(_label(number)) is not None}
+    if finished:
+        _catch_up(table, finished)
+    for number in sorted(increments.keys() - finished.keys()):
+        apply_increment(table, increments[number], number)
     return table.read()
+
+
+def _label(increment_no: int) -> str:
+    return f"increment-{increment_no}"
+
+
+def _catch_up(table: StoredTable, increments: Mapping[int, DataFrame]) -> None:
+    with cached(_lacking(table, increments)) as late:
+        table.append_if_any(late)
+
+
+def _lacking(table: StoredTable, increments: Mapping[int, DataFrame]) -> DataFrame:
+    """The article rows that the table lacks, each with the first of the numbered increments that has it."""
+    row = F.struct(*CONTENT_COLUMNS).alias("row")
+    offered = union_all(
+        stage_articles(article_items(raw_items)).select(row, F.lit(number).alias("increment_no"))
+        for number, raw_items in increments.items()
+    )
+    firsts = offered.groupBy("row").agg(F.min("increment_no").alias("increment_no"))
+    return keyed_articles(firsts.join(table.read().select(row), "row", "left_anti").select("row.*", "increment_no"))

@@ -1,11 +1,8 @@
 """The whole run: sync the feeds, build and check the article table, then publish what was built and how."""
 
-import json
-from collections.abc import Callable
-from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.conventions import SOURCE_TABLES
@@ -13,47 +10,15 @@ from feedtrace.jobs.article_package import BuildTarget
 from feedtrace.jobs.feed_sync import APPEND, sync_feeds
 from feedtrace.jobs.model_build import build_models, publish_build
 from feedtrace.jobs.result import JobResult, finish
+from feedtrace.jobs.steps import StepLog
 from feedtrace.jobs.sync_lineage import ingest_sync_lineage
 from feedtrace.operators.articles import ARTICLE_SCHEMA, DIM_MODEL
-from feedtrace.runtime import literal_rows
 from feedtrace.sources.change_log import ChangeLog
 from feedtrace.sources.raw import RawDataset
 from feedtrace.sources.snapshots import LoaderSnapshot
 from feedtrace.sources.store import StoredTable
 
 
-class StepLog:
-    """The outcome of every attempt at a step of a run: ``success``, ``failed`` or ``skipped``, with details as JSON."""
-
-    SCHEMA = "run_id string, step string, status string, detail string, finished_at timestamp"
-
-    def __init__(self, spark: SparkSession, path: str, run_id: str):
-        self.table = StoredTable(spark, path, self.SCHEMA)
-        self.run_id = run_id
-
-    def once(self, step: str, action: Callable[[str], dict[str, Any]]) -> dict[str, Any]:
-        """Run ``action`` unless this run has done the step before; either way return the step's report.
-
-        The action gets a label for its appends that is the same on every attempt.
-        """
-        label = f"{self.run_id}-{step}"
-        if (earlier := self.table.read_labelled(label)) is not None:
-            return json.loads(earlier.first().detail)
-        try:
-            report = action(label)
-        except Exception as error:
-            self.record([step], "failed", {"error": str(error)})
-            raise
-        self.record([step], "success", report, label)
-        return report
-
-    def record(self, steps: list[str], status: str, detail: dict[str, Any], label: str = "") -> None:
-        """Note the same outcome for the given steps."""
-        outcome = {"run_id": self.run_id, "status": status, "detail": json.dumps(detail)}
-        rows = [outcome | {"step": step, "finished_at": datetime.now(UTC)} for step in steps]
-        self.table.append(literal_rows(self.table.spark, rows, self.SCHEMA), label)
-
-
 def run_feeds_to_articles(
     documents: DataFrame,
     bindings: DataFrame,
@@ -61,14 +26,15 @@ def run_feeds_to_articles(
     target: BuildTarget,
     output: str,
     log: ChangeLog,
-    run_id: str,
+    run_id: str | None = None,
     mode: str = APPEND,
 ) -> JobResult:
     """Do all steps in order and return the article table, with ``checks_passed`` in every row.
 
     A step that raises ends the run, so models are built only on complete raw tables. Nothing is published unless every
-    check passes. Calling again with the same ``run_id`` resumes at the first step that has not succeeded. Under
-    ``output`` lie ``raw``, ``models``, ``sync_lineage`` and the table ``steps``.
+    check passes. Calling again with the same ``run_id`` resumes at the first step that has not succeeded. Without an
+    id, a call resumes the last such run if that is unfinished, and otherwise starts a new one. Under ``output`` lie
+    ``raw``, ``models``, ``sync_lineage`` and the table ``steps``.
     """
     spark = documents.sparkSession
     raw, models = f"{output}/raw", f"{output}/models"
@@ -94,7 +60,8 @@ def run_feeds_to_articles(
         report |= {step: steps.once(step, action) for step, action in publishing.items()}
     else:
         steps.record(list(publishing), "skipped", {"reason": "checks failed"})
+    steps.close()
 
     articles = StoredTable(spark, f"{models}/{DIM_MODEL}", ARTICLE_SCHEMA).read()
     report["checks_passed"] = passed
-    return finish(f"Run {run_id}", articles.withColumn("checks_passed", F.lit(passed)), report)
+    return finish(f"Run {steps.run_id}", articles.withColumn("checks_passed", F.lit(passed)), report)

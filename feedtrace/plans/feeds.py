@@ -17,7 +17,11 @@ _ITEM = ("guid", "title", "author", "link", "published")
 
 
 def feeds_to_articles_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, change_log: str | None = None, run_id: str = "manual"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    change_log: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Sync three feeds, build and check the article table, and publish its lineage if every check passes."""
     output = output_folder(spark, output)
