@@ -7,6 +7,7 @@ checkpoint, so the plan stays short and a lost executor costs one pass at most.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from feedtrace.runtime import across_cores, checkpoint, checkpoint_table, summar
 
 STEPS_PER_PASS = 4
 BROADCAST_BYTES = 32 << 20
-HUB_EDGES = 10_000
+HUB_EDGES = 128
+HUB_LANES = 8
 
 # A sketch is exact up to 2**10 vertices and has a standard error of about 3% beyond.
 REACH_SKETCH_BITS = 10
@@ -29,26 +31,25 @@ class Spread:
     """How a ``value`` travels along edges.
 
     ``combine`` aggregates the values that meet at a vertex and must not mind repeats. ``advance`` is what becomes of
-    a value on crossing an edge, and ``gauge`` is what is compared to see whether a value has changed.
+    a value on crossing an edge.
     """
 
     combine: Callable[[Column], Column]
     advance: Callable[[Column], Column] = lambda value: value
-    gauge: Callable[[Column], Column] = lambda value: value
 
     def merge_arrivals(self) -> list[Column]:
         """Aggregates for a vertex's new ``value``, and ``is_news``: whether the rows marked ``arrives`` changed it."""
         value = F.col("value")
         now, before = self.combine(value), self.combine(F.when(~F.col("arrives"), value))
-        return [now.alias("value"), (~self.gauge(now).eqNullSafe(self.gauge(before))).alias("is_news")]
+        return [now.alias("value"), (~now.eqNullSafe(before)).alias("is_news")]
 
 
 class Graph:
     """Distinct edges from ``src`` to ``dst``, stored once for repeated joins. Vertices may be of any orderable type.
 
     The edges are measured, and broadcast if they fit in ``BROADCAST_BYTES`` and the session allows broadcasts.
-    Otherwise they are joined by shuffling, and those of a hub, a vertex with more than ``hub_edges`` of them, are cut
-    into shards that different tasks follow.
+    Otherwise they are joined by shuffling. At a hub, a vertex with more than ``hub_edges`` of them, the edges are cut
+    into shards and the rows that stand there into ``HUB_LANES`` lanes, and each shard meets each lane separately.
     """
 
     def __init__(self, edges: DataFrame, hub_edges: int = HUB_EDGES):
@@ -58,24 +59,22 @@ class Graph:
         may_broadcast = not edges.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         self.size = measured["size"]
         self.is_broadcast = may_broadcast and measured["bytes"] <= BROADCAST_BYTES
-
-        self._outgoing = self.edges.withColumnRenamed("src", "vertex")
-        self._hubs = None
-        if self.is_broadcast:
-            self._outgoing = F.broadcast(self._outgoing)
-        elif self.size > hub_edges:
-            self._shard_hubs(hub_edges)
-
-    def _shard_hubs(self, hub_edges: int) -> None:
-        shards = self._outgoing.groupBy("vertex").agg(F.ceil(F.count("*") / hub_edges).alias("shards"))
-        hubs = checkpoint_table(shards.where("shards > 1"))
-        if not hubs.isEmpty():
-            self._hubs = hubs
-            self._outgoing = checkpoint_table(self._with_shard(self._outgoing, "pmod(xxhash64(dst), shards)"))
-
-    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
-        sized = rows.join(self._hubs, "vertex", "left").fillna({"shards": 1})
-        return sized.withColumn("shard", F.expr(shard)).drop("shards")
+        self.hub_edges = hub_edges
+        outgoing = self.edges.withColumnRenamed("src", "vertex")
+        self._outgoing = F.broadcast(outgoing) if self.is_broadcast else outgoing
+
+    @cached_property
+    def _sharding(self) -> tuple[DataFrame, DataFrame] | None:
+        """The number of ``shards`` of each hub and the edges under their ``shard`` and ``lane``, if any need that."""
+        if self.is_broadcast or self.size <= self.hub_edges:
+            return None
+        shards = self._outgoing.groupBy("vertex").agg(F.ceil(F.count("*") / self.hub_edges).alias("shards"))
+        if (hubs := checkpoint_table(shards.where("shards > 1"))).isEmpty():
+            return None
+        edges = self._outgoing.join(hubs, "vertex", "left").fillna({"shards": 1})
+        lanes = f"explode(sequence(0L, if(shards > 1, {HUB_LANES - 1}, 0))) AS lane"
+        sharded = edges.selectExpr("*", "pmod(xxhash64(dst), shards) AS shard", lanes)
+        return hubs, checkpoint_table(sharded.drop("shards"))
 
     def vertices(self) -> DataFrame:
         """Every ``vertex`` at either end of an edge."""
@@ -83,12 +82,16 @@ class Graph:
 
     def step(self, rows: DataFrame) -> DataFrame:
         """Copy each row along every edge that leaves its ``vertex``, adding any further columns of the edge."""
-        if self._hubs is None:
+        if self._sharding is None:
             joined = rows.join(self._outgoing, "vertex")
         else:
-            copies = self._with_shard(rows, "explode(sequence(0, shards - 1))")
-            joined = copies.join(self._outgoing, ["vertex", "shard"])
-        return joined.drop("vertex", "shard").withColumnRenamed("dst", "vertex")
+            (hubs, edges), own = self._sharding, F.xxhash64(*rows.columns)
+            # The lookup gathers all rows of a hub, so they are scattered again before they are copied to its shards.
+            placed = rows.join(hubs, "vertex", "left").fillna({"shards": 1}).repartition(own)
+            placed = placed.withColumn("lane", F.when(F.col("shards") > 1, F.pmod(own, HUB_LANES)).otherwise(0))
+            copies = placed.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+            joined = copies.join(edges, ["vertex", "shard", "lane"])
+        return joined.drop("vertex", "shards", "shard", "lane").withColumnRenamed("dst", "vertex")
 
     def spread(
         self, seeds: DataFrame, rule: Spread, max_steps: float = math.inf, together: Sequence[str] = ()
@@ -159,16 +162,42 @@ def reverse(edges: DataFrame) -> DataFrame:
 
 def reach(graph: Graph, starts: DataFrame, max_depth: float = math.inf) -> DataFrame:
     """For each ``start`` in the one column of ``starts``, every ``vertex`` that it reaches and the least ``depth``."""
+    if not graph.is_broadcast:
+        return _reach_by_number(graph, starts.toDF("vertex"), max_depth)
     seeds = starts.toDF("start").selectExpr("start", "start AS vertex", "0 AS value")
     return graph.spread(seeds, _LEAST_DEPTH, max_depth, together=["start"]).withColumnRenamed("value", "depth")
 
 
+def _reach_by_number(named: Graph, starts: DataFrame, max_depth: float) -> DataFrame:
+    """:func:`reach` where every step shuffles: rows carry numbers for names, and a pass stores only its new pairs."""
+    vertices = named.vertices().union(starts).distinct()
+    numbers = checkpoint_table(vertices.select("vertex", F.monotonically_increasing_id()).toDF("name", "id"))
+
+    def translate(rows: DataFrame, columns: Sequence[str], given: str, wanted: str) -> DataFrame:
+        for column in columns:
+            table = numbers.select(F.col(given).alias(column), wanted)
+            rows = rows.join(table, column).drop(column).withColumnRenamed(wanted, column)
+        return rows
+
+    graph = Graph(translate(named.edges.select("src", "dst"), ["src", "dst"], "name", "id"), named.hub_edges)
+    seeds = translate(starts.distinct(), ["vertex"], "name", "id").selectExpr("vertex AS start", "vertex", "0 AS depth")
+    found, depth, pair = [checkpoint_table(seeds)], 0, ["start", "vertex"]
+    while depth < max_depth and not (wave := found[-1].where(F.col("depth") == depth)).isEmpty():
+        visited, waves = union_all(found).select(*pair), []
+        for depth in range(depth + 1, min(depth + STEPS_PER_PASS, max_depth) + 1):
+            wave = graph.step(wave.select(*pair)).select(*pair).distinct().join(visited, pair, "left_anti")
+            waves.append(wave.withColumn("depth", F.lit(depth)))
+        found.append(checkpoint_table(union_all(waves).groupBy(*pair).agg(F.min("depth").alias("depth"))))
+    return translate(union_all(found), pair, "id", "name").select(*pair, "depth")
+
+
 def closure(graph: Graph, seeds: DataFrame, max_depth: float = math.inf) -> DataFrame:
-    """Each ``vertex`` reachable from the seeds with its least ``depth``, 0 for the seeds themselves.
+    """Each ``vertex`` reachable from the seeds with its least ``depth``. Seeds start at 0 unless they have a depth.
 
-    Columns of ``seeds`` besides ``vertex`` name the search; seeds that agree in them search as one.
+    Other columns of ``seeds`` name the search; seeds that agree in them search as one.
     """
-    depths = graph.spread(seeds.withColumn("value", F.lit(0)), _LEAST_DEPTH, max_depth)
+    start = F.col("depth") if "depth" in seeds.columns else F.lit(0)
+    depths = graph.spread(seeds.withColumn("value", start).drop("depth"), _LEAST_DEPTH, max_depth)
     return depths.withColumnRenamed("value", "depth")
 
 
@@ -193,10 +222,11 @@ def nearest_seeds(graph: Graph, seeds: DataFrame) -> DataFrame:
 def reach_estimates(graph: Graph) -> DataFrame:
     """For each ``vertex``, about how many other vertices can reach it.
 
-    Vertices pass on fixed-size sketches of who reaches them, as in HyperANF, so no pair is ever listed.
+    Vertices pass on fixed-size sketches of who reaches them, as in HyperANF, so no pair is ever listed. The search
+    ends when no sketch changes any more.
     """
     own = graph.vertices().groupBy("vertex").agg(F.theta_sketch_agg(F.xxhash64("vertex"), REACH_SKETCH_BITS))
-    rule = Spread(lambda sketch: F.theta_union_agg(sketch, REACH_SKETCH_BITS), gauge=F.theta_sketch_estimate)
+    rule = Spread(lambda sketch: F.theta_union_agg(sketch, REACH_SKETCH_BITS))
     sketches = graph.spread(own.toDF("vertex", "value"), rule)
     return sketches.select("vertex", (F.theta_sketch_estimate("value") - 1).alias("reached_by"))
 

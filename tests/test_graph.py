@@ -1,7 +1,7 @@
 """The graph algorithms against plain searches, on graphs with long chains, nested cycles, diamonds and hubs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
@@ -104,6 +104,36 @@ def test_hubs_are_followed_in_shards(spark):
     assert_same_rows(tuples(result, "start", "vertex", "depth"), rows)
 
 
+def test_many_searches_through_one_hub_spread_over_tasks(spark):
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        hub = Graph(frame(spark, [(0, dst) for dst in range(1, 1001)]))
+        moved = hub.step(vertex_rows(spark, [0], "explode(sequence(1, 500)) AS start"))
+        loads = [load for _, load in tuples(moved.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(loads) == 500 * 1000 and max(loads) < sum(loads) / 3
+
+
+def test_shuffled_reach_keeps_to_a_depth_limit(spark):
+    with settings(spark, NO_BROADCASTS):
+        result = graph.reach(Graph(frame(spark, ring(0, 20))), vertex_rows(spark, [0]), max_depth=6)
+        assert tuples(result, "vertex", "depth") == [(depth, depth) for depth in range(7)]
+
+
+def test_rank(spark, edges):
+    scores = dict.fromkeys({vertex for edge in edges for vertex in edge}, 1.0)
+    degrees = Counter(src for src, _ in edges)
+    for _ in range(9):
+        before, scores = scores, dict.fromkeys(scores, 0.15)
+        for src, dst in edges:
+            scores[dst] += 0.85 * before[src] / degrees[src]
+    assert_same_rows(tuples(graph.page_rank(frame(spark, edges), 9)), scores.items())
+
+
+def test_reach_estimates(spark, edges):
+    reached = Counter(vertex for depths in distances(edges).values() for vertex in depths)
+    expected = [(vertex, count - 1) for vertex, count in reached.items()]
+    assert_same_rows(tuples(graph.reach_estimates(Graph(frame(spark, edges)))), expected)
+
+
 @pytest.mark.parametrize("max_depth", [0, 1, 6])
 def test_closure_upstream_with_a_depth_limit(spark, max_depth):
     result = lineage_closure(frame(spark, chain(0, 20)), vertex_rows(spark, [10, 10]), "upstream", max_depth)
