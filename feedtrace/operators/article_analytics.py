@@ -36,24 +36,24 @@ def article_conflicts(raw_items: DataFrame) -> DataFrame:
     ``within_load`` marks articles whose versions met in a single load, which even a full refresh would not cure.
     """
     counted = {"title": "titles", "author": "usernames", "link": "redirect_urls", "published": "published_values"}
-    loaded = _articles(raw_items, "load_id", *counted).distinct()
-    conflicts = (
-        loaded.drop("load_id")
+    versions = F.to_json(F.array(*counted))
+    # Each thing to count becomes a (kind, value) fact of its article, so that one chain of aggregates counts them all.
+    facts = F.create_map(
+        *(part for column, name in counted.items() for part in (F.lit(name), column)),
+        *(F.lit("versions"), versions, F.lit("loads"), F.col("load_id").cast("string")),
+    )
+    return (
+        _articles(raw_items, "load_id", *counted)
         .distinct()
+        .select("guid", F.explode(facts).alias("kind", "value"))
+        .groupBy("guid", "kind", "value")
+        .count()
         .groupBy("guid")
         .agg(
-            F.count("*").alias("versions"),
-            *(
-                (F.count_distinct(column) + F.bool_or(F.isnull(column)).cast("int")).alias(name)
-                for column, name in counted.items()
-            ),
+            *(F.count_if(F.col("kind") == name).alias(name) for name in ("versions", *counted.values())),
+            F.expr("bool_or(kind = 'loads' AND count > 1) AS within_load"),
         )
         .where("versions > 1")
-    )
-    clashes = loaded.groupBy("guid", "load_id").count().where("count > 1").select("guid").distinct()
-    return (
-        conflicts.join(clashes.withColumn("within_load", F.lit(True)), "guid", "left")
-        .fillna({"within_load": False})
         .withColumnRenamed("guid", "url")
     )
 

@@ -53,10 +53,11 @@ def retain_versions(changes: DataFrame, versions: int = 3) -> DataFrame:
     """The newest ``versions`` decodable records of each entity and aspect, with ``version_no`` 1 for the newest.
 
     Spark applies the limit in every task before the shuffle, so a busy entity sends few rows to its window.
+    Redelivered records share a rank and are dropped afterwards, without another shuffle.
     """
     newest_first = Window.partitionBy(*ASPECT_KEY).orderBy(*(F.desc(column) for column in CHANGE_ORDER))
-    numbered = decodable(changes).distinct().withColumn("version_no", F.row_number().over(newest_first))
-    return numbered.where(F.col("version_no") <= versions)
+    numbered = decodable(changes).withColumn("version_no", F.dense_rank().over(newest_first))
+    return numbered.where(F.col("version_no") <= versions).distinct()
 
 
 def ingestion_report(changes: DataFrame) -> DataFrame:

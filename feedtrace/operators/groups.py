@@ -51,7 +51,7 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the value of ``column`` in the key's preceding row, null for its first row.
 
-    ``order`` starts with a timestamp and has no ties within a key. Rows find their predecessor within their slice
+    ``order`` starts with a timestamp, and only copies of a row may tie. Rows find their predecessor within their slice
     of time. Only the first and last row of each slice then meet, to bridge the gaps between slices.
     """
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
@@ -63,7 +63,7 @@ def with_previous(
         }
     )
     lane = F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_slice"))
-    bridged = F.lag(column).over(Window.partitionBy(*keys, lane).orderBy(*order))
+    bridged = F.lag(column).over(Window.partitionBy(*keys, lane).orderBy(*order, F.desc("_opens")))
     return sliced.select(*rows.columns, F.when(F.col("_opens"), bridged).otherwise(F.col("_inside")).alias("previous"))
 
 

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.conventions import ARTICLE_TABLES
-from feedtrace.operators.articles import DIM_MODEL, RAW_COLUMN_OF, STAGING_SOURCES
+from feedtrace.operators.articles import (
+    CONTENT_COLUMNS,
+    DIM_MODEL,
+    RAW_COLUMN_OF,
+    STAGING_SOURCES,
+    article_items,
+    with_surrogate_key,
+)
 from feedtrace.runtime import union_all
 
 NOT_NULL = "not_null"
@@ -56,8 +63,32 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
         for model in not_null | unique
         for later, key in enumerate(unique.get(model, [None]))
     ]
+    return _with_status(union_all(passes))
+
+
+def article_quality_report(raw_items: DataFrame) -> DataFrame:
+    """The :func:`quality_report` of ``ARTICLE_CHECKS`` from one scan of the raw tables, without building the models.
+
+    A distinct article row occurs some number of times in each staging model, and once in the article table.
+    """
+    content = (F.col(RAW_COLUMN_OF[column]).alias(column) for column in CONTENT_COLUMNS)
+    staged = (F.count_if(F.col("table_name") == table).alias(model) for model, table in STAGING_SOURCES.items())
+    rows = article_items(raw_items).groupBy(*content).agg(*staged, F.lit(1).alias(DIM_MODEL))
+
+    per_key, outcomes = [], []
+    for number, check in enumerate(ARTICLE_CHECKS):
+        occurrences, counted = F.col(check.model), F.col(f"check_{number}")
+        concerned = occurrences if check.test == UNIQUE else F.when(F.isnull(check.column), occurrences)
+        per_key.append(F.sum(concerned).alias(f"check_{number}"))
+        failures = F.count_if(counted > 1) if check.test == UNIQUE else F.coalesce(F.sum(counted), F.lit(0))
+        outcomes.append(F.struct(F.lit(check.model), F.lit(check.column), F.lit(check.test), failures))
+    totals = with_surrogate_key(rows, ["url"]).groupBy("uid").agg(*per_key).agg(F.array(*outcomes).alias("outcomes"))
+    return _with_status(totals.select(F.inline("outcomes")).toDF("model", "column_name", "test", "failures"))
+
+
+def _with_status(counts: DataFrame) -> DataFrame:
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return union_all(passes).select("model", "column_name", "test", "failures", status.alias("status"))
+    return counts.select("model", "column_name", "test", "failures", status.alias("status"))
 
 
 def _count_failures(rows: DataFrame, key: str | None, not_null: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ def _raw_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the null and uniqueness checks of the three article models and report each."""
-    return quality.quality_report(article_models(_raw_items(spark, data_dir)), ARTICLE_CHECKS)
+    return quality.article_quality_report(_raw_items(spark, data_dir))
 
 
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
