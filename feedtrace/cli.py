@@ -16,10 +16,12 @@ from pyspark.sql import SparkSession
 from feedtrace.functions.dates import utc
 from feedtrace.functions.text import sql_name
 from feedtrace.jobs.article_package import BuildTarget
+from feedtrace.jobs.catalog_refresh import ToolSnapshots, refresh_catalog
 from feedtrace.jobs.feed_sync import APPEND, OVERWRITE, sync_feeds
 from feedtrace.jobs.model_build import build_models
-from feedtrace.jobs.model_ingest import IngestOptions, ingest_model_metadata, load_artifacts
+from feedtrace.jobs.model_ingest import IngestOptions, ingest_builder_files, ingest_model_metadata, load_artifacts
 from feedtrace.jobs.scheduled_run import run_feeds_to_articles
+from feedtrace.jobs.scheduler_ingest import SchedulerOptions, ingest_scheduler_metadata
 from feedtrace.jobs.sync_lineage import emit_manifest_lineage, ingest_sync_lineage
 from feedtrace.jobs.warehouse_crawl import CrawlScope, crawl_warehouse
 from feedtrace.operators.models import CodeLocation, MetaRule
@@ -28,6 +30,7 @@ from feedtrace.plans.folders import open_log
 from feedtrace.plans.registry import all_plans
 from feedtrace.session import build_session
 from feedtrace.sources.artifacts import BuildArtifacts
+from feedtrace.sources.builder_files import read_builder_folders
 from feedtrace.sources.change_log import ChangeLog
 from feedtrace.sources.manifests import read_manifest_files
 from feedtrace.sources.raw import RawDataset
@@ -54,6 +57,7 @@ STREAM_INPUTS = {
 }
 
 _DATA_HELP = "folder of input tables, each <name>.parquet"
+_RUN_ID_HELP = "a stopped run resumes when given the same id; default: resume an unfinished run, or start a new one"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -82,9 +86,15 @@ def build_parser() -> ArgumentParser:
 
     sub = command("run", _run)
     sub.add_argument("--data", required=True, help=_DATA_HELP)
-    sub.add_argument("--run-id", required=True, help="a stopped run resumes when given the same id")
+    sub.add_argument("--run-id", help=_RUN_ID_HELP)
     sub.add_argument("--mode", choices=(APPEND, OVERWRITE), default=APPEND)
     _add_build_target(sub)
+    _add_loader_exports(sub)
+
+    sub = command("refresh-catalog", _refresh_catalog)
+    sub.add_argument("--run-id", help=_RUN_ID_HELP)
+    _add_crawl_scope(sub)
+    _add_loader_exports(sub)
 
     sub = command("sync-feeds", _sync_feeds, log=False)
     _add_input(sub, "--files", "documents saved as <folder>/<feed name>/<any name>")
@@ -98,12 +108,23 @@ def build_parser() -> ArgumentParser:
     sub = command("ingest-sync-lineage", _ingest_sync_lineage)
     sub.add_argument("--data", required=True, help=_DATA_HELP)
     sub.add_argument("--binding-id", type=int, help="register only this binding")
+    _add_loader_exports(sub)
+
+    sub = command("ingest-scheduler", _ingest_scheduler)
+    sub.add_argument("--data", required=True, help=_DATA_HELP)
+    sub.add_argument("--allow", nargs="+", default=SchedulerOptions.allow, help="DAG id patterns to publish")
+    sub.add_argument("--deny", nargs="+", default=SchedulerOptions.deny, help="DAG id patterns to leave out")
+    _add_switches(sub, SchedulerOptions)
 
     _add_input(command("emit-manifests", _emit_manifests), "--files", "folder with one JSON manifest per file")
 
     sub = command("ingest-models", _ingest_models)
-    _add_input(sub, "--artifacts", "folder with the subfolders manifest, catalog and run_results")
-    sub.add_argument("--one-per-file", action="store_true", help="each artifact file is one document, not one per line")
+    inputs = sub.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--artifacts", nargs="+", help="folders with manifest.json, catalog.json and run_results.json")
+    inputs.add_argument("--artifact-table", help="folder with the table build_artifacts, one such file to a row")
+    inputs.add_argument("--data", help="folder with the tables build_nodes, warehouse_tables and build_results")
+    inputs.add_argument("--export", help="those tables as JSON, in the subfolders manifest, catalog and run_results")
+    sub.add_argument("--one-per-file", action="store_true", help="each exported file is one document, not one per line")
     sub.add_argument(
         "--meta-rule", nargs=4, action="append", default=[], metavar=("NAME", "PATTERN", "ACTION", "TARGET")
     )
@@ -111,11 +132,8 @@ def build_parser() -> ArgumentParser:
     _add_switches(sub, IngestOptions)
 
     sub = command("crawl-warehouse", _crawl_warehouse)
-    sub.add_argument("--data", required=True, help=_DATA_HELP)
-    sub.add_argument("--projects", nargs="+", required=True)
-    sub.add_argument("--allow", nargs="+", default=CrawlScope.allow, help="patterns for the start of a dataset's name")
     sub.add_argument("--profile", action="store_true", help="read every table through the Spark catalog and profile it")
-    _add_switches(sub, CrawlScope)
+    _add_crawl_scope(sub)
 
     sub = command("stream", _stream, log=False)
     sub.add_argument("job", choices=STREAM_INPUTS)
@@ -149,6 +167,18 @@ def _add_build_target(parser: ArgumentParser) -> None:
     parser.add_argument("--project", default=BuildTarget.project, help="first part of the published table names")
 
 
+def _add_loader_exports(parser: ArgumentParser) -> None:
+    description = "the loader's exports, one JSON object to a line, in place of its two tables"
+    parser.add_argument("--loader-exports", nargs=2, metavar=("CONNECTIONS", "RESOURCES"), help=description)
+
+
+def _add_crawl_scope(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help=_DATA_HELP)
+    parser.add_argument("--projects", nargs="+", required=True, help="the warehouse projects to crawl")
+    parser.add_argument("--allow", nargs="+", default=CrawlScope.allow, help="patterns for the start of a dataset name")
+    _add_switches(parser, CrawlScope)
+
+
 def _add_switches(parser: ArgumentParser, options: type) -> None:
     for field in fields(options):
         if field.type is bool:
@@ -186,15 +216,31 @@ def _target(args: Namespace) -> BuildTarget:
     return BuildTarget(**{field.name: getattr(args, field.name) for field in fields(BuildTarget)})
 
 
+def _loader(spark: SparkSession, args: Namespace) -> LoaderSnapshot:
+    if args.loader_exports:
+        return LoaderSnapshot.from_json(spark, *args.loader_exports)
+    return LoaderSnapshot.from_tables(spark, args.data)
+
+
+def _scope(args: Namespace) -> CrawlScope:
+    return CrawlScope(args.projects, args.allow, **_switches(args, CrawlScope))
+
+
 def _run(spark: SparkSession, args: Namespace) -> Report:
     """Sync the feeds, build and check the article table, then publish lineage."""
     documents, bindings = read_tables(spark, args.data, "feed_docs", "sync_bindings")
-    loader = LoaderSnapshot.from_tables(spark, args.data)
+    loader = _loader(spark, args)
     return run_feeds_to_articles(
         documents, bindings, loader, _target(args), args.output, _log(spark, args), args.run_id, args.mode
     ).report
 
 
+def _refresh_catalog(spark: SparkSession, args: Namespace) -> Report:
+    """Run the scheduler, loader, model and warehouse ingests, and store the catalog's entities and edges."""
+    tools = ToolSnapshots.from_tables(spark, args.data, _loader(spark, args))
+    return refresh_catalog(tools, _scope(args), args.output, _log(spark, args), args.run_id).report
+
+
 def _sync_feeds(spark: SparkSession, args: Namespace) -> Report:
     """Load fetched RSS documents into raw tables."""
     documents = read_feed_files(spark, args.files) if args.files else read_table(spark, args.data, "feed_docs")
@@ -210,10 +256,17 @@ def _build_models(spark: SparkSession, args: Namespace) -> Report:
 
 def _ingest_sync_lineage(spark: SparkSession, args: Namespace) -> Report:
     """Register the loader's bound connections in the catalog."""
-    bindings, loader = read_table(spark, args.data, "sync_bindings"), LoaderSnapshot.from_tables(spark, args.data)
+    bindings, loader = read_table(spark, args.data, "sync_bindings"), _loader(spark, args)
     return ingest_sync_lineage(bindings, loader, args.output, _log(spark, args), args.binding_id).report
 
 
+def _ingest_scheduler(spark: SparkSession, args: Namespace) -> Report:
+    """Publish the scheduler's DAGs, tasks, tags, task order and runs."""
+    options = SchedulerOptions(**_switches(args, SchedulerOptions), allow=args.allow, deny=args.deny)
+    dags, events = read_tables(spark, args.data, "dag_defs", "run_events")
+    return ingest_scheduler_metadata(dags, events, _log(spark, args), options).report
+
+
 def _emit_manifests(spark: SparkSession, args: Namespace) -> Report:
     """Publish the lineage that hand-written manifests declare."""
     manifests = read_manifest_files(spark, args.files) if args.files else read_table(spark, args.data, "sync_manifests")
@@ -222,21 +275,28 @@ def _emit_manifests(spark: SparkSession, args: Namespace) -> Report:
 
 def _ingest_models(spark: SparkSession, args: Namespace) -> Report:
     """Publish the model builder's nodes, lineage, tests and run times."""
-    if args.artifacts:
-        artifacts = load_artifacts(spark, args.artifacts, f"{args.output}/unreadable_artifacts", args.one_per_file)
-    else:
-        artifacts = BuildArtifacts.from_tables(spark, args.data)
     rules = [MetaRule(*rule) for rule in args.meta_rule]
     options = IngestOptions(**_switches(args, IngestOptions), meta_rules=rules, code=CodeLocation(*args.code))
-    return ingest_model_metadata(artifacts, args.output, _log(spark, args), options).report
+    if args.data or args.export:
+        return ingest_model_metadata(_builds(spark, args), args.output, _log(spark, args), options).report
+    if args.artifacts:
+        files = read_builder_folders(spark, args.artifacts)
+    else:
+        files = read_table(spark, args.artifact_table, "build_artifacts")
+    return ingest_builder_files(files, args.output, _log(spark, args), options).report
+
+
+def _builds(spark: SparkSession, args: Namespace) -> BuildArtifacts:
+    if args.export:
+        return load_artifacts(spark, args.export, f"{args.output}/unreadable_artifacts", args.one_per_file)
+    return BuildArtifacts.from_tables(spark, args.data)
 
 
 def _crawl_warehouse(spark: SparkSession, args: Namespace) -> Report:
     """Publish the tables, views, columns and lineage of chosen datasets."""
-    scope = CrawlScope(args.projects, args.allow, **_switches(args, CrawlScope))
     open_table = (lambda table_id: spark.table(sql_name(*table_id.split(".")))) if args.profile else None
     catalog = read_table(spark, args.data, "warehouse_tables")
-    return crawl_warehouse(catalog, scope, args.output, _log(spark, args), open_table).report
+    return crawl_warehouse(catalog, _scope(args), args.output, _log(spark, args), open_table).report
 
 
 def _stream(spark: SparkSession, args: Namespace) -> Report:

@@ -34,6 +34,21 @@ def as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def as_integer(value: Column) -> Column:
+    """The value of a variant that is a JSON integer."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+
+
+def as_number(value: Column) -> Column:
+    """The value of a variant that is any JSON number."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.cast("string").cast("double"))
+
+
+def as_object(value: Column) -> Column:
+    """The members of a variant that is a JSON object, as a list of ``key`` and ``value``."""
+    return F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+
+
 def as_list(value: Column) -> Column:
     """The entries of a variant that is a JSON list."""
     return F.try_variant_get(value, "$", "array<variant>")
@@ -44,9 +59,14 @@ def as_texts(value: Column) -> Column:
     return F.transform(as_list(value), as_text)
 
 
-def text_member(value: Column, name: str) -> Column:
-    """The string member ``name`` of a variant that is a JSON object."""
-    return as_text(F.try_variant_get(value, f"$.{name}", "variant"))
+def member(value: Column, path: str) -> Column:
+    """The member of a variant that is a JSON object, by its name or by a dotted path through nested objects."""
+    return F.try_variant_get(value, f"$.{path}", "variant")
+
+
+def text_member(value: Column, path: str) -> Column:
+    """A :func:`member` that is a JSON string."""
+    return as_text(member(value, path))
 
 
 def json_object(**values: Column | str) -> Column:

@@ -43,6 +43,12 @@ def dataset_urn(
     return F.concat(F.lit(f"{DATASET_PREFIX}({PLATFORM_PREFIX}{platform},"), table_id, F.lit(f",{environment})"))
 
 
+def warehouse_table(urn: Column | str) -> Column:
+    """The table id in a URN that :func:`dataset_urn` could have made with its defaults; null for any other."""
+    pattern = rf"\A{DATASET_PREFIX}\({PLATFORM_PREFIX}{WAREHOUSE_PLATFORM},{_FIELD},{DATASET_ENVIRONMENT}\)\z"
+    return F.nullif(F.regexp_extract(urn, pattern, 1), F.lit(""))
+
+
 def dag_urn(dag_id: Column | str, environment: str = DEFAULT_ENVIRONMENT) -> Column:
     """The flow identity of a scheduler DAG."""
     return flow_urn(SCHEDULER_PLATFORM, dag_id, F.lit(environment))

@@ -1,5 +1,6 @@
 """The article models described as a package of the model builder: its nodes, its tables and the results of a build."""
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -12,10 +13,9 @@ from feedtrace.conventions import SOURCE_TABLES
 from feedtrace.operators.articles import DIM_MODEL, RAW_COLUMN_OF, STAGING_SOURCES
 from feedtrace.operators.models import dataset_nodes
 from feedtrace.operators.quality import Check
-from feedtrace.runtime import literal_rows
-from feedtrace.sources.artifacts import BuildArtifacts
+from feedtrace.runtime import literal_rows, write_text
+from feedtrace.sources.builder_files import CATALOG, MANIFEST, RUN_RESULTS
 from feedtrace.sources.tables import SCHEMAS
-from feedtrace.sources.warehouse import table_entry
 
 PACKAGE = "articles"
 
@@ -52,75 +52,86 @@ class ArticlePackage:
         self.spark = spark
         self.target = target
         self.invocation_id = str(uuid.uuid4())
+        self._checks = list(dict.fromkeys(checks))
         self._results: list[dict[str, Any]] = []
-        nodes = [self._node("source", table) for table in SOURCE_TABLES]
-        nodes += [self._model(name) for name in MODEL_DESCRIPTIONS]
-        nodes += [self._test(check) for check in dict.fromkeys(checks)]
-        self._nodes = literal_rows(spark, nodes, SCHEMAS["build_nodes"])
-        self.dataset_of: dict[str, str] = dict(dataset_nodes(self._nodes).select("name", "schema_name").collect())
+        placed = [self._placed(name) for name in (*SOURCE_TABLES, *MODEL_DESCRIPTIONS)]
+        nodes = literal_rows(spark, placed, SCHEMAS["build_nodes"])
+        self.dataset_of: dict[str, str] = dict(dataset_nodes(nodes).select("name", "schema_name").collect())
 
     def record_model(self, model: str, seconds: float) -> None:
         """Note that a model was built."""
-        self._record(_node_id("model", model), status="success", execution_ms=int(seconds * 1000))
+        self._record(_node_id(model), status="success", execution_time=seconds)
 
     def record_check(self, check: Check, status: str, failures: int) -> None:
         """Note how a check came out."""
-        self._record(_node_id("test", _test_name(check)), status=status, failures=failures)
+        self._record(_node_id(_test_name(check)), status=status, failures=failures)
 
-    def artifacts(self, relations: Mapping[str, DataFrame]) -> BuildArtifacts:
-        """The package's nodes, the columns of the given sources and models, and the results noted so far."""
+    def write_artifacts(self, relations: Mapping[str, DataFrame], folder: str) -> None:
+        """Write the manifest, a catalog of the given sources and models, and the results, as the model builder does."""
+        nodes = [*map(self._model, MODEL_DESCRIPTIONS), *map(self._test, self._checks), *map(self._node, SOURCE_TABLES)]
         tables = [self._table(name, rows) for name, rows in relations.items()]
-        return BuildArtifacts(
-            self._nodes,
-            literal_rows(self.spark, tables, SCHEMAS["warehouse_tables"]),
-            literal_rows(self.spark, self._results, SCHEMAS["build_results"]),
-        )
+        metadata = {"invocation_id": self.invocation_id, "generated_at": datetime.now(UTC).isoformat()}
+        files = {MANIFEST: _by_id(nodes), CATALOG: _by_id(tables), RUN_RESULTS: {"results": self._results}}
+        for name, content in files.items():
+            write_text(self.spark, f"{folder}/{name}", json.dumps({"metadata": metadata, **content}))
 
     def _record(self, node_id: str, **outcome: Any) -> None:
-        now = datetime.now(UTC)
-        self._results.append({"invocation_id": self.invocation_id, "node_id": node_id, "finished_at": now, **outcome})
+        timing = [{"name": "execute", "completed_at": datetime.now(UTC).isoformat()}]
+        self._results.append({"unique_id": node_id, "timing": timing, **outcome})
 
-    def _node(self, kind: str, name: str, **fields: Any) -> dict[str, Any]:
+    def _placed(self, name: str) -> dict[str, Any]:
+        """The fields of ``build_nodes`` that decide where a source or model lies."""
         return {
-            "node_id": _node_id(kind, name),
-            "kind": kind,
+            "kind": _kind(name),
             "name": name,
-            "package": PACKAGE,
-            "project": self.target.project,
-            "dataset": self.target.source_dataset if kind == "source" else self.target.target_dataset,
+            "dataset": self.target.source_dataset if name in SOURCE_TABLES else self.target.target_dataset,
             "target_name": self.target.target,
-            **fields,
+            "staging_dataset": self.target.staging_dataset,
+            "layer": _layer(name),
         }
 
+    def _node(self, name: str) -> dict[str, Any]:
+        place = {"database": self.target.project, "schema": self.dataset_of.get(name)}
+        return dict(place, unique_id=_node_id(name), resource_type=_kind(name), package_name=PACKAGE, name=name)
+
     def _model(self, name: str) -> dict[str, Any]:
-        is_staging = name in STAGING_SOURCES
-        return self._node(
-            "model",
-            name,
-            layer="staging" if is_staging else "core",
-            materialization="view" if is_staging else "table",
-            staging_dataset=self.target.staging_dataset,
-            description=MODEL_DESCRIPTIONS[name],
-            depends_on=[_node_id("source" if is_staging else "model", parent) for parent in _parents(name)],
-            declared_columns=[
-                {"name": column, "data_type": "STRING", "description": description}
+        return self._node(name) | {
+            "original_file_path": f"models/{_layer(name)}/{name}.sql",
+            "description": MODEL_DESCRIPTIONS[name],
+            "config": {"enabled": True, "materialized": "view" if name in STAGING_SOURCES else "table"},
+            "depends_on": {"nodes": [_node_id(parent) for parent in _parents(name)]},
+            "columns": {
+                column: {"name": column, "data_type": "STRING", "description": description}
                 for column, description in COLUMN_DESCRIPTIONS.items()
-            ],
-        )
+            },
+        }
 
     def _test(self, check: Check) -> dict[str, Any]:
-        tested = [_node_id("model", check.model)]
-        return self._node("test", _test_name(check), depends_on=tested, test_type=check.test, test_column=check.column)
+        tested = {"depends_on": {"nodes": [_node_id(check.model)]}, "column_name": check.column}
+        return self._node(_test_name(check)) | tested | {"test_metadata": {"name": check.test}}
 
     def _table(self, name: str, rows: DataFrame) -> dict[str, Any]:
-        project, is_staging = self.target.project, name in STAGING_SOURCES
-        column_map = [
-            {"dst_column": column, "src_table": f"{project}.{self.dataset_of[parent]}.{parent}", "src_column": source}
-            for parent in _parents(name)
-            for column, source in (RAW_COLUMN_OF if is_staging else {"*": "*"}).items()
-        ]
-        entry = table_entry(project, self.dataset_of[name], name, "view" if is_staging else "table", rows)
-        return entry | {"column_map": column_map}
+        sources = RAW_COLUMN_OF if name in STAGING_SOURCES else dict(zip(rows.columns, rows.columns))
+        parents = [f"{self.target.project}.{self.dataset_of[parent]}.{parent}" for parent in _parents(name)]
+        return {
+            "unique_id": _node_id(name),
+            "metadata": {"database": self.target.project, "schema": self.dataset_of[name], "name": name},
+            "columns": {
+                column: {"name": column, "type": data_type.upper(), "index": index}
+                for index, (column, data_type) in enumerate(rows.dtypes, 1)
+            },
+            "column_map": [
+                {"dst_column": column, "src_table": parent, "src_column": source}
+                for parent in parents
+                for column, source in sources.items()
+            ],
+        }
+
+
+def _by_id(entries: Sequence[dict[str, Any]]) -> dict[str, Any]:
+    nodes = {entry["unique_id"]: entry for entry in entries}
+    sources = {key: nodes.pop(key) for key in list(nodes) if key.startswith("source.")}
+    return {"nodes": nodes, "sources": sources}
 
 
 def _parents(name: str) -> list[str]:
@@ -129,8 +140,16 @@ def _parents(name: str) -> list[str]:
     return [STAGING_SOURCES[name]] if name in STAGING_SOURCES else []
 
 
-def _node_id(kind: str, name: str) -> str:
-    return f"{kind}.{PACKAGE}.{name}"
+def _kind(name: str) -> str:
+    return "source" if name in SOURCE_TABLES else "model" if name in MODEL_DESCRIPTIONS else "test"
+
+
+def _layer(name: str) -> str:
+    return "staging" if name in STAGING_SOURCES else "core"
+
+
+def _node_id(name: str) -> str:
+    return f"{_kind(name)}.{PACKAGE}.{name}"
 
 
 def _test_name(check: Check) -> str:

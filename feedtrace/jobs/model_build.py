@@ -7,11 +7,11 @@ from pyspark.sql import SparkSession
 
 from feedtrace.functions.text import sql_name
 from feedtrace.jobs.article_package import ArticlePackage, BuildTarget
-from feedtrace.jobs.model_ingest import ingest_model_metadata, load_artifacts
+from feedtrace.jobs.model_ingest import ingest_builder_files
 from feedtrace.jobs.result import JobResult, finish
 from feedtrace.operators.articles import DIM_MODEL, STAGING_SELECT, STAGING_SOURCES, dim_articles
 from feedtrace.operators.quality import ARTICLE_CHECKS, Check, quality_report
-from feedtrace.sources.artifacts import write_build_artifacts
+from feedtrace.sources.builder_files import read_builder_folders
 from feedtrace.sources.change_log import ChangeLog
 from feedtrace.sources.store import replace_table
 from feedtrace.sources.warehouse import create_dataset, materialize_table, materialize_view, scan_source
@@ -47,7 +47,7 @@ def build_models(
     for outcome in outcomes:
         package.record_check(Check(outcome.model, outcome.column_name, outcome.test), outcome.status, outcome.failures)
     artifacts = f"{output}/artifacts/{package.invocation_id}"
-    write_build_artifacts(package.artifacts(relations), artifacts)
+    package.write_artifacts(relations, artifacts)
 
     report = {"artifacts": artifacts, "failed_checks": sum(outcome.status != "pass" for outcome in outcomes)}
     if log is not None and not report["failed_checks"]:
@@ -57,5 +57,4 @@ def build_models(
 
 def publish_build(spark: SparkSession, artifacts: str, output: str, log: ChangeLog, label: str = "") -> dict[str, int]:
     """Publish the build whose artifacts lie in the folder ``artifacts``, and return the counts of records."""
-    content = load_artifacts(spark, artifacts, f"{output}/unreadable_artifacts")
-    return ingest_model_metadata(content, output, log, label=label).report
+    return ingest_builder_files(read_builder_folders(spark, [artifacts]), output, log, label=label).report

@@ -1,21 +1,28 @@
 """Publish what the model builder knows to the catalog: datasets, lineage, tests and run times."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedtrace.jobs.result import JobResult, finish
 from feedtrace.operators import dataset_records
 from feedtrace.operators.changes import merge_changes
-from feedtrace.operators.models import CodeLocation, MetaRule, filter_entity_kinds
+from feedtrace.operators.groups import look_up
+from feedtrace.operators.models import DATASET_KINDS, CodeLocation, MetaRule, filter_entity_kinds
 from feedtrace.operators.warehouse import column_lineage
+from feedtrace.runtime import checkpoint_table, run_together
 from feedtrace.sources.artifacts import BuildArtifacts, scan_build_artifacts
+from feedtrace.sources.builder_files import scan_builder_files, unreadable_files
 from feedtrace.sources.change_log import ChangeLog
-from feedtrace.sources.store import replace_table
+from feedtrace.sources.store import StoredTable, replace_table
 
 PRODUCER = "builder"
 
+_TEST_RESULT = "invocation_id string, node_id string, status string, failures bigint, finished_at timestamp"
+
 
 @dataclass(frozen=True)
 class IngestOptions:
@@ -57,19 +64,68 @@ def ingest_model_metadata(
 ) -> JobResult:
     """Publish the enabled nodes in one batch, and keep what was found out about each in ``<output>/nodes``.
 
-    Every record holds the whole value of its aspect, so a later ingest overrides an earlier one.
+    Every record holds the whole value of its aspect, even an empty one, so a later ingest overrides an earlier one.
+    Test results that an earlier ingest into the same ``output`` has published are not published again.
     """
+    label = label or uuid.uuid4().hex
     enabled = filter_entity_kinds(dataset_records.describe_nodes(artifacts, options.code), options.kinds)
-    described = replace_table(enabled, f"{output}/nodes")
+    results = artifacts.results.join(artifacts.nodes.where("kind = 'test'"), "node_id", "left_semi")
+    described, new_results = _store(enabled, results, output, log, options, label)
+    built = artifacts.tables.join(_relations(described), "table_id", "left_semi")
+    records = _records(described, new_results, column_lineage(built, artifacts.tables), options)
+    return finish("Model ingest", described, log.publish(records, PRODUCER, label))
+
+
+def ingest_builder_files(
+    files: DataFrame, output: str, log: ChangeLog, options: IngestOptions = IngestOptions(), label: str = ""
+) -> JobResult:
+    """Like :func:`ingest_model_metadata`, from the model builder's own files, in the layout of ``build_artifacts``.
+
+    Unreadable files go to the table ``<output>/quarantine``, and the report counts them as ``failures``.
+    """
+    label = label or uuid.uuid4().hex
+    scanned, failures = run_together(
+        log.spark,
+        lambda: checkpoint_table(filter_entity_kinds(scan_builder_files(files), (*DATASET_KINDS, "test"))),
+        lambda: replace_table(unreadable_files(files), f"{output}/quarantine").count(),
+    )
+    enabled = filter_entity_kinds(dataset_records.describe_scanned_nodes(scanned, options.code), options.kinds)
+    results = scanned.where("kind = 'test' AND finished_at IS NOT NULL")
+    described, new_results = _store(enabled, results, output, log, options, label)
+    edges = column_lineage(_relations(described, "table_columns", "column_map"))
+    published = log.publish(_records(described, new_results, edges, options), PRODUCER, label)
+    return finish("Builder file ingest", described, {"failures": failures, **published})
+
 
-    batches = [dataset_records.model_records(described, options.meta_rules)]
+def _store(
+    described: DataFrame, results: DataFrame, output: str, log: ChangeLog, options: IngestOptions, label: str
+) -> list[DataFrame]:
+    """Store the described nodes and the test results that are new, and return both.
+
+    The results are kept under the label of their batch, and count as published only once the log has that batch.
+    """
+    ledger = StoredTable(log.spark, f"{output}/published_results", _TEST_RESULT)
+    new = results.where(F.lit(options.test_results)).select(*ledger.schema.names).distinct()
+    batches = {part.label for part in log.live_parts()}
+    if published := [part for part in ledger.live_parts() if part.label in batches]:
+        new = look_up(new, ledger.read_parts(published), ledger.schema.names, "left_anti")
+    writes = lambda: replace_table(described, f"{output}/nodes"), lambda: ledger.append(new, label)
+    return run_together(log.spark, *writes)
+
+
+def _records(described: DataFrame, results: DataFrame, column_edges: DataFrame, options: IngestOptions) -> DataFrame:
+    batches = [
+        dataset_records.model_records(described, options.meta_rules),
+        dataset_records.assertion_result_records(results),
+    ]
     if options.test_definitions:
         batches.append(dataset_records.assertion_records(described))
     if options.model_performance:
         batches.append(dataset_records.performance_records(described))
-    if options.test_results:
-        batches.append(dataset_records.assertion_result_records(artifacts))
     if options.column_lineage:
-        built = artifacts.tables.join(described.selectExpr("relation AS table_id"), "table_id", "left_semi")
-        batches.append(dataset_records.column_lineage_records(built, column_lineage(built, artifacts.tables)))
-    return finish("Model ingest", described, log.publish(merge_changes(*batches), PRODUCER, label))
+        batches.append(dataset_records.column_lineage_records(_relations(described), column_edges))
+    return merge_changes(*batches)
+
+
+def _relations(described: DataFrame, *columns: str) -> DataFrame:
+    return described.where("relation IS NOT NULL").selectExpr("relation AS table_id", *columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedtrace.jobs.result import JobResult, finish
 from feedtrace.operators.bindings import connection_details, validate_bindings
 from feedtrace.operators.manifests import declared_lineage, manifest_records
-from feedtrace.operators.sync_jobs import change_records, flow_entities, job_entities, sync_edges
+from feedtrace.operators.sync_jobs import flow_entities, job_entities, merged_records, sync_edges
 from feedtrace.runtime import checkpoint, run_together, summarize, union_all
 from feedtrace.sources.change_log import ChangeLog
 from feedtrace.sources.manifests import scan_manifests
@@ -52,7 +52,7 @@ def ingest_sync_lineage(
     counts, published, *_ = run_together(
         spark,
         lambda: summarize(stored.where(chosen), bindings=F.count("*"), failures=F.count_if(~resolved)),
-        lambda: log.publish(change_records(jobs.where(chosen)), PRODUCER, label),
+        lambda: log.publish(merged_records(jobs, chosen), PRODUCER, label),
         lambda: replace_table(stored.where(~resolved).select("binding_id", "status", "errors"), f"{output}/failures"),
         lambda: replace_table(union_all([flow_entities(jobs), job_entities(jobs)]), f"{output}/entities"),
         lambda: replace_table(sync_edges(jobs), f"{output}/edges"),

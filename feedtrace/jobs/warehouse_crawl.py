@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +15,15 @@ from feedtrace.operators.changes import merge_changes, records_of
 from feedtrace.operators.dataset_records import column_lineage_records, schema_payload
 from feedtrace.operators.models import filter_entity_kinds
 from feedtrace.operators.profiling import profile_table_approx
-from feedtrace.operators.view_text import tables_read
-from feedtrace.operators.views import view_column_lineage
+from feedtrace.operators.views import tables_read
 from feedtrace.operators.warehouse import column_lineage, describe_tables, filter_datasets, scan_warehouse_catalog
-from feedtrace.runtime import run_together, union_all
+from feedtrace.runtime import run_together, scratch_folder, union_all
 from feedtrace.sources.change_log import ChangeLog
-from feedtrace.sources.store import replace_table
+from feedtrace.sources.store import KeyedTable, StoredTable, replace_table
 
 PRODUCER = "crawler"
 TABLES_PER_PROFILE_BATCH = 50
+PROFILE_BATCHES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,6 @@ class CrawlScope:
     tables: bool = True
     views: bool = True
     view_lineage: bool = True
-    view_column_lineage: bool = False
 
     def select(self, catalog: DataFrame) -> DataFrame:
         """The rows of an information-schema snapshot that are in scope."""
@@ -48,6 +48,7 @@ def crawl_warehouse(
     output: str,
     log: ChangeLog,
     profile_with: Callable[[str], DataFrame] | None = None,
+    label: str = "",
 ) -> JobResult:
     """Publish the tables in scope, and keep a list of their columns in ``<output>/columns``.
 
@@ -57,7 +58,7 @@ def crawl_warehouse(
     columns, published, kept_count, total = run_together(
         catalog.sparkSession,
         lambda: replace_table(scan_warehouse_catalog(kept), f"{output}/columns"),
-        lambda: log.publish(_table_records(kept, catalog, scope, log), PRODUCER),
+        lambda: log.publish(_table_records(kept, catalog, scope, _authored(log, output)), PRODUCER, label),
         kept.count,
         catalog.count,
     )
@@ -67,13 +68,18 @@ def crawl_warehouse(
     return finish("Warehouse crawl", columns, report)
 
 
-def _table_records(kept: DataFrame, catalog: DataFrame, scope: CrawlScope, log: ChangeLog) -> DataFrame:
+def _authored(log: ChangeLog, output: str) -> DataFrame:
+    """Each ``urn`` whose info another tool has written. Only the batches since the last crawl are read for it."""
+    table = KeyedTable(log.spark, f"{output}/authored", "urn string", lambda rows: rows.distinct())
+    return log.update(table, lambda records: records.where(f"aspect = 'info' AND producer != '{PRODUCER}'"))
+
+
+def _table_records(kept: DataFrame, catalog: DataFrame, scope: CrawlScope, authored: DataFrame) -> DataFrame:
     read = F.array_union("upstream_tables", tables_read()) if scope.view_lineage else F.col("upstream_tables")
-    upstreams = F.sort_array(F.transform(read, lambda table_id: dataset_urn(table_id)))
+    upstreams = F.sort_array(F.transform(F.array_remove(read, F.col("table_id")), lambda other: dataset_urn(other)))
     # The crawl knows no descriptions or owners, so it must not replace an info that another tool has written.
-    authored = log.read().where((F.col("aspect") == "info") & (F.col("producer") != PRODUCER))
     described = describe_tables(kept).join(
-        authored.selectExpr("urn AS dataset_urn", "true AS authored").distinct(), "dataset_urn", "left"
+        authored.selectExpr("urn AS dataset_urn", "true AS authored"), "dataset_urn", "left"
     )
     records = records_of(
         "dataset_urn",
@@ -81,11 +87,8 @@ def _table_records(kept: DataFrame, catalog: DataFrame, scope: CrawlScope, log:
         schema=schema_payload("columns"),
         lineage=F.when(_has_lineage(scope.view_lineage), json_object(upstreams=upstreams)),
     )
-    column_edges = column_lineage(kept, catalog)
-    if scope.view_column_lineage:
-        column_edges = column_edges.unionByName(view_column_lineage(kept, catalog))
-    traced = kept.where(_has_lineage(scope.view_column_lineage))
-    return merge_changes(described.select(F.inline(records)), column_lineage_records(traced, column_edges))
+    column_records = column_lineage_records(kept.where(F.isnotnull("column_map")), column_lineage(kept, catalog))
+    return merge_changes(described.select(F.inline(records)), column_records)
 
 
 def _has_lineage(reads_views: bool) -> Column:
@@ -100,8 +103,14 @@ def _publish_profiles(kept: DataFrame, open_table: Callable[[str], DataFrame], l
         payload = json_object(columns=F.sort_array("columns"))
         return columns.select(F.inline(records_of(dataset_urn(F.lit(table_id)), profile=payload)))
 
+    # Each table has its own columns and so its own plan. Several plans run at once, and all are published together.
+    folder = scratch_folder(log.spark, "profiles")
+    profiles = StoredTable(log.spark, folder, "urn string, aspect string, payload string")
+
+    def add_profiles(table_ids: Sequence[str]) -> None:
+        profiles.append(union_all(map(profile, table_ids)))
+
     table_ids = (row.table_id for row in kept.where("kind = 'table'").select("table_id").toLocalIterator())
-    return sum(
-        log.publish(union_all(map(profile, batch)), PRODUCER)["total_records"]
-        for batch in batched(table_ids, TABLES_PER_PROFILE_BATCH)
-    )
+    for batches in batched(batched(table_ids, TABLES_PER_PROFILE_BATCH), PROFILE_BATCHES_AT_ONCE):
+        run_together(log.spark, *(partial(add_profiles, batch) for batch in batches))
+    return log.publish(profiles.read(), PRODUCER)["total_records"]

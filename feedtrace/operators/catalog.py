@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import distinct_entries, first_by_name, or_empty
 from feedtrace.functions.aspects import fields_of, info_of, lineage_of, tags_of
-from feedtrace.functions.urns import dataset_urn
+from feedtrace.functions.urns import ASSERTION_PREFIX, dataset_urn
 from feedtrace.operators.changes import CHANGE_ORDER, current_aspect, current_metadata, decodable
 from feedtrace.operators.groups import with_previous
+from feedtrace.operators.lineage import declared_edges
+from feedtrace.operators.scheduler_records import is_run_record
+from feedtrace.runtime import union_all
 
 
 def current_tags(changes: DataFrame) -> DataFrame:
@@ -17,6 +20,34 @@ def current_tags(changes: DataFrame) -> DataFrame:
     return current_aspect(changes, "tags").select("urn", F.explode(F.array_remove(tags_of("payload"), "")).alias("tag"))
 
 
+def catalog_edges(current: DataFrame) -> DataFrame:
+    """Each edge with every ``producer`` that declares it, from each producer's current records."""
+    return declared_edges(current.where("aspect = 'lineage'"), "producer").drop("owner_urn")
+
+
+def catalog_entities(current: DataFrame, edges: DataFrame) -> DataFrame:
+    """One row per flow, job or dataset that has a record or an edge, with who names it, its neighbours and its runs.
+
+    A producer names the entities that it has records for, and the tables that it declares a job to write.
+    """
+    is_test = F.col("urn").startswith(ASSERTION_PREFIX)
+    facts = [
+        current.select("urn", "producer", is_run_record().alias("run")).where(~is_test),
+        edges.selectExpr("dst AS urn", "if(kind = 'produces', producer, NULL) AS producer", "src AS upstream"),
+        edges.select("src", "dst").distinct().selectExpr("src AS urn", "true AS feeds"),
+    ]
+    return (
+        union_all(facts)
+        .groupBy("urn")
+        .agg(
+            F.array_join(F.sort_array(F.collect_set("producer")), ";").alias("producers"),
+            F.array_join(F.sort_array(F.collect_set("upstream")), ";").alias("upstreams"),
+            F.count_if("feeds").alias("downstream_count"),
+            F.count_if("run").alias("run_count"),
+        )
+    )
+
+
 def entity_profiles(changes: DataFrame) -> DataFrame:
     """One catalog page per entity: name, description, owner, tags, and the sizes of its schema and lineage."""
 
@@ -47,7 +78,7 @@ def entity_profiles(changes: DataFrame) -> DataFrame:
 
 def schema_drift(changes: DataFrame) -> DataFrame:
     """The fields ``added``, ``dropped`` or ``retyped`` by each version of a dataset's schema after the first."""
-    versions = decodable(changes.where("aspect = 'schema'").select("urn", "payload", *CHANGE_ORDER)).distinct()
+    versions = decodable(changes.where("aspect = 'schema'").select("urn", "payload", *CHANGE_ORDER))
 
     def compare(name: Column, old: Column, new: Column) -> Column:
         change = (

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.functions.urns import dag_urn, job_urn
+from feedtrace.functions.urns import dag_urn, job_urn, warehouse_table
+from feedtrace.operators.changes import CHANGE_ORDER
 from feedtrace.operators.dags import task_edges
-from feedtrace.operators.graph import Graph, reach, shared_closure
+from feedtrace.operators.graph import Graph, closure, reach, shared_closure
+from feedtrace.operators.groups import latest_per_key
 from feedtrace.operators.identity import split_urns
 from feedtrace.operators.models import table_lineage
 from feedtrace.operators.sync_jobs import sync_edges
-from feedtrace.runtime import union_all
+from feedtrace.operators.views import view_reads
+from feedtrace.operators.warehouse import column_lineage
+from feedtrace.runtime import checkpoint_table, union_all
 
 # From a task to a raw table the path leads through the sync job.
 HOPS_TO_RAW_TABLE = 2
@@ -46,14 +50,42 @@ def task_dataset_reach(jobs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def column_provenance(column_edges: DataFrame) -> DataFrame:
     """For each derived column, the original columns that it comes from: those that no other column feeds."""
-    edges = column_edges.selectExpr(
-        "struct(src_table AS table_id, src_column AS column_name) AS src",
-        "struct(dst_table AS table_id, dst_column AS column_name) AS dst",
-    )
-    graph = Graph(edges.where("src != dst"))
+    graph = _column_graph(column_edges)
     roots = graph.edges.select("src").join(graph.edges.selectExpr("dst AS src"), "src", "left_anti")
     return (
         reach(graph, roots)
         .where("depth > 0")
         .selectExpr("vertex.*", "start.table_id AS root_table", "start.column_name AS root_column", "depth")
     )
+
+
+def column_impact(drift: DataFrame, tables: DataFrame) -> DataFrame:
+    """For the latest drop or retyping of each warehouse column in ``drift``: what it affects, and at what ``depth``.
+
+    The column itself is affected, and so is every column that it feeds. A hand-made view declares no columns, so it
+    is affected as a whole, with null ``column_name``, once it reads an affected table or view.
+    """
+    start = F.struct(warehouse_table("urn").alias("table_id"), F.col("field_name").alias("column_name"))
+    breaking = drift.where("change != 'added'").select(start.alias("start"), "urn", "change", *CHANGE_ORDER)
+    breaking = breaking.where("start.table_id IS NOT NULL")
+    causes = checkpoint_table(latest_per_key(breaking, ["start"], [*CHANGE_ORDER, "change"]))
+
+    columns = reach(_column_graph(column_lineage(tables)), causes.select("start"))
+    readers = Graph(view_reads(tables).selectExpr("src_table AS src", "view_id AS dst"))
+    reached = columns.groupBy("start", F.col("vertex.table_id").alias("vertex")).agg(F.expr("min(depth) + 1 AS depth"))
+    views = closure(readers, readers.step(reached)).withColumnRenamed("vertex", "table_id")
+    return (
+        union_all([columns.select("start", "vertex.*", "depth"), views])
+        .join(causes, "start")
+        .join(tables.select("table_id", "kind"), "table_id", "left")
+        .withColumn("field_name", F.col("start.column_name"))
+        .select("urn", "field_name", "change", "emitted_at", "table_id", "column_name", "kind", "depth")
+    )
+
+
+def _column_graph(column_edges: DataFrame) -> Graph:
+    edges = column_edges.selectExpr(
+        "struct(src_table AS table_id, src_column AS column_name) AS src",
+        "struct(dst_table AS table_id, dst_column AS column_name) AS dst",
+    )
+    return Graph(edges.where("src != dst"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from feedtrace.functions.arrays import distinct_entries, or_empty
 from feedtrace.functions.json import json_object
 from feedtrace.functions.urns import assertion_urn, dataset_urn
-from feedtrace.operators.builds import distinct_results, run_summaries
+from feedtrace.operators.builds import run_summaries
 from feedtrace.operators.changes import records_of
+from feedtrace.operators.groups import latest_per_key
 from feedtrace.operators.models import (
     CodeLocation,
     MetaRule,
@@ -26,26 +27,44 @@ from feedtrace.sources.artifacts import BuildArtifacts
 def describe_nodes(artifacts: BuildArtifacts, code: CodeLocation) -> DataFrame:
     """Each node with its relation, code link, physical columns, dependencies and a summary of its runs."""
     nodes = model_links(model_relations(artifacts.nodes), code)
+    described = with_physical_columns(nodes, artifacts.tables).join(run_summaries(artifacts.results), "node_id", "left")
+    counted = described.withColumn("column_count", F.array_size("table_columns")).fillna(0, ["runs"])
+    return _with_upstreams(counted, nodes)
+
+
+def describe_scanned_nodes(scanned: DataFrame, code: CodeLocation) -> DataFrame:
+    """Like :func:`describe_nodes`, for the rows of ``scan_builder_files``. Those hold one result of a node at most."""
+    nodes = model_links(scanned, code).withColumns(
+        {
+            "dataset_urn": dataset_urn("relation"),
+            "execution_ms": F.round(F.col("execution_time") * 1000).try_cast("bigint"),
+        }
+    )
+    summaries = run_summaries(nodes.where("finished_at IS NOT NULL"), "folder")
+    return _with_upstreams(nodes.join(summaries, ["folder", "node_id"], "left"), nodes, "folder")
+
+
+def _with_upstreams(described: DataFrame, nodes: DataFrame, *scope: str) -> DataFrame:
+    """Add how many of ``nodes`` each depends on and their dataset URNs. Ids hold within the ``scope`` columns."""
     dependencies = (
-        nodes.select("node_id", F.explode(distinct_entries("depends_on")).alias("parent"))
-        .join(nodes.selectExpr("node_id AS parent", "dataset_urn AS parent_urn"), "parent")
-        .groupBy("node_id")
+        nodes.select(*scope, "node_id", F.explode(distinct_entries("depends_on")).alias("parent"))
+        .join(nodes.selectExpr(*scope, "node_id AS parent", "dataset_urn AS parent_urn"), [*scope, "parent"])
+        .groupBy(*scope, "node_id")
         .agg(
             F.count("*").cast("int").alias("upstream_count"),
             F.sort_array(F.collect_set("parent_urn")).alias("upstreams"),
         )
     )
-    return (
-        with_physical_columns(nodes, artifacts.tables)
-        .join(dependencies, "node_id", "left")
-        .join(run_summaries(artifacts.results), "node_id", "left")
-        .withColumns({"column_count": F.array_size("table_columns"), "upstreams": or_empty("upstreams")})
-        .fillna(0, ["upstream_count", "runs"])
-    )
+    joined = described.join(dependencies, [*scope, "node_id"], "left")
+    return joined.withColumn("upstreams", or_empty("upstreams")).fillna(0, ["upstream_count"])
 
 
 def model_records(described: DataFrame, rules: Sequence[MetaRule]) -> DataFrame:
-    """Description, owner, code link, tags, columns and table lineage of every described node that is a table."""
+    """Description, owner, code link, tags, columns and table lineage of every described node that is a table.
+
+    Several nodes may be one table, as when a model is another package's source. The node that builds it then
+    describes it, and the upstreams are those of all. A table that is gone gets an empty schema.
+    """
 
     def targets(action: str) -> Column:
         return F.sort_array(F.filter("actions", lambda entry: entry["action"] == action)["target"])
@@ -55,11 +74,15 @@ def model_records(described: DataFrame, rules: Sequence[MetaRule]) -> DataFrame:
         info=json_object(name="name", description="description", owner=F.get(targets("add_owner"), 0), url="code_url"),
         ownership=json_object(owners=targets("add_owner")),
         tags=json_object(tags=targets("add_tag")),
-        schema=F.when(F.isnotnull("table_columns"), schema_payload("table_columns")),
+        schema=schema_payload(or_empty("table_columns")),
         column_docs=json_object(columns=documented_columns()),
         lineage=json_object(upstreams="upstreams"),
     )
-    tables = described.where("dataset_urn IS NOT NULL")
+    columns = ("dataset_urn", "node_id", "name", "description", "code_url", "meta", "declared_columns", "table_columns")
+    nodes = described.selectExpr(*columns, "upstreams AS own", "kind != 'source' AS builds")
+    nodes = nodes.where("dataset_urn IS NOT NULL")
+    upstreams = F.sort_array(F.array_distinct(F.flatten(F.collect_set("own")))).alias("upstreams")
+    tables = latest_per_key(nodes, ["dataset_urn"], ["builds", *columns[1:]], upstreams)
     return tables.withColumn("actions", meta_actions(rules)).select(F.inline(records))
 
 
@@ -78,11 +101,10 @@ def assertion_records(described: DataFrame) -> DataFrame:
     return tests.select(F.inline(records_of(assertion_urn("node_id"), test_definition=payload)))
 
 
-def assertion_result_records(artifacts: BuildArtifacts) -> DataFrame:
-    """One record per result of a known test, dated when the test ended so that the latest result is the current one."""
-    results = artifacts.results.join(artifacts.nodes.where("kind = 'test'"), "node_id", "left_semi")
+def assertion_result_records(results: DataFrame) -> DataFrame:
+    """One record per test result, dated when the test ended so that the latest result is the current one."""
     payload = json_object(invocation_id="invocation_id", status="status", failures="failures")
-    return distinct_results(results, "status", "failures", "finished_at").select(
+    return results.select(
         F.inline(records_of(assertion_urn("node_id"), test_result=payload)), F.col("finished_at").alias("emitted_at")
     )
 

@@ -16,8 +16,8 @@ DOWNSTREAM = "downstream"
 UPSTREAM = "upstream"
 
 
-def declared_edges(records: DataFrame) -> DataFrame:
-    """The ``consumes`` and ``produces`` edges in decodable lineage records, each with its ``owner_urn``."""
+def declared_edges(records: DataFrame, *kept: str) -> DataFrame:
+    """The ``consumes`` and ``produces`` edges in decodable lineage records, with ``owner_urn`` and ``kept`` columns."""
 
     def edge(src: Column, dst: Column, kind: str) -> Column:
         return F.struct(src.alias("src"), dst.alias("dst"), F.lit(kind).alias("kind"))
@@ -25,8 +25,8 @@ def declared_edges(records: DataFrame) -> DataFrame:
     owner = F.col("owner_urn")
     consumed = F.transform("lineage.upstreams", lambda upstream: edge(upstream, owner, "consumes"))
     produced = F.transform("lineage.outlets", lambda outlet: edge(owner, outlet, "produces"))
-    parsed = records.select(F.col("urn").alias("owner_urn"), lineage_of("payload").alias("lineage"))
-    return parsed.select(owner, F.inline(F.concat(consumed, produced)))
+    parsed = records.select(F.col("urn").alias("owner_urn"), *kept, lineage_of("payload").alias("lineage"))
+    return parsed.select(owner, *kept, F.inline(F.concat(consumed, produced)))
 
 
 def lineage_edges(changes: DataFrame) -> DataFrame:

@@ -107,7 +107,9 @@ def table_lineage(nodes: DataFrame) -> DataFrame:
 def with_physical_columns(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     """Add the ``table_columns`` of each node's ``relation``: its named columns, or null if there is no such table."""
     physical = tables.select(F.col("table_id").alias("relation"), named("table_columns").alias("table_columns"))
-    return nodes.join(physical, "relation", "left")
+    # Most nodes are tests, which have no relation and would all meet in one task of the join.
+    built = F.isnotnull("relation")
+    return union_all([nodes.where(built).join(physical, "relation", "left"), nodes.where(~built)])
 
 
 def documented_columns() -> Column:

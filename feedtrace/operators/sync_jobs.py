@@ -42,12 +42,12 @@ def flow_records() -> Column:
     return records_of("flow_urn", info=json_object(name="flow_name"), tags=_no_tags())
 
 
-def job_records() -> Column:
-    """The list of change records that registers a row's job and its lineage."""
+def job_records(upstreams: Column | None = None) -> Column:
+    """The list of change records that registers a row's job, fed by its ``upstream_urn`` or the given list."""
     return records_of(
         "job_urn",
         info=json_object(name="job_name", url="url"),
-        lineage=json_object(upstreams=F.array("upstream_urn"), outlets="outlets"),
+        lineage=json_object(upstreams=F.array("upstream_urn") if upstreams is None else upstreams, outlets="outlets"),
         tags=_no_tags(),
     )
 
@@ -64,3 +64,16 @@ def change_records(jobs: DataFrame) -> DataFrame:
     edge_count = F.when(F.col("aspect") == "lineage", 1 + F.size("outlets")).otherwise(0)
     records = jobs.select("*", F.inline(F.concat(flow_records(), job_records())))
     return records.withColumns({"entity_kind": claimed_kind(F.col("urn")), "edge_count": edge_count})
+
+
+def merged_records(jobs: DataFrame, chosen: Column) -> DataFrame:
+    """One record per aspect of each flow and job that a ``chosen`` binding describes.
+
+    A record replaces its aspect whole, so a job's lists the upstreams of all its bindings, chosen or not. Its name and
+    link are those of :func:`job_entities`.
+    """
+    last = F.max_by(F.struct("job_name", "url", "outlets"), "binding_id").alias("last")
+    upstreams = F.sort_array(F.collect_set("upstream_urn")).alias("upstreams")
+    merged = jobs.groupBy("job_urn").agg(last, upstreams, F.bool_or(chosen).alias("chosen")).where("chosen")
+    of_jobs = merged.select("job_urn", "last.*", "upstreams").select(F.inline(job_records(F.col("upstreams"))))
+    return of_jobs.union(jobs.where(chosen).select("flow_urn", "flow_name").distinct().select(F.inline(flow_records())))

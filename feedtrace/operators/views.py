@@ -1,116 +1,31 @@
-"""Lineage of hand-made views, which declare none, from their SQL text and the columns of the tables they read.
-
-A *relation* here is a table, subquery or common table expression, with the list of its ``columns``. Each column has a
-``name`` and its ``origins``, the table columns that it is computed from.
-"""
+"""Table lineage of hand-made views, which declare none, from the names that their SQL text puts in backquotes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.functions.arrays import or_empty, with_value
-from feedtrace.operators.view_text import tables_read, view_selects
+from feedtrace.functions.arrays import distinct_entries
 
-_ORIGINS = "array<struct<src_table: string, src_column: string>>"
+# A comment, literal or backquote that is never closed runs to the end of the text.
+_COMMENT = r"--[^\n]*+|/\*.*?(?:\*/|\z)"
+_LITERAL = r"""'(?:[^'\\]++|\\.?)*+'?|"(?:[^"\\]++|\\.?)*+"?"""
+_BACKQUOTED = rf"(?s){_COMMENT}|{_LITERAL}|`([^`]*+)`|`.*"
+_TABLE_ID = r"\A[^.]+\.[^.]+\.[^.]+\z"
 
 
-def view_table_lineage(views: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The tables that each view names outside comments and literals, and whether ``catalog`` still has them."""
-    existing = catalog.selectExpr("table_id AS src_table", "true AS src_exists")
-    joined = _named_tables(views).join(existing, "src_table", "left")
-    return joined.select("view_id", "src_table", "src_exists").fillna({"src_exists": False})
+def tables_read() -> Column:
+    """The distinct backquoted ``project.dataset.table`` names in a row's ``view_sql``."""
+    quoted = F.regexp_extract_all("view_sql", F.lit(_BACKQUOTED), 1)
+    return F.filter(distinct_entries(quoted), lambda name: name.rlike(_TABLE_ID))
 
 
-def _named_tables(views: DataFrame) -> DataFrame:
+def view_reads(views: DataFrame) -> DataFrame:
+    """Each ``view_id`` with every ``src_table`` that it names outside comments and literals."""
     with_sql = views.where("view_sql IS NOT NULL")
     return with_sql.select(F.col("table_id").alias("view_id"), F.explode(tables_read()).alias("src_table"))
 
 
-def view_column_lineage(views: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The table columns that each column of each view is computed from, in the layout of declared column lineage.
-
-    It follows aliases, joins, common table expressions, subqueries, set operations, ``*`` and ``* EXCEPT``. Columns
-    that only filter, join or group rows are not sources. A table that ``catalog`` lacks is taken at the view's word,
-    and ``*`` over it gives one edge from ``*`` to ``*``. ``UNNEST``, ``PIVOT`` and correlated columns are not followed.
-    """
-    listed = catalog.select(F.col("table_id").alias("src_table"), F.array_compact("table_columns.name").alias("names"))
-    columns = F.transform(
-        F.when(F.size("names") > 0, F.col("names")).otherwise(F.array(F.lit("*"))),
-        lambda name: _column(name, F.array(F.struct("src_table", name.alias("src_column")))),
-    )
-    inputs = (
-        _named_tables(views)
-        .join(listed, "src_table", "left")
-        .groupBy("view_id")
-        .agg(F.collect_list(_relation(F.lit(-1), F.col("src_table"), columns)).alias("tables"))
-    )
-    relations = F.aggregate("selects", "tables", _add_select)
-    return (
-        view_selects(views)
-        .join(inputs, "view_id")
-        .select(F.col("view_id").alias("dst_table"), F.inline(_columns_of(relations, "scope", F.lit(0))))
-        .select(F.inline("origins"), "dst_table", F.col("name").alias("dst_column"))
-        .distinct()
-    )
-
-
-def _add_select(relations: Column, select: Column) -> Column:
-    """``relations`` with the columns of one more select. A later operand of a set operation adds by position."""
-
-    def columns_in(source: Column) -> Column:
-        columns = _columns_of(relations, "name", source["relation"])
-        return F.transform(columns, lambda column: column.withField("alias", source["alias"]))
-
-    def outputs(visible: Column) -> Column:
-        return F.flatten(F.transform(select["outputs"], lambda output: _resolve(output, visible, relations)))
-
-    def by_position(pair: Column, index: Column) -> Column:
-        name = F.coalesce(pair["earlier"]["name"], pair["own"]["name"], F.concat(F.lit("column_"), index + 1))
-        return _column(name, F.array_union(or_empty(pair["earlier"]["origins"]), or_empty(pair["own"]["origins"])))
-
-    own = with_value(F.flatten(F.transform(select["sources"], columns_in)), outputs)
-    earlier = _columns_of(relations, "scope", select["scope"])
-    pairs = F.zip_with(earlier, own, lambda left, right: F.struct(left.alias("earlier"), right.alias("own")))
-    added = _relation(select["scope"], select["scope_name"], F.transform(pairs, by_position))
-    return F.concat(F.array(added), relations)
-
-
-def _resolve(output: Column, visible: Column, relations: Column) -> Column:
-    """The columns that one entry of a select list stands for, given the columns ``visible`` in its FROM clause."""
-
-    def origins_of(path: Column) -> Column:
-        dotted, name = F.concat(F.lower(path), F.lit(".")), F.substring_index(path, ".", -1)
-
-        def is_meant(column: Column) -> Column:
-            start = F.concat(F.lower(column["name"]), F.lit("."))
-            return dotted.startswith(start) | dotted.startswith(F.concat(column["alias"], F.lit("."), start))
-
-        def may_hold_it(column: Column) -> Column:
-            return (column["name"] == "*") & ((path == name) | dotted.startswith(F.concat(column["alias"], F.lit("."))))
-
-        subquery = F.when(path.startswith("("), _columns_of(relations, "name", path)["origins"])
-        known = F.flatten(F.coalesce(subquery, F.filter(visible, is_meant)["origins"]))
-        assumed = F.transform(
-            F.flatten(F.filter(visible, may_hold_it)["origins"]), lambda origin: origin.withField("src_column", name)
-        )
-        return with_value(known, lambda found: F.when(F.size(found) > 0, found).otherwise(assumed))
-
-    def in_star(column: Column) -> Column:
-        excepted = F.exists(output["reads"], lambda name: F.lower(name) == F.lower(column["name"]))
-        return output["star"].isin(F.lit("*"), F.concat(column["alias"], F.lit(".*"))) & ~excepted
-
-    starred = F.transform(F.filter(visible, in_star), lambda column: column.dropFields("alias"))
-    computed = F.array(_column(output["name"], F.flatten(F.transform(output["reads"], origins_of))))
-    return F.when(output["star"].isNull(), computed).otherwise(starred)
-
-
-def _relation(scope: Column, name: Column, columns: Column) -> Column:
-    return F.struct(scope.alias("scope"), name.alias("name"), columns.alias("columns"))
-
-
-def _column(name: Column, origins: Column) -> Column:
-    return F.struct(name.alias("name"), origins.cast(_ORIGINS).alias("origins"))
-
-
-def _columns_of(relations: Column, field: str, value: Column) -> Column:
-    """The columns of the most recently defined relation whose ``field`` is ``value``; none if there is no such one."""
-    return or_empty(F.get(F.filter(relations, lambda relation: relation[field] == value), 0)["columns"])
+def view_table_lineage(views: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The tables that each view reads, and whether ``catalog`` still has them."""
+    existing = catalog.selectExpr("table_id AS src_table", "true AS src_exists")
+    joined = view_reads(views).join(existing, "src_table", "left")
+    return joined.select("view_id", "src_table", "src_exists").fillna({"src_exists": False})

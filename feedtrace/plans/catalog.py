@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.dates import utc
 from feedtrace.jobs import catalog_tables
+from feedtrace.jobs.catalog_refresh import ToolSnapshots, refresh_catalog
 from feedtrace.operators import catalog, changes, identity
-from feedtrace.plans.folders import output_folder
+from feedtrace.plans.folders import open_log, output_folder
+from feedtrace.plans.warehouse import NEWS_SCOPE
 from feedtrace.sources.change_log import decode_messages
 from feedtrace.sources.tables import read_table, stream_table
 from feedtrace.streaming.changes import ChangeConsumer, stream_changes
@@ -20,6 +22,15 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "change_log")
 
 
+def catalog_refresh_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, change_log: str | None = None
+) -> DataFrame:
+    """Run the scheduler, loader, model and warehouse ingests through one log; one row per entity of the catalog."""
+    output = output_folder(spark, output)
+    tools = ToolSnapshots.from_tables(spark, data_dir)
+    return refresh_catalog(tools, NEWS_SCOPE, output, open_log(spark, output, change_log)).rows
+
+
 def change_stream_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the change records as keyed messages into a folder that serves as the topic, and return them decoded."""
     output = output_folder(spark, output)

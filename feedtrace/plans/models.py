@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtrace.jobs.model_ingest import ingest_model_metadata
+from feedtrace.jobs.model_ingest import ingest_builder_files, ingest_model_metadata
 from feedtrace.operators import builds, model_graph, models
 from feedtrace.plans.folders import open_log, output_folder
 from feedtrace.sources.artifacts import BuildArtifacts
@@ -40,6 +40,26 @@ def model_metadata_ingest(
     )
 
 
+def build_artifact_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, change_log: str | None = None
+) -> DataFrame:
+    """Publish models straight from the model builder's manifest, catalog and run-result files; one row per node."""
+    output = output_folder(spark, output)
+    files = read_table(spark, data_dir, "build_artifacts")
+    return ingest_builder_files(files, output, open_log(spark, output, change_log)).rows.selectExpr(
+        "folder",
+        "node_id",
+        "kind",
+        "dataset_urn",
+        "code_url",
+        "concat_ws(';', upstreams) AS upstreams",
+        "concat_ws(';', transform(table_columns, c -> c.name || ':' || coalesce(c.data_type, ''))) AS column_list",
+        "status",
+        "failures",
+        "execution_time",
+    )
+
+
 def model_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the warehouse schema and table of every model, source, seed and snapshot."""
     return models.dataset_nodes(_nodes(spark, data_dir)).select("node_id", "schema_name", "relation")

@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtrace.functions.dates import utc
+from feedtrace.jobs.scheduler_ingest import ingest_scheduler_metadata
 from feedtrace.operators import dags, prediction, runs
-from feedtrace.plans.folders import output_folder
+from feedtrace.plans.folders import open_log, output_folder
 from feedtrace.sources.tables import read_table, stream_table
 from feedtrace.streaming.runs import ExecutionTracker, FailureWindows, RunListener, TimeoutAlerts
 
@@ -36,6 +37,14 @@ def flow_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return dags.flow_tags(_dags(spark, data_dir))
 
 
+def scheduler_metadata_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, change_log: str | None = None
+) -> DataFrame:
+    """Publish the DAGs, tasks, tags, task order and runs to the catalog; one row per published entity."""
+    log = open_log(spark, output_folder(spark, output), change_log)
+    return ingest_scheduler_metadata(_dags(spark, data_dir), _events(spark, data_dir), log).rows
+
+
 def dag_run_listener(
     spark: SparkSession, data_dir: str, output: str | None = None, deny: Sequence[str] = ("tmp_",)
 ) -> DataFrame:
@@ -85,6 +94,13 @@ def task_duration_anomalies(spark: SparkSession, data_dir: str, train_before: da
     return runs.task_duration_anomalies(_events(spark, data_dir), train_before)
 
 
-def task_failure_prediction(spark: SparkSession, data_dir: str, train_before: datetime = _TRAIN_BEFORE) -> DataFrame:
+def task_failure_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    train_before: datetime = _TRAIN_BEFORE,
+    num_features: int = prediction.NUM_FEATURES,
+    max_iterations: int = prediction.MAX_ITERATIONS,
+) -> DataFrame:
     """Learn which first attempts tend to fail, and score those started from ``train_before`` on."""
-    return prediction.task_failure_prediction(_events(spark, data_dir), _dags(spark, data_dir), train_before)
+    fitting = {"num_features": num_features, "max_iterations": max_iterations}
+    return prediction.task_failure_prediction(_events(spark, data_dir), _dags(spark, data_dir), train_before, **fitting)

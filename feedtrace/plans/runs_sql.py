@@ -1,6 +1,6 @@
 """The exact results of :mod:`feedtrace.plans.runs` in DuckDB's SQL."""
 
-from feedtrace.plans.shared_sql import TASKS, flow_urn, week_start
+from feedtrace.plans.shared_sql import TASKS, flow_urn, job_urn, week_start
 
 _OUTCOME = """
     min(event_ts) FILTER (state = 'running') AS started_at, max(event_ts) FILTER (state <> 'running') AS ended_at,
@@ -18,6 +18,23 @@ FLOW_TAGS = f"""
 SELECT DISTINCT * FROM (SELECT {flow_urn("airflow", "dag_id")} AS flow_urn, unnest(tags) AS tag FROM dag_defs)
 WHERE tag <> ''"""
 
+_DAG = flow_urn("airflow", "dag_id")
+SCHEDULER_METADATA_INGEST = f"""
+WITH {TASKS}, {_EXECUTIONS}
+SELECT entity_kind, urn, run_id, try_number, name, tags, upstreams, started_at, ended_at, status FROM (
+    SELECT 'flow' AS entity_kind, {_DAG} AS urn, dag_id AS name,
+           coalesce(array_to_string(list_sort(list_distinct(list_filter(tags, lambda t: t <> ''))), ';'), '') AS tags
+    FROM dag_defs
+    UNION ALL BY NAME
+    SELECT 'job' AS entity_kind, {job_urn(_DAG, "task_id")} AS urn, task_id AS name,
+           coalesce(string_agg(DISTINCT upstream, ';' ORDER BY upstream), '') AS upstreams
+    FROM tasks
+    LEFT JOIN (SELECT dag_id, downstream_task AS task_id, {job_urn(_DAG, "upstream_task")} AS upstream FROM task_pairs)
+        USING (dag_id, task_id)
+    GROUP BY dag_id, task_id
+    UNION ALL BY NAME
+    SELECT 'run' AS entity_kind, coalesce({job_urn(_DAG, "task_id")}, {_DAG}) AS urn, * FROM executions)"""
+
 DAG_RUN_LISTENER = f"""
 WITH {_EXECUTIONS}
 SELECT event_id, {flow_urn("airflow", "dag_id")} AS flow_urn, run_id,

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtrace.jobs.warehouse_crawl import CrawlScope, crawl_warehouse
 from feedtrace.operators import cross_tool, similarity, views, warehouse
+from feedtrace.operators.catalog import schema_drift
 from feedtrace.plans.folders import open_log, output_folder
+from feedtrace.runtime import union_all
 from feedtrace.sources.snapshots import LoaderSnapshot
-from feedtrace.sources.tables import read_table
+from feedtrace.sources.tables import read_table, read_tables
 
 NEWS_SCOPE = CrawlScope(projects=("wh-prod", "wh-labs"), allow=("news", "stg_news"))
 
@@ -33,18 +35,18 @@ def column_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_tool.column_provenance(column_lineage(spark, data_dir))
 
 
+def column_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that break and the views put at risk by each dropped or retyped column."""
+    drift = union_all(map(schema_drift, read_tables(spark, data_dir, "change_log", "schema_log")))
+    return cross_tool.column_impact(drift, _tables(spark, data_dir))
+
+
 def view_table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tables that each hand-made view reads, and flag those that are gone."""
     tables = _tables(spark, data_dir)
     return views.view_table_lineage(tables, tables)
 
 
-def view_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive column-to-column lineage for hand-made views from their SQL text."""
-    tables = _tables(spark, data_dir)
-    return views.view_column_lineage(tables, tables)
-
-
 def match_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the loader's outputs, the models' sources and the warehouse's tables to one entity each."""
     loader, nodes = LoaderSnapshot.from_tables(spark, data_dir), read_table(spark, data_dir, "build_nodes")

@@ -1,5 +1,6 @@
 """The results of :mod:`feedtrace.plans.warehouse` in DuckDB's SQL."""
 
+from feedtrace.plans.catalog_sql import SCHEMA_DRIFT
 from feedtrace.plans.shared_sql import RELATIONS, STREAM_TARGETS, dataset_urn
 
 _COLUMNS = """
@@ -51,6 +52,25 @@ SELECT DISTINCT view_id, trim(piece, '`') AS src_table,
        src_table IN (SELECT table_id FROM warehouse_tables) AS src_exists
 FROM pieces WHERE regexp_full_match(piece, '`[^.]+\.[^.]+\.[^.]+`')"""
 
+COLUMN_IMPACT = f"""
+WITH RECURSIVE {_COLUMNS},
+causes AS MATERIALIZED (
+    SELECT *, regexp_extract(urn, ',([^,()]+),', 1) AS table_id
+    FROM (({SCHEMA_DRIFT}) UNION ALL ({SCHEMA_DRIFT.replace("change_log", "schema_log")}))
+    WHERE change <> 'added' AND table_id <> '' AND urn = {dataset_urn("table_id")}
+    QUALIFY row_number() OVER (PARTITION BY urn, field_name ORDER BY emitted_at DESC, seq DESC, change DESC) = 1),
+links AS MATERIALIZED (
+    SELECT src_table, src_column, [dst_table, dst_column] AS dst FROM column_edges
+    UNION ALL SELECT src_table, NULL, [view_id] FROM ({VIEW_TABLE_LINEAGE})),
+reached (urn, field_name, vertex, depth) USING KEY (urn, field_name, vertex) AS (
+    SELECT urn, field_name, [table_id, field_name], 0 FROM causes
+    UNION ALL
+    SELECT DISTINCT r.urn, r.field_name, dst, r.depth + 1 FROM reached r
+    JOIN links ON src_table = r.vertex[1] AND (src_column IS NULL OR src_column = r.vertex[2])
+    ANTI JOIN recurring.reached seen ON seen.urn = r.urn AND seen.field_name = r.field_name AND seen.vertex = dst)
+SELECT urn, field_name, change, emitted_at, vertex[1] AS table_id, vertex[2] AS column_name, kind, depth
+FROM reached JOIN causes USING (urn, field_name) LEFT JOIN warehouse_tables t ON t.table_id = vertex[1]"""
+
 MATCH_SIBLINGS = f"""
 WITH {STREAM_TARGETS},
 written AS (SELECT table_id, count(DISTINCT connection_id) AS n FROM stream_targets WHERE error IS NULL GROUP BY ALL),

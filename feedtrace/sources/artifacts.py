@@ -1,7 +1,8 @@
-"""The JSON artifacts of a model build, in the subfolders ``manifest``, ``catalog`` and ``run_results``.
+"""What model builds know, exported as JSON documents in the subfolders ``manifest``, ``catalog`` and ``run_results``.
 
 A manifest holds one package's ``nodes`` by id, a catalog one dataset's ``tables`` by id, and a run result lists one
 invocation's ``results``. Entries have the fields of ``build_nodes``, ``warehouse_tables`` and ``build_results``.
+The files that the model builder itself writes are read by :mod:`feedtrace.sources.builder_files`.
 """
 
 from dataclasses import dataclass
@@ -14,12 +15,9 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from feedtrace.functions.arrays import named, numbered, or_empty
 from feedtrace.functions.json import STRICT, json_object
-from feedtrace.operators.groups import look_up
 from feedtrace.runtime import checkpoint, run_together, union_all
 from feedtrace.sources.tables import SCHEMAS, read_tables
 
-ENTRIES_PER_DOCUMENT = 5000
-
 
 class _Layout(NamedTuple):
     folder: str
@@ -62,25 +60,17 @@ class BuildArtifacts:
         return rows.toDF("row_type", "document_id", "object_id", "name", "detail", "amount")
 
 
-def write_build_artifacts(
-    artifacts: BuildArtifacts, folder: str, entries_per_document: int = ENTRIES_PER_DOCUMENT
-) -> None:
-    """Write the documents, one per line, into a folder that holds none yet.
-
-    A package, dataset or invocation with more than ``entries_per_document`` entries is spread over several documents
-    of about that size, so that none outgrows a task's memory.
-    """
+def write_build_artifacts(artifacts: BuildArtifacts, folder: str) -> None:
+    """Write one document per package, dataset and invocation, one to a line, into a folder that holds none yet."""
 
     def write(layout: _Layout) -> None:
         rows, key = getattr(artifacts, layout.member), layout.document_key
-        large = rows.groupBy(key).agg(F.ceil(F.count("*") / entries_per_document).alias("pages")).where("pages > 1")
-        page = F.pmod(F.xxhash64(layout.entry_key or "node_id"), F.col("pages"))
         entry = F.struct(*_entry_schema(layout).names)
         if layout.entry_key is None:
             entries = F.collect_set(entry)
         else:
             entries = F.map_from_entries(F.collect_list(F.struct(layout.entry_key, entry)))
-        documents = look_up(rows, large, [key], "left").groupBy(key, page).agg(entries.alias("entries"))
+        documents = rows.groupBy(key).agg(entries.alias("entries"))
         documents.select(json_object(**{key: key, layout.member: "entries"})).write.text(f"{folder}/{layout.folder}")
 
     run_together(artifacts.nodes.sparkSession, *(partial(write, layout) for layout in _LAYOUTS))

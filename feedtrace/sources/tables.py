@@ -37,7 +37,9 @@ SCHEMAS = {
         table_columns array<struct<name: string, data_type: string>>,
         column_map array<struct<dst_column: string, src_table: string, src_column: string>>, view_sql string""",
     "change_log": "seq bigint, urn string, aspect string, payload string, emitted_at timestamp, producer string",
+    "build_artifacts": "artifact_id bigint, folder string, file_name string, written_at timestamp, body string",
 }
+SCHEMAS["schema_log"] = SCHEMAS["change_log"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Datasets, views and tables in the session's catalog."""
 
-from collections.abc import Iterable, Sequence
-from typing import Any
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtrace.functions.text import sql_name, sql_text
-from feedtrace.runtime import full_path, literal_rows
+from feedtrace.runtime import full_path
 from feedtrace.sources.store import StoredTable
-from feedtrace.sources.tables import SCHEMAS
 
 
 def create_dataset(spark: SparkSession, dataset: str, location: str) -> None:
@@ -49,32 +47,3 @@ def expose_stacked_tables(spark: SparkSession, path: str, dataset: str, names: I
     for name in names:
         query = f"SELECT * EXCEPT (table_name) FROM parquet.{stacked} WHERE table_name = {sql_text(name)}"
         materialize_view(spark, dataset, name, query)
-
-
-def table_entry(project: str, dataset: str, name: str, kind: str, rows: DataFrame) -> dict[str, Any]:
-    """The row of ``warehouse_tables`` that describes a table or view with the columns of ``rows``."""
-    return {
-        "table_id": f"{project}.{dataset}.{name}",
-        "project": project,
-        "dataset": dataset,
-        "table_name": name,
-        "kind": kind,
-        "table_columns": [{"name": column, "data_type": data_type.upper()} for column, data_type in rows.dtypes],
-    }
-
-
-def snapshot_catalog(spark: SparkSession, datasets: Sequence[str]) -> DataFrame:
-    """The tables and views of a few datasets of this session, in the layout of ``warehouse_tables``."""
-    entries = [
-        table_entry(
-            table.catalog,
-            dataset,
-            table.name,
-            "view" if table.tableType == "VIEW" else "table",
-            scan_source(spark, dataset, table.name),
-        )
-        for dataset in dict.fromkeys(datasets)
-        for table in spark.catalog.listTables(dataset)
-        if not table.isTemporary
-    ]
-    return literal_rows(spark, entries, SCHEMAS["warehouse_tables"])

@@ -389,3 +389,67 @@ class OddTables:
             for number, aspect in enumerate(aspects)
         ]
         return self.with_copies(rows)
+
+    def schema_log(self):
+        def fields():
+            return self.some(lambda: dict(name=self.pick(*COLUMN_NAMES), type=self.pick(*TYPES)), 6)
+
+        rows = [
+            dict(
+                seq=1000 + number,
+                urn=dataset(self.pick(*self.table_ids, "p.d.gone"), self.mostly("PROD", "DEV")),
+                aspect="schema",
+                payload=self.document(dict(fields=fields())),
+                emitted_at=self.instant(),
+                producer="crawler",
+            )
+            for number in range(120)
+        ]
+        return self.with_copies(rows)
+
+    def build_artifacts(self):
+        ids = ["a", "A", "b", "c.d", "e", "", "é"]
+
+        def members(**usual):
+            kept = {name: self.mostly(value, None, 7, "x", [], {}) for name, value in usual.items()}
+            return {name: value for name, value in kept.items() if self.random.random() < 0.9}
+
+        def by_key(keys, make):
+            return {key: self.mostly(make(), None, "x") for key in self.random.sample(keys, 5)}
+
+        def node():
+            return members(
+                resource_type=self.pick("model", "model", "source", "seed", "snapshot", "test", "analysis"),
+                **{name: self.pick("p", "q", "") for name in ("database", "schema", "name", "original_file_path")},
+                **{name: self.pick(None, name) for name in ("alias", "identifier")},
+                depends_on=members(nodes=self.some(lambda: self.pick(*ids, "unknown", 3))),
+                columns=by_key(COLUMN_NAMES[1:], lambda: members(data_type=self.pick(*TYPES))),
+                meta=members(has_pii=True),
+            )
+
+        def table():
+            def column():
+                return members(type=self.pick(*TYPES), index=self.pick(1, 2, 10, 1.5))
+
+            return members(columns=by_key(COLUMN_NAMES[1:], column))
+
+        def result():
+            figures = dict(failures=self.pick(0, 3, 2.5, True), execution_time=self.pick(2, 0.125, 1e-9, 1e300, "1"))
+            return members(unique_id=self.pick(*ids), status=self.pick("pass", "error"), timing=[None], **figures)
+
+        contents = {
+            "manifest.json": lambda: dict(nodes=by_key(ids, node), sources=by_key(ids, node)),
+            "catalog.json": lambda: dict(sources=by_key(ids, table), nodes=by_key(ids, table)),
+            "run_results.json": lambda: dict(metadata=members(invocation_id="i"), results=self.some(result, 12)),
+            "Manifest.json": lambda: dict(nodes=by_key(ids, node)),
+        }
+        return [
+            dict(
+                artifact_id=number,
+                folder=f"f{self.random.randrange(15)}",
+                file_name=name,
+                written_at=self.pick(at(), at(days=1)),
+                body=self.document(contents[name]()),
+            )
+            for number, name in enumerate(self.random.choices(list(contents), k=150))
+        ]

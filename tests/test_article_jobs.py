@@ -1,5 +1,6 @@
 """The scheduled run, the model build and the jobs that maintain article tables."""
 
+import json
 import os
 
 import pytest
@@ -12,17 +13,17 @@ from feedtrace.operators.articles import ARTICLE_COLUMNS, article_models, landed
 from feedtrace.operators.lineage import lineage_descendants, lineage_edges
 from feedtrace.operators.quality import Check, check_not_null, check_unique, quality_report
 from feedtrace.operators.warehouse import column_lineage
-from feedtrace.plans import articles
+from feedtrace.plans import articles, feeds
 from feedtrace.runtime import literal_rows
-from feedtrace.sources.artifacts import scan_build_artifacts
+from feedtrace.sources.builder_files import read_builder_folders, scan_builder_files, unreadable_files
 from feedtrace.sources.change_log import ChangeLog
 from feedtrace.sources.raw import RawDataset
 from feedtrace.sources.store import read_stored
 from feedtrace.sources.tables import read_table
-from feedtrace.sources.warehouse import create_dataset, materialize_table, snapshot_catalog
+from feedtrace.sources.warehouse import create_dataset, materialize_table
 from tests.odd_tables import dataset, job
 from tests.small_loader import binding, loader_writing
-from tests.support import Stopped, at, rss, stop_at_write, table, tuples
+from tests.support import Stopped, at, read_rows, rss, stop_at_write, table, tuples, write_rows
 
 GOOD_FETCHES = {
     "s-frontpage": rss("a"),
@@ -84,6 +85,24 @@ def test_a_clean_run_publishes_lineage_from_the_task_to_the_article_table(spark,
         (3, dataset("p.stg_run_news.stg_hot_articles")),
         (4, dataset("p.run_news.dim_articles")),
     ]
+    infos = dict(tuples(ChangeLog(spark, f"{folder}/log").read().where("aspect = 'info'"), "urn", "payload"))
+    assert json.loads(infos[dataset("p.run_news.dim_articles")])["url"].endswith("/models/core/dim_articles.sql")
+
+
+def test_a_run_without_an_id_resumes_if_stopped_and_otherwise_takes_new_fetches(spark, folder):
+    for name in ("sync_bindings", "sync_connections", "sync_resources"):
+        write_rows(f"{folder}/in/{name}.parquet", name, [])
+
+    def land_and_run(number, guid):
+        row = dict(fetch_id=number, feed_name="s-newest", fetched_at=at(hours=-number), xml=rss(guid, guid))
+        write_rows(f"{folder}/in/feed_docs.parquet/{number}.parquet", "feed_docs", [row])
+        return tuples(feeds.feeds_to_articles_run(spark, f"{folder}/in", folder), "url")
+
+    with stop_at_write("dim_articles"), pytest.raises(Stopped):
+        land_and_run(1, "a")
+    assert land_and_run(1, "a") == [("a",)]
+    assert steps(spark, folder).count(("sync_feeds", "success")) == 1
+    assert land_and_run(2, "late") == [("a",), ("late",)]
 
 
 def test_failed_checks_publish_nothing(spark, folder, run):
@@ -137,16 +156,21 @@ def test_build_fills_the_catalog_and_writes_artifacts(spark, folder, target, sta
     assert tuples(spark.table(f"{core}.dim_articles"), "url") == [("new",)]
 
     built = [
-        (core, "dim_articles", "table"),
-        (staging, "stg_hot_articles", "view"),
-        (staging, "stg_newest_articles", "view"),
+        (core, "dim_articles", "EXTERNAL"),
+        (staging, "stg_hot_articles", "VIEW"),
+        (staging, "stg_newest_articles", "VIEW"),
     ]
-    assert tuples(snapshot_catalog(spark, [staging, core]), "dataset", "table_name", "kind") == built
-    artifacts, unreadable = scan_build_artifacts(spark, report["artifacts"])
-    assert unreadable.isEmpty()
-    assert tuples(artifacts.nodes.groupBy("kind").count()) == [("model", 3), ("source", 3), ("test", 15)]
-    assert tuples(artifacts.results.groupBy("status").count()) == [("pass", 15), ("success", 3)]
-    edges = column_lineage(artifacts.tables)
+    listed = [(name, entry) for name in (staging, core) for entry in spark.catalog.listTables(name)]
+    assert sorted((name, entry.name, entry.tableType) for name, entry in listed if not entry.isTemporary) == built
+    files = read_builder_folders(spark, [report["artifacts"]])
+    nodes = scan_builder_files(files)
+    assert unreadable_files(files).isEmpty()
+    assert tuples(nodes.groupBy("kind", "status").count()) == [
+        ("model", "success", 3),
+        ("source", None, 3),
+        ("test", "pass", 15),
+    ]
+    edges = column_lineage(nodes.withColumnRenamed("relation", "table_id"))
     assert edges.count() == 24
     assert tuples(edges.where("src_column = 'guid'").select("dst_column").distinct()) == [("uid",), ("url",)]
 
@@ -171,6 +195,14 @@ def test_increments_resume_and_equal_a_rebuild(spark, odd_dir, folder):
     assert tuples(stored.read()) == tuples(result)
 
 
+def test_a_second_run_takes_new_and_late_rows(spark, odd_dir, folder):
+    rows = read_rows(odd_dir, "raw_items")
+    for number in range(2):
+        write_rows(f"{folder}/raw_items.parquet/{number}.parquet", "raw_items", rows[number::2])
+        result = articles.dim_articles_incremental(spark, folder, f"{folder}/out")
+        assert tuples(result, *ARTICLE_COLUMNS) == tuples(articles.dim_articles(spark, folder))
+
+
 def test_merging_articles_is_safe_to_stop_and_repeat(spark, odd_dir, folder):
     versions = landed_versions(read_table(spark, odd_dir, "raw_items"))
     stored = article_tables.latest_article_table(spark, f"{folder}/articles")

@@ -45,11 +45,21 @@ def test_ingests_report_their_work(run, tiny_dir, folder):
     common = f"--data {tiny_dir} --output {folder}"
     assert run(f"ingest-sync-lineage {common} --binding-id 10000000001")["bindings"] == 1
     assert run(f"emit-manifests {common}")["job_records"] > 0
+    scheduled = run(f"ingest-scheduler {common} --no-executions --deny tmp_")
+    assert scheduled["job_records"] > scheduled["run_records"] == 0
     everything = run(f"crawl-warehouse {common} --projects wh-prod wh-labs")
     tables = run(f"crawl-warehouse {common} --projects wh-prod wh-labs --no-views")
     assert 0 < tables["kept_tables"] < everything["kept_tables"]
 
 
+def test_a_refresh_takes_the_loaders_exports(run, tiny_dir, folder):
+    Path(folder, "none.json").touch()
+    exports = f"--loader-exports {folder}/none.json {folder}/none.json"
+    report = run(f"refresh-catalog --data {tiny_dir} --output {folder} --projects wh-prod {exports}")
+    assert report["loader"]["failures"] == report["loader"]["bindings"] > 0
+    assert all(report[name]["total_records"] > 0 for name in ("scheduler", "builder", "crawler"))
+
+
 @pytest.mark.parametrize("job", STREAM_INPUTS)
 def test_streams_catch_up_and_stop(run, tiny_dir, folder, job):
     assert run(f"stream {job} --data {tiny_dir} --output {folder} --capture --quarantine") == {"last_batch": 0}

@@ -11,6 +11,7 @@ from feedtrace.jobs.model_ingest import IngestOptions, ingest_model_metadata, lo
 from feedtrace.jobs.sync_lineage import emit_manifest_lineage, ingest_sync_lineage, screen_bindings
 from feedtrace.jobs.warehouse_crawl import CrawlScope, crawl_warehouse
 from feedtrace.operators.changes import current_metadata
+from feedtrace.operators.lineage import lineage_edges
 from feedtrace.operators.models import STANDARD_META_RULES, CodeLocation
 from feedtrace.plans import lineage
 from feedtrace.sources.artifacts import BuildArtifacts, write_build_artifacts
@@ -48,7 +49,7 @@ def test_sync_ingest_writes_each_entity_and_edge_once(spark, folder, log):
     bindings = table(spark, "sync_bindings", [binding(1), binding(2), binding(3, "gone"), binding(4, task=None)])
     report = ingest_sync_lineage(bindings, loader_writing(spark, "raw", c="items"), folder, log).report
 
-    assert report == dict(bindings=4, failures=2, flow_records=4, job_records=6, dataset_records=0, total_records=10)
+    assert report == dict(bindings=4, failures=2, flow_records=2, job_records=3, dataset_records=0, total_records=5)
     assert tuples(read_stored(spark, f"{folder}/failures")) == [
         (3, "no_connection", ""),
         (4, "invalid", "missing:airflow_task"),
@@ -66,6 +67,17 @@ def test_sync_ingest_writes_each_entity_and_edge_once(spark, folder, log):
     )
 
 
+def test_the_published_jobs_equal_the_ingests_own_tables(spark, data_dir, folder, log):
+    bindings, loader = read_table(spark, data_dir, "sync_bindings"), LoaderSnapshot.from_tables(spark, data_dir)
+    jobs = ingest_sync_lineage(bindings, loader, folder, log).rows.where("status = 'ok'")
+    shared = jobs.groupBy("job_urn").agg(F.min("binding_id"), F.count_distinct("job_name")).toDF("urn", "id", "names")
+    ingest_sync_lineage(bindings, loader, folder, log, shared.where("names > 1").first().id)
+
+    assert tuples(lineage_edges(log.read())) == tuples(read_stored(spark, f"{folder}/edges"), "src", "dst")
+    names = {urn: aspects["info"]["name"] for urn, aspects in catalog_of(log).items()}
+    assert names == dict(tuples(read_stored(spark, f"{folder}/entities"), "urn", "name"))
+
+
 def test_sync_ingest_of_one_binding_leaves_the_others(spark, folder, log):
     bindings = table(spark, "sync_bindings", [binding(1, "a"), binding(2, "b")])
     ingest_sync_lineage(bindings, loader_writing(spark, "old", a="a", b="b"), folder, log)
@@ -172,6 +184,18 @@ def test_model_ingest_publishes_everything_and_a_later_one_overrides(spark, fold
     assert (model["lineage"], model["column_lineage"]) == ({"upstreams": []}, {"edges": []})
 
 
+def test_a_vanished_table_loses_its_columns_and_old_results_are_not_sent_again(spark, folder, log):
+    build = small_build(spark)
+    with stop_at_write("log"), pytest.raises(Stopped):
+        ingest_model_metadata(build, folder, log)
+    failed = build.results.where("status = 'fail'")
+    ingest_model_metadata(BuildArtifacts(build.nodes, build.tables, failed), folder, log)
+    ingest_model_metadata(BuildArtifacts(build.nodes, build.tables.limit(0), build.results), folder, log)
+    model = catalog_of(log)[dataset("p.d.m")]
+    assert (model["schema"], model["column_lineage"]) == ({"fields": []}, {"edges": []})
+    assert tuples(log.read().where("aspect = 'test_result'"), "emitted_at") == [(at(hours=1),), (at(hours=2),)]
+
+
 def test_model_ingest_switches(spark, folder, log):
     off = dict.fromkeys(("sources", "test_definitions", "test_results", "model_performance", "column_lineage"), False)
     result = ingest_model_metadata(small_build(spark), folder, log, IngestOptions(**off))
@@ -180,19 +204,25 @@ def test_model_ingest_switches(spark, folder, log):
     assert aspects == {dataset("p.d.m"): ["column_docs", "info", "lineage", "ownership", "schema", "tags"]}
 
 
-@pytest.mark.parametrize("entries_per_document", [5000, 4])
-def test_artifacts_survive_a_round_trip(spark, odd_dir, folder, entries_per_document):
+def test_artifacts_survive_a_round_trip(spark, odd_dir, folder):
     original = BuildArtifacts.from_tables(spark, odd_dir)
-    write_build_artifacts(original, folder, entries_per_document)
+    write_build_artifacts(original, folder)
     restored = load_artifacts(spark, folder, f"{folder}/quarantine")
     for part in ("nodes", "tables", "results"):
         assert sorted(map(repr, dicts(getattr(restored, part)))) == sorted(
             map(repr, dicts(getattr(original, part).distinct()))
         )
-    assert (spark.read.text(f"{folder}/manifest").count() == 3) == (entries_per_document == 5000)
+    assert spark.read.text(f"{folder}/manifest").count() == 3
     assert read_stored(spark, f"{folder}/quarantine").isEmpty()
 
 
+def test_a_large_package_is_one_manifest(spark, folder):
+    build, nodes = small_build(spark), [dict(node_id=f"model.m{number}", package="k") for number in range(6000)]
+    write_build_artifacts(BuildArtifacts(table(spark, "build_nodes", nodes), build.tables, build.results), folder)
+    ((manifest,),) = tuples(spark.read.text(f"{folder}/manifest"))
+    assert len(json.loads(manifest)["nodes"]) == 6000
+
+
 def test_artifact_files_may_have_unknown_keys_or_be_damaged(spark, folder):
     node = {"kind": "model", "name": "m", "depends_on": ["a", None, "a"], "unknown": {"x": 1}}
     result = {"node_id": "model.m", "status": "success", "execution_ms": 5, "finished_at": "2026-03-02T01:00:00+01:00"}
@@ -235,15 +265,16 @@ def small_warehouse(spark):
 
 
 def test_crawl_publishes_tables_views_and_their_lineage(folder, log, small_warehouse):
-    report = crawl_warehouse(small_warehouse, CrawlScope(["p"], ["D"], view_column_lineage=True), folder, log).report
-    assert (report["kept_tables"], report["filtered_tables"], report["dataset_records"]) == (2, 3, 8)
+    report = crawl_warehouse(small_warehouse, CrawlScope(["p"], ["D"]), folder, log).report
+    assert (report["kept_tables"], report["filtered_tables"], report["dataset_records"]) == (2, 3, 7)
     entities = catalog_of(log)
+    edge = dict(dst_column="id", src_urn=dataset("p.other.s"), src_column="id")
+    assert entities[dataset("p.d.m")].pop("column_lineage") == {"edges": [edge]}
     for name, kind, source in (("m", "table", "p.other.s"), ("v", "view", "p.d.m")):
         assert entities[dataset(f"p.d.{name}")] == {
             "info": dict(name=name, kind=kind),
             "schema": {"fields": [dict(name="id", type="INT64")]},
             "lineage": {"upstreams": [dataset(source)]},
-            "column_lineage": {"edges": [dict(dst_column="id", src_urn=dataset(source), src_column="id")]},
         }
 
 

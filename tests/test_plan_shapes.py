@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from feedtrace.operators.changes import retain_versions
 from feedtrace.plans.registry import all_plans
+from feedtrace.sources.tables import read_table
 from tests.support import settings
 
 PLANS = all_plans()
@@ -37,12 +39,26 @@ def count_nodes(plan, node):
         ("run_instances", 1),
         ("noisy_entities", 1),
         ("raw_items_profile_approx", 1),
+        ("schema_drift", 2),
+        ("article_conflicts", 3),
+        ("article_quality_report", 3),
     ],
 )
 def test_no_needless_shuffles(explain, name, shuffles):
     assert count_nodes(explain(name), "Exchange") == shuffles
 
 
+@pytest.mark.parametrize("name", ["article_conflicts", "article_quality_report"])
+def test_reports_scan_the_raw_rows_once(explain, name):
+    assert count_nodes(explain(name), "Scan parquet") == 1
+
+
+def test_retention_is_cut_before_its_only_shuffle(spark, tiny_dir, capsys):
+    retain_versions(read_table(spark, tiny_dir, "change_log")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert count_nodes(plan, "Exchange") == 1 and re.search(r"dense_rank\(.*\), 3, Partial", plan)
+
+
 def test_filters_and_columns_reach_the_scan(explain):
     plan = explain("dim_articles")
     assert "PushedFilters: [In(table_name, [frontpage_items,newest_items])]" in plan
@@ -61,7 +77,7 @@ def test_rankings_are_cut_before_the_shuffle(explain):
 
 
 @pytest.mark.parametrize(
-    "name", ["raw_table_freshness", "task_edges", "similar_schemas", "column_lineage", "view_column_lineage"]
+    "name", ["raw_table_freshness", "task_edges", "similar_schemas", "column_lineage", "view_table_lineage"]
 )
 def test_joins_are_on_keys_and_stay_in_the_jvm(explain, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", explain(name))

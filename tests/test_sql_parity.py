@@ -10,6 +10,7 @@ from feedtrace.plans import (
     lineage_sql,
     models_sql,
     quality_sql,
+    refresh_sql,
     runs_sql,
     sync_sql,
     warehouse_sql,
@@ -18,9 +19,11 @@ from feedtrace.plans.registry import all_plans
 from tests.support import assert_same_rows, run_sql
 
 PLANS = all_plans()
+MODULES = (articles_sql, catalog_sql, lineage_sql, models_sql, quality_sql)
+MODULES += (refresh_sql, runs_sql, sync_sql, warehouse_sql)
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (articles_sql, catalog_sql, lineage_sql, models_sql, quality_sql, runs_sql, sync_sql, warehouse_sql)
+    for module in MODULES
     for name in PLANS
     if hasattr(module, name.upper())
 }
