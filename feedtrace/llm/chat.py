@@ -117,10 +117,12 @@ def _marked(role: Column, text: Column) -> Column:
 
 def _segments(turns: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
     """Each turn in its own ``segment``, and again for the ``use`` that later segments have for it as context."""
-    rows = turns.select(id_of("conv_id"), F.coalesce(id_of("turn"), F.lit(_LAST_TURN)), text_of("role"), text_of("text"))
+    turn = F.coalesce(id_of("turn"), F.lit(_LAST_TURN))
+    rows = turns.select(id_of("conv_id"), turn, text_of("role"), text_of("text"))
     rows = rows.toDF("conv_id", "turn", "role", "text").withColumn("segment", F.expr(f"turn DIV {segment_turns}"))
     history = rows.where(F.col("turn") % segment_turns >= segment_turns - history_turns)
-    system = rows.where("role = 'system'").groupBy("conv_id").agg(F.expr("min(struct(segment, turn, role, text)) AS first"))
+    first = F.min(F.struct("segment", "turn", "role", "text")).alias("first")
+    system = rows.where("role = 'system'").groupBy("conv_id").agg(first)
     retained = (
         rows.select("conv_id", "segment")
         .distinct()

@@ -18,7 +18,7 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.llm.batches import expand, offsets_of
@@ -164,7 +164,7 @@ def _grids(distinct: DataFrame, threshold: float, block_width: int, tile_values:
     axes = axes.agg(F.sum("rows").alias("rows"), F.round(F.sum("col") / F.sum("rows"), 6).alias("mean"))
     means = axes.groupBy("length", "rows").agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean"))
     return {
-        length: SubspaceGrid(np.array(mean), threshold, block_width, max((rows * length // tile_values).bit_length(), 2))
+        length: SubspaceGrid(np.array(mean), threshold, block_width, max(rows * length // tile_values, 2).bit_length())
         for length, rows, mean in means.collect()
     }
 
@@ -186,7 +186,8 @@ def _join(distinct: DataFrame, grids: dict[int, SubspaceGrid], tile_values: int)
         return grids[key[0]["length"].as_py()].link(tile.sort_by("vertex"), key[0]["block"].as_py())
 
     vectors = distinct.select("vertex", "copies", "vector")
-    placed = vectors.mapInArrow(place, vectors.schema.toDDL() + ", block long, visits array<struct<cell long, home boolean>>")
+    added = "block long, visits array<struct<cell: long, home: boolean>>"
+    placed = vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, {added}")
     placed = placed.selectExpr("vertex", "copies", "vector", "block", "inline(visits)").selectExpr(
         "vertex", "copies", "vector", "home", "struct(size(vector) AS length, block, cell) AS cell"
     )
@@ -198,15 +199,19 @@ def _join(distinct: DataFrame, grids: dict[int, SubspaceGrid], tile_values: int)
     row, column = F.pmod(F.xxhash64("vertex"), rows), F.pmod(F.xxhash64("vertex"), columns)
     tiled = (
         salted_join(placed, sizes, "cell", sizes=sizes.select("cell", "probes"), salt_by="vertex")
-        .withColumn("i", F.explode(F.when(F.col("home"), F.sequence(F.lit(0), rows - 1)).otherwise(F.array(row))))
+        .withColumn("i", _all_or_own(F.col("home"), rows, row))
         .withColumn("probe", F.col("i") == row)
-        .withColumn("j", F.explode(F.when(F.col("probe"), F.sequence(F.lit(0), columns - 1)).otherwise(F.array(column))))
+        .withColumn("j", _all_or_own(F.col("probe"), columns, column))
         .withColumn("resident", F.col("home") & (F.col("j") == column))
         .drop("probes", "residents")
     )
     return tiled.groupBy("cell", "i", "j").applyInArrow(link, "vertex long, links long, root long")
 
 
+def _all_or_own(to_all: Column, shares: Column, own: Column) -> Column:
+    return F.explode(F.when(to_all, F.sequence(F.lit(0), shares - 1)).otherwise(F.array(own)))
+
+
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
     """Small batches of vectors of one length, each with that length and its unit vectors."""
     for batch in batches:

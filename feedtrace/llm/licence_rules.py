@@ -20,24 +20,11 @@ KINDS = ("non_commercial", "no_derivatives", "copyleft", "permissive", "public_d
 RESERVED = "reserved"
 
 # Every known sentence holds one of these.
-LEGAL_WORDS = (
-    "licen",
-    "rights",
-    "copyright",
-    "permission",
-    "distribut",
-    "warrant",
-    "liable",
-    "domain",
-    "commons",
-    "released",
-    "advertising",
-    "under",
-)
+LEGAL_WORDS = tuple("licen under governed rights permission distribut software advertising domain".split())
 
 _GRANT = (
-    r"(?:(?:licensed|released|distributed|available|published|provided|offered) under|governed by|spdx license identifier"
-    r"|^ ?license)(?: \S+){0,7}?"
+    r"(?:(?:licensed|released|distributed|available|published|provided|offered) under|governed by"
+    r"|spdx license identifier|^ ?license)(?: \S+){0,7}?"
 )
 _GNU_TERMS = r"you can redistribute it and or modify it under the terms of the"
 _CC = r"(?:cc|creative commons) (?:by|attribution)"
@@ -91,10 +78,10 @@ SENTENCES = {
     "bsd_source": r"redistributions of source code must retain the(?: above)? copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the(?: above)? copyright notice",
     "bsd_advertising": r"all advertising materials mentioning features or use of this software must display",
-    "bsd_endorsement": r"be used to endorse or promote products derived from this software without(?: \w+){0,3} permission",
+    "bsd_endorsement": r"to endorse or promote products derived from this software without(?: \w+){0,3} permission",
     "mpl_notice": r"this source code form is subject to the terms of the mozilla public license version 2\.0",
     "unencumbered": r"this is free and unencumbered software released into the public domain",
-    "public_domain": r"(?:this \w+ (?:is|has been)|hereby)(?: released| placed| dedicated)? (?:in|into|to) the public domain",
+    "public_domain": r"(?:this \w+ (?:is|has been)|hereby)(?: \w+ed)? (?:in|into|to) the public domain",
     "rights_reserved": r"all rights reserved",
 } | {f"under_{licence}": f"(?:{_GRANT}|{_GNU_TERMS}) {name}" for licence, (name, _) in _NAMES.items()}
 

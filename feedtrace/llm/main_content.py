@@ -96,7 +96,8 @@ class _Node:
                 yield from child.blocks
             elif child.is_furniture(page_prose):
                 titled = "header" in child.item.label and self.tag != "page"
-                yield from (block for part in child.children if titled and part.tag in HEADINGS for block in part.blocks)
+                headings = [part for part in child.children if titled and part.tag in HEADINGS]
+                yield from (block for heading in headings for block in heading.blocks)
             elif child.item.slot:
                 yield from () if child.item.slot.is_template else child.blocks
             elif 2 * child.link_chars <= child.chars or child.item.label == "p" or child.tag in HEADINGS:

@@ -86,14 +86,21 @@ def train_quality_model(
 
 
 def score_quality(
-    docs: DataFrame, model: QualityModel, *, threshold: float = 0.5, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    model: QualityModel,
+    *,
+    threshold: float = 0.5,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``score``, and whether it is ``kept`` for reaching ``threshold``."""
     scored = docs.select(id_of(id_column).alias("doc_id"), model.score(text_of(text_column)).alias("score"))
     return scored.withColumn("kept", F.col("score") >= threshold)
 
 
-def keep_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+def keep_quality(
+    docs: DataFrame, model: QualityModel, *, threshold: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """The whole rows whose score reaches ``threshold``."""
     return docs.where(model.score(text_of(text_column)) >= threshold)
 

@@ -131,7 +131,8 @@ def _balance(texts: DataFrame, sorter: SuffixSorter, run_suffixes: int, fan_in:
     bitmap[words[0].to_numpy()] = words[1].to_numpy()
 
     starts = f"sequence(1, length(behind) + length(ahead) - {window - 1})"
-    routes = f"if(hot, transform({starts}, at -> substr(behind || ahead, at, {window})), array(substr(ahead, 1, {seed})))"
+    windows = f"transform({starts}, at -> substr(behind || ahead, at, {window}))"
+    routes = f"if(hot, {windows}, array(substr(ahead, 1, {seed})))"
     keys = sample.join(hot, "slot", "left").selectExpr(f"explode(flatten(array_repeat({routes}, weight))) AS key")
     count = (keys := settle(keys)).count()
     tasks = texts.sparkSession.sparkContext.defaultParallelism

@@ -81,7 +81,8 @@ class SuffixSorter:
             hashes = self.seed_hashes(step)
             anchor, first, last = self._minimizers(hashes)
             row = np.searchsorted(offsets, base + anchor, "right") - 1
-            first, last = np.maximum(first, offsets[row] - base), np.minimum(last, offsets[row + 1] - base - self.window)
+            first = np.maximum(first, offsets[row] - base)
+            last = np.minimum(last, offsets[row + 1] - base - self.window)
             found = np.stack([row, anchor, first, last, np.full(len(row), self.seed)])[:, first <= last]
             if hot_seeds is not None:
                 found = self._split_hot(found, hot_seeds, seed_slots(hashes[found[1]]))

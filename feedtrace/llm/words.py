@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedtrace.llm.batches import offsets_of, raw_bytes
+from feedtrace.llm.batches import expand, offsets_of, raw_bytes
 
 # Classes of characters, one bit each. Letters of scripts without case count as lower case.
 LOWER, UPPER, DIGIT, STOP, PAUSE, JOINER, SYMBOL = (1 << bit for bit in range(7))
 LETTER = LOWER | UPPER
 
-_BY_CHARACTER = dict.fromkeys(".!?…。！？।؟", STOP) | dict.fromkeys(",;:、，；：،", PAUSE) | dict.fromkeys("'\"¿¡", JOINER)
+_MARKS = {STOP: ".!?…。！？।؟", PAUSE: ",;:、，；：،", JOINER: "'\"¿¡"}
+_BY_CHARACTER = {character: kind for kind, characters in _MARKS.items() for character in characters}
 _BY_CATEGORY = {"Lu": UPPER, "Lt": UPPER, "Po": SYMBOL, "Pc": SYMBOL, "L": LOWER, "M": LOWER, "N": DIGIT, "P": JOINER}
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,7 +43,7 @@ class Words:
         kinds[starts] = kinds[ends] = 0
         self.inner = np.bitwise_or.reduceat(kinds, starts)[self.code]
         self.classes = self.first | self.inner | self.last
-        self.hash = np.add.reduceat(mixed(points, np.arange(len(points)) - np.repeat(starts, lengths)), starts)[self.code]
+        self.hash = np.add.reduceat(mixed(points, expand(lengths)[1]), starts)[self.code]
         self.repeats = self.previous(self.code + 1) == self.code + 1
 
     def previous(self, values: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from feedtrace.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, frame, prose, read_rows, tuples
 
 SCHEMA = "conv_id long, turn long, role string, text string, segment string, use string"
-HOSTILE = ["</s>", "<s>", "[INST]", "[/INST]\n", "[SYS]", "[ROLE]", "[SAYS]", "[/ROLE]", "<|endoftext|>", "\\", "[", "$0", "😀"]
+HOSTILE = "</s> <s> [INST] [/INST]\n [SYS] [ROLE] [SAYS] [/ROLE] <|endoftext|> \\ [ $0 😀".split(" ")
 
 
 def conversations(rows):
@@ -25,7 +25,8 @@ def conversations(rows):
 
 def windows_of(spark, rows, *settings):
     windows = chat_windows(frame(spark, rows, SCHEMA), tokenizer_file(BYTE_TOKENIZER), *settings)
-    read = {"turns": new_turns(windows.text, windows.repeated_turns), "loss": loss_text(windows.text, windows.loss_spans)}
+    text = windows.text
+    read = {"turns": new_turns(text, windows.repeated_turns), "loss": loss_text(text, windows.loss_spans)}
     return sorted(windows.withColumns(read).collect(), key=lambda row: (row.segment, row.part))
 
 
@@ -36,7 +37,8 @@ def rows():
     long = [(1, turn, ("assistant", "user")[turn % 2], prose(rng, rng.randint(1, 15))) for turn in range(1, 2500)]
     hostile = [(n % 9 + 2, n // 20, rng.choice(roles), "".join(rng.choices(HOSTILE, k=4))) for n in range(400)]
     odd = [(conv_id, turn, "assistant", text) for conv_id in (20, None) for turn in (None, -3) for text in ODD_TEXTS]
-    return [(1, 0, "system", "Be brief."), *long, *hostile, *hostile[:5], *odd, (21, 0, "assistant", prose(rng, 30_000))]
+    oversized = (21, 0, "assistant", prose(rng, 30_000))
+    return [(1, 0, "system", "Be brief."), *long, *hostile, *hostile[:5], *odd, oversized]
 
 
 def test_a_later_window_retains_the_system_turn_and_masks_repeated_answers(spark):
@@ -45,7 +47,8 @@ def test_a_later_window_retains_the_system_turn_and_masks_repeated_answers(spark
     first, second = windows_of(spark, rows, Budget(tokens=100, history_turns=1), 3)
     assert first.text == "[SYS]S[/SYS]\n[INST]one[/INST]\n<s>1</s>\n"
     assert second.text == "[SYS]S[/SYS]\n<s>1</s>\n[INST]two[/INST]\n<s>2<\\/s></s>\n"
-    assert [[window.text[start:end] for start, end in window.loss_spans] for window in (first, second)] == [["1"], ["2<\\/s>"]]
+    masked = [[window.text[start:end] for start, end in window.loss_spans] for window in (first, second)]
+    assert masked == [["1"], ["2<\\/s>"]]
 
 
 def test_windows_fit_the_budget_and_give_back_every_turn_once(spark, rows):
@@ -68,8 +71,10 @@ def test_digests_match_the_input(spark, rows, sample_dir):
     rows, expected = [*rows, *((conv_id + 100, *rest) for conv_id, *rest in given)], []
     for conv_id, turns in conversations(rows).items():
         whole, loss = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(t for r, t in turns if r == "assistant")
-        expected.append((conv_id, len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
-    assert tuples(conversation_digests(frame(spark, rows, SCHEMA)).drop("formatted_chars", "n_windows")) == sorted(expected, key=repr)
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        expected.append((conv_id, len(turns), digests[0], len(loss), digests[1]))
+    found = conversation_digests(frame(spark, rows, SCHEMA))
+    assert tuples(found.drop("formatted_chars", "n_windows")) == sorted(expected, key=repr)
 
 
 def test_no_rows(spark):

@@ -21,7 +21,8 @@ def plain_groups(rows, threshold=0.95):
         counts |= dict(zip(places, (close.sum(axis=1) - 1).tolist()))
         links += [(rows[places[a]][0], rows[places[b]][0]) for a, b in zip(*np.nonzero(np.triu(close)))]
     least = least_reachable([vec_id for vec_id, _ in rows], links)
-    return sorted(((key, counts.get(at, 0), least[key], least[key] == key) for at, (key, _) in enumerate(rows)), key=repr)
+    answers = [(key, counts.get(at, 0), least[key], least[key] == key) for at, (key, _) in enumerate(rows)]
+    return sorted(answers, key=repr)
 
 
 def clustered(rng, length, centres, members, noise):
@@ -34,7 +35,8 @@ def test_odd_rows_match_comparing_all_pairs(spark, tile_values):
     rng = np.random.default_rng(7)
     near_the_threshold, dense = clustered(rng, 36, 60, 8, 0.23), clustered(rng, 36, 1, 300, 0.1)
     odd = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 1e300]]
-    vectors = [*near_the_threshold, *dense, *[dense[0]] * 200, *clustered(rng, 2, 9, 1, 0), *odd, [1e-300] * 2, [3.0], [4.0]]
+    short = [*clustered(rng, 2, 9, 1, 0), [1e-300] * 2, [3.0], [4.0]]
+    vectors = [*near_the_threshold, *dense, *[dense[0]] * 200, *short, *odd]
     rows = [*zip(rng.permutation(len(vectors)).tolist(), vectors), (None, dense[0]), (5000, dense[1]), (5000, dense[1])]
     found = embedding_duplicates(frame(spark, rows, SCHEMA), tile_values=tile_values)
     assert tuples(found) == plain_groups(rows)
@@ -49,7 +51,8 @@ def test_every_close_pair_meets_in_exactly_one_cell_of_a_block_that_finds_it(hal
     for number, block in enumerate(grid.blocks):
         rows, cells, home = grid.cells(points, number)
         assert rows[home].tolist() == list(range(200))
-        for a in 2 * np.flatnonzero(((points[::2, block] - points[1::2, block]) ** 2).sum(axis=1) <= grid.budget(block)):
+        distances = ((points[::2, block] - points[1::2, block]) ** 2).sum(axis=1)
+        for a in 2 * np.flatnonzero(distances <= grid.budget(block)):
             shared = set(cells[rows == a]) & set(cells[rows == a + 1]) & set(cells[home][a : a + 2])
             assert len(shared) == 1
             met.add(a)
@@ -61,4 +64,5 @@ def test_no_rows(spark):
 
 
 def test_report_matches_comparing_all_pairs(spark, sample_dir):
-    assert tuples(similar_vectors(spark, sample_dir)) == plain_groups(read_rows(sample_dir, "embeddings", "vec_id", "embedding"))
+    expected = plain_groups(read_rows(sample_dir, "embeddings", "vec_id", "embedding"))
+    assert tuples(similar_vectors(spark, sample_dir)) == expected

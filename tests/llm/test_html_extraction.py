@@ -79,7 +79,7 @@ def test_articles_of_different_sites_come_out_exactly(spark):
                 other=other,
                 body="".join(f"<p>{line}</p>" for line in lines),
                 menu="<ul>" + "".join(f"<li><a href=/>{prose(rng, 3)}</a>" for _ in range(rng.randint(2, 7))) + "</ul>",
-                comments="".join(f"<div><h4>Reader</h4><p>{prose(rng, 60)}</p></div>" for _ in range(rng.randint(0, 5))),
+                comments="".join(f"<div><h4>Reader</h4><p>{prose(rng, 60)}</div>" for _ in range(rng.randint(0, 5))),
             )
             expected.append((len(rows), "\n".join([title, *lines])))
             rows.append((len(rows), f"https://{host}.example/{len(rows)}", page))

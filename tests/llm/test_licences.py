@@ -56,7 +56,8 @@ def test_no_rows(spark):
 
 
 def test_report_finds_the_sample_notices_without_python_or_a_shuffle(spark, sample_dir):
-    names = {"MIT L": "MIT", "Apache L": "Apache-2.0", "GNU Gen": "GPL-3.0", "CC BY": "CC-BY-NC-4.0", "All rights": "all-rights-reserved"}
+    names = {"MIT L": "MIT", "Apache L": "Apache-2.0", "GNU Gen": "GPL-3.0", "CC BY": "CC-BY-NC-4.0"}
+    names["All rights"] = "all-rights-reserved"
     texts, report = dict(read_rows(sample_dir, "documents", "doc_id", "text")), document_licences(spark, sample_dir)
     found = {row.doc_id: set(row.licenses.split(";")) - {""} for row in report.collect()}
     assert found == {key: {names[word] for word in re.findall("|".join(names), text)} for key, text in texts.items()}

@@ -35,7 +35,8 @@ def sequence_lengths(pieces):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(2)
-    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(rng, 20_000), *(prose(rng, rng.randint(1, 60)) for _ in range(400))]
+    short = [prose(rng, rng.randint(1, 60)) for _ in range(400)]
+    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(rng, 20_000), *short]
     return [*enumerate(texts), (None, "no id"), (4, "x"), (4, "other")]
 
 

@@ -35,7 +35,8 @@ def test_expectation_maximisation_recovers_unseen_accuracies():
 
 def test_regression_recovers_weights_from_soft_labels_and_warns_if_cut_short():
     matrix = np.random.default_rng(1).normal(size=(400, 3))
-    problem = (*np.indices(matrix.shape).reshape(2, -1), matrix.ravel(), 1 / (1 + np.exp(-matrix @ [2, -1, 0] - 0.5)), 3)
+    targets = 1 / (1 + np.exp(-matrix @ [2, -1, 0] - 0.5))
+    problem = (*np.indices(matrix.shape).reshape(2, -1), matrix.ravel(), targets, 3)
     weights, intercept = fit_logistic(*problem, max_iterations=100)
     assert [*weights, intercept] == pytest.approx([2, -1, 0, 0.5], abs=0.01)
     with pytest.warns(UserWarning, match="not converged"):
@@ -54,8 +55,10 @@ def test_filtering_keeps_whole_rows_and_reads_whole_texts(spark, model):
     rng = random.Random(5)
     good = [(1, ENGLISH), (1, ENGLISH), (None, prose(rng, 50)), (2, prose(rng, 400_000))]
     bad = [(3, None), (4, " \n"), (5, "buy " * 300), (6, prose(rng, 3000) + " WIN!! NOW!!" * 50_000)]
-    assert tuples(keep_quality(documents(spark, good + bad), model)) == sorted(((*r, *CLASHING) for r in good), key=repr)
-    assert all(0 <= row.score <= 1 for row in score_quality(documents(spark, list(enumerate(ODD_TEXTS)), 8), model).collect())
+    kept = keep_quality(documents(spark, good + bad), model)
+    assert tuples(kept) == sorted(((*row, *CLASHING) for row in good), key=repr)
+    odd = score_quality(documents(spark, list(enumerate(ODD_TEXTS)), 8), model).collect()
+    assert len(odd) == len(ODD_TEXTS) and all(0 <= row.score <= 1 for row in odd)
 
 
 def test_a_clean_corpus_loses_nothing(spark):
@@ -67,4 +70,5 @@ def test_a_clean_corpus_loses_nothing(spark):
 def test_no_rows_give_an_undecided_model(spark):
     undecided = train_quality_model(documents(spark, []))
     assert score_quality(documents(spark, []), undecided).count() == 0
-    assert tuples(score_quality(documents(spark, [(1, "Words."), (2, None)]), undecided)) == [(1, 0.5, True), (2, 0, False)]
+    scores = score_quality(documents(spark, [(1, "Words."), (2, None)]), undecided)
+    assert tuples(scores) == [(1, 0.5, True), (2, 0, False)]

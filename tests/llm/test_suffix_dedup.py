@@ -43,7 +43,8 @@ def rows():
     rng = random.Random(4)
     passage, line, long = prose(rng, 70), prose(rng, 9), prose(rng, 25_000)
     around = [prose(rng, 12) + middle + prose(rng, 12) for middle in [passage, line, passage[:99], passage[7:107]] * 40]
-    texts = [*ODD_TEXTS, *around, long, long[60_000:70_000], "a" * 99, "a" * 100, "a" * 5000, "é😀" * 300, *[passage] * 200]
+    periodic = ["a" * 99, "a" * 100, "a" * 5000, "é😀" * 300]
+    texts = [*ODD_TEXTS, *around, long, long[60_000:70_000], *periodic, *[passage] * 200]
     rng.shuffle(texts)
     return [*enumerate(texts, -20), (None, passage), (1000, around[0] + "!"), (1000, around[0] + "!")]
 
