@@ -5,6 +5,9 @@ return rows with the columns they were given. A null text counts as empty, no te
 through, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from feedtrace.llm.simhash import drop_simhash_duplicates
 from feedtrace.llm.suffix_dedup import remove_repeats
 from feedtrace.llm.tables import read_corpus_table
 from feedtrace.llm.tokenizing import tokenizer_file
+from feedtrace.session import build_session
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the table documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    args = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or build_session(master=args.master), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
