@@ -3,7 +3,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from feedtrace.llm.frames import settle
 from feedtrace.llm.queries import BYTE_TOKENIZER
 from feedtrace.llm.tables import SCHEMAS
@@ -38,4 +38,5 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark):
 
 def test_no_rows(spark, folder):
     frame(spark, [], SCHEMAS["documents"]).write.parquet(f"{folder}/documents.parquet")
-    assert run(spark, folder).count() == 0
+    main(["--data", folder, "--output", f"{folder}/packed"])
+    assert spark.read.parquet(f"{folder}/packed").count() == 0
