@@ -5,4 +5,4 @@ and sinks. ``jobs`` and ``streaming`` combine them into restartable batch and st
 runs any of it by name over a folder of input tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -105,7 +105,7 @@ class StoredTable:
     def live_parts(self) -> list[Part]:
         """The finished parts that make up the table, oldest first."""
         live, shelf = [], self._last_shelf()
-        while shelf >= 0:
+        while shelf >= 0 and not (live and live[-1].since <= 1):
             for part in reversed(self._parts(shelf, "part=*/_SUCCESS")):
                 # Appends that ran at the same time share a number, and none of them supersedes another.
                 if not live or part.number < live[-1].since or part.since == live[-1].number:
