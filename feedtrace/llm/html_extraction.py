@@ -6,25 +6,24 @@ like template. Other columns play no part, and no rows give no rows.
 """
 
 import json
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.llm.batches import Row, map_rows
 from feedtrace.llm.frames import id_of, quoted, salted_join, settle, text_of
 from feedtrace.llm.html_tokens import tokenize
 from feedtrace.llm.main_content import main_blocks
-from feedtrace.llm.wrappers import TEMPLATE_PAGES, Item, Slot, align, expression, from_json, read_layout, size
+from feedtrace.llm.wrappers import Item, Slot, align, expression, from_json, read_layout, size
 
 HOST_SHARES = 64
 MAX_WRAPPER_ITEMS = 4000
 
-_TOKENIZED = "page_id long, url string, host string, layout string, texts array<string>, links array<long>, story int"
+_TOKENIZED = "page_id long, url string, host string, layout string, texts array<string>, links array<int>, story string"
 _WRAPPERS = "host string, wrapper string, pages long, layouts long"
 _CHOICES = "key binary, pages long, blocks array<int>"
 
@@ -62,12 +61,7 @@ def host_wrappers(
 
 def _tokenized(pages: DataFrame, id_column: str, url_column: str, html_column: str) -> DataFrame:
     def read(rows: Iterable[Row]) -> Iterator[tuple]:
-        for row in rows:
-            page = tokenize(row["html"])
-            # Copies of a story share their headline, or without one their longest text.
-            before, headline, _ = f" {page.layout}".partition(" h1")
-            story = page.texts[before.count("#")] if headline else max(page.texts, key=len, default="")
-            yield row["page_id"], row["url"], row["host"], *page, zlib.crc32(story.encode()) % 64
+        return ((row["page_id"], row["url"], row["host"], *tokenize(row["html"])) for row in rows)
 
     url = F.col(quoted(url_column)).cast("string")
     host = F.lower(F.regexp_extract(text_of(url_column), r"^\s*(?:(?:[\w+.-]+:)?//)?(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -77,20 +71,21 @@ def _tokenized(pages: DataFrame, id_column: str, url_column: str, html_column: s
 
 
 def _layouts(tokenized: DataFrame) -> DataFrame:
-    """Each layout with its number of ``pages``, a bit set of their ``stories``, and what its ``slots`` held."""
-    slots = tokenized.selectExpr(
-        "key",
-        "story",
-        """posexplode_outer(transform(texts, (text, at) ->
-            struct(length(text) AS chars, links[at] AS link_chars, xxhash64(text) AS hash))) AS (number, slot)""",
-        "struct(host, layout) AS page",
+    """Each layout with its number of ``pages``, a sketch of their ``stories``, and what its ``slots`` held."""
+
+    def measured(text: Column, number: Column) -> Column:
+        sizes = F.length(text).alias("chars"), F.col("links")[number].alias("link_chars")
+        return F.struct(*sizes, _sketch(text).alias("texts"))
+
+    blocks = tokenized.withColumn("story", _sketch(F.col("story"))).select(
+        "key", "story", "host", "layout", F.posexplode_outer(F.transform("texts", measured)).alias("number", "block")
     )
-    summed = slots.groupBy("key", "number").agg(
+    blocks = blocks.selectExpr("key", "story", "number", "block.*", "if(number > 0, NULL, (host, layout)) AS page")
+    sums = (F.sum(name).alias(name) for name in ("chars", "link_chars"))
+    summed = blocks.groupBy("key", "number", "page").agg(
         F.count("*").alias("pages"),
-        F.expr("bit_or(shiftleft(1L, story)) AS stories"),
-        F.expr("any_value(if(number > 0, NULL, page)) AS page"),
-        F.expr("""struct(number, sum(slot.chars) AS chars, sum(slot.link_chars) AS link_chars,
-            if(min(slot.hash) = max(slot.hash), min(slot.hash), NULL) AS constant) AS slot"""),
+        F.bit_or("story").alias("stories"),
+        F.struct("number", *sums, F.bit_or("texts").alias("texts")).alias("slot"),
     )
     layouts = summed.groupBy("key").agg(
         *(F.max(name).alias(name) for name in ("page", "pages", "stories")),
@@ -99,6 +94,13 @@ def _layouts(tokenized: DataFrame) -> DataFrame:
     return settle(layouts.selectExpr("key", "page.*", "pages", "1L AS layouts", "stories", "slots"))
 
 
+def _sketch(text: Column) -> Column:
+    """One bit in each half of a long, by the hash of a text."""
+    low, high = (F.pmod(F.xxhash64(text, F.lit(half)), F.lit(32)).cast("int") + half for half in (0, 32))
+    one = F.lit(1).cast("long")
+    return F.call_function("shiftleft", one, low).bitwiseOR(F.call_function("shiftleft", one, high))
+
+
 def _wrappers(layouts: DataFrame) -> DataFrame:
     """One wrapper for each host: its layouts are aligned in up to ``HOST_SHARES`` shares, and then those wrappers."""
     shared = layouts.withColumn("share", F.pmod(F.xxhash64("key"), F.lit(HOST_SHARES)))
@@ -131,8 +133,7 @@ def _choose_blocks(rows: Iterable[Row]) -> Iterator[tuple]:
 
 
 def _exact(row: Row, numbered: bool = False) -> list[Item]:
-    stories = [bit for bit in range(64) if row["stories"] >> bit & 1][:TEMPLATE_PAGES]
-    slots = (Slot(row["pages"], slot["chars"], slot["link_chars"], slot["constant"], stories) for slot in row["slots"])
+    slots = (Slot(slot["chars"], slot["link_chars"], slot["texts"], row["stories"]) for slot in row["slots"])
     return read_layout(row["layout"], slots, row["pages"], numbered)
 
 

@@ -38,17 +38,23 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read thousands of digits, and eight are already beyond any character.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes such as "has-sidebar" or "tag-social" tell what an element holds or is about, not what it is.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)-\S*")
 
 
 class Page(NamedTuple):
-    """The space-separated token stream, and for each text slot in it the text and how much of that is link text."""
+    """The space-separated token stream, and for each text slot in it the text and how much of that is link text.
+
+    ``story`` is what copies of the page share: its top headings or, without any, its longest text.
+    """
 
     layout: str
     texts: list[str]
     link_chars: list[int]
+    story: str
 
 
 def tokenize(html: str) -> Page:
@@ -84,7 +90,7 @@ def _label(tag: str, markup: str) -> str:
 
 class _Reader:
     def __init__(self):
-        self._tokens, self._texts, self._link_chars = [], [], []
+        self._tokens, self._texts, self._link_chars, self._headings = [], [], [], []
         self._open, self._open_counts = [], Counter()
         self._parts, self._linked, self._in_link = [], 0, False
         # While text is left out: the tag that began that, its depth, and how many such tags are open.
@@ -92,7 +98,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if text and not self._muted:
-            self._parts.append(text := unescape(text))
+            self._parts.append(text := unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             self._linked += len(" ".join(text.split())) if self._in_link else 0
 
     def open(self, tag: str, markup: str) -> None:
@@ -124,7 +130,8 @@ class _Reader:
         self._end_text()
         while self._open:
             self._pop()
-        return Page(" ".join(self._tokens), self._texts, self._link_chars)
+        story = "\n".join(self._headings) or max(self._texts, key=len, default="")
+        return Page(" ".join(self._tokens), self._texts, self._link_chars, story)
 
     def _mute_furniture(self, tag: str, markup: str) -> None:
         """An element without a token of its own cannot be judged later. In code, classes name syntax instead."""
@@ -150,4 +157,6 @@ class _Reader:
             self._tokens.append(TEXT)
             self._texts.append(text)
             self._link_chars.append(min(self._linked, len(text)))
+            if self._open and self._open[-1] in ("h1", "h2"):
+                self._headings.append(text)
         self._parts, self._linked = [], 0

@@ -1,12 +1,14 @@
 """Which slots of a wrapper hold a page's article, judged by what all pages of the host had in them."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 from feedtrace.llm.html_tokens import FURNITURE, HEADINGS
 from feedtrace.llm.wrappers import GROUP, Item
 
-# How much more a container's prose counts if it is marked as the article or main part, or has the page's headline.
+# How much more a container's prose counts if it is marked as the article or main part, or is by a headline.
 LANDMARK_WEIGHT, HEADLINE_WEIGHT = 20, 5
 
 _CONTAINERS = frozenset("article center div form main page section td".split())
@@ -15,18 +17,15 @@ _CONTAINERS = frozenset("article center div form main page section td".split())
 def main_blocks(wrapper: Sequence[Item]) -> list[int]:
     """The numbers of the texts that make up the article, in a wrapper that has been aligned with one numbered page.
 
-    The article is the container with the most prose per appearance, with its sibling sections and its headline.
+    The article is the container with the most prose per appearance, with the sections and headline beside it.
     Prose is text that is neither linked nor template. Furniture, link lists and template text inside are left out.
     """
     page = _Node(Item("page", wrapper, max((item.seen for item in wrapper), default=1)))
-    nodes = list(page.outside_furniture(page.prose))
-    best = max((node for node in nodes if node.tag in _CONTAINERS), key=_Node.merit)
-    region = next((node for node in best.lineage() if node.tag == "article"), None) or best.with_sibling_sections()
-    kept = set(region.content(page.prose))
-    if kept and not region.has("h1"):
-        around = region.parent or region
-        kept.update(*[node.blocks for node in nodes if node.tag == "h1" and around in node.lineage()][-1:])
-    return sorted(kept)
+    best = max((node for node in page.outside_furniture(page.prose) if node.tag in _CONTAINERS), key=_Node.merit)
+    region = best.article or best
+    if not (blocks := list(region.content(page.prose, region.children))) or region.parent is None:
+        return sorted(blocks)
+    return sorted([*blocks, *region.parent.content(page.prose, region.companions())])
 
 
 class _Node:
@@ -37,6 +36,7 @@ class _Node:
         self.tag = re.split("[.>]", item.label.removeprefix(FURNITURE))[0]
         children = [_Node(member, self) for member in _members(item.body)]
         self.children = [child for child in children if child.blocks]
+        self.tags = {self.tag}.union(*(child.tags for child in self.children))
         if slot := item.slot:
             self.blocks, self.chars, self.link_chars = _flat(item.blocks), slot.chars, slot.link_chars
             self.prose = self.own_prose = 0 if slot.is_template else slot.chars - slot.link_chars
@@ -44,30 +44,47 @@ class _Node:
             self.blocks = [block for child in self.children for block in child.blocks]
             self.chars, self.link_chars = sum(c.chars for c in children), sum(c.link_chars for c in children)
             self.prose = sum(child.prose for child in children)
+            self.labels = Counter(child.item.label for child in children)
             self.own_prose = sum(child.own_prose for child in children if child.is_running_text)
 
     @property
     def is_marked(self) -> bool:
         return self.item.label.startswith(FURNITURE)
 
+    @property
+    def is_one_of_several(self) -> bool:
+        return self.item.repeated or (self.parent is not None and self.parent.labels[self.item.label] > 1)
+
     @property
     def is_running_text(self) -> bool:
         """Whether this is text of its parent rather than a part of the page in its own right."""
-        paragraph_like = self.item.label == "div>#" and self.item.repeated and len(self.item.body) == 1
+        paragraph_like = self.tag == "div" and self.is_one_of_several and all(item.slot for item in self.item.body)
         return not self.is_marked and (self.tag not in _CONTAINERS or paragraph_like)
 
+    @property
+    def article(self) -> "_Node | None":
+        return next((node for node in self.lineage() if node.tag == "article"), None)
+
+    @cached_property
+    def is_headline(self) -> bool:
+        """Whether this is a top heading that is no site name, or a box with little else than one."""
+        if self.tag == "h1":
+            return self.prose > 0
+        return len(self.blocks) <= 3 and "p" not in self.tags and any(child.is_headline for child in self.children)
+
+    @cached_property
+    def has_headline(self) -> bool:
+        return any(child.is_headline and (self.parent or not child.is_marked) for child in self.children)
+
     def lineage(self) -> Iterator["_Node"]:
         yield self
         yield from self.parent.lineage() if self.parent else ()
 
-    def has(self, tag: str) -> bool:
-        return self.tag == tag or any(child.has(tag) for child in self.children)
-
     def is_furniture(self, page_prose: int) -> bool:
         """A marked element is furniture, unless it wraps the main part, as some sites' forms and layout boxes do."""
-        if not self.is_marked or self.has("main"):
+        if not self.is_marked or "main" in self.tags:
             return False
-        return self.tag == "header" or 2 * self.prose <= page_prose or not (self.has("h1") and self.has("p"))
+        return self.tag == "header" or 2 * self.prose <= page_prose or not self.tags >= {"h1", "p"}
 
     def outside_furniture(self, page_prose: int) -> Iterator["_Node"]:
         yield self
@@ -76,32 +93,48 @@ class _Node:
                 yield from child.outside_furniture(page_prose)
 
     def merit(self) -> tuple[float, int]:
-        weight = LANDMARK_WEIGHT if any(node.tag in ("article", "main") for node in self.lineage()) else 1
-        article = next((node for node in self.lineage() if node.tag == "article"), None)
-        if article.has("h1") if article else any(child.tag == "h1" for child in self.children):
-            weight *= HEADLINE_WEIGHT
+        """Teasers and comments are often marked as articles too, but they come in lists and lack a top heading."""
+        if article := self.article:
+            headed = "h1" in article.tags
+            landmark = headed or not article.is_one_of_several
+        else:
+            headed = self.has_headline or (self.parent is not None and self.parent.has_headline)
+            landmark = any(node.tag == "main" for node in self.lineage())
+        weight = LANDMARK_WEIGHT**landmark * HEADLINE_WEIGHT**headed
         return weight * self.own_prose / self.item.seen, weight
 
-    def with_sibling_sections(self) -> "_Node":
-        """The parent if this is one of several like sections; otherwise itself."""
-        if self.parent is None or self.parent.tag == "page" or self.tag == "main":
-            return self
-        alike = [child for child in self.parent.children if child.item.label == self.item.label]
-        several = self.item.repeated or len(alike) > 1 or self.tag == "section"
-        return self.parent if several and not self.has("h1") else self
-
-    def content(self, page_prose: int) -> Iterator[int]:
-        for child in self.children:
-            if child.tag == "h1":
-                yield from child.blocks
-            elif child.is_furniture(page_prose):
+    def companions(self) -> list["_Node"]:
+        """The siblings that belong to the same article: further sections, and the text from its headline on."""
+        if "h1" in self.tags:
+            return []
+        siblings = self.parent.children
+        sections = [place for place, node in enumerate(siblings) if self.is_continued_by(node)]
+        headlines = [place for place, node in enumerate(siblings[: sections[0]]) if node.is_headline]
+        first = sections[0]
+        if headlines and self.parent.has_headline:
+            first = headlines[-1]
+        elif first and siblings[first - 1].tag in HEADINGS:
+            first -= 1
+        between = (node for node in siblings[first : sections[-1] + 1] if node is not self)
+        return [node for node in between if self.is_continued_by(node) or node.is_running_text or node.is_headline]
+
+    def is_continued_by(self, other: "_Node") -> bool:
+        alike = other.item.label == self.item.label or other.tag == self.tag == "section"
+        return other is self or (alike and self.tag != "article")
+
+    def content(self, page_prose: int, children: Sequence["_Node"]) -> Iterator[int]:
+        """The texts of some of this node's children. Plain paragraphs and a marked article's headings always stay."""
+        for child in children:
+            if child.is_furniture(page_prose):
                 titled = "header" in child.item.label and self.tag != "page"
                 headings = [part for part in child.children if titled and part.tag in HEADINGS]
                 yield from (block for heading in headings for block in heading.blocks)
+            elif child.item.label == "p" or (child.tag in HEADINGS and self.tag == "article"):
+                yield from child.blocks
             elif child.item.slot:
                 yield from () if child.item.slot.is_template else child.blocks
-            elif 2 * child.link_chars <= child.chars or child.item.label == "p" or child.tag in HEADINGS:
-                yield from child.content(page_prose)
+            elif child.tag in HEADINGS or 2 * child.link_chars <= child.chars:
+                yield from child.content(page_prose, child.children)
 
 
 def _members(items: Sequence[Item]) -> Iterator[Item]:

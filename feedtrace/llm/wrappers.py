@@ -16,33 +16,32 @@ from feedtrace.llm.html_tokens import CLOSE, TEXT
 GROUP = "("
 MAX_GROUP = 6
 LOOKAHEAD = 32
-# A text counts as part of the template once it is the same on this many pages that are not copies of each other.
-TEMPLATE_PAGES = 3
+# A slot is part of the template once it has this many times fewer texts than stories. That takes three stories.
+TEMPLATE_RATIO = 2.5
 
 _ANONYMOUS = frozenset("center div section table td tr".split())
 
 
 class Slot(NamedTuple):
-    """What has been seen in a text slot: how many texts, characters and link characters.
+    """What has been seen in a text slot: how many characters and link characters, which texts, in which stories.
 
-    While all texts are equal, ``constant`` is their hash and ``pages`` identifies a few of the pages that had them.
+    The last two are 64-bit sketches in which each distinct value sets two bits. Copies of a page are one story.
     """
 
-    texts: int = 0
     chars: int = 0
     link_chars: int = 0
-    constant: int | None = None
-    pages: Sequence[int] = ()
+    texts: int = 0
+    stories: int = 0
 
     def joined(self, other: "Slot") -> "Slot":
-        sums = self.texts + other.texts, self.chars + other.chars, self.link_chars + other.link_chars
-        if self.constant is None or self.constant != other.constant:
-            return Slot(*sums)
-        return Slot(*sums, self.constant, sorted({*self.pages, *other.pages})[:TEMPLATE_PAGES])
+        sums = self.chars + other.chars, self.link_chars + other.link_chars
+        return Slot(*sums, self.texts | other.texts, self.stories | other.stories)
 
     @property
     def is_template(self) -> bool:
-        return self.constant is not None and len(self.pages) >= TEMPLATE_PAGES
+        """Whether the slot has always had the same text, or a few in turn, as adverts do."""
+        texts, stories = ((sketch % (1 << 64)).bit_count() for sketch in (self.texts, self.stories))
+        return stories >= TEMPLATE_RATIO * texts > 0
 
 
 class Item(NamedTuple):

@@ -30,13 +30,17 @@ TEMPLATES = {
     "bare": "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div><div><p>{other}</p></div>",
     "table": """<form><table><tr><td colspan=2>Our site<tr><td>{menu}<td><h1>{title}</h1>{body}<td><h3>More</h3>{other}
         <tr><td>Since 1999</table></form>""",
+    "boxes": """<div class=qa><h1>Site</h1></div><div class=qb><h2>{title}</h2><div class=qc>{boxes}
+        <div class=qd>{advert}</div></div></div><div class=qe>{menu}</div>""",
+    "sections": """<div class=qa><div class=qb><h1>{title}</h1></div>{sections}<div class=qc>{comments}</div></div>
+        <div class=qd><article><p>{other}</article><article><p>{other}</article></div>""",
 }
 TAGS = "<p>|</p>|<div>|</div>|<h1>|<li>|<dt>|<dd>|<article>|<nav>|</nav>|<br>|x|y|<|<!--|<svg>|<a href=1>".split("|")
 SOUP = st.lists(st.sampled_from(TAGS), max_size=60).map("".join)
 
 
 def wrapper_of(page):
-    return read_layout(tokenize(page).layout, repeat(Slot(1, 1)), 1, numbered=True)
+    return read_layout(tokenize(page).layout, repeat(Slot(1)), 1, numbered=True)
 
 
 def pattern_of(items):
@@ -78,6 +82,9 @@ def test_articles_of_different_sites_come_out_exactly(spark):
                 title=title,
                 other=other,
                 body="".join(f"<p>{line}</p>" for line in lines),
+                boxes="".join(f"<div class=line>{line}</div>" for line in lines),
+                sections="<div class=promo>Buy</div>".join(f"<section><p>{line}</section>" for line in lines),
+                advert=rng.choice(["Buy this.", "Buy that."]),
                 menu="<ul>" + "".join(f"<li><a href=/>{prose(rng, 3)}</a>" for _ in range(rng.randint(2, 7))) + "</ul>",
                 comments="".join(f"<div><h4>Reader</h4><p>{prose(rng, 60)}</div>" for _ in range(rng.randint(0, 5))),
             )
@@ -97,6 +104,8 @@ def test_odd_rows(spark):
         "just 1 < 2 &amp; text": "just 1 < 2 & text",
         "<P title='a>b'>A&nbsp; <b>bo</b>ld\n&#x4E2D;<span class=ad>buy</span>&lt;p&gt;<!-- <p>no -->": "A bold 中<p>",
         "<script>'<p>no'</script><article><p>one<p><a href=x>two</a><style>p{}": "one\ntwo",
+        f"<p>&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
+        "<article>" + "<div class=a><p>x</div>" * 10_000: "\n".join("x" * 10_000),
         "<div>" * 5000 + "deep": "deep",
         "<article>" + "<h2>a</h2><p>b</p>" * 10_000: "\n".join("ab" * 10_000),
     }
