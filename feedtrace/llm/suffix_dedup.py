@@ -77,8 +77,9 @@ def find_repeats(
         raise ValueError("A repeat must be at least 8 bytes long, and a merge must take at least two runs.")
     sorter, context = SuffixSorter(window), texts.sparkSession.sparkContext
     hot_seeds, splitters = map(context.broadcast, _balance(texts, sorter, run_suffixes, max_fan_in))
-    levels = max(math.ceil(math.log(len(splitters.value) + 1, max_fan_in)), 1)
-    fan_in = math.ceil((len(splitters.value) + 1) ** (1 / levels))
+    count = len(splitters.value) + 1
+    levels = max(math.ceil(math.log(count, max_fan_in)), 1)
+    fan_in = math.ceil(count ** (1 / levels))
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         picked = (part for batch in batches for part in sorter.pick(batch, hot_seeds.value))
@@ -96,7 +97,8 @@ def find_repeats(
         checksum, offset = np.divmod(start, 1 << OFFSET_BITS)
         return pa.table({"doc_id": doc, "checksum": checksum, "start": offset, "end": offset + end - start})
 
-    blocks = texts.mapInArrow(sort_runs, _BLOCKS)
+    # In a fixed order, a task that is run again cuts the same runs, and its blocks fit those already merged.
+    blocks = texts.sortWithinPartitions("doc_id", "checksum").mapInArrow(sort_runs, _BLOCKS)
     for level in reversed(range(levels - 1)):
         groups = blocks.withColumn("lanes", F.lit(fan_in**level)).groupBy("range", "lane")
         blocks = groups.applyInArrow(merge_and_deal, _BLOCKS)
