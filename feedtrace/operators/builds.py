@@ -20,13 +20,13 @@ def latest_results(results: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(results.select("node_id", *RESULT_ORDER, *columns), ["node_id"], RESULT_ORDER)
 
 
-def run_summaries(results: DataFrame, *scope: str) -> DataFrame:
-    """Per node that ran, within any ``scope`` columns: its results by status, their time, and how the last ended."""
+def run_summaries(results: DataFrame) -> DataFrame:
+    """Per node that ran: its results by status, the time they took, and how the last one ended."""
     status = F.col("status")
     spent = F.when(status != "skipped", F.col("execution_ms"))
     return (
-        distinct_results(results, *scope, "status", "execution_ms", "finished_at")
-        .groupBy(*scope, "node_id")
+        distinct_results(results, "status", "execution_ms", "finished_at")
+        .groupBy("node_id")
         .agg(
             F.count("*").alias("runs"),
             F.count_if(status == "success").alias("successes"),

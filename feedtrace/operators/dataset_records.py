@@ -34,14 +34,13 @@ def describe_nodes(artifacts: BuildArtifacts, code: CodeLocation) -> DataFrame:
 
 def describe_scanned_nodes(scanned: DataFrame, code: CodeLocation) -> DataFrame:
     """Like :func:`describe_nodes`, for the rows of ``scan_builder_files``. Those hold one result of a node at most."""
-    nodes = model_links(scanned, code).withColumns(
-        {
-            "dataset_urn": dataset_urn("relation"),
-            "execution_ms": F.round(F.col("execution_time") * 1000).try_cast("bigint"),
-        }
-    )
-    summaries = run_summaries(nodes.where("finished_at IS NOT NULL"), "folder")
-    return _with_upstreams(nodes.join(summaries, ["folder", "node_id"], "left"), nodes, "folder")
+    spent = F.when(F.col("status") != "skipped", F.round(F.col("execution_time") * 1000).try_cast("bigint"))
+    statuses = {"successes": "success", "errors": "error", "skips": "skipped"}
+    summary = {name: F.col("status").eqNullSafe(status).cast("bigint") for name, status in statuses.items()}
+    summary |= {"runs": F.isnotnull("finished_at").cast("bigint"), "last_status": F.col("status")}
+    summary |= {"total_ms": spent, "mean_ms": spent.cast("double"), "max_ms": spent}
+    nodes = model_links(scanned, code).withColumn("dataset_urn", dataset_urn("relation"))
+    return _with_upstreams(nodes.withColumns(summary), nodes, "folder")
 
 
 def _with_upstreams(described: DataFrame, nodes: DataFrame, *scope: str) -> DataFrame:
