@@ -1,4 +1,4 @@
-"""The corpus tables and their declared schemas. Extra columns in the files are ignored."""
+"""The corpus tables and the columns that each is expected to have."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,5 +13,5 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table in ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The table in ``<data_dir>/<name>.parquet`` as stored, so that further columns and wider numbers come along."""
+    return spark.read.parquet(table_path(data_dir, name))
