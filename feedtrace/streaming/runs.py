@@ -62,7 +62,7 @@ class TimeoutAlerts(StreamJob):
         self.timeout_seconds = timeout_seconds
         self.executions = BucketedTable(spark, f"{output}/executions", _FACTS, runs.combine_facts, EXECUTION_KEY)
         self.running = StoredTable(spark, f"{output}/running", _EXECUTION)
-        self.clock = KeyedTable.latest(spark, f"{output}/clock", "tick bigint, was bigint, now bigint", [], ["tick"])
+        self.clock = KeyedTable.latest(spark, f"{output}/clock", "tick bigint, now bigint", [], ["tick"])
         alert = f"{_EXECUTION}, ended_at timestamp, reason string, tick bigint"
         latest = partial(latest_per_key, keys=EXECUTION_KEY, order=["tick"])
         self.alerts = BucketedTable(spark, f"{output}/alerts", alert, latest, EXECUTION_KEY)
@@ -86,11 +86,11 @@ class TimeoutAlerts(StreamJob):
             self.running.replace(look_up(running, checked, EXECUTION_KEY, "left_anti").unionByName(in_time))
 
     def _advance_clock(self, batch: DataFrame, label: str) -> Row:
-        """The batch's number, and the latest event time before and after it in microseconds."""
+        """The batch's number, and the latest event time so far in microseconds."""
         last = self.clock.read().first() or Row(tick=0, now=None)
         was = F.lit(last.now).cast("bigint")
         reading = batch.agg(F.greatest(F.unix_micros(F.max("event_ts")), was).alias("now"))
-        return self.clock.upsert(reading.withColumns({"tick": F.lit(last.tick + 1), "was": was}), label).first()
+        return self.clock.upsert(reading.withColumn("tick", F.lit(last.tick + 1)), label).first()
 
     def read(self) -> DataFrame:
         return self.alerts.read().where("reason IS NOT NULL").drop("tick")
