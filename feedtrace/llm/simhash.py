@@ -7,22 +7,24 @@ A null or blank text has fingerprint zero and links like any other. Rows without
 is answered by its own text, repeated or not. Other columns play no part, and no rows give no rows.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtrace.functions.arrays import with_value
-from feedtrace.llm.batches import offsets_of, slice_bounds
+from feedtrace.llm.batches import expand, offsets_of, raw_bytes, text_slices
 from feedtrace.llm.components import with_components
 from feedtrace.llm.frames import id_of, ids_and_texts, salted_join, settle, text_of
-from feedtrace.runtime import literal_rows, union_all
+from feedtrace.llm.hashing import xxh64_slices
+from feedtrace.runtime import union_all
 
 BITS = 64
 BUCKET_LIMIT = 512
-HASHES_PER_SLICE = 1 << 18
+HASH_SEED = 42
 
 
 def simhash_duplicates(
@@ -36,14 +38,20 @@ def simhash_duplicates(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` (a signed long), ``component_id`` and ``text_key``.
 
-    A fingerprint has the bits that are set in over half the text's shingle hashes. Fingerprints link at
-    ``max_distance`` or fewer differing bits, and ``component_id`` is the smallest id reachable over links.
-    ``text_key``, a hash of the text, tells apart rows that share an id. Equal fingerprints are searched as one.
+    Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the smallest id reachable
+    over links. ``text_key``, a hash of the text, tells apart rows that share an id. Equal fingerprints are searched
+    as one, so copies cost nothing more.
     """
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word.")
+
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.drop_columns("text").append_column("vertex", fingerprints(batch["text"], shingle_words))
+
     texts = ids_and_texts(docs, id_column, text_column).where("doc_id IS NOT NULL")
-    hashes = shingle_hashes(F.col("text"), shingle_words)
-    hashed = texts.select("doc_id", F.xxhash64("text").alias("text_key"), hashes.alias("hashes"))
-    prints = settle(hashed.mapInArrow(_fingerprints, "doc_id long, text_key long, vertex long"))
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    prints = settle(keyed.mapInArrow(hash_texts, "doc_id long, text_key long, vertex long"))
     distinct = settle(prints.groupBy("vertex").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     links = close_pairs(distinct.select("vertex"), max_distance, bucket_limit)
     named = with_components(distinct, links).select("vertex", "component_id")
@@ -63,41 +71,38 @@ def drop_simhash_duplicates(
     return kept.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
 
 
-def shingle_hashes(text: Column, shingle_words: int) -> Column:
-    """The XXH64 hashes of a text's shingles, repeats included.
+def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """For each text, the bits that are set in more than half the XXH64 hashes of its shingles, repeats included."""
+    hashes, counts = _shingle_hashes(texts, shingle_words)
+    result, rows, offsets = np.zeros(len(texts), np.int64), np.flatnonzero(counts), offsets_of(counts)
+    for bit in range(BITS // 2):
+        # Each half of a sum counts the votes for one bit.
+        votes = np.add.reduceat(hashes >> bit & 0x1_0000_0001, offsets[rows]).view("<u4").reshape(-1, 2)
+        result[rows] |= (2 * votes > counts[rows, None]).astype("<u4").view(np.int64).ravel() << bit
+    return pa.array(result)
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' shingles back to back, and how many each text has.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle
     is one shingle.
     """
-    if shingle_words < 1:
-        raise ValueError("A shingle needs at least one word.")
-
-    def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (shingle_words - 1), F.lit(1)))
-        each = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))))
-        return F.when(F.size(words) > 0, each).otherwise(F.array())
-
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return with_value(F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), 0), hashes)
-
-
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.drop_columns("hashes").append_column("vertex", _majority_bits(batch["hashes"]))
-
-
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    """For each list of hashes, the bits that are set in more than half of them."""
-    sizes = hashes.value_lengths().fill_null(0).to_numpy()
-    values, offsets = hashes.flatten().to_numpy(), offsets_of(sizes)
-    result = np.zeros(len(sizes), np.int64)
-    for start, end in slice_bounds(sizes, HASHES_PER_SLICE):
-        rows = start + np.flatnonzero(sizes[start:end])
-        some, firsts = values[offsets[start] : offsets[end]], offsets[rows] - offsets[start]
-        for bit in range(BITS):
-            votes = np.add.reduceat(some >> bit & 1, firsts)
-            result[rows] |= (2 * votes > sizes[rows]).astype(np.int64) << bit
-    return pa.array(result)
+    data, offsets = raw_bytes(pc.ascii_lower(texts))
+    # With exactly one space after every word, each shingle is a slice of one long string.
+    data, offsets = np.insert(data, offsets[1:], ord(" ")), offsets + np.arange(len(offsets))
+    blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    ends_word = blank & np.append(False, ~blank[:-1])
+    spaced = np.where(blank, np.uint8(ord(" ")), data)[~blank | ends_word]
+    starts = np.append(0, np.flatnonzero(spaced == ord(" ")) + 1)
+    first_words = np.searchsorted(np.flatnonzero(ends_word), offsets)
+
+    words = np.diff(first_words)
+    counts = np.maximum(words - shingle_words + 1, words > 0)
+    rows, numbers = expand(counts)
+    first = first_words[rows] + numbers
+    lengths = starts[first + np.minimum(words[rows], shingle_words)] - 1 - starts[first]
+    return xxh64_slices(spaced, starts[first], lengths, HASH_SEED).view(np.int64), counts
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
@@ -114,7 +119,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     ]
 
 
-def close_pairs(fingerprints: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+def close_pairs(values: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Every pair ``(a, b)`` within ``radius`` bits, some more than once, from one column of distinct fingerprints.
 
     A bucket of over ``bucket_limit`` members is never gathered. Its members agree under its mask, so it is split by
@@ -122,7 +127,7 @@ def close_pairs(fingerprints: DataFrame, radius: int, bucket_limit: int = BUCKET
     """
     if radius < 0 or bucket_limit < 1 << radius:
         raise ValueError("The radius cannot be negative, and a bucket must hold 2 ** radius fingerprints.")
-    crowded, masks, links = fingerprints.toDF("value").withColumn("mask", F.lit(0).cast("long")), [0], []
+    crowded, masks, links = values.toDF("value").withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
         members = _share_buckets(crowded, masks, radius)
         links.append(_pairs_in_buckets(members.where(F.col("size") <= bucket_limit), radius))
@@ -133,9 +138,9 @@ def close_pairs(fingerprints: DataFrame, radius: int, bucket_limit: int = BUCKET
 
 def _share_buckets(crowded: DataFrame, masks: Iterable[int], radius: int) -> DataFrame:
     """Each ``value`` with every finer ``bucket`` in which it is not alone, and that bucket's ``size``."""
-    families = [{"mask": mask, "finer": sorted(set(covering_masks(radius, mask)))} for mask in masks]
-    table = literal_rows(crowded.sparkSession, families, "mask long, finer array<long>")
-    hashed = crowded.join(F.broadcast(table), "mask").select("value", F.explode("finer").alias("mask"))
+    families = {mask: sorted(set(covering_masks(radius, mask))) for mask in masks}
+    finer = F.from_json(F.lit(json.dumps(families)), "map<string, array<long>>")[F.col("mask").cast("string")]
+    hashed = crowded.select("value", F.explode(finer).alias("mask"))
     if len(families) > 1:
         hashed = hashed.distinct()
     hashed = hashed.selectExpr("value", "struct(mask, value & mask AS bits) AS bucket")

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from feedtrace.llm.hashing import xxh64_slices
 from feedtrace.llm.queries import near_copies
 from feedtrace.llm.simhash import close_pairs, covering_masks, drop_simhash_duplicates, simhash_duplicates
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, prose, read_rows, tuples
@@ -37,6 +38,12 @@ def rows():
     return [*enumerate(texts), (9, texts[9]), (8, texts[8]), (None, base), *((200 + n, others[0]) for n in range(300))]
 
 
+def test_slices_of_every_length_hash_as_in_the_library():
+    data, lengths = np.random.default_rng(0).integers(0, 256, 200, np.uint8), np.arange(100)
+    expected = [xxhash.xxh64_intdigest(data[length : 2 * length].tobytes(), 42) for length in lengths]
+    assert xxh64_slices(data, lengths, lengths, 42).tolist() == expected
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
 def test_some_mask_avoids_any_set_of_flipped_bits(radius):
     outer = covering_masks(radius)
