@@ -1,51 +1,77 @@
 """Connected components of near-duplicate links, without gathering links or components in one place."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.llm.frames import salted_join, settle
+from feedtrace.llm.frames import hot_keys, salted_join, settle
+
+BATCHES_PER_FOREST = 100
 
 
 def with_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``, the least ``first_id`` reachable over ``links (a, b)``, to each distinct ``vertex``."""
     linked = settle(_leaders(links).join(vertices.select("vertex", "first_id"), "vertex"))
-    names = settle(linked.groupBy("leader").agg(F.min("first_id").alias("component_id"), F.count("*").alias("size")))
-    named = salted_join(linked, names, "leader", sizes=names.select("leader", "size"), salt_by="vertex")
+    names = linked.groupBy("leader").agg(F.min("first_id").alias("component_id"))
+    named = salted_join(linked, names, "leader", hot_keys(linked.groupBy("leader").count()), salt_by="vertex")
     return vertices.join(named.select("vertex", "component_id"), "vertex", "left").withColumn(
         "component_id", F.coalesce("component_id", "first_id")
     )
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each index's least connected index, given that for the links so far and the further links ``(a, b)``."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+    return roots
+
+
 def _leaders(links: DataFrame) -> DataFrame:
     """Each linked ``vertex`` with a ``leader`` that it shares with exactly its component.
 
-    Every vertex merges into the first of itself and its neighbours in a random order, and the same is done to the
-    graph of leaders. Each pass removes a constant share of the vertices, so even a chain takes few passes.
+    Every vertex merges into the first of itself and its neighbours, and the same is done to the graph of leaders.
+    Passes go alternately by number, which finishes the stars that tasks make of their own links, and by a random
+    order, which removes a constant share of the vertices of any graph, even a chain.
     """
-    edges, passes = _simple_graph(links), []
+    edges, passes = _simplified(links), []
     while not edges.isEmpty():
-        passes.append(leaders := _elect(edges, seed=len(passes)))
-        for end, other in (("a", "b"), ("b", "a")):
-            table = leaders.select(F.col("vertex").alias(end), "leader")
-            edges = salted_join(edges, table, end, sizes=leaders.select("vertex", "degree"), salt_by=other)
-            edges = edges.withColumnRenamed("leader", f"leader_{end}")
-        edges = _simple_graph(edges.selectExpr("leader_a AS a", "leader_b AS b"))
-
-    final = passes.pop().drop("degree") if passes else edges.toDF("vertex", "leader")
-    for leaders in reversed(passes):
-        # A leader's followers are among its neighbours, so its degree tells how hot a key it is.
-        sizes = leaders.select("vertex", "degree")
-        onward = salted_join(leaders, final.toDF("leader", "next"), "leader", sizes=sizes, salt_by="vertex", how="left")
+        leaders = _elect(edges, len(passes))
+        # A leader's followers are among its neighbours, so the degree also tells which leaders are hot.
+        hubs = hot_keys(leaders.select("vertex", "degree"))
+        passes.append((leaders := leaders.drop("degree"), hubs))
+        edges = salted_join(edges, leaders.toDF("a", "leader_a"), "a", hubs, salt_by="b")
+        edges = salted_join(edges, leaders.toDF("b", "leader_b"), "b", hubs, salt_by="a")
+        edges = _simplified(edges.selectExpr("leader_a AS a", "leader_b AS b"))
+
+    final = passes.pop()[0] if passes else edges.toDF("vertex", "leader")
+    for leaders, hubs in reversed(passes):
+        onward = salted_join(leaders, final.toDF("leader", "next"), "leader", hubs, salt_by="vertex", how="left")
         final = onward.select("vertex", F.coalesce("next", "leader").alias("leader"))
     return final
 
 
-def _simple_graph(links: DataFrame) -> DataFrame:
-    return settle(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _simplified(links: DataFrame) -> DataFrame:
+    distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return settle(distinct.mapInArrow(_stars, "a long, b long"))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bounded number of links at a time, replaced by one from each vertex to the least that they connect it with."""
+    for edges in map(pa.Table.from_batches, batched(batches, BATCHES_PER_FOREST)):
+        vertices, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+        centres = vertices[unite(np.arange(len(vertices)), *ends.reshape(2, -1))]
+        yield pa.record_batch({"a": centres, "b": vertices}).filter(centres != vertices)
 
 
-def _elect(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+def _elect(edges: DataFrame, number: int) -> DataFrame:
+    rank_a, rank_b = (F.xxhash64(F.lit(number), end) if number % 2 else F.col(end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("vertex"),
         F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.llm.batches import expand, offsets_of
-from feedtrace.llm.components import with_components
-from feedtrace.llm.frames import id_of, quoted, salted_join, settle
+from feedtrace.llm.components import unite, with_components
+from feedtrace.llm.frames import hot_keys, id_of, quoted, salted_join, settle
 
 BLOCK_WIDTH = 8
 TILE_VALUES = 1 << 20
@@ -66,7 +66,7 @@ def embedding_duplicates(
         "digest", "coalesce(links, 0) + copies - 1 AS n_links", "component_id"
     )
     members, sizes = rows.where("vector IS NOT NULL").drop("vector"), distinct.select("digest", "copies")
-    linked = salted_join(members, answers, "digest", sizes=sizes, salt_by="vec_id").drop("digest")
+    linked = salted_join(members, answers, "digest", hot_keys(sizes), salt_by="vec_id").drop("digest")
     unusable = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.unionByName(unusable).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
@@ -143,7 +143,7 @@ class SubspaceGrid:
             links[left] += close @ copies[right]
             links[right] += copies[left] @ close
             rows, columns = np.nonzero(close & (roots[left, None] != roots[right]))
-            roots = _unite(roots, left[rows], right[columns])
+            roots = unite(roots, left[rows], right[columns])
         return pa.table({"vertex": vertex, "links": links, "root": vertex[roots]}).filter(links > 0)
 
     def _within(self, points: np.ndarray, left: np.ndarray, right: np.ndarray, block: slice) -> np.ndarray:
@@ -198,7 +198,7 @@ def _join(distinct: DataFrame, grids: dict[int, SubspaceGrid], tile_values: int)
     rows, columns = (F.ceil(F.col(side) * F.col("cell.length") / (2 * tile_values)) for side in ("probes", "residents"))
     row, column = F.pmod(F.xxhash64("vertex"), rows), F.pmod(F.xxhash64("vertex"), columns)
     tiled = (
-        salted_join(placed, sizes, "cell", sizes=sizes.select("cell", "probes"), salt_by="vertex")
+        salted_join(placed, sizes, "cell", hot_keys(sizes.select("cell", "probes")), salt_by="vertex")
         .withColumn("i", _all_or_own(F.col("home"), rows, row))
         .withColumn("probe", F.col("i") == row)
         .withColumn("j", _all_or_own(F.col("probe"), columns, column))
@@ -249,13 +249,3 @@ def _near_leaves(
 def _occupied(left: np.ndarray, right: np.ndarray, close: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows, columns = close.any(axis=1), close.any(axis=0)
     return left[rows], right[columns], close[rows][:, columns]
-
-
-def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Each row's least connected row, given that for the links so far and the further links ``(a, b)``."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while ((above := roots[roots]) != roots).any():
-            roots = above
-    return roots

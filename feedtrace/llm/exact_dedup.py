@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.llm.frames import id_of, quoted, salted_join, settle
+from feedtrace.llm.frames import hot_keys, id_of, quoted, salted_join, settle
 
 Keep = Literal["smallest", "largest"]
 Digest = Callable[[Column], Column]
@@ -56,7 +56,7 @@ def exact_duplicates(
         "doc_id", "digest", "payload", F.when(F.col("slot").isNotNull(), F.col("content")).alias("own_content")
     )
     return (
-        salted_join(members, answers, "digest", sizes=shared.select("digest", "rows"), salt_by="doc_id")
+        salted_join(members, answers, "digest", hot_keys(shared.select("digest", "rows")), salt_by="doc_id")
         .where("own_content <=> content")
         .select("doc_id", "keep_id", "group_size", F.expr("doc_id = keep_id AS kept"), "payload.*")
     )

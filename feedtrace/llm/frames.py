@@ -43,19 +43,27 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def hot_keys(sizes: DataFrame) -> DataFrame | None:
+    """From two columns, each key once with its number of rows: the frequent keys and into how many shares each goes.
+
+    There are at most ``MAX_HOT_KEYS``, so any other key holds under a ``MAX_HOT_KEYS``-th of the rows.
+    """
+    frequent = sizes.toDF("key", "rows").where(F.col("rows") > ROWS_PER_SALT)
+    shares = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = frequent.orderBy(F.desc("rows"), "key").limit(MAX_HOT_KEYS).select("key", shares.alias("shares")).toArrow()
+    return sizes.sparkSession.createDataFrame(hot) if len(hot) else None
+
+
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, *, sizes: DataFrame, salt_by: str, how: str = "inner"
+    rows: DataFrame, table: DataFrame, key: str, hot: DataFrame | None, *, salt_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Look ``rows`` up in ``table`` by ``key`` without sending all rows of a frequent key to one task.
+    """Look ``rows`` up in ``table`` by ``key`` without sending all rows of one of the :func:`hot_keys` to one task.
 
-    ``sizes`` has two columns, each key once with its number of rows, and must be cheap to read twice. Rows of a
-    frequent key are dealt out by their ``salt_by`` value, and its table rows are copied to each share. At most
-    ``MAX_HOT_KEYS`` keys are broadcast for this, so any other key holds under a ``MAX_HOT_KEYS``-th of the rows.
+    Such rows are dealt out by their ``salt_by`` value, and their key's table rows are copied to each share.
     """
-    frequent = sizes.toDF(key, "_rows").where(F.col("_rows") > ROWS_PER_SALT)
-    shares = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = F.broadcast(frequent.orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS).select(key, shares.alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
-    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if hot is None:
+        return rows.join(table, key, how)
+    shares, salts = F.broadcast(hot.toDF(key, "_salts")), F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(shares, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
+    copied = table.join(shares, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")

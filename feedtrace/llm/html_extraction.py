@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.llm.batches import Row, map_rows
-from feedtrace.llm.frames import id_of, quoted, salted_join, settle, text_of
+from feedtrace.llm.frames import hot_keys, id_of, quoted, salted_join, settle, text_of
 from feedtrace.llm.html_tokens import tokenize
 from feedtrace.llm.main_content import main_blocks
 from feedtrace.llm.wrappers import Item, Slot, align, expression, from_json, read_layout, size
@@ -40,11 +40,11 @@ def extract_main_text(
     tokenized = _tokenized(pages, id_column, url_column, html_column)
     layouts = _layouts(tokenized)
     wrappers = _wrappers(layouts)
-    sizes = wrappers.select("host", "layouts")
-    paired = salted_join(layouts, wrappers.select("host", "wrapper"), "host", sizes=sizes, salt_by="key")
+    hot_hosts = hot_keys(wrappers.select("host", "layouts"))
+    paired = salted_join(layouts, wrappers.select("host", "wrapper"), "host", hot_hosts, salt_by="key")
     choices = settle(map_rows(paired, _choose_blocks, _CHOICES))
     rows = tokenized.select("page_id", "url", "key", "texts", F.xxhash64("page_id", "url").alias("spread"))
-    joined = salted_join(rows, choices.drop("pages"), "key", sizes=choices.select("key", "pages"), salt_by="spread")
+    joined = salted_join(rows, choices.drop("pages"), "key", hot_keys(choices.drop("blocks")), salt_by="spread")
     return joined.selectExpr("page_id", "url", r"concat_ws('\n', transform(blocks, block -> texts[block])) AS text")
 
 

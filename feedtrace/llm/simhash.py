@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.llm.batches import expand, offsets_of, raw_bytes, text_slices
 from feedtrace.llm.components import with_components
-from feedtrace.llm.frames import id_of, ids_and_texts, salted_join, settle, text_of
+from feedtrace.llm.frames import hot_keys, id_of, ids_and_texts, salted_join, settle, text_of
 from feedtrace.llm.hashing import xxh64_slices
 from feedtrace.runtime import union_all
 
@@ -55,7 +55,7 @@ def simhash_duplicates(
     distinct = settle(prints.groupBy("vertex").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     links = close_pairs(distinct.select("vertex"), max_distance, bucket_limit)
     named = with_components(distinct, links).select("vertex", "component_id")
-    found = salted_join(prints, named, "vertex", sizes=distinct.select("vertex", "copies"), salt_by="doc_id")
+    found = salted_join(prints, named, "vertex", hot_keys(distinct.select("vertex", "copies")), salt_by="doc_id")
     return found.select("doc_id", F.col("vertex").alias("fingerprint"), "component_id", "text_key")
 
 
@@ -145,7 +145,7 @@ def _share_buckets(crowded: DataFrame, masks: Iterable[int], radius: int) -> Dat
         hashed = hashed.distinct()
     hashed = hashed.selectExpr("value", "struct(mask, value & mask AS bits) AS bucket")
     sizes = settle(hashed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return settle(salted_join(hashed, sizes, "bucket", sizes=sizes, salt_by="value"))
+    return settle(salted_join(hashed, sizes, "bucket", hot_keys(sizes), salt_by="value"))
 
 
 def _pairs_in_buckets(members: DataFrame, radius: int) -> DataFrame:

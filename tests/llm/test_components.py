@@ -4,8 +4,9 @@ from itertools import pairwise
 from pyspark.sql import functions as F
 
 from feedtrace.llm.components import with_components
-from feedtrace.llm.frames import salted_join
+from feedtrace.llm.frames import hot_keys, salted_join
 from tests.llm.corpus import frame
+from tests.support import settings
 
 
 def least_reachable(vertices, links):
@@ -26,7 +27,8 @@ def test_a_chain_a_hub_and_loners(spark):
     chain = random.Random(0).sample(range(60), 60)
     links = [*pairwise(chain), *((999, leaf) for leaf in range(100, 600)), (70, 70), (71, 72), (72, 71)]
     vertices = frame(spark, [(vertex, vertex + 5000) for vertex in range(1000)], "vertex long, first_id long")
-    found = with_components(vertices, frame(spark, links, "a long, b long")).collect()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_components(vertices, frame(spark, links, "a long, b long")).collect()
     assert {row.vertex: row.component_id - 5000 for row in found} == least_reachable(range(1000), links)
 
 
@@ -36,7 +38,7 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(30_000).selectExpr("id", "if(id % 3 > 0, -1, id) AS key")
     sizes = rows.groupBy("key").count()
-    joined = salted_join(rows, sizes.selectExpr("key", "key * 2 AS value"), "key", sizes=sizes, salt_by="id")
+    joined = salted_join(rows, sizes.selectExpr("key", "key * 2 AS value"), "key", hot_keys(sizes), salt_by="id")
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("value = key * 2")).alias("n")).collect()
     assert sum(row.n for row in loads) == 30_000
     assert max(row.n for row in loads) < 30_000 / 4
