@@ -233,11 +233,11 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of an unpartitioned stored table, with the schema found in its files. Upserts are not combined."""
+    """The rows of a stored table, with the columns found in its files. Upserts are not combined."""
     parts = StoredTable(spark, path, StructType()).live_parts()
     if not parts:
         raise FileNotFoundError(f"No finished write under {path}.")
-    return spark.read.parquet(*(f"{path}/{part.folder}" for part in parts))
+    return spark.read.parquet(*(f"{path}/{part.folder}" for part in parts), recursiveFileLookup=True)
 
 
 def _shelf_prefix(shelf: int) -> str:
