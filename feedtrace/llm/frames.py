@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share: choosing columns, storing results and joining on hot keys."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedtrace.runtime import checkpoint_table
@@ -8,6 +8,7 @@ from feedtrace.runtime import checkpoint_table
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 128
+MAX_TASKS = 1 << 17
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -43,6 +44,14 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def numbered_groups(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by an ``int`` column that numbers ``count`` groups of like size, giving each a task of its own.
+
+    Hashing would pile some of them up, and tie the size of a task to the session's number of shuffle partitions.
+    """
+    return rows.repartitionById(min(count, MAX_TASKS), column).groupBy(column)
+
+
 def hot_keys(sizes: DataFrame) -> DataFrame | None:
     """From two columns, each key once with its number of rows: the frequent keys and into how many shares each goes.
 

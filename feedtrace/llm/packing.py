@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.llm.batches import expand, offsets_of, raw_bytes, text_slices
-from feedtrace.llm.frames import ids_and_texts
+from feedtrace.llm.frames import ids_and_texts, numbered_groups
 from feedtrace.llm.tokenizing import library_encoder, per_worker
 from feedtrace.runtime import summarize
 
@@ -60,8 +60,10 @@ def pack_documents(
     def fill(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _sequences(pieces, capacity, first_id=key[0].as_py() << 32)
 
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "tokens"), F.lit(size // group_bytes + 1))
-    return texts.mapInArrow(cut, _PIECES).withColumn("group", group).groupBy("group").applyInArrow(fill, _SEQUENCES)
+    groups = size // group_bytes + 1
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "tokens"), F.lit(groups)).cast("int")
+    pieces = texts.mapInArrow(cut, _PIECES).withColumn("group", group)
+    return numbered_groups(pieces, "group", groups).applyInArrow(fill, _SEQUENCES)
 
 
 def padded_tokens(capacity: int, pad_id: int) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import with_value
-from feedtrace.llm.frames import id_of, ids_and_texts, quoted, settle, text_of
+from feedtrace.llm.frames import id_of, ids_and_texts, numbered_groups, quoted, settle, text_of
 from feedtrace.llm.suffix_runs import OFFSET_BITS, SEED_SLOTS, Run, SuffixSorter, seed_slots, united
 
 RUN_SUFFIXES = 1 << 17
@@ -102,7 +102,8 @@ def find_repeats(
     for level in reversed(range(levels - 1)):
         groups = blocks.withColumn("lanes", F.lit(fan_in**level)).groupBy("range", "lane")
         blocks = groups.applyInArrow(merge_and_deal, _BLOCKS)
-    return blocks.groupBy("range").applyInArrow(merge_and_mark, _SPANS)
+    ranges = numbered_groups(blocks.withColumn("range", F.col("range").cast("int")), "range", count)
+    return ranges.applyInArrow(merge_and_mark, _SPANS)
 
 
 def _balance(texts: DataFrame, sorter: SuffixSorter, run_suffixes: int, fan_in: int) -> tuple[np.ndarray, np.ndarray]:
