@@ -26,6 +26,7 @@ from feedtrace.llm.suffix_runs import OFFSET_BITS, SEED_SLOTS, Run, SuffixSorter
 
 RUN_SUFFIXES = 1 << 17
 SAMPLES_PER_RUN = 128
+SAMPLES_PER_TASK = 1 << 20
 MAX_FAN_IN = 8192
 MAX_SPLITTERS = 1 << 20
 
@@ -109,8 +110,7 @@ def find_repeats(
 def _balance(texts: DataFrame, sorter: SuffixSorter, run_suffixes: int, fan_in: int) -> tuple[np.ndarray, np.ndarray]:
     """From a sample of all suffixes: a bitmap of the seeds too common for one range, and splitters for even ranges.
 
-    The bitmap has ``SEED_SLOTS`` bits. There are at most ``MAX_SPLITTERS`` splitters and one per shuffle partition;
-    beyond that, ranges grow.
+    The bitmap has ``SEED_SLOTS`` bits. There are about ``MAX_SPLITTERS`` splitters at most; beyond that, ranges grow.
     """
     stride = max(run_suffixes // SAMPLES_PER_RUN, 1)
     per_range, window, seed = run_suffixes // stride, sorter.window, sorter.seed
@@ -140,7 +140,9 @@ def _balance(texts: DataFrame, sorter: SuffixSorter, run_suffixes: int, fan_in:
     count = (keys := settle(keys)).count()
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     step = max(min(per_range, count // tasks), math.ceil(count / MAX_SPLITTERS), 1)
-    ordered = keys.sort("key").withColumn("number", F.monotonically_increasing_id())
+    # Rows are numbered within partitions, so each of those must be many steps long.
+    ordered = keys.repartitionByRange("key").coalesce(count // SAMPLES_PER_TASK + 1).sortWithinPartitions("key")
+    ordered = ordered.withColumn("number", F.monotonically_increasing_id())
     splitters = ordered.where(F.col("number") % step == step - 1).select("key").toArrow()["key"]
     return bitmap, np.unique(np.array(splitters.to_pylist(), f"S{window}"))
 

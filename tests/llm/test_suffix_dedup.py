@@ -3,18 +3,22 @@ import re
 from hashlib import sha256
 from itertools import pairwise
 from os.path import commonprefix
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from feedtrace.llm.frames import numbered_groups
 from feedtrace.llm.loser_tree import merge_runs
 from feedtrace.llm.queries import repeated_passages
-from feedtrace.llm.suffix_dedup import remove_repeats, repeated_spans
+from feedtrace.llm.suffix_dedup import find_repeats, remove_repeats, repeated_spans
 from feedtrace.llm.suffix_runs import SEED_SLOTS, SuffixSorter, united
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, read_rows, tuples
+from tests.support import settings as session_settings
 
 HALF_THE_SEEDS = np.full(SEED_SLOTS // 64, 0x5555555555555555)
 
@@ -95,6 +99,21 @@ def test_odd_rows_match_remembering_every_window(spark, rows, tuning):
     assert sorted(found, key=repr) == sorted(plain_spans(rows, 100), key=repr)
 
 
+def test_ranges_are_even_with_a_common_line_and_many_shuffle_partitions(spark):
+    rng, loads = random.Random(12), []
+    line = prose(rng, 10)
+
+    def note_loads(blocks, column, count):
+        loads.extend(load for _, load in blocks.groupBy(column).agg(F.sum(F.length("tails"))).collect())
+        return numbered_groups(blocks, column, count)
+
+    docs = documents(spark, [(number, f"{prose(rng, 30)} {line} {prose(rng, 30)}") for number in range(1000)])
+    many = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many), mock.patch("feedtrace.llm.suffix_dedup.numbered_groups", note_loads):
+        find_repeats(docs.selectExpr("doc_id", "text", "0L AS checksum"), 100, run_suffixes=2048)
+    assert len(loads) > 10 and max(loads) < sum(loads) / 8
+
+
 def test_removal_keeps_whole_characters_nulls_and_other_columns(spark):
     # é and © end in the same byte, and ü and ö start with the same.
     rows = [(1, "é0123456789ü"), (2, "<©0123456789ö>"), (3, "0123456789"), (4, None), (5, ""), (5, "other")]
