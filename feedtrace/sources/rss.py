@@ -1,5 +1,7 @@
 """RSS 2.0 documents, parsed in the JVM against a declared item schema."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,24 +39,35 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     Entities that a document defines for itself are expanded. One that needs an external entity, or whose entities
     would blow it up, is refused with the reason ``unsafe_entity``.
     """
-    # Generators keep later filters and columns from copying these steps into their own expressions.
-    expanded = documents.select("*", F.explode(F.array(expand_entities(F.col("xml")))).alias("expanded"))
+    expansion, content, reason, items = _parsing_steps()
+    return (
+        documents.select("*", expansion)
+        .select("*", content)
+        .withColumn("reason", reason)
+        .withColumn("xml", F.when(F.isnotnull("reason"), F.col("xml")))
+        .select(*documents.columns, "reason", items)
+    )
+
+
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column, Column]:
+    """The expressions of :func:`parse_documents`. They are large, and a stream would build them for every batch."""
     marked = mark_tags(F.col("expanded"), ("rss", "channel", "item", *ITEM_CHILDREN))
     framed = F.concat(F.regexp_replace(marked, PROLOG, "$0<frame>"), F.lit("<frame_end/></frame>"))
-    parsed = expanded.select("*", F.inline(F.array(F.from_xml(framed, _FRAME_SCHEMA, _OPTIONS))))
     reason = (
         F.when(F.col("xml").isNull() | (F.col("xml") == ""), "empty")
         .when(F.isnull("expanded"), "unsafe_entity")
         .when(F.expr("malformed IS NOT NULL OR frame_end IS NULL OR stray_text IS NOT NULL"), "malformed")
-        .when(~F.col("xml").rlike(PROLOG + r"<rss[\s/>]"), "not_rss")
+        .when(F.isnull(_ROOT), "not_rss")
         .when((F.size(_ROOT) > 1) | F.col("other_element").isNotNull(), "malformed")
     )
     elements = F.flatten(F.array_compact(F.col(_ROOT)[0][_CHANNEL][_ITEM]))
-    items = or_empty(F.when(F.col("reason").isNull(), F.transform(elements, _item)))
+    # Generators keep later filters and columns from copying the first two steps into their own expressions.
     return (
-        parsed.withColumn("reason", reason)
-        .withColumn("xml", F.when(F.isnotnull("reason"), F.col("xml")))
-        .select(*documents.columns, "reason", items.alias("items"))
+        F.explode(F.array(expand_entities(F.col("xml")))).alias("expanded"),
+        F.inline(F.array(F.from_xml(framed, _FRAME_SCHEMA, _OPTIONS))),
+        reason,
+        or_empty(F.when(F.col("reason").isNull(), F.transform(elements, _item))).alias("items"),
     )
 
 
