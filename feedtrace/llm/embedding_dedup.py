@@ -27,6 +27,7 @@ from feedtrace.llm.frames import hot_keys, id_of, quoted, salted_join, settle
 
 BLOCK_WIDTH = 8
 TILE_VALUES = 1 << 20
+MAX_HALVINGS = 16
 PROBES_PER_LEAF = 128
 ROWS_PER_SLICE = 2048
 # Rotated coordinates are whole multiples of 1 / UNIT. Sums of their products are then exact in double precision, so
@@ -163,10 +164,11 @@ def _grids(distinct: DataFrame, threshold: float, block_width: int, tile_values:
     axes = sums.selectExpr("length", "rows", "posexplode(sums)").groupBy("length", "pos")
     axes = axes.agg(F.sum("rows").alias("rows"), F.round(F.sum("col") / F.sum("rows"), 6).alias("mean"))
     means = axes.groupBy("length", "rows").agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean"))
-    return {
-        length: SubspaceGrid(np.array(mean), threshold, block_width, max(rows * length // tile_values, 2).bit_length())
-        for length, rows, mean in means.collect()
-    }
+    grids = {}
+    for length, rows, mean in means.collect():
+        halvings = min(max((rows * length // tile_values).bit_length(), 2), MAX_HALVINGS)
+        grids[length] = SubspaceGrid(np.array(mean), threshold, block_width, halvings)
+    return grids
 
 
 def _join(distinct: DataFrame, grids: dict[int, SubspaceGrid], tile_values: int) -> DataFrame:
@@ -191,19 +193,21 @@ def _join(distinct: DataFrame, grids: dict[int, SubspaceGrid], tile_values: int)
     placed = placed.selectExpr("vertex", "copies", "vector", "block", "inline(visits)").selectExpr(
         "vertex", "copies", "vector", "home", "struct(size(vector) AS length, block, cell) AS cell"
     )
-    sizes = placed.groupBy("cell").agg(F.count("*").alias("probes"), F.count_if("home").alias("residents"))
-    sizes = settle(sizes.where("residents > 0 AND probes > 1"))
+    side = 2 * tile_values / F.col("cell.length")
+    shares = F.ceil(F.count("*") / side).alias("rows"), F.ceil((F.count_if("home") + 1) / side).alias("columns")
+    # A block has 2 ** MAX_HALVINGS cells at most, however many vectors there are.
+    crowded = F.broadcast(settle(placed.groupBy("cell").agg(*shares).where("rows > 1")))
 
     # Tile (i, j) compares the i-th share of all who visit a cell with the j-th share of those at home there.
-    rows, columns = (F.ceil(F.col(side) * F.col("cell.length") / (2 * tile_values)) for side in ("probes", "residents"))
+    rows, columns = F.coalesce("rows", F.lit(1)), F.coalesce("columns", F.lit(1))
     row, column = F.pmod(F.xxhash64("vertex"), rows), F.pmod(F.xxhash64("vertex"), columns)
     tiled = (
-        salted_join(placed, sizes, "cell", hot_keys(sizes.select("cell", "probes")), salt_by="vertex")
+        placed.join(crowded, "cell", "left")
         .withColumn("i", _all_or_own(F.col("home"), rows, row))
         .withColumn("probe", F.col("i") == row)
         .withColumn("j", _all_or_own(F.col("probe"), columns, column))
         .withColumn("resident", F.col("home") & (F.col("j") == column))
-        .drop("probes", "residents")
+        .drop("rows", "columns")
     )
     return tiled.groupBy("cell", "i", "j").applyInArrow(link, "vertex long, links long, root long")
 
