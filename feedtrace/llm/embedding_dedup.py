@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 from feedtrace.llm.batches import expand, offsets_of
 from feedtrace.llm.components import unite, with_components
 from feedtrace.llm.frames import hot_keys, id_of, quoted, salted_join, settle
+from feedtrace.runtime import summarize, union_all
 
 BLOCK_WIDTH = 8
 TILE_VALUES = 1 << 20
+PASS_COPIES = 2
+MIN_PASS_VALUES = 1 << 22
 MAX_HALVINGS = 16
 PROBES_PER_LEAF = 128
 ROWS_PER_SLICE = 2048
@@ -41,6 +44,7 @@ def embedding_duplicates(
     threshold: float = 0.95,
     block_width: int = BLOCK_WIDTH,
     tile_values: int = TILE_VALUES,
+    passes: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -49,7 +53,13 @@ def embedding_duplicates(
     Rows link at a cosine of ``threshold`` or more. Identical vectors are joined as one. A crowded cell of the grid
     is split into tiles of about ``tile_values`` components a side. A tile reports only link counts and a spanning
     forest, so a dense cluster never becomes a list of pairs.
+
+    A vector is sent to many tiles, so the tiles are joined in ``passes``, each stored before the next begins. By
+    default there are enough for one to shuffle about ``PASS_COPIES`` times the vectors, or ``MIN_PASS_VALUES``
+    components if that is more. This bounds the disk in use and what a lost executor undoes, and changes no result.
     """
+    if passes is not None and passes < 1:
+        raise ValueError("The join needs at least one pass.")
     vector = F.col(quoted(vector_column))
     largest = F.array_max(F.transform(vector, lambda value: F.coalesce(F.abs(value), F.lit(math.nan))))
     usable = F.when((largest > 0) & (largest < math.inf), vector)
@@ -60,7 +70,8 @@ def embedding_duplicates(
     # Written before any use, so that a retried task cannot renumber what another has read.
     distinct = settle(distinct.withColumn("vertex", F.monotonically_increasing_id()))
 
-    found = settle(_join(distinct, _grids(distinct, threshold, block_width, tile_values), tile_values))
+    grids = _grids(distinct, threshold, block_width, tile_values)
+    found = _join(distinct.select("vertex", "copies", "vector"), grids, tile_values, passes)
     counts = found.groupBy("vertex").agg(F.sum("links").alias("links"))
     named = with_components(distinct.drop("vector"), found.selectExpr("vertex AS a", "root AS b"))
     answers = named.join(counts, "vertex", "left").selectExpr(
@@ -171,45 +182,67 @@ def _grids(distinct: DataFrame, threshold: float, block_width: int, tile_values:
     return grids
 
 
-def _join(distinct: DataFrame, grids: dict[int, SubspaceGrid], tile_values: int) -> DataFrame:
+def _join(vectors: DataFrame, grids: dict[int, SubspaceGrid], tile_values: int, passes: int | None) -> DataFrame:
     """Per tile and linked ``vertex``: how many rows it ``links`` with there, and the ``root`` of its tree."""
 
+    def link(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        return grids[key[0]["length"].as_py()].link(tile.sort_by("vertex"), key[0]["block"].as_py())
+
+    side, visitors, residents = 2 * tile_values / F.col("cell.length"), F.count("*"), F.count_if("home")
+    cells = _visits(vectors, grids).groupBy("cell").agg(visitors.alias("visitors"), residents.alias("residents"))
+    shares = {"rows": F.ceil(F.col("visitors") / side), "columns": F.ceil((F.col("residents") + 1) / side)}
+    cells = settle(cells.withColumns(shares))
+    # A block has 2 ** MAX_HALVINGS cells at most, however many vectors there are.
+    crowded = F.broadcast(cells.where("rows > 1").select("cell", *shares))
+
+    passes, found = passes or _passes(cells), []
+    # A pass takes a stretch of consecutive blocks, or a share of one, so it need not place vectors in the others.
+    own_pass = F.expr(f"(cell.block * {passes} + pmod(xxhash64(cell, i, j), {passes})) DIV cell.blocks")
+    for number in range(passes):
+        tiles = _tiles(_visits(vectors, grids, number, passes), crowded).where(own_pass == number)
+        found.append(settle(tiles.groupBy("cell", "i", "j").applyInArrow(link, "vertex long, links long, root long")))
+    return union_all(found)
+
+
+def _passes(cells: DataFrame) -> int:
+    """How many passes keep the components that one of them shuffles within its allowance."""
+    stored = F.expr("coalesce(sum(if(cell.block = 0, residents * cell.length, 0)), 0)")
+    sent = F.expr("coalesce(sum(double(visitors * columns + residents * (rows - 1)) * cell.length), 0)")
+    values = summarize(cells, stored=stored, sent=sent)
+    return max(round(values["sent"] / max(PASS_COPIES * values["stored"], MIN_PASS_VALUES)), 1)
+
+
+def _visits(vectors: DataFrame, grids: dict[int, SubspaceGrid], number: int = 0, passes: int = 1) -> DataFrame:
+    """Each vector with every ``cell`` that it visits in the blocks of one pass, and whether that is its ``home``."""
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, rows, units in _by_length(batches):
             grid = grids[length]
-            points = grid.rotate(units)
-            for number in range(len(grid.blocks)):
-                owners, cells, homes = grid.cells(points, number)
+            points, blocks = grid.rotate(units), len(grid.blocks)
+            rows = rows.append_column("blocks", pa.repeat(blocks, len(rows)))
+            for block in range(number * blocks // passes, ((number + 1) * blocks - 1) // passes + 1):
+                owners, cells, homes = grid.cells(points, block)
                 offsets = pa.array(offsets_of(np.bincount(owners)), pa.int32())
                 visits = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([cells, homes], ["cell", "home"]))
-                yield rows.append_column("block", pa.repeat(number, len(rows))).append_column("visits", visits)
+                yield rows.append_column("block", pa.repeat(block, len(rows))).append_column("visits", visits)
 
-    def link(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return grids[key[0]["length"].as_py()].link(tile.sort_by("vertex"), key[0]["block"].as_py())
+    added = "blocks long, block long, visits array<struct<cell: long, home: boolean>>"
+    placed = vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, {added}").selectExpr("*", "inline(visits)")
+    return placed.selectExpr(*vectors.columns, "home", "struct(size(vector) AS length, blocks, block, cell) AS cell")
 
-    vectors = distinct.select("vertex", "copies", "vector")
-    added = "block long, visits array<struct<cell: long, home: boolean>>"
-    placed = vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, {added}")
-    placed = placed.selectExpr("vertex", "copies", "vector", "block", "inline(visits)").selectExpr(
-        "vertex", "copies", "vector", "home", "struct(size(vector) AS length, block, cell) AS cell"
-    )
-    side = 2 * tile_values / F.col("cell.length")
-    shares = F.ceil(F.count("*") / side).alias("rows"), F.ceil((F.count_if("home") + 1) / side).alias("columns")
-    # A block has 2 ** MAX_HALVINGS cells at most, however many vectors there are.
-    crowded = F.broadcast(settle(placed.groupBy("cell").agg(*shares).where("rows > 1")))
 
-    # Tile (i, j) compares the i-th share of all who visit a cell with the j-th share of those at home there.
+def _tiles(visits: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Tile ``(i, j)`` compares the i-th share of all who visit a cell with the j-th share of those at home there."""
     rows, columns = F.coalesce("rows", F.lit(1)), F.coalesce("columns", F.lit(1))
     row, column = F.pmod(F.xxhash64("vertex"), rows), F.pmod(F.xxhash64("vertex"), columns)
-    tiled = (
-        placed.join(crowded, "cell", "left")
+    return (
+        visits.join(crowded, "cell", "left")
         .withColumn("i", _all_or_own(F.col("home"), rows, row))
         .withColumn("probe", F.col("i") == row)
         .withColumn("j", _all_or_own(F.col("probe"), columns, column))
         .withColumn("resident", F.col("home") & (F.col("j") == column))
         .drop("rows", "columns")
     )
-    return tiled.groupBy("cell", "i", "j").applyInArrow(link, "vertex long, links long, root long")
 
 
 def _all_or_own(to_all: Column, shares: Column, own: Column) -> Column:

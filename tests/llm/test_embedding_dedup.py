@@ -30,15 +30,15 @@ def clustered(rng, length, centres, members, noise):
     return (points.reshape(-1, length) * rng.uniform(0.1, 9, (centres * members, 1))).tolist()
 
 
-@pytest.mark.parametrize("tile_values", [1 << 20, 3000])
-def test_odd_rows_match_comparing_all_pairs(spark, tile_values):
+@pytest.mark.parametrize(("tile_values", "passes"), [(1 << 20, None), (3000, None), (3000, 7)])
+def test_odd_rows_match_comparing_all_pairs(spark, tile_values, passes):
     rng = np.random.default_rng(7)
     near_the_threshold, dense = clustered(rng, 36, 60, 8, 0.23), clustered(rng, 36, 1, 300, 0.1)
     odd = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 1e300]]
     short = [*clustered(rng, 2, 9, 1, 0), [1e-300] * 2, [3.0], [4.0]]
     vectors = [*near_the_threshold, *dense, *[dense[0]] * 200, *short, *odd]
     rows = [*zip(rng.permutation(len(vectors)).tolist(), vectors), (None, dense[0]), (5000, dense[1]), (5000, dense[1])]
-    found = embedding_duplicates(frame(spark, rows, SCHEMA), tile_values=tile_values)
+    found = embedding_duplicates(frame(spark, rows, SCHEMA), tile_values=tile_values, passes=passes)
     assert tuples(found) == plain_groups(rows)
 
 
