@@ -9,7 +9,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -33,7 +33,7 @@ _CONTROL = "|".join((_OPENING, _CLOSING, re.escape(ROLE), re.escape(SAYS), r"<\|
 _TURN = rf"(?s)\A({_OPENING}|{re.escape(ROLE)}(.*?){re.escape(SAYS)})(.*)\z"
 _LAST_TURN = (1 << 63) - 1
 _WINDOWS = """
-    conv_id long, segment long, part long, n_tokens long, repeated_turns long, text string,
+    conv_id long, segment long, whole boolean, part long, n_tokens long, repeated_turns long, text string,
     loss_spans array<struct<start: int, end: int>>"""
 
 
@@ -57,7 +57,8 @@ def chat_windows(
     budget only where a single turn does, and that turn then stands alone.
 
     A conversation is planned in segments of ``segment_turns`` turn numbers, each of which is sent the context that it
-    needs. However long it is, it thus spreads over tasks, and a task holds one window at a time.
+    needs. However long it is, it thus spreads over tasks, and a task holds one window at a time. A segment's
+    windows come out together and in order, and are marked ``whole`` if it is segment 0 and the only one.
     """
     encoder = per_worker(turns.sparkSession, tokenizer_path, library_encoder)
 
@@ -67,8 +68,10 @@ def chat_windows(
 
     def plan(rows: Iterator[Row]) -> Iterator[tuple]:
         for key, segment in groupby(rows, itemgetter("conv_id", "segment")):
-            for part, (context, new) in enumerate(_spans(segment, budget)):
-                yield *key, part, *_render(context, new)
+            first = next(segment)
+            continued = first["use"] == "continued"
+            for part, (context, new) in enumerate(_spans(segment if continued else chain([first], segment), budget)):
+                yield *key, first["segment"] == 0 and not continued, part, *_render(context, new)
 
     segments = _segments(turns, segment_turns, budget.history_turns).repartition("conv_id", "segment")
     ordered = segments.sortWithinPartitions("conv_id", "segment", "turn", "role", "text", "use")
@@ -116,7 +119,10 @@ def _marked(role: Column, text: Column) -> Column:
 
 
 def _segments(turns: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
-    """Each turn in its own ``segment``, and again for the ``use`` that later segments have for it as context."""
+    """Each turn in its own ``segment``, and again for the ``use`` that later segments have for it as context.
+
+    Segment 0 of a conversation that has others also gets a row without a turn, which says that it is ``continued``.
+    """
     turn = F.coalesce(id_of("turn"), F.lit(_LAST_TURN))
     rows = turns.select(id_of("conv_id"), turn, text_of("role"), text_of("text"))
     rows = rows.toDF("conv_id", "turn", "role", "text").withColumn("segment", F.expr(f"turn DIV {segment_turns}"))
@@ -129,10 +135,12 @@ def _segments(turns: DataFrame, segment_turns: int, history_turns: int) -> DataF
         .join(system.withColumnRenamed("conv_id", "owner"), F.expr("conv_id <=> owner AND segment > first.segment"))
         .select("conv_id", "first.turn", "first.role", "first.text", "segment")
     )
+    continued = rows.where("segment != 0").selectExpr("conv_id", "0L AS segment", "'' AS role", "'' AS text").distinct()
     return (
         rows.withColumn("use", F.lit("new"))
         .unionByName(history.withColumns({"segment": F.try_add("segment", F.lit(1)), "use": F.lit("history")}))
         .unionByName(retained.withColumn("use", F.lit("first_system")))
+        .unionByName(continued.withColumn("use", F.lit("continued")), allowMissingColumns=True)
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, repeat
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from feedtrace.llm.bpe import encode_texts
 from feedtrace.llm.chat import chat_windows, loss_text, new_turns
 from feedtrace.llm.embedding_dedup import embedding_duplicates
 from feedtrace.llm.exact_dedup import exact_duplicates
-from feedtrace.llm.frames import text_of
+from feedtrace.llm.frames import settle, text_of
 from feedtrace.llm.html_extraction import extract_main_text
 from feedtrace.llm.licences import scan_licences
 from feedtrace.llm.packing import pack_documents, sequence_pieces
@@ -73,10 +73,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations into windows, and read back from those each one's turns and the text under its loss mask."""
+    """Format conversations into windows, and read back from those each one's turns and the text under its loss mask.
+
+    A conversation that one task formatted whole is digested there. Only the windows of the others are shuffled again.
+    """
     windows = chat_windows(turns, tokenizer_file(BYTE_TOKENIZER)).select(
         "conv_id",
         "segment",
+        "whole",
         "part",
         new_turns(F.col("text"), F.col("repeated_turns")).alias("turns"),
         loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
@@ -84,7 +88,16 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
     schema = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
         formatted_chars long, n_windows long"""
-    return map_rows(windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "part"), _digest, schema)
+    read = settle(map_rows(windows, _digest_whole, f"done struct<{schema}>, pending {windows.schema.simpleString()}"))
+    done, pending = (read.where(F.isnotnull(name)).select(f"{name}.*") for name in read.columns)
+    pending = pending.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "part")
+    return done.unionByName(map_rows(pending, _digest, schema))
+
+
+def _digest_whole(windows: Iterable[Row]) -> Iterator[tuple[tuple | None, Row | None]]:
+    """Either the digest of a whole conversation, or one window of a conversation that lies in several segments."""
+    for whole, group in groupby(windows, itemgetter("whole")):
+        yield from zip(_digest(group), repeat(None)) if whole else zip(repeat(None), group)
 
 
 def _digest(windows: Iterable[Row]) -> Iterator[tuple]:

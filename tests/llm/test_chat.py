@@ -66,6 +66,15 @@ def test_windows_fit_the_budget_and_give_back_every_turn_once(spark, rows):
     assert any(window.repeated_turns == 3 for window in windows)
 
 
+def test_only_a_first_segment_without_others_is_whole(spark):
+    turns = {1: [0, 1, 2], 2: [0, 9], 3: [-5, 1], 4: [7], None: [0, None]}
+    rows = [(conv_id, turn, "user", "hello") for conv_id, numbers in turns.items() for turn in numbers]
+    windows = windows_of(spark, rows, Budget(), 3)
+    assert [window.conv_id for window in windows if window.whole] == [1]
+    assert sum(len(window.turns) for window in windows) == len(rows)
+    assert not any(window.repeated_turns for window in windows)
+
+
 def test_digests_match_the_input(spark, rows, sample_dir):
     given = read_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
     rows, expected = [*rows, *((conv_id + 100, *rest) for conv_id, *rest in given)], []
