@@ -2,6 +2,7 @@
 
 A window over a key sends all of that key's rows through one task. The operations here either reduce rows before
 the shuffle, or cut a key's history into slices of time and pass only a summary of each slice through one task.
+A burst, even of rows at one instant, is cut into further slices.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from feedtrace.functions.dates import HOUR
 
 SKETCH_ACCURACY = 10_000
+BURST_SAMPLES = 10_000
+SAMPLES_PER_SLICE = 32
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
@@ -46,6 +49,32 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.withColumn("_key", key).join(summary.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
 
 
+def slice_histories(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int = HOUR) -> DataFrame:
+    """Add ``_slice``, which rises along a key's rows in ``order`` with each period of time and within any burst.
+
+    A sample of ``BURST_SAMPLES`` positions shows the periods in which a key has a large share of all rows. These are
+    cut at every ``SAMPLES_PER_SLICE``-th of their samples, so a few hundred cuts at most are collected and broadcast.
+    They only balance the load: every row is kept, and copies of a row stay together.
+    """
+    sliced = rows.withColumn("_slice", _slice_no(order[0], slice_seconds))
+    key, position = F.struct(*keys), F.struct(*order)
+    positions = sliced.select(key.alias("_key"), "_slice", position.alias("_at"))
+    cuts = (
+        positions.orderBy(F.xxhash64("_key", "_at"))
+        .limit(BURST_SAMPLES)
+        .withColumn("_no", F.row_number().over(Window.partitionBy("_key", "_slice").orderBy("_at")))
+        .where(F.col("_no") % SAMPLES_PER_SLICE == 0)
+        .groupBy("_key")
+        .agg(F.collect_list("_at").alias("_cuts"))
+    )
+    if not len(found := cuts.toArrow()):
+        return sliced
+    bursts = F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema))
+    passed = F.coalesce(F.array_size(F.filter("_cuts", lambda cut: cut < position)), F.lit(0))
+    joined = sliced.join(bursts, key == F.col("_key"), "left")
+    return joined.withColumn("_slice", F.col("_slice") + passed).drop("_key", "_cuts")
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, slice_seconds: int = HOUR
 ) -> DataFrame:
@@ -55,7 +84,7 @@ def with_previous(
     of time. Only the first and last row of each slice then meet, to bridge the gaps between slices.
     """
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    sliced = rows.withColumn("_slice", _slice_no(order[0], slice_seconds)).withColumns(
+    sliced = slice_histories(rows, keys, order, slice_seconds).withColumns(
         {
             "_inside": F.lag(column).over(in_slice),
             "_opens": F.lag("_slice").over(in_slice).isNull(),
@@ -86,7 +115,7 @@ def number_streaks(
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     breaks_inside = F.when(F.row_number().over(in_slice) > 1, breaks(F.lag(column).over(in_slice), F.col(column)))
     sliced = (
-        rows.withColumn("_slice", _slice_no(order[0], slice_seconds))
+        slice_histories(rows, keys, order, slice_seconds)
         .withColumn("_breaks", breaks_inside)
         .withColumn("_count", F.count_if("_breaks").over(so_far))
     )

@@ -7,7 +7,14 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from feedtrace.operators.groups import exact_median, look_up, merge_outcomes, number_streaks, with_previous
+from feedtrace.operators.groups import (
+    exact_median,
+    look_up,
+    merge_outcomes,
+    number_streaks,
+    slice_histories,
+    with_previous,
+)
 from feedtrace.runtime import literal_rows
 from tests.support import assert_same_rows, at, settings, tuples
 
@@ -59,6 +66,19 @@ def test_streaks(spark, history, seconds):
     assert_same_rows(tuples(result, "id", "streak_no", "opens_streak"), expected)
 
 
+def test_a_burst_at_one_instant_is_split_and_still_read_in_order(spark):
+    rows = spark.range(0, 60_000, 1, 4).selectExpr(
+        "if(id % 3 = 0, 'burst', string(id)) AS key", "timestamp_seconds(1772400000) AS at", "id", "id DIV 30 AS value"
+    )
+    assert max(slice_histories(rows, ["key"], ["at", "id"]).groupBy("key", "_slice").count().toPandas()["count"]) < 600
+
+    previous = with_previous(rows, ["key"], ["at", "id"], "id").where("previous IS NOT NULL")
+    assert_same_rows(tuples(previous, "id", "previous"), [(number, number - 3) for number in range(3, 60_000, 3)])
+    streaks = number_streaks(rows, ["key"], ["at", "id"], "value", lambda a, b: a != b).where("key = 'burst'")
+    expected = [(number, number // 30 + 1, number % 30 == 0) for number in range(0, 60_000, 3)]
+    assert_same_rows(tuples(streaks, "id", "streak_no", "opens_streak"), expected)
+
+
 def test_median_is_exact_for_groups_of_any_size(spark):
     generator = random.Random(5)
     sizes = [*range(1, 40), 1249, 1250, 2500, 4999, 5000, 5001, 10_000, 20_002, 150_000, 150_001]
