@@ -4,19 +4,21 @@ import json
 import os
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 from struct import pack
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from feedtrace.llm.batches import offsets_of, raw_bytes
 
 CACHED_CHUNKS = 500_000
+CACHED_CHUNK_BYTES = 48
 CHUNKS_PER_CALL = 4096
 
 _SPACE, _COMMA, _STOP, _NEWLINE = b" ,.\n"
@@ -59,12 +61,13 @@ def per_worker[T](spark: SparkSession, path: str, build: Callable[[str], T]) ->
 class ChunkEncoder:
     """Cuts texts where no token can span the cut, and has ``encode_chunks`` encode the chunks it does not remember.
 
-    With a tokenizer of unknown settings, a chunk is a whole text and nothing is remembered.
+    Short chunks are remembered in two Arrow arrays, which take a fraction of the memory of Python objects. With a
+    tokenizer of unknown settings, a chunk is a whole text.
     """
 
     def __init__(self, settings: dict[str, Any], encode_chunks: Callable[[Sequence[str]], Iterable[Sequence[int]]]):
         self._encode_chunks = encode_chunks
-        self._known: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self._cuttable = (settings["normalizer"], settings["pre_tokenizer"]) in _CUTTABLE and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" ,.\n")
             for token in settings["added_tokens"]
@@ -78,22 +81,28 @@ class ChunkEncoder:
         bounds = np.flatnonzero(starts)
         chunks = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
         coded = chunks.dictionary_encode()
-        ids = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        id_bytes, id_offsets = raw_bytes(ids.take(coded.indices))
+        id_bytes, id_offsets = raw_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return id_bytes.view("<i4"), id_offsets[np.searchsorted(bounds, offsets)] // 4
 
-    def _look_up(self, chunks: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), CHUNKS_PER_CALL):
-            unknown = chunks[list(places)].tolist()
-            for place, chunk, ids in zip(places, unknown, self._encode_chunks(unknown)):
-                found[place] = pack(f"<{len(ids)}I", *ids)
-                if len(chunk) <= 32:
-                    self._known[chunk] = found[place]
-        # Frequent words show up early, so the latest arrivals are the ones to forget.
-        for chunk in list(islice(reversed(self._known), max(len(self._known) - CACHED_CHUNKS, 0))):
-            del self._known[chunk]
-        return found
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct chunks."""
+        # The few chunks at hand make the hash table, and the many remembered ones probe it.
+        places = pc.index_in(self._known, chunks)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(chunks)), old)
+        remembered = self._known_ids.filter(places.is_valid())
+        return pa.concat_arrays([remembered, self._learn(chunks.take(new))]).take(np.argsort(np.append(old, new)))
+
+    def _learn(self, chunks: pa.Array) -> pa.Array:
+        """Encode new chunks, and remember them while there is room: frequent words show up early."""
+        calls = map(list, batched(chunks.to_numpy(zero_copy_only=False), CHUNKS_PER_CALL))
+        packed = [pack(f"<{len(ids)}I", *ids) for some in calls for ids in self._encode_chunks(some)]
+        ids = pa.array(packed, pa.large_binary())
+        short = np.flatnonzero(pc.binary_length(chunks).to_numpy() <= CACHED_CHUNK_BYTES)
+        if len(kept := short[: CACHED_CHUNKS - len(self._known)]):
+            self._known = pa.concat_arrays([self._known, chunks.take(kept)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(kept)])
+        return ids
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:

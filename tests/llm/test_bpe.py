@@ -76,6 +76,16 @@ def test_unfamiliar_settings_encode_whole_texts_or_are_refused():
         BytePairCodec(json.dumps(definition))
 
 
+def test_an_encoder_gives_the_same_ids_before_and_after_its_memory_is_full(monkeypatch):
+    monkeypatch.setattr("feedtrace.llm.tokenizing.CACHED_CHUNKS", 150)
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), random.Random(4)
+    encoder = library_encoder(tokenizer.to_str())
+    for texts in ([], [""], *([prose(rng, 80), "", "z" * 99, prose(rng, 20)] for _ in range(6))):
+        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+        found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_no_rows(spark):
     assert encode_texts(documents(spark, []), tokenizer_file(WORD_TOKENIZER)).count() == 0
 
