@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding with the vocabulary and merges of a ``tokenizers`` JSON file.
 
 Merging and decoding are done here. Only the file's normalizer and word splitter run through the library, so that
-they use the same Unicode tables. Nothing is shuffled.
+they use the same Unicode tables; printable ASCII needs none. Nothing is shuffled.
 
 Every row gives one row, also a repeated one or one without an id. A null text or id list counts as empty, texts of
 any length are encoded whole, and other columns play no part.
@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from feedtrace.llm.batches import slice_bounds, text_slices
 from feedtrace.llm.frames import id_of, ids_and_texts, quoted
-from feedtrace.llm.tokenizing import ChunkEncoder, id_lists, per_worker
+from feedtrace.llm.tokenizing import ChunkEncoder, ascii_word_pattern, id_lists, per_worker
 
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
@@ -81,23 +81,27 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     Symbols form a doubly linked list and the possible merges a priority queue. An entry whose pair has changed since
     it was queued is skipped when it comes up, so a word of n symbols takes O(n log n) steps.
     """
-    queue = [(merge, left) for left, merge in enumerate(map(merges.get, pairwise(symbols))) if merge]
-    heapify(queue)
     # One sentinel stands both after the last symbol and, as index -1, before the first.
     symbols = [*symbols, _GONE]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+    size, possible = len(symbols), [*map(merges.get, pairwise(symbols)), None]
+    before, after = list(range(-1, size)), list(range(1, size + 1))
+    # An entry is its rank and its left symbol's place as one integer, which is quick to compare.
+    queue = [merge[0] * size + left for left, merge in enumerate(possible) if merge]
+    heapify(queue)
     while queue:
-        merge, left = heappop(queue)
-        right = after[left]
-        if merges.get((symbols[left], symbols[right])) is not merge:
+        left = (entry := heappop(queue)) % size
+        if not (merge := possible[left]) or merge[0] != entry // size:
             continue
-        symbols[left], symbols[right] = merge[1], _GONE
+        merged, previous, right = merge[1], before[left], after[left]
+        symbols[left], symbols[right], possible[right] = merged, _GONE, None
         after[left] = right = after[right]
         before[right] = left
-        if onward := merges.get((merge[1], symbols[right])):
-            heappush(queue, (onward, left))
-        if backward := merges.get((symbols[before[left]], merge[1])):
-            heappush(queue, (backward, before[left]))
+        possible[left] = onward = merges.get((merged, symbols[right]))
+        possible[previous] = backward = merges.get((symbols[previous], merged))
+        if onward:
+            heappush(queue, onward[0] * size + left)
+        if backward:
+            heappush(queue, backward[0] * size + previous)
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
@@ -123,6 +127,7 @@ class BytePairCodec:
 
         splitter = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
+        self._ascii_word = ascii_word_pattern(settings)
         self._chunks = ChunkEncoder(settings, lambda chunks: map(self.encode_text, chunks))
 
         strings = {number: string for string, number in (ids | self._added).items()}
@@ -142,12 +147,20 @@ class BytePairCodec:
             if part in self._added:
                 ids.append(self._added[part])
                 continue
-            part = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-            for word, _ in self._pre_tokenizer.pre_tokenize_str(part) if self._pre_tokenizer else [(part, None)]:
-                symbols = map(self._ids.get, [*word[:-1], word[-1] + self._word_end] if word else [])
-                ids += merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges)
+            for word in self._words(part):
+                symbols = [*map(self._ids.get, word[:-1]), self._ids.get(word[-1] + self._word_end)]
+                if None in symbols:
+                    symbols = [symbol for symbol in symbols if symbol is not None]
+                ids += merge_symbols(symbols, self._merges)
         return ids
 
+    def _words(self, text: str) -> list[str]:
+        if self._ascii_word and text.isascii() and text.isprintable():
+            return self._ascii_word.findall(text.lower())
+        text = self._normalizer.normalize_str(text) if self._normalizer is not None else text
+        words = self._pre_tokenizer.pre_tokenize_str(text) if self._pre_tokenizer else [(text, None)]
+        return [word for word, _ in words if word]
+
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes of each list's vocabulary strings, joined. Without a decoder, a space stands between them."""
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1

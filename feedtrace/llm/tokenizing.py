@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import batched
@@ -27,13 +28,18 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _SPLIT_WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_CUTTABLE = (
-    (None, _BYTE_LEVEL | {"use_regex": True}),
-    (
-        {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]},
-        {"type": "Sequence", "pretokenizers": [_SPLIT_WORDS, _BYTE_LEVEL | {"use_regex": False}]},
-    ),
+_LOWER_CASE_WORDS = (
+    {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [_SPLIT_WORDS, _BYTE_LEVEL | {"use_regex": False}]},
 )
+_CUTTABLE = ((None, _BYTE_LEVEL | {"use_regex": True}), _LOWER_CASE_WORDS)
+
+
+def ascii_word_pattern(settings: dict[str, Any]) -> re.Pattern[str] | None:
+    """What finds a tokenizer's words in lower-cased printable ASCII, if its settings are known to do no more."""
+    if (settings["normalizer"], settings["pre_tokenizer"]) != _LOWER_CASE_WORDS:
+        return None
+    return re.compile(_WORD_PATTERN.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -76,6 +76,14 @@ def test_unfamiliar_settings_encode_whole_texts_or_are_refused():
         BytePairCodec(json.dumps(definition))
 
 
+def test_printable_ascii_is_split_into_the_words_of_the_library():
+    path, rng = tokenizer_file(WORD_TOKENIZER), random.Random(5)
+    tokenizer, codec = Tokenizer.from_file(path), BytePairCodec(Path(path).read_text(encoding="utf-8"))
+    parts = [*map(chr, range(32, 127)), " ", "  ", "'S", "'re", "'LL", "'d", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for text in ("".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)):
+        assert codec.encode_text(text) == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_an_encoder_gives_the_same_ids_before_and_after_its_memory_is_full(monkeypatch):
     monkeypatch.setattr("feedtrace.llm.tokenizing.CACHED_CHUNKS", 150)
     tokenizer, rng = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), random.Random(4)
