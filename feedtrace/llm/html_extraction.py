@@ -7,23 +7,31 @@ like template. Other columns play no part, and no rows give no rows.
 
 import json
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.llm.batches import Row, map_rows
 from feedtrace.llm.frames import hot_keys, id_of, quoted, salted_join, settle, text_of
 from feedtrace.llm.html_tokens import tokenize
 from feedtrace.llm.main_content import main_blocks
+from feedtrace.llm.sketches import Sketch, sketch_of, union
 from feedtrace.llm.wrappers import Item, Slot, align, expression, from_json, read_layout, size
 
 HOST_SHARES = 64
 MAX_WRAPPER_ITEMS = 4000
-
-_TOKENIZED = "page_id long, url string, host string, layout string, texts array<string>, links array<int>, story string"
+# A task passes on the layouts that it has summed up whenever their sketches hold this many hashes.
+HASHES_PER_FLUSH = 1 << 18
+
+_KEY = "substr(unhex(sha2(concat(host, '/', layout), 256)), 1, 16) AS key"
+_TOKENIZED = "page_id long, url string, host string, layout string, texts array<string>"
+_LAYOUTS = """
+    host string, layout string, pages long, stories array<long>,
+    slots array<struct<chars: long, link_chars: long, texts: array<long>>>"""
 _WRAPPERS = "host string, wrapper string, pages long, layouts long"
 _CHOICES = "key binary, pages long, blocks array<int>"
 
@@ -37,13 +45,10 @@ def extract_main_text(
     host's wrapper, and each is then aligned with that wrapper to learn which of its texts to keep. Only the texts are
     ever shuffled, once, and never the markup.
     """
-    tokenized = _tokenized(pages, id_column, url_column, html_column)
-    layouts = _layouts(tokenized)
-    wrappers = _wrappers(layouts)
-    hot_hosts = hot_keys(wrappers.select("host", "layouts"))
-    paired = salted_join(layouts, wrappers.select("host", "wrapper"), "host", hot_hosts, salt_by="key")
-    choices = settle(map_rows(paired, _choose_blocks, _CHOICES))
-    rows = tokenized.select("page_id", "url", "key", "texts", F.xxhash64("page_id", "url").alias("spread"))
+    hosted = _hosted(pages, id_column, url_column, html_column)
+    layouts = _layouts(hosted)
+    choices = settle(map_rows(_behind_wrappers(layouts, _wrappers(layouts)), _choose_blocks, _CHOICES))
+    rows = _tokenized(hosted).select("page_id", "url", "key", "texts", F.xxhash64("page_id", "url").alias("spread"))
     joined = salted_join(rows, choices.drop("pages"), "key", hot_keys(choices.drop("blocks")), salt_by="spread")
     return joined.selectExpr("page_id", "url", r"concat_ws('\n', transform(blocks, block -> texts[block])) AS text")
 
@@ -56,49 +61,71 @@ def host_wrappers(
     def describe(rows: Iterable[Row]) -> Iterator[tuple]:
         return ((row["host"], expression(_stored(row)), row["pages"], row["layouts"]) for row in rows)
 
-    return map_rows(_wrappers(_layouts(_tokenized(pages, id_column, url_column, html_column))), describe, _WRAPPERS)
+    return map_rows(_wrappers(_layouts(_hosted(pages, id_column, url_column, html_column))), describe, _WRAPPERS)
 
 
-def _tokenized(pages: DataFrame, id_column: str, url_column: str, html_column: str) -> DataFrame:
-    def read(rows: Iterable[Row]) -> Iterator[tuple]:
-        return ((row["page_id"], row["url"], row["host"], *tokenize(row["html"])) for row in rows)
+class _Tally(NamedTuple):
+    """What some pages of one layout held. All its slots occur in the same ``stories``, which are thus kept once."""
+
+    pages: int
+    stories: Sketch
+    slots: list[Slot]
+
+    def joined(self, other: "_Tally") -> "_Tally":
+        slots = list(map(Slot.joined, self.slots, other.slots))
+        return _Tally(self.pages + other.pages, union(self.stories, other.stories), slots)
 
+    @property
+    def hashes(self) -> int:
+        return len(self.stories) + sum(len(slot.texts) for slot in self.slots)
+
+    @property
+    def columns(self) -> tuple:
+        return self.pages, self.stories, [(slot.chars, slot.link_chars, slot.texts) for slot in self.slots]
+
+
+def _hosted(pages: DataFrame, id_column: str, url_column: str, html_column: str) -> DataFrame:
     url = F.col(quoted(url_column)).cast("string")
     host = F.lower(F.regexp_extract(text_of(url_column), r"^\s*(?:(?:[\w+.-]+:)?//)?(?:[^/?#@]*@)?([^/?#:]*)", 1))
     rows = pages.select(id_of(id_column), F.make_valid_utf8(url), host, text_of(html_column))
-    tokenized = map_rows(rows.toDF("page_id", "url", "host", "html"), read, _TOKENIZED)
-    return tokenized.withColumn("key", F.expr("substr(unhex(sha2(concat(host, '/', layout), 256)), 1, 16)"))
+    return rows.toDF("page_id", "url", "host", "html")
+
 
+def _tokenized(hosted: DataFrame) -> DataFrame:
+    def read(rows: Iterable[Row]) -> Iterator[tuple]:
+        for row in rows:
+            page = tokenize(row["html"])
+            yield row["page_id"], row["url"], row["host"], page.layout, page.texts
+
+    return map_rows(hosted, read, _TOKENIZED).selectExpr("*", _KEY)
 
-def _layouts(tokenized: DataFrame) -> DataFrame:
+
+def _layouts(hosted: DataFrame) -> DataFrame:
     """Each layout with its number of ``pages``, a sketch of their ``stories``, and what its ``slots`` held."""
+    parts = map_rows(hosted.select("host", "html"), _tally_pages, _LAYOUTS)
+    parts = parts.repartition("host", "layout").sortWithinPartitions("host", "layout")
+    return settle(map_rows(parts, _join_tallies, _LAYOUTS).selectExpr("*", _KEY, "1L AS layouts"))
+
 
-    def measured(text: Column, number: Column) -> Column:
-        sizes = F.length(text).alias("chars"), F.col("links")[number].alias("link_chars")
-        return F.struct(*sizes, _sketch(text).alias("texts"))
-
-    blocks = tokenized.withColumn("story", _sketch(F.col("story"))).select(
-        "key", "story", "host", "layout", F.posexplode_outer(F.transform("texts", measured)).alias("number", "block")
-    )
-    blocks = blocks.selectExpr("key", "story", "number", "block.*", "if(number > 0, NULL, (host, layout)) AS page")
-    sums = (F.sum(name).alias(name) for name in ("chars", "link_chars"))
-    summed = blocks.groupBy("key", "number", "page").agg(
-        F.count("*").alias("pages"),
-        F.bit_or("story").alias("stories"),
-        F.struct("number", *sums, F.bit_or("texts").alias("texts")).alias("slot"),
-    )
-    layouts = summed.groupBy("key").agg(
-        *(F.max(name).alias(name) for name in ("page", "pages", "stories")),
-        F.sort_array(F.collect_list("slot")).alias("slots"),
-    )
-    return settle(layouts.selectExpr("key", "page.*", "pages", "1L AS layouts", "stories", "slots"))
-
-
-def _sketch(text: Column) -> Column:
-    """One bit in each half of a long, by the hash of a text."""
-    low, high = (F.pmod(F.xxhash64(text, F.lit(half)), F.lit(32)).cast("int") + half for half in (0, 32))
-    one = F.lit(1).cast("long")
-    return F.call_function("shiftleft", one, low).bitwiseOR(F.call_function("shiftleft", one, high))
+def _tally_pages(rows: Iterable[Row]) -> Iterator[tuple]:
+    tallies, hashes = {}, 0
+    for row in rows:
+        page = tokenize(row["html"])
+        slots = [Slot(len(text), linked, sketch_of(text)) for text, linked in zip(page.texts, page.link_chars)]
+        key, tally = (row["host"], page.layout), _Tally(1, sketch_of(page.story), slots)
+        if earlier := tallies.get(key):
+            tally, hashes = earlier.joined(tally), hashes - earlier.hashes
+        tallies[key], hashes = tally, hashes + tally.hashes
+        if hashes >= HASHES_PER_FLUSH:
+            yield from ((*key, *tally.columns) for key, tally in tallies.items())
+            tallies, hashes = {}, 0
+    yield from ((*key, *tally.columns) for key, tally in tallies.items())
+
+
+def _join_tallies(rows: Iterable[Row]) -> Iterator[tuple]:
+    for key, group in groupby(rows, itemgetter("host", "layout")):
+        tallies = (_Tally(row["pages"], row["stories"], [Slot(**slot) for slot in row["slots"]]) for row in group)
+        yield *key, *reduce(_Tally.joined, tallies).columns
 
 
 def _wrappers(layouts: DataFrame) -> DataFrame:
@@ -125,9 +152,20 @@ def _generalise(key: Callable, read: Callable[[Row], list[Item]], rows: Iterable
         yield row["host"], json.dumps(wrapper, separators=(",", ":")), pages, layouts
 
 
+def _behind_wrappers(layouts: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each host's layouts in shares, each share after a row with the wrapper, which is too large to join to all."""
+    rows = wrappers.select("host", "wrapper").unionByName(layouts, allowMissingColumns=True)
+    hot, shares = hot_keys(wrappers.select("host", "layouts")), F.lit(1)
+    if hot is not None:
+        rows, shares = rows.join(F.broadcast(hot.toDF("host", "shares")), "host", "left"), F.coalesce("shares", shares)
+    own, every = F.array(F.pmod(F.xxhash64("key"), shares)), F.sequence(F.lit(0), shares - 1)
+    dealt = rows.withColumn("share", F.explode(F.when(F.isnull("wrapper"), own).otherwise(every)))
+    return dealt.repartition("host", "share").sortWithinPartitions("host", "share", F.isnull("wrapper"))
+
+
 def _choose_blocks(rows: Iterable[Row]) -> Iterator[tuple]:
-    for text, group in groupby(rows, itemgetter("wrapper")):
-        wrapper = from_json(text)
+    for _, group in groupby(rows, itemgetter("host", "share")):
+        wrapper = _stored(next(group))
         for row in group:
             yield row["key"], row["pages"], main_blocks(align(wrapper, _exact(row, numbered=True)))
 

@@ -12,6 +12,7 @@ from itertools import islice
 from typing import NamedTuple
 
 from feedtrace.llm.html_tokens import CLOSE, TEXT
+from feedtrace.llm.sketches import Sketch, distinct, union
 
 GROUP = "("
 MAX_GROUP = 6
@@ -25,23 +26,22 @@ _ANONYMOUS = frozenset("center div section table td tr".split())
 class Slot(NamedTuple):
     """What has been seen in a text slot: how many characters and link characters, which texts, in which stories.
 
-    The last two are 64-bit sketches in which each distinct value sets two bits. Copies of a page are one story.
+    The last two are sketches that count distinct values. Copies of a page are one story.
     """
 
     chars: int = 0
     link_chars: int = 0
-    texts: int = 0
-    stories: int = 0
+    texts: Sketch = ()
+    stories: Sketch = ()
 
     def joined(self, other: "Slot") -> "Slot":
         sums = self.chars + other.chars, self.link_chars + other.link_chars
-        return Slot(*sums, self.texts | other.texts, self.stories | other.stories)
+        return Slot(*sums, union(self.texts, other.texts), union(self.stories, other.stories))
 
     @property
     def is_template(self) -> bool:
         """Whether the slot has always had the same text, or a few in turn, as adverts do."""
-        texts, stories = ((sketch % (1 << 64)).bit_count() for sketch in (self.texts, self.stories))
-        return stories >= TEMPLATE_RATIO * texts > 0
+        return distinct(self.stories) >= TEMPLATE_RATIO * distinct(self.texts) > 0
 
 
 class Item(NamedTuple):

@@ -96,6 +96,18 @@ def test_articles_of_different_sites_come_out_exactly(spark):
     assert "div.qc[h1[#] p[#]+ div.qd[=] ul[li[#]+]]" in wrappers["opaque.example"]
 
 
+def test_many_rotating_adverts_are_template_on_a_large_host(spark):
+    rows, expected = [], []
+    for number in range(3000):
+        # Each line occurs in two stories, which is too few for template.
+        title, line = f"Story {number}", f"What happened on day {number // 2}, told at some length."
+        boxes, advert = f"<div class=line>{line}</div>", f"Buy item {number % 50}."
+        page = TEMPLATES["boxes"].format(title=title, boxes=boxes * 2, advert=advert, menu="")
+        rows.append((number, f"https://boxes.example/{number}", page))
+        expected.append((number, f"{title}\n{line}\n{line}"))
+    assert tuples(extract_main_text(frame(spark, rows, SCHEMA)), "page_id", "text") == sorted(expected, key=repr)
+
+
 def test_odd_rows(spark):
     cases = {
         None: "",
