@@ -20,10 +20,9 @@ from feedtrace.llm.frames import hot_keys, id_of, quoted, salted_join, settle, t
 from feedtrace.llm.html_tokens import tokenize
 from feedtrace.llm.main_content import main_blocks
 from feedtrace.llm.sketches import Sketch, sketch_of, union
-from feedtrace.llm.wrappers import Item, Slot, align, expression, from_json, read_layout, size
+from feedtrace.llm.wrappers import Item, Slot, align, expression, from_json, read_layout
 
 HOST_SHARES = 64
-MAX_WRAPPER_ITEMS = 4000
 # A task passes on the layouts that it has summed up whenever their sketches hold this many hashes.
 HASHES_PER_FLUSH = 1 << 18
 
@@ -138,16 +137,11 @@ def _wrappers(layouts: DataFrame) -> DataFrame:
 
 
 def _generalise(key: Callable, read: Callable[[Row], list[Item]], rows: Iterable[Row]) -> Iterator[tuple]:
-    """Align the wrappers of each ``key`` one after another, the most common first.
-
-    One that would take the result beyond ``MAX_WRAPPER_ITEMS`` does not enter it. Its pages lose nothing, since each
-    layout generalises the host's wrapper once more for its own extraction.
-    """
+    """Align all wrappers of each ``key`` one after another, the most common first."""
     for _, group in groupby(rows, key):
         wrapper, pages, layouts = [], 0, 0
         for row in group:
-            wider = align(wrapper, read(row)) if wrapper else read(row)
-            wrapper = wider if size(wider) <= MAX_WRAPPER_ITEMS else wrapper
+            wrapper = align(wrapper, read(row)) if wrapper else read(row)
             pages, layouts = pages + row["pages"], layouts + row["layouts"]
         yield row["host"], json.dumps(wrapper, separators=(",", ":")), pages, layouts
 

@@ -82,6 +82,7 @@ def read_layout(layout: str, slots: Iterable[Slot], pages: int, numbered: bool =
 def align(first: Sequence[Item], second: Sequence[Item]) -> list[Item]:
     """A wrapper that matches whatever either of two does."""
     merged, left, right = [], deque(first), deque(second)
+    shared = set(map(_opening, first)).intersection(map(_opening, second))
     while left or right:
         if left and right:
             _enter_group(left[0], right)
@@ -90,16 +91,11 @@ def align(first: Sequence[Item], second: Sequence[Item]) -> list[Item]:
                 merged.append(_unify(left.popleft(), right.popleft()))
                 continue
         if not _repeat(merged, left) and not _repeat(merged, right):
-            surplus = left if not right or (left and _distance(right[0], left) <= _distance(left[0], right)) else right
-            merged.append(surplus.popleft()._replace(optional=True))
+            item = _surplus(left, right, shared).popleft()
+            merged.append(item if item.optional else item._replace(optional=True))
     return merged
 
 
-def size(items: Sequence[Item]) -> int:
-    """The number of items at all depths."""
-    return sum(1 + size(item.body) for item in items)
-
-
 def expression(items: Sequence[Item]) -> str:
     """A wrapper as people read it, such as ``h1[#] (dt[#] dd[#])+ p[=]?``, where ``=`` is template text."""
     parts = []
@@ -165,5 +161,23 @@ def _labels(items: Iterable[Item]) -> list[str]:
     return [item.label for item in items]
 
 
+def _opening(item: Item) -> str:
+    return item.label.lstrip(GROUP)
+
+
+def _surplus(left: deque[Item], right: deque[Item], shared: set[str]) -> deque[Item]:
+    """The side whose next item goes without a partner, given the labels that both sides have.
+
+    Alternatives, such as a site's sections, are put in the order of their labels. They thus stand in the same order in
+    every wrapper, and meet when two wrappers are aligned instead of each keeping a part of the evidence.
+    """
+    if not left or not right:
+        return left or right
+    ours, theirs = _opening(left[0]), _opening(right[0])
+    if ours in shared and theirs in shared:
+        return left if _distance(right[0], left) <= _distance(left[0], right) else right
+    return left if (ours not in shared, ours) >= (theirs not in shared, theirs) else right
+
+
 def _distance(wanted: Item, rest: deque[Item]) -> int:
     return next((skip for skip, item in enumerate(islice(rest, LOOKAHEAD)) if item.label == wanted.label), LOOKAHEAD)

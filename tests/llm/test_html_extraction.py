@@ -4,7 +4,7 @@ import html
 import random
 import re
 from functools import reduce
-from itertools import repeat
+from itertools import product, repeat
 
 import pytest
 from hypothesis import given, settings
@@ -108,6 +108,21 @@ def test_many_rotating_adverts_are_template_on_a_large_host(spark):
     assert tuples(extract_main_text(frame(spark, rows, SCHEMA)), "page_id", "text") == sorted(expected, key=repr)
 
 
+def test_every_section_of_a_varied_host_counts_towards_its_wrapper(spark):
+    rows, expected, menu = [], [], "<ul>" + "<li><a href=/>More</a>" * 50 + "</ul>"
+    sections = ["".join(letters) for letters in product("jkqvwxz", repeat=2)]
+    # A section has three layouts of one story each, so its notice is template only if all three meet.
+    for section, length in product(sections, (1, 2, 3)):
+        title, *lines = (f"Line {line} of story {length} in section {section}." for line in range(length + 1))
+        body = f"<h1>{title}</h1>" + "".join(f"<p>{line}</p>" for line in lines)
+        page = f"<div class={section}>{body}<div class=qd>Tell a friend about {section}!</div>{menu}</div>"
+        expected.append((len(rows), "\n".join([title, *lines])))
+        rows.append((len(rows), f"https://varied.example/{len(rows)}", page))
+    pages = frame(spark, rows, SCHEMA)
+    assert tuples(extract_main_text(pages), "page_id", "text") == sorted(expected, key=repr)
+    assert sorted(re.findall(r"div\.(\w+)\[h1", host_wrappers(pages).first().wrapper)) == sections
+
+
 def test_odd_rows(spark):
     cases = {
         None: "",
