@@ -5,7 +5,6 @@ host. Every row gives one row, also a repeated one or one without an id; copies
 like template. Other columns play no part, and no rows give no rows.
 """
 
-import json
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
@@ -20,7 +19,7 @@ from feedtrace.llm.frames import hot_keys, id_of, quoted, salted_join, settle, t
 from feedtrace.llm.html_tokens import tokenize
 from feedtrace.llm.main_content import main_blocks
 from feedtrace.llm.sketches import Sketch, sketch_of, union
-from feedtrace.llm.wrappers import Item, Slot, align, expression, from_json, read_layout
+from feedtrace.llm.wrappers import Item, Slot, align, expression, from_json, read_layout, to_json
 
 HOST_SHARES = 64
 # A task passes on the layouts that it has summed up whenever their sketches hold this many hashes.
@@ -143,7 +142,7 @@ def _generalise(key: Callable, read: Callable[[Row], list[Item]], rows: Iterable
         for row in group:
             wrapper = align(wrapper, read(row)) if wrapper else read(row)
             pages, layouts = pages + row["pages"], layouts + row["layouts"]
-        yield row["host"], json.dumps(wrapper, separators=(",", ":")), pages, layouts
+        yield row["host"], to_json(wrapper), pages, layouts
 
 
 def _behind_wrappers(layouts: DataFrame, wrappers: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from html import unescape
 from typing import NamedTuple
 
 TEXT, CLOSE, FURNITURE = "#", "/", "!"
-MAX_DEPTH = 60
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _BLOCKS = HEADINGS | frozenset(
@@ -110,10 +109,7 @@ class _Reader:
                 self._pop()
             self._open.append(tag)
             self._open_counts[tag] += 1
-            if len(self._open) <= MAX_DEPTH:
-                self._tokens.append(_label(tag, markup) if markup else FURNITURE * (tag in _FURNITURE_TAGS) + tag)
-            else:
-                self._mute_furniture(tag, markup)
+            self._tokens.append(_label(tag, markup) if markup else FURNITURE * (tag in _FURNITURE_TAGS) + tag)
         elif tag not in _VOID and tag not in ("html", "body") and (tag == "a" or not markup.endswith("/")):
             self._in_link |= tag == "a" and "href" in markup.lower()
             self._mute_furniture(tag, markup)
@@ -143,11 +139,10 @@ class _Reader:
     def _pop(self) -> str:
         if len(self._open) <= self._muted_depth:
             self._muted = 0
-        if len(self._open) <= MAX_DEPTH:
-            if self._tokens[-1] in (TEXT, CLOSE):
-                self._tokens.append(CLOSE)
-            else:
-                self._tokens.pop()
+        if self._tokens[-1] in (TEXT, CLOSE):
+            self._tokens.append(CLOSE)
+        else:
+            self._tokens.pop()
         self._open_counts[self._open[-1]] -= 1
         self._in_link = False
         return self._open.pop()

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 from feedtrace.llm.html_tokens import FURNITURE, HEADINGS
@@ -20,7 +20,7 @@ def main_blocks(wrapper: Sequence[Item]) -> list[int]:
     The article is the container with the most prose per appearance, with the sections and headline beside it.
     Prose is text that is neither linked nor template. Furniture, link lists and template text inside are left out.
     """
-    page = _Node(Item("page", wrapper, max((item.seen for item in wrapper), default=1)))
+    page = _tree(Item("page", wrapper, max((item.seen for item in wrapper), default=1)))
     best = max((node for node in page.outside_furniture(page.prose) if node.tag in _CONTAINERS), key=_Node.merit)
     region = best.article or best
     if not (blocks := list(region.content(page.prose, region.children))) or region.parent is None:
@@ -34,18 +34,29 @@ class _Node:
     def __init__(self, item: Item, parent: "_Node | None" = None):
         self.item, self.parent = item, parent
         self.tag = re.split("[.>]", item.label.removeprefix(FURNITURE))[0]
-        children = [_Node(member, self) for member in _members(item.body)]
-        self.children = [child for child in children if child.blocks]
+        self.article = self if self.tag == "article" else parent and parent.article
+        self.in_main = self.tag == "main" or (parent is not None and parent.in_main)
+
+    def sum_up(self, children: list["_Node"]) -> None:
+        """Take in all children, once they are summed up themselves."""
+        self.children = [child for child in children if child.n_blocks]
         self.tags = {self.tag}.union(*(child.tags for child in self.children))
-        if slot := item.slot:
-            self.blocks, self.chars, self.link_chars = _flat(item.blocks), slot.chars, slot.link_chars
+        if slot := self.item.slot:
+            self.n_blocks, self.chars, self.link_chars = len(_flat(self.item.blocks)), slot.chars, slot.link_chars
             self.prose = self.own_prose = 0 if slot.is_template else slot.chars - slot.link_chars
         else:
-            self.blocks = [block for child in self.children for block in child.blocks]
+            self.n_blocks = sum(child.n_blocks for child in self.children)
             self.chars, self.link_chars = sum(c.chars for c in children), sum(c.link_chars for c in children)
             self.prose = sum(child.prose for child in children)
             self.labels = Counter(child.item.label for child in children)
             self.own_prose = sum(child.own_prose for child in children if child.is_running_text)
+        # A headline is a top heading that is no site name, or a box with little else than one.
+        boxed = self.n_blocks <= 3 and "p" not in self.tags and any(child.is_headline for child in self.children)
+        self.is_headline = self.prose > 0 if self.tag == "h1" else boxed
+
+    @property
+    def blocks(self) -> list[int]:
+        return [block for node in self.descend(lambda _: True) for block in _flat(node.item.blocks)]
 
     @property
     def is_marked(self) -> bool:
@@ -61,24 +72,16 @@ class _Node:
         paragraph_like = self.tag == "div" and self.is_one_of_several and all(item.slot for item in self.item.body)
         return not self.is_marked and (self.tag not in _CONTAINERS or paragraph_like)
 
-    @property
-    def article(self) -> "_Node | None":
-        return next((node for node in self.lineage() if node.tag == "article"), None)
-
-    @cached_property
-    def is_headline(self) -> bool:
-        """Whether this is a top heading that is no site name, or a box with little else than one."""
-        if self.tag == "h1":
-            return self.prose > 0
-        return len(self.blocks) <= 3 and "p" not in self.tags and any(child.is_headline for child in self.children)
-
     @cached_property
     def has_headline(self) -> bool:
         return any(child.is_headline and (self.parent or not child.is_marked) for child in self.children)
 
-    def lineage(self) -> Iterator["_Node"]:
-        yield self
-        yield from self.parent.lineage() if self.parent else ()
+    def descend(self, wanted: Callable[["_Node"], bool]) -> Iterator["_Node"]:
+        """This node and those that it reaches through ``wanted`` ones, in the page's order."""
+        waiting = [self]
+        while waiting:
+            yield (node := waiting.pop())
+            waiting += filter(wanted, reversed(node.children))
 
     def is_furniture(self, page_prose: int) -> bool:
         """A marked element is furniture, unless it wraps the main part, as some sites' forms and layout boxes do."""
@@ -87,10 +90,7 @@ class _Node:
         return self.tag == "header" or 2 * self.prose <= page_prose or not self.tags >= {"h1", "p"}
 
     def outside_furniture(self, page_prose: int) -> Iterator["_Node"]:
-        yield self
-        for child in self.children:
-            if not child.is_furniture(page_prose):
-                yield from child.outside_furniture(page_prose)
+        return self.descend(lambda node: not node.is_furniture(page_prose))
 
     def merit(self) -> tuple[float, int]:
         """Teasers and comments are often marked as articles too, but they come in lists and lack a top heading."""
@@ -99,7 +99,7 @@ class _Node:
             landmark = headed or not article.is_one_of_several
         else:
             headed = self.has_headline or (self.parent is not None and self.parent.has_headline)
-            landmark = any(node.tag == "main" for node in self.lineage())
+            landmark = self.in_main
         weight = LANDMARK_WEIGHT**landmark * HEADLINE_WEIGHT**headed
         return weight * self.own_prose / self.item.seen, weight
 
@@ -124,22 +124,39 @@ class _Node:
 
     def content(self, page_prose: int, children: Sequence["_Node"]) -> Iterator[int]:
         """The texts of some of this node's children. Plain paragraphs and a marked article's headings always stay."""
-        for child in children:
+        waiting = list(children)
+        while waiting:
+            child = waiting.pop()
             if child.is_furniture(page_prose):
-                titled = "header" in child.item.label and self.tag != "page"
+                titled = "header" in child.item.label and child.parent.tag != "page"
                 headings = [part for part in child.children if titled and part.tag in HEADINGS]
                 yield from (block for heading in headings for block in heading.blocks)
-            elif child.item.label == "p" or (child.tag in HEADINGS and self.tag == "article"):
+            elif child.item.label == "p" or (child.tag in HEADINGS and child.parent.tag == "article"):
                 yield from child.blocks
             elif child.item.slot:
                 yield from () if child.item.slot.is_template else child.blocks
             elif child.tag in HEADINGS or 2 * child.link_chars <= child.chars:
-                yield from child.content(page_prose, child.children)
+                waiting += child.children
+
+
+def _tree(page: Item) -> _Node:
+    """The nodes of a page, made from the top down and summed from the bottom up, so that any depth will do."""
+    nodes, families = [_Node(page)], []
+    for node in nodes:
+        families.append([_Node(member, node) for member in _members(node.item.body)])
+        nodes += families[-1]
+    for node in reversed(nodes):
+        node.sum_up(families.pop())
+    return nodes[0]
 
 
 def _members(items: Sequence[Item]) -> Iterator[Item]:
-    for item in items:
-        yield from _members(item.body) if item.label.startswith(GROUP) else [item]
+    waiting = list(reversed(items))
+    while waiting:
+        if (item := waiting.pop()).label.startswith(GROUP):
+            waiting += reversed(item.body)
+        else:
+            yield item
 
 
 def _flat(nested: int | tuple | None) -> list[int]:

@@ -7,9 +7,9 @@ repeats what has just matched, and otherwise an optional one. Two wrappers align
 
 import json
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Generator, Iterable, Sequence
 from itertools import islice
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from feedtrace.llm.html_tokens import CLOSE, TEXT
 from feedtrace.llm.sketches import Sketch, distinct, union
@@ -22,6 +22,9 @@ TEMPLATE_RATIO = 2.5
 
 _ANONYMOUS = frozenset("center div section table td tr".split())
 
+# Pages nest deeper than Python's call stack, so a step yields the steps that it would call and is sent their results.
+type _Steps[T] = Generator[_Steps[Any], Any, T]
+
 
 class Slot(NamedTuple):
     """What has been seen in a text slot: how many characters and link characters, which texts, in which stories.
@@ -81,26 +84,22 @@ def read_layout(layout: str, slots: Iterable[Slot], pages: int, numbered: bool =
 
 def align(first: Sequence[Item], second: Sequence[Item]) -> list[Item]:
     """A wrapper that matches whatever either of two does."""
-    merged, left, right = [], deque(first), deque(second)
-    shared = set(map(_opening, first)).intersection(map(_opening, second))
-    while left or right:
-        if left and right:
-            _enter_group(left[0], right)
-            _enter_group(right[0], left)
-            if left[0].label == right[0].label:
-                merged.append(_unify(left.popleft(), right.popleft()))
-                continue
-        if not _repeat(merged, left) and not _repeat(merged, right):
-            item = _surplus(left, right, shared).popleft()
-            merged.append(item if item.optional else item._replace(optional=True))
-    return merged
+    stack, result = [_align(first, second)], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            stack.pop()
+            result = finished.value
+    return result
 
 
 def expression(items: Sequence[Item]) -> str:
     """A wrapper as people read it, such as ``h1[#] (dt[#] dd[#])+ p[=]?``, where ``=`` is template text."""
     parts = []
-    for item in items:
-        inner, name = expression(item.body), item.label.partition(">")[0]
+    for item in _bottom_up(items):
+        inner, name = " ".join(_take(parts, len(item.body))), item.label.partition(">")[0]
         if item.slot:
             core = "=" if item.slot.is_template else TEXT
         else:
@@ -109,24 +108,58 @@ def expression(items: Sequence[Item]) -> str:
     return " ".join(parts)
 
 
+def to_json(items: Sequence[Item]) -> str:
+    """A wrapper as one flat list, in which each item follows its body and gives that body's length."""
+    flat = [(i.label, len(i.body), i.seen, i.optional, i.repeated, i.slot) for i in _bottom_up(items)]
+    return json.dumps(flat, separators=(",", ":"))
+
+
 def from_json(text: str) -> list[Item]:
-    """The wrapper that ``json.dumps`` wrote."""
+    """The wrapper that :func:`to_json` wrote."""
+    items = []
+    for label, length, seen, optional, repeated, slot in json.loads(text):
+        items.append(Item(label, _take(items, length), seen, optional, repeated, slot and Slot(*slot)))
+    return items
+
 
-    def build(label: str, body: list, seen: int, optional: bool, repeated: bool, slot: list | None, _: None) -> Item:
-        return Item(label, [build(*item) for item in body], seen, optional, repeated, slot and Slot(*slot))
+def _bottom_up(items: Sequence[Item]) -> list[Item]:
+    """The items at all depths, in the order in which they end."""
+    found, waiting = [], list(items)
+    while waiting:
+        found.append(waiting.pop())
+        waiting += found[-1].body
+    return found[::-1]
 
-    return [build(*item) for item in json.loads(text)]
+
+def _take(stack: list, count: int) -> list:
+    return [stack.pop() for _ in range(count)][::-1]
+
+
+def _align(first: Sequence[Item], second: Sequence[Item]) -> _Steps[list[Item]]:
+    merged, left, right = [], deque(first), deque(second)
+    shared = set(map(_opening, first)).intersection(map(_opening, second))
+    while left or right:
+        if left and right:
+            _enter_group(left[0], right)
+            _enter_group(right[0], left)
+            if left[0].label == right[0].label:
+                merged.append((yield from _unify(left.popleft(), right.popleft())))
+                continue
+        if not (yield from _repeat(merged, left)) and not (yield from _repeat(merged, right)):
+            item = _surplus(left, right, shared).popleft()
+            merged.append(item if item.optional else item._replace(optional=True))
+    return merged
 
 
-def _unify(a: Item, b: Item) -> Item:
+def _unify(a: Item, b: Item) -> _Steps[Item]:
     flags = a.seen + b.seen, a.optional or b.optional, a.repeated or b.repeated
     if a.slot is None:
-        return Item(a.label, align(a.body, b.body), *flags)
+        return Item(a.label, (yield _align(a.body, b.body)), *flags)
     blocks = b.blocks if a.blocks is None else (a.blocks, b.blocks)
     return Item(TEXT, (), *flags, a.slot.joined(b.slot), blocks)
 
 
-def _repeat(merged: list[Item], rest: deque[Item]) -> bool:
+def _repeat(merged: list[Item], rest: deque[Item]) -> _Steps[bool]:
     """If ``rest`` starts with another copy of what ``merged`` ends with, fold all adjacent copies into one repeat."""
     if not merged or not rest:
         return False
@@ -135,7 +168,7 @@ def _repeat(merged: list[Item], rest: deque[Item]) -> bool:
         if merged[-width].label == rest[0].label and _labels(merged[-width:]) == _labels(islice(rest, width)):
             labels, folded = _labels(merged[-width:]), _grouped([rest.popleft() for _ in range(width)])
             while _labels(merged[-width:]) == labels:
-                folded = _unify(_grouped(merged[-width:]), folded)
+                folded = yield from _unify(_grouped(merged[-width:]), folded)
                 del merged[-width:]
             merged.append(folded._replace(repeated=True))
             return True

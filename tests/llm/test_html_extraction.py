@@ -123,6 +123,18 @@ def test_every_section_of_a_varied_host_counts_towards_its_wrapper(spark):
     assert sorted(re.findall(r"div\.(\w+)\[h1", host_wrappers(pages).first().wrapper)) == sections
 
 
+def test_an_article_is_found_alike_at_any_depth(spark):
+    cases = [
+        "<article><header><h1>Title</h1></header><p>The story.</p></article>",
+        "<form><article><h1>Title</h1><p>The story.</p></article></form>",
+        "<article><h1>Title</h1><ul><li><a href=/>Home</a></ul><p>The story.</p></article>",
+    ]
+    nested = ["<div><a href=/>Up</a>" * depth + page for page in cases for depth in (1, 70, 5000)]
+    pages = frame(spark, [(number, f"http://{number}.example", page) for number, page in enumerate(nested)], SCHEMA)
+    assert tuples(extract_main_text(pages), "text") == [("Title\nThe story.",)] * len(nested)
+    assert all("h1[#]" in wrapper for (wrapper,) in tuples(host_wrappers(pages), "wrapper"))
+
+
 def test_odd_rows(spark):
     cases = {
         None: "",
