@@ -14,12 +14,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import with_value
 from feedtrace.llm.batches import Row, map_rows, text_slices
-from feedtrace.llm.frames import id_of, text_of
+from feedtrace.llm.frames import id_of, settle, text_of
 from feedtrace.llm.tokenizing import library_encoder, per_worker
 
 # The marks around a turn of each role. Any other role is written out: [ROLE]name[SAYS]text[/ROLE]
@@ -126,24 +126,50 @@ def _segments(turns: DataFrame, segment_turns: int, history_turns: int) -> DataF
     turn = F.coalesce(id_of("turn"), F.lit(_LAST_TURN))
     rows = turns.select(id_of("conv_id"), turn, text_of("role"), text_of("text"))
     rows = rows.toDF("conv_id", "turn", "role", "text").withColumn("segment", F.expr(f"turn DIV {segment_turns}"))
-    history = rows.where(F.col("turn") % segment_turns >= segment_turns - history_turns)
+    # Stored, so that the optimizer sees how few conversations have several segments and leaves the others alone.
+    owners = settle(rows.where("segment != 0").selectExpr("conv_id AS owner").distinct())
+    split = rows.join(owners, F.expr("conv_id <=> owner"), "left_semi")
     first = F.min(F.struct("segment", "turn", "role", "text")).alias("first")
-    system = rows.where("role = 'system'").groupBy("conv_id").agg(first)
+    system = split.where("role = 'system'").groupBy(F.col("conv_id").alias("owner")).agg(first)
     retained = (
-        rows.select("conv_id", "segment")
+        split.select("conv_id", "segment")
         .distinct()
-        .join(system.withColumnRenamed("conv_id", "owner"), F.expr("conv_id <=> owner AND segment > first.segment"))
+        .join(system, F.expr("conv_id <=> owner AND segment > first.segment"))
         .select("conv_id", "first.turn", "first.role", "first.text", "segment")
     )
-    continued = rows.where("segment != 0").selectExpr("conv_id", "0L AS segment", "'' AS role", "'' AS text").distinct()
+    continued = owners.selectExpr("owner AS conv_id", "0L AS segment", "'' AS role", "'' AS text")
     return (
         rows.withColumn("use", F.lit("new"))
-        .unionByName(history.withColumns({"segment": F.try_add("segment", F.lit(1)), "use": F.lit("history")}))
+        .unionByName(_history(split, system, history_turns).withColumn("use", F.lit("history")))
         .unionByName(retained.withColumn("use", F.lit("first_system")))
         .unionByName(continued.withColumn("use", F.lit("continued")), allowMissingColumns=True)
     )
 
 
+def _history(rows: DataFrame, system: DataFrame, history_turns: int) -> DataFrame:
+    """For each occupied ``segment``, the last ``history_turns`` turns before it, from however many segments they come.
+
+    A conversation's turns are given places without gaps. Its first ``system`` turn and copies of that take none, as
+    they are never history. Only the tail of each segment can be wanted by another.
+    """
+    copy = F.expr("conv_id <=> owner AND role = first.role AND text = first.text")
+    counted = rows.join(system, copy, "left").select(*rows.columns, F.isnull("first").alias("counts"))
+    sizes = counted.groupBy("conv_id", "segment").agg(F.count_if("counts").alias("size"))
+    ends = sizes.withColumn("upto", F.sum("size").over(Window.partitionBy("conv_id").orderBy("segment")))
+    ends = ends.withColumnsRenamed({"conv_id": "owner", "segment": "occupied"})
+    latest_first = Window.partitionBy("conv_id", "segment").orderBy(*map(F.desc, ("turn", "role", "text")))
+    tails = (
+        counted.where("counts")
+        .withColumn("back", F.row_number().over(latest_first))
+        .where(F.col("back") <= history_turns)
+        .join(ends, F.expr("conv_id <=> owner AND segment = occupied"))
+        .selectExpr("conv_id", "turn", "role", "text", "upto - back AS place")
+    )
+    steps = ends.select("*", F.posexplode(F.array_repeat(F.lit(0), history_turns)))
+    wanted = steps.selectExpr("owner", "occupied AS segment", "upto - size - 1 - pos AS wanted")
+    return tails.join(wanted, F.expr("conv_id <=> owner AND place = wanted")).select(*rows.columns)
+
+
 def _spans(turns: Iterable[Row], budget: Budget) -> Iterator[tuple[list[Row], list[Row]]]:
     """The context and the new turns of each window. A window closes where the prefix sum of tokens passes its limit."""
     system, recent, context, new, total, limit = [], [], [], [], 0, -1

@@ -72,7 +72,24 @@ def test_only_a_first_segment_without_others_is_whole(spark):
     windows = windows_of(spark, rows, Budget(), 3)
     assert [window.conv_id for window in windows if window.whole] == [1]
     assert sum(len(window.turns) for window in windows) == len(rows)
-    assert not any(window.repeated_turns for window in windows)
+    repeating = {(window.conv_id, window.segment): window.repeated_turns for window in windows if window.repeated_turns}
+    assert repeating == {(2, 3): 1, (3, 0): 1, (None, (2**63 - 1) // 3): 1}
+
+
+@pytest.mark.parametrize("history_turns", [0, 3])
+def test_history_crosses_segments_whatever_the_gaps_in_turn_numbers(spark, history_turns):
+    marks = {"system": "[SYS]{}[/SYS]\n", "user": "[INST]{}[/INST]\n", "assistant": "<s>{}</s>\n"}
+    said = [("system", "S") if n % 7 < 2 else (("user", "assistant", "system")[n % 3], str(n)) for n in range(250)]
+    numbering = {1: (900, 1), 2: (0, 10), 3: (-5000, 700), None: (1_700_000_000, 60_000)}
+    rows = [(key, start + n * step, *turn) for key, (start, step) in numbering.items() for n, turn in enumerate(said)]
+    done = dict.fromkeys(numbering, 0)
+    for window in windows_of(spark, rows, Budget(history_turns=history_turns)):
+        earlier = said[: done[window.conv_id]]
+        history = [turn for turn in earlier if turn != said[0]][::-1][:history_turns][::-1]
+        done[window.conv_id] += len(window.turns)
+        expected = [*earlier[:1], *history, *said[len(earlier) : done[window.conv_id]]]
+        assert window.text == "".join(marks[role].format(text) for role, text in expected)
+    assert done == dict.fromkeys(numbering, len(said))
 
 
 def test_digests_match_the_input(spark, rows, sample_dir):
